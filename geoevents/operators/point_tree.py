@@ -1,0 +1,158 @@
+"""Exact radius totals and nearest neighbours that never pair a probe with a whole crowd.
+
+Points are sorted into voxels. A crowded voxel is cut into smaller ones, again and again, and each
+of those is summarised by its bounding box, size and totals. A search is one join per level: boxes
+out of reach are dropped, boxes wholly in reach are counted from their totals, and only the rest
+is opened. Where nothing is crowded this is a single grid join.
+"""
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from geoevents.functions.sphere import arc_km, bounding_box, chord, chord_of, chord_range, whole_metres
+from geoevents.operators.ordering import top_per_group
+from geoevents.operators.projection import union_all
+from geoevents.operators.proximity import VOXEL, in_voxels_around, search_side, voxel_of
+from geoevents.operators.scratch import materialize, materialize_with
+
+LEAF_POINTS = 256
+
+# A crowded voxel is cut into 2**3 parts per axis, but not below a centimetre.
+_CUT_BITS = 3
+_FINEST_SIDE_KM = 1e-5
+
+# Distances rank in whole metres, so a point slightly farther away can still tie.
+_TIE_MARGIN_KM = 0.002
+
+Measures = Mapping[str, Callable[[str], Column]]
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The content of one level's voxels: points where there are few, else the next level's boxes."""
+
+    points: DataFrame
+    boxes: DataFrame | None
+
+
+class PointTree:
+    """Searches over distinct ``points`` (with ``latitude``, ``longitude`` and ``point``) up to ``radius_km``.
+
+    ``groups`` are non-null columns that keep points apart. A probe that has such a column searches
+    that group only; otherwise it gets an answer for each group. ``measures`` maps columns to
+    aggregates that can be applied to their own results, such as ``F.sum``.
+    """
+
+    def __init__(
+        self,
+        points: DataFrame,
+        radius_km: float = math.inf,
+        groups: Sequence[str] = (),
+        measures: Measures | None = None,
+        leaf_points: int = LEAF_POINTS,
+    ):
+        self._radius_km = radius_km
+        self._groups = list(groups)
+        self._measures = dict(measures or {})
+        self._payload = [name for name in points.columns if name not in groups]
+        self._levels = self._cut(materialize(points), leaf_points)
+
+    def totals(self, probes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Per probe ``key`` and group with points in reach: the measures over them, and ``nearest_km``."""
+        reach = chord_of(self._radius_km)
+        answer = self._answer_key(key)
+        gap = chord("origin", "point")
+        near, far = chord_range("origin", "box")
+        # A box wholly in reach is still opened if it may hold the nearest point.
+        settled = (F.col("far") <= reach) & (F.col("near") > F.min("far").over(Window.partitionBy(*answer)))
+
+        frontier = in_voxels_around(probes.select(*key, "origin"), self._radius_km)
+        parts = []
+        for level in self._levels:
+            on = self._join_key(frontier)
+            parts.append(frontier.join(level.points, on).withColumn("near", gap).where(F.col("near") <= reach))
+            if level.boxes is not None:
+                met = frontier.join(level.boxes, on).withColumns({"near": near, "far": far})
+                met = met.where(F.col("near") <= reach).withColumn("settled", settled)
+                met = materialize(met.select(*answer, "origin", "child.*", "near", "settled", *self._measures))
+                parts.append(met.where("settled"))
+                frontier = met.where("not settled").select(*answer, "origin", *VOXEL)
+        found = union_all(part.select(*answer, "near", *self._measures) for part in parts)
+        return found.groupBy(*answer).agg(*self._aggregates(), arc_km(F.min("near")).alias("nearest_km"))
+
+    def nearest(self, probes: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+        """The probes' columns with ``position``, ``distance_km`` and the struct ``found`` for their nearest points.
+
+        Points rank by distance in whole metres, then latitude, then longitude.
+        """
+        answer = self._answer_key(key)
+        near, far = chord_range("origin", "entry.box")
+        by_far = Window.partitionBy(*answer).orderBy("far")
+        everything = by_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        # The nearest entries that together hold enough points limit how far the answer can be.
+        enough = F.when(F.sum("entry.size").over(by_far) >= count, F.col("far") + _TIE_MARGIN_KM)
+        reach = F.least("reach", F.min("enough").over(everything))
+
+        frontier = in_voxels_around(probes, self._radius_km).withColumn("reach", F.lit(chord_of(self._radius_km)))
+        for level in self._levels:
+            met = self._open(frontier, level).withColumn("near", near).where("near <= reach")
+            if level.boxes is not None:
+                narrowed = met.withColumn("far", far).withColumn("enough", enough).withColumn("reach", reach)
+                frontier = narrowed.where("near <= reach").withColumns(
+                    {index: F.col(f"entry.child.{index}") for index in VOXEL}
+                )
+        kept = dict.fromkeys([*probes.columns, *self._groups])
+        found = met.select(*kept, "entry.found", arc_km(F.col("near")).alias("distance_km"))
+        order = [whole_metres(F.col("distance_km")), "found.latitude", "found.longitude"]
+        return top_per_group(found, answer, order, count)
+
+    def _cut(self, points: DataFrame, leaf_points: int) -> list[_Level]:
+        key = [*VOXEL, *self._groups]
+        summary = [bounding_box("point").alias("box"), F.count("*").alias("size"), *self._aggregates()]
+        to_parent = {index: F.shiftright(index, _CUT_BITS) for index in VOXEL}
+        side, unsorted = search_side(self._radius_km), points
+        leaves, boxes = [], []
+        while True:
+            voxel = voxel_of("point", side)
+            placed = unsorted.withColumns(voxel)
+            voxels, largest = materialize_with(placed.groupBy(*key).agg(*summary), F.max("size"))
+            boxes.append(voxels.withColumns({"child": F.struct(*VOXEL), **to_parent}))
+            if largest <= leaf_points or side < _FINEST_SIDE_KM:
+                return [_Level(*content) for content in zip([*leaves, placed], [*boxes[1:], None])]
+            crowded = voxels.where(F.col("size") > leaf_points).select(*key)
+            leaves.append(placed.join(crowded, key, "left_anti"))
+            unsorted = points.withColumns(voxel).join(crowded, key, "left_semi")
+            side /= 1 << _CUT_BITS
+
+    def _open(self, frontier: DataFrame, level: _Level) -> DataFrame:
+        """Give each voxel of the frontier one ``entry`` per thing in it; points found earlier stay as they are."""
+        entries = level.points.select(
+            *VOXEL,
+            *self._groups,
+            F.struct(*VOXEL).alias("child"),
+            F.expr("struct(point as low, point as high)").alias("box"),
+            F.lit(1).cast("bigint").alias("size"),
+            F.struct(*self._payload).alias("found"),
+        )
+        if level.boxes is not None:
+            entries = entries.unionByName(level.boxes.drop(*self._measures), allowMissingColumns=True)
+        entries = entries.select(*VOXEL, *self._groups, F.struct("child", "box", "size", "found").alias("content"))
+        on = self._join_key(frontier)
+        if "entry" not in frontier.columns:
+            return frontier.join(entries, on).withColumnRenamed("content", "entry")
+        asking = frontier.withColumn("is_box", F.col("entry.found").isNull())
+        opened = asking.join(entries.withColumn("is_box", F.lit(True)), [*on, "is_box"], "left")
+        return opened.withColumn("entry", F.coalesce("content", "entry")).drop("content", "is_box")
+
+    def _aggregates(self) -> list[Column]:
+        return [aggregate(name).alias(name) for name, aggregate in self._measures.items()]
+
+    def _answer_key(self, key: Sequence[str]) -> list[str]:
+        return list(dict.fromkeys([*key, *self._groups]))
+
+    def _join_key(self, frontier: DataFrame) -> list[str]:
+        return [*VOXEL, *(name for name in self._groups if name in frontier.columns)]
