@@ -5,16 +5,25 @@ from pyspark.sql import functions as F
 
 CELL_DEGREES = 0.2
 CELL = ("cell_row", "cell_column")
+TILE = ("tile_row", "tile_column")
 
 
 def cell_of(latitude: str = "latitude", longitude: str = "longitude") -> dict[str, Column]:
-    """Row and column of the cell that holds a location, for ``withColumns``.
+    """Row and column of the cell that holds a location, for ``withColumns``."""
+    return {index: grid_index(F.col(degrees)) for index, degrees in zip(CELL, (latitude, longitude))}
+
+
+def grid_index(degrees: Column) -> Column:
+    """The row of a latitude or the column of a longitude.
 
     The division is in doubles on purpose: published labels put latitude 0.6 in row 2.
     """
-    return {
-        index: F.floor(F.col(degrees) / CELL_DEGREES).cast("int") for index, degrees in zip(CELL, (latitude, longitude))
-    }
+    return F.floor(degrees / CELL_DEGREES).cast("int")
+
+
+def tile_of(step: Column | int) -> dict[str, Column]:
+    """Row and column of the block of ``step`` by ``step`` cells that holds the row's cell, for ``withColumns``."""
+    return {tile: F.floor(F.col(index) / step).cast("int") for tile, index in zip(TILE, CELL)}
 
 
 def cell_label() -> Column:

@@ -7,38 +7,30 @@ in one task. (After Lacki, Mirrokni and Wlodarczyk, "Connected components at sca
 contractions", 2018.)
 """
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoevents.operators.neighbours import spread_to_neighbours
+from geoevents.operators.chunks import CHUNK_ROWS, map_chunks
+from geoevents.operators.joins import look_up
 from geoevents.operators.ordering import with_serial
 from geoevents.operators.scratch import materialize, materialize_with
-from geoevents.operators.joins import look_up
-
-# Bounds a task's memory, however large its partition is.
-EDGES_PER_CHUNK = 2_000_000
-
-# Ships the task code with the job, so that executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_ROWS) -> DataFrame:
     """``node`` and ``component`` for each end of the undirected bigint edges ``source`` and ``target``.
 
     A component is named after one of its nodes. Passes are fewest when close nodes have close numbers.
     """
     passes = []
     while True:
-        contract = partial(_contract, chunk_edges=chunk_edges, seed=len(passes))
+        contract = partial(_stars, seed=len(passes))
         ranged = edges.select("source", "target").repartitionByRange("source", "target")
-        stars = materialize(ranged.mapInArrow(contract, "node bigint, root bigint"))
+        stars = materialize(map_chunks(ranged, contract, "node bigint, root bigint", chunk_edges))
         labels = stars.groupBy("node").agg(F.min("root").alias("component"))
         passes.append(labels)
         links = look_up(stars, labels, ["node"], "inner").where("root != component")
@@ -63,31 +55,30 @@ def with_component(nodes: DataFrame, components: DataFrame, node: str) -> DataFr
 
 
 def touching_groups(cells: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Add ``component`` to distinct cells of an integer grid: equal for cells that touch, also through chains."""
+    """Add ``component`` to distinct cells of an integer grid: equal for cells that touch, also through chains.
+
+    Cells that touch border on a common grid line along the last axis. So it is enough to walk each
+    such line and link a cell to the one before it, which takes one shuffle and no join.
+    """
+    *across, along = axes
     nodes = with_serial(cells, axes)
-    reached = spread_to_neighbours(nodes.select(*axes, F.col("serial").alias("source")), axes)
-    edges = reached.join(nodes.select(*axes, F.col("serial").alias("target")), list(axes)).where("source < target")
-    return with_component(nodes, connected_components(materialize(edges.select("source", "target"))), "serial").drop(
-        "serial"
+    on_lines = nodes.select(*axes, "serial")
+    for axis in across:
+        on_lines = on_lines.withColumn(axis, F.explode(F.array(axis, F.col(axis) + 1)))
+    line = Window.partitionBy(*across).orderBy(along, "serial")
+    steps = on_lines.select(
+        F.lag("serial").over(line).alias("source"),
+        F.col("serial").alias("target"),
+        (F.col(along) - F.lag(along).over(line)).alias("gap"),
     )
+    components = connected_components(materialize(steps.where("gap <= 1").drop("gap")))
+    return with_component(nodes, components, "serial").drop("serial")
 
 
-def _contract(batches: Iterator[pa.RecordBatch], chunk_edges: int, seed: int) -> Iterator[pa.RecordBatch]:
-    chunk, size = [], 0
-    for batch in batches:
-        chunk.append(np.stack([column.to_numpy() for column in batch.columns]))
-        size += batch.num_rows
-        if size >= chunk_edges:
-            yield _stars(np.hstack(chunk), seed)
-            chunk, size = [], 0
-    if size:
-        yield _stars(np.hstack(chunk), seed)
-
-
-def _stars(edges: np.ndarray, seed: int) -> pa.RecordBatch:
-    """Point each node of a 2 x n edge array at one root per component."""
+def _stars(edges: pa.Table, seed: int) -> pa.Table:
+    """Point each node of the edges at one root per component."""
     # The root is the node with the least hash. All tasks agree on it, and no numbering is a worst case.
-    ends = edges.ravel()
+    ends = np.concatenate([column.to_numpy() for column in edges.columns])
     _, first_seen, ranks = np.unique(_scrambled(ends, seed), return_index=True, return_inverse=True)
     nodes = ends[first_seen]
     parent = np.arange(len(nodes))
@@ -98,7 +89,7 @@ def _stars(edges: np.ndarray, seed: int) -> pa.RecordBatch:
             parent = grandparent
         pairs = parent[pairs]
         pairs = pairs[:, pairs[0] != pairs[1]]
-    return pa.record_batch({"node": nodes, "root": nodes[parent]})
+    return pa.table({"node": nodes, "root": nodes[parent]})
 
 
 def _scrambled(numbers: np.ndarray, seed: int) -> np.ndarray:

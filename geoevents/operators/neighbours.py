@@ -1,21 +1,18 @@
 """Work on a grid cell together with the eight around it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.functions.grid import CELL
 
 
-def spread_to_neighbours(rows: DataFrame, axes: Sequence[str] = CELL) -> DataFrame:
-    """Copy each row to every position at most one step away on each axis. ``is_home`` marks the unmoved copy."""
-    steps = [f"{axis}_step" for axis in axes]
-    for step in steps:
-        rows = rows.withColumn(step, F.explode(F.lit([-1, 0, 1])))
-    moved = {axis: F.col(axis) + F.col(step) for axis, step in zip(axes, steps)}
-    is_home = F.expr(" and ".join(f"{step} = 0" for step in steps))
-    return rows.withColumns({**moved, "is_home": is_home}).drop(*steps)
+def spread_to_neighbours(rows: DataFrame) -> DataFrame:
+    """Copy each row to its own cell and the eight around it. ``is_home`` marks the unmoved copy."""
+    direction = F.col("direction")
+    row, column = CELL
+    moved = {row: F.col(row) + (direction / 3).cast("int") - 1, column: F.col(column) + direction % 3 - 1}
+    copies = rows.withColumn("direction", F.explode(F.sequence(F.lit(0), F.lit(8))))
+    return copies.withColumns({**moved, "is_home": direction == 4}).drop("direction")
 
 
 def with_area_sums(cells: DataFrame, *measures: str) -> DataFrame:

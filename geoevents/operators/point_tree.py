@@ -70,7 +70,7 @@ class PointTree:
         # A box wholly in reach is still opened if it may hold the nearest point.
         settled = (F.col("far") <= reach) & (F.col("near") > F.min("far").over(Window.partitionBy(*answer)))
 
-        frontier = in_voxels_around(probes.select(*key, "origin"), self._radius_km)
+        frontier = self._enter(probes.select(*key, "origin"))
         parts = []
         for level in self._levels:
             on = self._join_key(frontier)
@@ -97,7 +97,7 @@ class PointTree:
         enough = F.when(F.sum("entry.size").over(by_far) >= count, F.col("far") + _TIE_MARGIN_KM)
         reach = F.least("reach", F.min("enough").over(everything))
 
-        frontier = in_voxels_around(probes, self._radius_km).withColumn("reach", F.lit(chord_of(self._radius_km)))
+        frontier = self._enter(probes).withColumn("reach", F.lit(chord_of(self._radius_km)))
         for level in self._levels:
             met = self._open(frontier, level).withColumn("near", near).where("near <= reach")
             if level.boxes is not None:
@@ -128,6 +128,9 @@ class PointTree:
             unsorted = points.withColumns(voxel).join(crowded, key, "left_semi")
             side /= 1 << _CUT_BITS
 
+    def _enter(self, probes: DataFrame) -> DataFrame:
+        return in_voxels_around(probes, self._radius_km, search_side(self._radius_km))
+
     def _open(self, frontier: DataFrame, level: _Level) -> DataFrame:
         """Give each voxel of the frontier one ``entry`` per thing in it; points found earlier stay as they are."""
         entries = level.points.select(

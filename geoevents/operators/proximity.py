@@ -25,26 +25,35 @@ def search_side(radius_km: float) -> float:
     return min(2 * chord_of(radius_km), EARTH_RADIUS_KM) * (1 + 1e-9)
 
 
-def in_voxels_around(probes: DataFrame, radius_km: float) -> DataFrame:
-    """Copy each probe to the eight voxels of :func:`search_side` that cover its surroundings."""
-    reach, side = chord_of(radius_km), search_side(radius_km)
+def in_voxels_around(probes: DataFrame, radius_km: float, side_km: float) -> DataFrame:
+    """Copy each probe to the voxels that cover its surroundings."""
+    reach = chord_of(radius_km)
     for index, axis in zip(VOXEL, AXES):
-        first = F.floor(F.greatest(F.col(f"origin.{axis}") - reach, F.lit(-EARTH_RADIUS_KM)) / side)
-        probes = probes.withColumn(index, F.explode(F.array(first, first + 1)))
+        first = F.floor(F.greatest(F.col(f"origin.{axis}") - reach, F.lit(-EARTH_RADIUS_KM)) / side_km)
+        last = F.floor(F.least(F.col(f"origin.{axis}") + reach, F.lit(EARTH_RADIUS_KM)) / side_km)
+        probes = probes.withColumn(index, F.explode(F.sequence(first, last)))
     return probes
 
 
 def pairs_within(
-    probes: DataFrame, points: DataFrame, radius_km: float, by: Sequence[str] = (), lane_rows: int | None = None
+    probes: DataFrame,
+    points: DataFrame,
+    radius_km: float,
+    by: Sequence[str] = (),
+    lane_rows: int | None = None,
+    side_km: float | None = None,
 ) -> DataFrame:
     """Each probe with each point within the radius that has the same ``by`` values, and their ``distance_km``.
 
     Use it where the pairs are the result or where one side has a bounded density. In the first
     case, ``lane_rows`` spreads crowded voxels over tasks. For totals or the nearest few among
     dense points, :class:`geoevents.operators.point_tree.PointTree` avoids the pairs altogether.
+
+    Wider voxels than the default mean fewer copies of each probe and more misses; they suit sparse points.
     """
-    asking = in_voxels_around(probes, radius_km)
-    placed = points.withColumns(voxel_of("point", search_side(radius_km)))
+    side_km = side_km or search_side(radius_km)
+    asking = in_voxels_around(probes, radius_km, side_km)
+    placed = points.withColumns(voxel_of("point", side_km))
     on = [*VOXEL, *by]
     candidates = join_in_lanes(asking, placed, on, lane_rows) if lane_rows else asking.join(placed, on)
     gap = chord("origin", "point")

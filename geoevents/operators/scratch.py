@@ -54,11 +54,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and get one whole-number aggregate (0 without rows) from the same pass."""
+def materialize_with(rows: DataFrame, *figures: Column) -> tuple:
+    """The result of :func:`materialize`, followed by numeric aggregates (0 without rows) from the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, figure.alias("figure")))
-    return stored, observation.get["figure"] or 0
+    names = [f"figure_{place}" for place in range(len(figures))]
+    stored = materialize(rows.observe(observation, *(figure.alias(name) for figure, name in zip(figures, names))))
+    return stored, *(observation.get[name] or 0 for name in names)
 
 
 def _current_folder(spark: SparkSession) -> str:

@@ -42,6 +42,11 @@ def in_cells(records: DataFrame) -> DataFrame:
     return located(records).withColumns(cell_of())
 
 
+def in_cells_on_globe(records: DataFrame) -> DataFrame:
+    """:func:`in_cells`, without the records that are off the globe."""
+    return on_globe(records).withColumns(cell_of())
+
+
 def with_event_date(records: DataFrame) -> DataFrame:
     """Add ``event_date``, null unless the date text is valid."""
     return with_columns_once(records, event_date=valid_date(F.col("date")))

@@ -1,4 +1,5 @@
--- Continues a WITH clause that defines "source". Adds each row's values, cell, group and authority.
+-- Continues a WITH clause that defines "source". Adds each row's values, cell, group and authority,
+-- and its place on the unit sphere as xyz.
 parsed as (
     select
         *,
@@ -21,6 +22,11 @@ gridded as (
         *,
         lat is not null and lon is not null as located,
         coalesce(abs(lat) <= 90 and abs(lon) <= 180, false) as on_globe,
+        [
+            cos(radians(coalesce(lat, 0))) * cos(radians(coalesce(lon, 0))),
+            cos(radians(coalesce(lat, 0))) * sin(radians(coalesce(lon, 0))),
+            sin(radians(coalesce(lat, 0)))
+        ] as xyz,
         if(located, floor(lat / 0.2::double)::int, null) as cell_row,
         if(located, floor(lon / 0.2::double)::int, null) as cell_column
     from valued

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.categories import GROUPS
 from geoevents.functions.grid import CELL, cell_of
 from geoevents.functions.ratios import exact_degrees
+from geoevents.functions.risk import indices, risk_level
 from geoevents.operators.projection import sum_where, sums
 from geoevents.plans.records import LOCATION, categorised, dated, in_cells
 from geoevents.plans.star import Tables
@@ -46,6 +47,11 @@ def star_by_month(star: Tables) -> DataFrame:
     return _named(_facts_per(star, "date_id").join(calendar, "date_id").drop("date_id"), star)
 
 
+def count_of(category: str) -> Column:
+    """Aggregate: the records of one category among tally rows."""
+    return sum_where(F.col("category_name") == category, "event_count")
+
+
 def group_counts() -> list[Column]:
     """Aggregates: the :data:`GROUP_COUNTS` of tally rows."""
     group = F.col("category_group")
@@ -58,6 +64,11 @@ def cell_counts(records: DataFrame) -> DataFrame:
     return by_cell(records).groupBy(*CELL).agg(*group_counts())
 
 
+def cell_scores(records: DataFrame) -> DataFrame:
+    """:func:`cell_counts` with both indices and the ``risk_level``."""
+    return cell_counts(records).withColumns(indices()).withColumn("risk_level", risk_level())
+
+
 def _facts_per(star: Tables, key: str) -> DataFrame:
     facts = star["fct_events"].where(f"category_id is not null and {key} is not null")
     return facts.groupBy(key, "category_id").agg(F.count("*").alias("event_count"))

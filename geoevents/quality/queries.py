@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geoevents.plans import star
-from geoevents.quality import consistency, declared, file_audit, profiles
+from geoevents.quality import consistency, declared, file_audit, profiles, repeats
 from geoevents.sources.store import Store
 from geoevents.sources.tables import read_places, read_table
 from geoevents.warehouse.build import build_star, build_warehouse
@@ -42,6 +42,11 @@ def dq_suspect_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.suspect_locations(read_places(spark, data_dir))
 
 
+def repeated_reports_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that probably tell of one event: same category, same day, within 1 km."""
+    return repeats.repeated_reports(read_places(spark, data_dir))
+
+
 def recover_event_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events per year the strict date rule drops although their date text names a year."""
     return profiles.recoverable_years(read_places(spark, data_dir))

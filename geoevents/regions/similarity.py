@@ -1,0 +1,51 @@
+"""Regions whose mix of categories is alike."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from geoevents.functions.risk import is_rated
+from geoevents.operators.joins import look_up
+from geoevents.operators.ordering import top_overall, top_per_group
+from geoevents.operators.projection import sum_where
+from geoevents.operators.scratch import materialize
+
+
+def most_similar(profile: DataFrame, busiest: int = 20, matches: int = 5) -> DataFrame:
+    """For each of the ``busiest`` rated regions, the rated regions with the closest profile by cosine.
+
+    ``profile`` is the region profile mart. The busiest regions become columns of one weight row
+    per category, so all dot products come from a single aggregation and no pair is shuffled.
+    """
+    profile = materialize(profile.select("region", "category_name", "event_count"))
+    count = F.col("event_count").cast("double")
+    size = [F.sum("event_count").alias("total_count"), F.sum(count * count).alias("square")]
+    places = range(1, busiest + 1)
+
+    rated = profile.groupBy("region").agg(*size).where(is_rated())
+    anchors = F.broadcast(materialize(top_overall(rated, [F.desc("total_count"), "region"], busiest)))
+    weights = (
+        profile.join(anchors, "region")
+        .groupBy("category_name")
+        .agg(*(sum_where(F.col("position") == place, count).alias(f"weight_{place}") for place in places))
+    )
+    dots = F.array(*(F.zeroifnull(F.sum(count * F.col(f"weight_{place}"))) for place in places))
+    compared = (
+        look_up(profile, weights, ["category_name"])
+        .groupBy("region")
+        .agg(*size, dots.alias("dots"))
+        .where(is_rated())
+        .selectExpr(
+            "region as similar_region",
+            "total_count as similar_count",
+            "square as similar_square",
+            "posexplode(dots) as (slot, dot)",
+        )
+    )
+    cosine = F.col("dot") / F.sqrt(F.col("square") * F.col("similar_square"))
+    scored = (
+        compared.join(anchors, F.col("position") == F.col("slot") + 1)
+        .where("region != similar_region")
+        .select("region", "similar_region", "similar_count", F.round(cosine, 6).alias("similarity"))
+    )
+    closest = top_per_group(scored, ["region"], [F.desc("similarity"), "similar_region"], matches)
+    return closest.select("region", "position", "similar_region", "similar_count", "similarity")
