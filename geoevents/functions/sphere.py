@@ -62,10 +62,11 @@ def chord_range(point: str, box: str) -> tuple[Column, Column]:
     return least, greatest
 
 
-def location_between(a: str, b: str, share: Column) -> dict[str, Column]:
-    """Latitude and longitude on the great circle from ``a`` (share 0) to ``b`` (share 1), for ``withColumns``."""
+def location_between(a: str, b: str, share: Column) -> Column:
+    """The struct of ``latitude`` and ``longitude`` on the great circle from ``a`` (share 0) to ``b`` (share 1)."""
     x, y, z = (F.col(f"{a}.{axis}") * (1 - share) + F.col(f"{b}.{axis}") * share for axis in AXES)
-    return {"latitude": F.degrees(F.atan2(z, F.hypot(x, y))), "longitude": F.degrees(F.atan2(y, x))}
+    north, east = F.atan2(z, F.hypot(x, y)), F.atan2(y, x)
+    return F.struct(F.degrees(north).alias("latitude"), F.degrees(east).alias("longitude"))
 
 
 def _length(offsets: Iterable[Column]) -> Column:

@@ -11,7 +11,7 @@ from geoevents.functions.sphere import point_in_space
 from geoevents.operators.joins import look_up
 from geoevents.operators.point_tree import PointTree
 from geoevents.operators.projection import sums
-from geoevents.plans.records import LOCATION, categorised, on_globe, with_coordinates, with_event_date
+from geoevents.plans.records import LOCATION, categorised, on_globe, positions, with_coordinates, with_event_date
 from geoevents.plans.tallies import GROUP_COUNTS
 
 HAZARD_RADIUS_KM = 20.0
@@ -59,10 +59,10 @@ def hazards_nearby(sites: DataFrame, records: DataFrame, radius_km: float = HAZA
         .agg(F.count("*").alias("hazards"), F.bit_or(kind_bit).alias("kinds"), F.max("event_date").alias("last_date"))
         .withColumn("point", point_in_space())
     )
-    tree = PointTree(hazards.drop(*LOCATION), radius_km, measures={"hazards": F.sum, "kinds": F.bit_or, "last_date": F.max})
+    measures = {"hazards": F.sum, "kinds": F.bit_or, "last_date": F.max}
+    tree = PointTree(hazards.drop(*LOCATION), radius_km, measures=measures)
     placed = on_globe(sites).select("site_id", *LOCATION)
-    positions = placed.select(*LOCATION).distinct().withColumn("origin", point_in_space())
-    return look_up(placed, tree.totals(positions, LOCATION), LOCATION).select(
+    return look_up(placed, tree.totals(positions(placed), LOCATION), LOCATION).select(
         "site_id",
         F.zeroifnull("hazards").alias("hazard_count"),
         F.bit_count(F.zeroifnull("kinds")).cast("bigint").alias("category_count"),

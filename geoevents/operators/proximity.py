@@ -4,6 +4,7 @@ Throughout, a *probe* asks about its surroundings and holds its place in ``origi
 it finds hold theirs in ``point``. Both come from :func:`geoevents.functions.sphere.point_in_space`.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,15 @@ def voxel_of(point: str, side_km: float) -> dict[str, Column]:
     return {index: F.floor(F.col(f"{point}.{axis}") / side_km) for index, axis in zip(VOXEL, AXES)}
 
 
+def voxel_number(point: str, side_km: float) -> Column:
+    """One bigint for the voxel that holds a point. It orders voxels by x, then y, then z."""
+    span = 2 * math.ceil(EARTH_RADIUS_KM / side_km) + 2
+    if span**3 >= 2**63:
+        raise ValueError(f"voxels of {side_km} km are too many to number")
+    x, y, z = voxel_of(point, side_km).values()
+    return (x * span + y) * span + z
+
+
 def search_side(radius_km: float) -> float:
     """The least voxel side at which the surroundings of any probe fit into two voxels per axis."""
     return min(2 * chord_of(radius_km), EARTH_RADIUS_KM) * (1 + 1e-9)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.categories import category_group
 from geoevents.functions.grid import cell_of, is_on_globe
 from geoevents.functions.parsing import decimal_number, usable_coordinate, valid_date
+from geoevents.functions.sphere import point_in_space
 from geoevents.operators.projection import with_columns_once
 
 LOCATION = ("latitude", "longitude")
@@ -47,6 +48,11 @@ def in_cells_on_globe(records: DataFrame) -> DataFrame:
     return on_globe(records).withColumns(cell_of())
 
 
+def positions(typed: DataFrame) -> DataFrame:
+    """The distinct locations of typed rows as probes, so that all rows at one location share one search."""
+    return typed.select(*LOCATION).distinct().withColumn("origin", point_in_space())
+
+
 def with_event_date(records: DataFrame) -> DataFrame:
     """Add ``event_date``, null unless the date text is valid."""
     return with_columns_once(records, event_date=valid_date(F.col("date")))
