@@ -22,7 +22,7 @@ def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     is_new = F.col("is_new")
     versions = (
         with_coordinates(_stacked(old, new))
-        .groupBy(*IDENTITY, text_digest(F.col("description")))
+        .groupBy(*IDENTITY, *text_digest("description"))
         .agg(F.count_if(~is_new).alias("old_count"), F.count_if(is_new).alias("new_count"))
     )
     return (

@@ -28,7 +28,7 @@ def tile_of(step: Column | int) -> dict[str, Column]:
 
 def cell_label() -> Column:
     """The south-west corner of the row's cell as text, such as ``0.6000000000000001:47``."""
-    south, west = (F.regexp_replace((F.col(index) * CELL_DEGREES).cast("string"), r"\.0\z", "") for index in CELL)
+    south, west = (_shortest_text(F.col(index) * CELL_DEGREES) for index in CELL)
     return F.concat(south, F.lit(":"), west)
 
 
@@ -41,3 +41,8 @@ def cell_centre() -> tuple[Column, Column]:
 def is_on_globe(latitude: Column, longitude: Column) -> Column:
     """Whether the coordinates name a real place."""
     return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
+
+
+def _shortest_text(degrees: Column) -> Column:
+    whole = F.floor(degrees)
+    return F.when(degrees == whole, whole.cast("string")).otherwise(degrees.cast("string"))

@@ -25,8 +25,13 @@ _LOOSE_DATES = (
 
 
 def decimal_number(text: Column) -> Column:
-    """The double that plain decimal text spells. A bare cast would also accept ``nan`` and ``1.5d``."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    """The double that plain decimal text spells.
+
+    A bare cast would also accept words such as ``nan``, suffixes as in ``1.5d``, hexadecimal, and
+    control characters as padding. Text that can be none of these skips the slower pattern.
+    """
+    is_plain = (text > "!") & F.substring(text, -1, 1).between("0", "9") & ~text.contains("x") & ~text.contains("X")
+    return F.when(is_plain | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def usable_coordinate(number: Column) -> Column:

@@ -5,10 +5,12 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_UNITS_PER_DEGREE = 10**10
+
 
 def percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` to two places; null if ``whole`` is 0."""
-    return _ten_thousandths(part, whole) / 100
+    return _rounded_tens(part * F.lit(Decimal(100_000)), whole) / 100
 
 
 def percentage_change(now: Column, before: Column) -> Column:
@@ -17,20 +19,26 @@ def percentage_change(now: Column, before: Column) -> Column:
 
 
 def exact_degrees(value: Column) -> Column:
-    """A coordinate as a decimal of ten places, which can be summed without rounding error."""
-    return value.cast("decimal(17,10)")
+    """A coordinate in whole units of its tenth decimal place, which can be summed without rounding error.
+
+    Casting a double to a decimal goes through text. That is needed only where the product in
+    doubles could be too coarse to round right: near a tie, or far off the globe.
+    """
+    scaled = value * float(_UNITS_PER_DEGREE)
+    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.4) & (F.abs(value) < 1000)
+    through_text = (value.cast("decimal(17,10)") * _UNITS_PER_DEGREE).cast("bigint")
+    return F.when(is_clear, F.rint(scaled).cast("bigint")).otherwise(through_text).cast("decimal(17,0)")
 
 
 def mean_degrees(total: Column, count: Column) -> Column:
     """The mean, to four places, of ``count`` coordinates whose :func:`exact_degrees` sum to ``total``."""
-    return _ten_thousandths(total, count) / 10_000
+    return _rounded_tens(total, count * (_UNITS_PER_DEGREE // 100_000)) / 10_000
 
 
-def _ten_thousandths(numerator: Column, denominator: Column) -> Column:
-    """The quotient in whole ten-thousandths, rounded half away from zero.
+def _rounded_tens(numerator: Column, denominator: Column) -> Column:
+    """How many tens the quotient is, rounded half away from zero.
 
     Decimal division rounds, and rounding its result again can cross a tie. Integer division
     truncates, and one more truncated digit is all it takes to round correctly.
     """
-    truncated = F.call_function("div", numerator * F.lit(Decimal(100_000)), F.nullifzero(denominator))
-    return F.round(truncated, -1) / 10
+    return F.round(F.call_function("div", numerator, F.nullifzero(denominator)), -1) / 10

@@ -9,8 +9,8 @@ from geoevents.functions.ratios import percentage
 from geoevents.functions.risk import indices, risk_level
 from geoevents.functions.sphere import point_in_space
 from geoevents.operators.joins import look_up
-from geoevents.operators.point_tree import PointTree
 from geoevents.operators.projection import sums
+from geoevents.operators.radius_totals import totals_within
 from geoevents.plans.records import LOCATION, categorised, on_globe, positions, with_coordinates, with_event_date
 from geoevents.plans.tallies import GROUP_COUNTS
 
@@ -60,9 +60,9 @@ def hazards_nearby(sites: DataFrame, records: DataFrame, radius_km: float = HAZA
         .withColumn("point", point_in_space())
     )
     measures = {"hazards": F.sum, "kinds": F.bit_or, "last_date": F.max}
-    tree = PointTree(hazards.drop(*LOCATION), radius_km, measures=measures)
     placed = on_globe(sites).select("site_id", *LOCATION)
-    return look_up(placed, tree.totals(positions(placed), LOCATION), LOCATION).select(
+    nearby = totals_within(positions(placed), hazards.drop(*LOCATION), radius_km, measures)
+    return look_up(placed, nearby, LOCATION).select(
         "site_id",
         F.zeroifnull("hazards").alias("hazard_count"),
         F.bit_count(F.zeroifnull("kinds")).cast("bigint").alias("category_count"),

@@ -1 +1 @@
-"""Models trained on the records with Spark ML: categories from text, region types, outlooks, forecasts and themes."""
+"""Models trained on the records: categories from text, region types, outlooks, forecasts and themes."""

@@ -1,48 +1,93 @@
-"""Tell a record's category from its name and description."""
+"""Tell a record's category from its name and description, with multinomial naive Bayes.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Training is a word count and prediction is a join and a sum. Written that way, both stay in
+generated code, which is several times faster than building a feature vector per record.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.functions.categories import KNOWN_CATEGORIES
-from geoevents.learning.words import word_splitter
+from geoevents.learning.words import words
+from geoevents.operators.projection import sum_where
+from geoevents.operators.scratch import materialize_with
 from geoevents.plans.records import categorised
 
-_WORD_BUCKETS = 2**16
+# Words are hashed, so the model stays small enough to broadcast however large the vocabulary grows.
+WORD_BUCKETS = 2**17
+
+_SMOOTHING = 0.1
+
+# Every text gets this mark once, in a bucket of its own, which thus counts the records and carries the prior.
+_RECORD_MARK = " "
+_PRIOR_BUCKET = -1
+
+# Evidence is kept in whole millionths of a nat, so its sum doesn't depend on the order of the words.
+_EVIDENCE_UNITS = 1_000_000
+
+
+@dataclass(frozen=True)
+class CategoryModel:
+    """The ``categories`` seen in training, and per word ``bucket`` a column with its evidence for each."""
 
-# Light, because the usual 1 per bucket would drown the words of a rare category.
-_SMOOTHING = 0.02
+    categories: Sequence[str]
+    evidence: DataFrame
 
+    def predict(self, records: DataFrame, key: Sequence[str]) -> DataFrame:
+        """``predicted_category`` and its ``confidence`` for each record, which ``key`` has to identify."""
+        if not self.categories:
+            return records.selectExpr(*key, "string(null) as predicted_category", "0D as confidence")
+        marked = F.array_append(words(_text()), _RECORD_MARK)
+        scored = (
+            records.select(*key, F.explode(marked).alias("word"))
+            .join(F.broadcast(self.evidence), _bucket() == F.col("bucket"))
+            .groupBy(*key)
+            .agg(F.array(*map(F.sum, self.categories)).alias("scores"))
+            .withColumn("best", F.array_max("scores"))
+        )
+        winner = F.get(F.lit(list(self.categories)), F.expr("int(array_position(scores, best)) - 1"))
+        odds = F.expr(f"aggregate(scores, 0D, (total, score) -> total + exp((score - best) / {_EVIDENCE_UNITS}))")
+        return scored.select(*key, winner.alias("predicted_category"), (1 / odds).alias("confidence"))
 
-def train(records: DataFrame) -> PipelineModel | None:
-    """A naive Bayes model of the records with a known category, or None if there are none.
 
-    Words are hashed, so the model has a fixed size however large the vocabulary grows, and training
-    is one pass over the texts. The model can be saved and loaded like any other Spark ML model.
+def train(records: DataFrame) -> CategoryModel:
+    """Learn from the records with a known category, in one pass over their texts.
+
+    Texts are first cut at spaces, which is cheap. The pieces repeat a great deal, so they are
+    counted before the slower split into words.
     """
-    examples = _with_text(categorised(records, KNOWN_CATEGORIES))
-    labeller = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    if not labeller.labels:
-        return None
-    stages = [
-        word_splitter(),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
-        NaiveBayes(smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labeller.labels),
-    ]
-    return Pipeline(stages=stages).fit(labeller.transform(examples))
-
-
-def predict(model: PipelineModel | None, records: DataFrame) -> DataFrame:
-    """Add ``predicted_category`` and its ``confidence``. It works row by row, so also on a stream."""
-    if model is None:
-        return records.withColumns({"predicted_category": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(_with_text(records)).select(*records.columns, "predicted_category", confidence)
-
-
-def _with_text(records: DataFrame) -> DataFrame:
-    return records.withColumn("text", F.concat_ws(" ", "name", "description"))
+    piece = F.col("piece")
+    counts, vocabulary, *totals = materialize_with(
+        categorised(records, KNOWN_CATEGORIES)
+        .select("category", F.explode(F.array_append(F.split(_text(), " "), _RECORD_MARK)).alias("piece"))
+        .groupBy("category", piece)
+        .count()
+        .withColumn("word", F.explode(F.when(piece == _RECORD_MARK, F.array(piece)).otherwise(words(piece))))
+        .groupBy(_bucket().alias("bucket"))
+        .agg(*(sum_where(F.col("category") == name, "count").alias(name) for name in KNOWN_CATEGORIES)),
+        F.count("*"),
+        *(sum_where(counted, name) for name in KNOWN_CATEGORIES for counted in (_is_prior(), ~_is_prior())),
+    )
+    evidence = {}
+    for name, record_count, word_count in zip(KNOWN_CATEGORIES, totals[::2], totals[1::2]):
+        if record_count:
+            likelihood = F.log((F.col(name) + _SMOOTHING) / (word_count + _SMOOTHING * vocabulary))
+            nats = F.when(_is_prior(), math.log(record_count)).otherwise(likelihood)
+            evidence[name] = (nats * _EVIDENCE_UNITS).cast("bigint").alias(name)
+    return CategoryModel(list(evidence), counts.select("bucket", *evidence.values()))
+
+
+def _text() -> Column:
+    return F.concat_ws(" ", "name", "description")
+
+
+def _bucket() -> Column:
+    return F.when(F.col("word") == _RECORD_MARK, _PRIOR_BUCKET).otherwise(F.pmod(F.hash("word"), WORD_BUCKETS))
+
+
+def _is_prior() -> Column:
+    return F.col("bucket") == _PRIOR_BUCKET

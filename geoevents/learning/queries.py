@@ -11,10 +11,8 @@ from geoevents.sources.tables import read_places, read_table
 def learn_category_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that each arriving record's text suggests, to fill in or question the one it came with."""
     model = categories.train(read_places(spark, data_dir))
-    # Repeated deliveries are dropped after the prediction, so that no text goes through the shuffle.
-    predicted = categories.predict(model, read_table(spark, data_dir, "place_feed"))
-    labelled = predicted.withColumnRenamed("category", "given_category")
-    return distinct_messages(labelled, "given_category", "predicted_category", "confidence")
+    messages = distinct_messages(read_table(spark, data_dir, "place_feed"), "category", "name", "description")
+    return model.predict(messages.withColumnRenamed("category", "given_category"), ["message_id", "given_category"])
 
 
 def learn_region_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:

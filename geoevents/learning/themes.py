@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.categories import ANOMALIES
 from geoevents.functions.grid import CELL, cell_label, cell_of
 from geoevents.functions.ratios import percentage
-from geoevents.learning.words import word_splitter
+from geoevents.learning.words import words
 from geoevents.operators.projection import literal_table
 from geoevents.operators.scratch import materialize, materialize_with
 from geoevents.plans.records import categorised, with_coordinates, with_event_date
@@ -64,26 +64,28 @@ def _reports(records: DataFrame) -> DataFrame:
     """The ``words`` of each described anomaly, with its ``region`` and ``decade`` where it has them."""
     described = with_event_date(with_coordinates(categorised(records, ANOMALIES).where("description != ''")))
     corner = {index: F.col(index) - F.pmod(index, F.lit(REGION_CELLS)) for index in CELL}
-    texts = (
+    return (
         described.withColumns(cell_of())
         .withColumns(corner)
         .select(
             cell_label().alias("region"),
             F.expr("year(event_date) div 10 || '0s' as decade"),
-            F.col("description").alias("text"),
+            F.array_distinct(words(F.col("description"))).alias("words"),
         )
     )
-    meaningful = StopWordsRemover(inputCol="words", outputCol="kept", caseSensitive=True, locale="en_US")
-    return meaningful.transform(word_splitter(3).transform(texts)).selectExpr(
-        "region", "decade", "array_distinct(kept) as words"
-    )
 
 
 def _vocabulary(reports: DataFrame, report_count: int) -> list[str]:
-    """The most widely used words, except those so rare or so common that they cannot mark a theme."""
-    usage = reports.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = usage.where(F.col("count").between(max(2, report_count // 200), report_count // 2))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    """The most widely used words, except those too short, too rare or too common to mark a theme."""
+    word, count = F.col("word"), F.col("count")
+    telling = (
+        reports.select(F.explode("words").alias("word"))
+        .groupBy(word)
+        .count()
+        .where(count.between(max(2, report_count // 200), report_count // 2))
+        .where((F.length(word) >= 3) & ~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
+    )
+    return [row.word for row in telling.orderBy(count.desc(), word).take(VOCABULARY_SIZE)]
 
 
 def _terms(model: LDAModel, vocabulary: list[str]) -> list[str]:

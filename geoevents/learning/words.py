@@ -1,10 +1,9 @@
 """How free text becomes words."""
 
-from pyspark.ml.feature import RegexTokenizer
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def word_splitter(min_letters: int = 1) -> RegexTokenizer:
-    """Splits ``text`` into lower-case ``words`` of any script. Numbers are measurements and serials, and are left out."""
-    return RegexTokenizer(
-        inputCol="text", outputCol="words", pattern=r"[\p{L}\p{M}]+", gaps=False, minTokenLength=min_letters
-    )
+def words(text: Column) -> Column:
+    """The lower-case runs of letters, in any script. Numbers are measurements and serials, and are left out."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]++"), 0)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoevents.operators.projection import with_columns_once
 from geoevents.operators.scratch import materialize_with
 
 
@@ -49,5 +50,7 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[Column | str]
 
 
 def _match(rows: DataFrame, others: DataFrame, key: Sequence[Column | str], how: str) -> DataFrame:
-    packed = F.struct(*key).alias("packed_key")
-    return rows.select("*", packed).join(others.select(packed), "packed_key", how).drop("packed_key")
+    parts = {f"key_{place}": F.col(part) if isinstance(part, str) else part for place, part in enumerate(key)}
+    wanted = others.select(*(part.alias(f"wanted_{name}") for name, part in parts.items()))
+    same = F.expr(" and ".join(f"{name} <=> wanted_{name}" for name in parts))
+    return with_columns_once(rows, **parts).join(wanted, same, how).drop(*parts)

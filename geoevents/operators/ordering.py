@@ -32,18 +32,24 @@ def with_serial(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.orderBy(*order).withColumn("serial", F.monotonically_increasing_id()))
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """All rows, led by their ``position`` from 1.
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+    """The rows with their gapless number from 0 in the column ``name``, and how many there are.
 
     The rows are sorted by range, and each range is shifted by the sizes of those before it.
     Only these sizes, one per partition, are collected.
     """
-    numbered = with_serial(rows, order)
+    serials = with_serial(rows, order)
     partition = F.shiftright("serial", _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(partition).count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
-    position = F.lit(starts)[partition] + F.col("serial") % (1 << _ROW_BITS)
-    return numbered.select(position.cast("int").alias("position"), *rows.columns)
+    sizes = dict(serials.groupBy(partition).count().collect())
+    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
+    number = F.expr(f"array({', '.join(map(str, starts))})")[partition] + F.col("serial") % (1 << _ROW_BITS)
+    return serials.select(*rows.columns, number.alias(name)), sum(sizes.values())
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """All rows, led by their ``position`` from 1."""
+    places, _ = numbered(rows, order, "place")
+    return places.select((F.col("place") + 1).cast("int").alias("position"), *rows.columns)
 
 
 def along_sequences(rows: DataFrame, by: str, order: Sequence[str], tally: Column, carried: Column) -> DataFrame:

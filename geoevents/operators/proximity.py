@@ -57,7 +57,7 @@ def pairs_within(
 
     Use it where the pairs are the result or where one side has a bounded density. In the first
     case, ``lane_rows`` spreads crowded voxels over tasks. For totals or the nearest few among
-    dense points, :class:`geoevents.operators.point_tree.PointTree` avoids the pairs altogether.
+    dense points, the ``radius_totals`` and ``nearest`` operators avoid the pairs altogether.
 
     Wider voxels than the default mean fewer copies of each probe and more misses; they suit sparse points.
     """

@@ -20,7 +20,7 @@ PILE_ONE_IN = 100
 
 def repeated_events(records: DataFrame) -> DataFrame:
     """The identities that several records share, with their numbers of records and of distinct descriptions."""
-    versions = with_coordinates(records).groupBy(*IDENTITY, text_digest(F.col("description"))).count()
+    versions = with_coordinates(records).groupBy(*IDENTITY, *text_digest("description")).count()
     return (
         versions.groupBy(*IDENTITY)
         .agg(F.sum("count").alias("record_count"), F.count("*").alias("description_count"))

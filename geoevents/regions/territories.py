@@ -1,40 +1,43 @@
 """Count the records inside named boundaries.
 
-A point is inside a ring if a ray from it due east crosses the ring an odd number of times. Only
-edges at the point's latitude can be crossed, so each ring is cut into strips one cell high, and a
-record is tested against the few edges of its own strip, found by an equi-join.
+A point is inside a ring if a ray from it due east crosses the ring an odd number of times. Each
+ring is cut into strips one cell high. Along a strip, stretches that the border runs through
+alternate with gaps that are wholly inside or wholly outside. An equi-join finds a record's stretch.
+Most records lie in a gap and need no test; the others are tested against that stretch's few edges.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoevents.functions.grid import grid_index, is_on_globe
+from geoevents.functions.grid import CELL_DEGREES, grid_index, is_on_globe
 from geoevents.functions.risk import indices
 from geoevents.operators.projection import with_columns_once
 from geoevents.operators.scratch import materialize
 from geoevents.plans.records import categorised, on_globe
 from geoevents.plans.tallies import GROUP_COUNTS, group_counts
 
-_STRIP = ["strip_row", "strip_column"]
-_STRIP_WIDTH_DEGREES = 10
+# Strips are cut into sectors of this width, so that the join key is selective.
+_SECTOR_DEGREES = 5
+
+# Widens a strip enough to cover the rounding of its borders.
+_MARGIN_DEGREES = 1e-9
 
 
 def compare_territories(territories: DataFrame, records: DataFrame) -> DataFrame:
     """The group counts and both indices of each territory that has a usable ring. Territories may overlap.
 
-    The strips are stored first, so Spark knows their size. While they are small enough to
+    The stretches are stored first, so Spark knows their size. While they are small enough to
     broadcast, the records are never shuffled.
     """
     rings = territories.where(_is_usable_ring(F.col("boundary")))
+    latitude, longitude = F.col("latitude"), F.col("longitude")
     points = on_globe(categorised(records)).withColumns(
-        {
-            "strip_row": grid_index(F.col("latitude")),
-            "strip_column": _strip_column(F.col("longitude")),
-            "event_count": F.lit(1),
-        }
+        {"strip": grid_index(latitude), "sector": _sector(longitude), "event_count": F.lit(1)}
     )
-    candidates = points.join(materialize(_strips(rings)), _STRIP).where("longitude between west and east")
-    tested = with_columns_once(candidates, crossings=F.array_size(F.filter("edges", _is_crossed)))
+    met = points.join(materialize(_stretches(_edges_by_strip(rings))), ["strip", "sector"])
+    crossed = F.filter("edges", lambda edge: _spans(edge, latitude) & (longitude < _longitude_at(edge, latitude)))
+    crossings = F.col("crossings_beyond") + F.when(longitude < F.col("east"), F.array_size(crossed)).otherwise(0)
+    tested = with_columns_once(met.where("west <= longitude and longitude < until"), crossings=crossings)
     counts = tested.where("crossings % 2 = 1").groupBy("territory_id").agg(*group_counts())
     return (
         rings.select("territory_id", "territory_name")
@@ -48,37 +51,64 @@ def _is_usable_ring(ring: Column) -> Column:
     return (F.array_size(ring) >= 3) & F.forall(ring, lambda corner: is_on_globe(corner.latitude, corner.longitude))
 
 
-def _strips(rings: DataFrame) -> DataFrame:
-    """Per territory and strip: the ring's ``edges`` at that latitude, and how far ``west`` and ``east`` they go.
-
-    A strip's edges are a part of one ring, which already fits into one input row.
-    """
+def _edges_by_strip(rings: DataFrame) -> DataFrame:
+    """Each ``edge`` once per strip that it enters, with how far ``west`` and ``east`` it goes there."""
     following = F.expr("concat(slice(boundary, 2, array_size(boundary)), slice(boundary, 1, 1))")
     edges = F.zip_with(
         "boundary", following, lambda a, b: F.struct(F.least(a, b).alias("south"), F.greatest(a, b).alias("north"))
     )
-    south, north = F.col("south"), F.col("north")
+    edge, strip = F.col("edge"), F.col("strip")
+    bottom, top = strip * CELL_DEGREES - _MARGIN_DEGREES, (strip + 1) * CELL_DEGREES + _MARGIN_DEGREES
+    ends = (
+        F.when(edge.south.latitude < bottom, _longitude_at(edge, bottom)).otherwise(edge.south.longitude),
+        F.when(edge.north.latitude > top, _longitude_at(edge, top)).otherwise(edge.north.longitude),
+    )
+    return (
+        rings.select("territory_id", F.explode(edges).alias("edge"))
+        .withColumn("strip", F.explode(F.sequence(grid_index(edge.south.latitude), grid_index(edge.north.latitude))))
+        .withColumns({"west": F.least(*ends), "east": F.greatest(*ends)})
+    )
+
+
+def _stretches(edges: DataFrame) -> DataFrame:
+    """Join a strip's overlapping edges into stretches. These are parts of one ring, which already fits into a row.
+
+    No edge passes through the gap after a stretch, so a ray from there crosses the rest of the
+    ring equally often, up to an even number, at any latitude of the strip. If that gap is inside,
+    the stretch answers for it too, ``until`` the next one begins.
+    """
+    eastward = Window.partitionBy("territory_id", "strip").orderBy("west")
+    reached = F.max("east").over(eastward.rowsBetween(Window.unboundedPreceding, -1))
+    middle = (F.col("strip") + 0.5) * CELL_DEGREES
+    # A ring is closed, so the crossings beyond a stretch are odd exactly if those up to its end are.
+    beyond = F.sum("crossings").over(eastward) % 2
     return (
-        rings.select("territory_id", F.inline(edges))
-        .where(south.latitude < north.latitude)
-        .withColumn("strip_row", F.explode(F.sequence(grid_index(south.latitude), grid_index(north.latitude))))
-        .groupBy("territory_id", "strip_row")
+        edges.withColumn("after_gap", F.col("west") > reached)
+        .withColumn("stretch", F.count_if("after_gap").over(eastward))
+        .groupBy("territory_id", "strip", "stretch")
         .agg(
-            F.collect_list(F.struct(south, north)).alias("edges"),
-            F.min(F.least(south.longitude, north.longitude)).alias("west"),
-            F.max(F.greatest(south.longitude, north.longitude)).alias("east"),
+            F.collect_list("edge").alias("edges"),
+            F.min("west").alias("west"),
+            F.max("east").alias("east"),
+            F.count_if(_spans(F.col("edge"), middle)).alias("crossings"),
         )
-        .withColumn("strip_column", F.explode(F.sequence(_strip_column(F.col("west")), _strip_column(F.col("east")))))
+        .withColumns({"crossings_beyond": beyond, "next_west": F.lead("west").over(eastward)})
+        .withColumn("until", F.expr("if(crossings_beyond = 1, next_west, east)"))
+        .withColumn("sector", F.explode(F.sequence(_sector(F.col("west")), _sector(F.col("until")))))
+        .drop("stretch", "crossings", "next_west")
     )
 
 
-def _strip_column(longitude: Column) -> Column:
-    return F.floor(longitude / _STRIP_WIDTH_DEGREES).cast("int")
+def _sector(longitude: Column) -> Column:
+    return F.floor(longitude / _SECTOR_DEGREES).cast("int")
+
+
+def _spans(edge: Column, latitude: Column) -> Column:
+    """An edge includes only its southern end, so a ray through a corner counts once."""
+    return (edge.south.latitude <= latitude) & (latitude < edge.north.latitude)
 
 
-def _is_crossed(edge: Column) -> Column:
-    """Whether the ray from the row's location meets the edge. An edge includes only its southern end."""
-    latitude, south, north = F.col("latitude"), edge.south, edge.north
-    way_up = (latitude - south.latitude) / (north.latitude - south.latitude)
-    meeting = south.longitude + way_up * (north.longitude - south.longitude)
-    return (south.latitude <= latitude) & (latitude < north.latitude) & (F.col("longitude") < meeting)
+def _longitude_at(edge: Column, latitude: Column) -> Column:
+    south, north = edge.south, edge.north
+    way_up = F.try_divide(latitude - south.latitude, north.latitude - south.latitude)
+    return south.longitude + way_up * (north.longitude - south.longitude)

@@ -14,8 +14,8 @@ from geoevents.functions.periods import utc_day, utc_hour
 from geoevents.functions.sphere import point_in_space
 from geoevents.insurance.sites import HAZARD_RADIUS_KM
 from geoevents.operators.joins import look_up
-from geoevents.operators.point_tree import PointTree
 from geoevents.operators.projection import sums
+from geoevents.operators.radius_totals import totals_within
 from geoevents.operators.scratch import materialize
 from geoevents.plans import marts, tallies
 from geoevents.plans.records import (
@@ -75,8 +75,8 @@ def site_alerts(feed: DataFrame, sites: DataFrame, radius_km: float = HAZARD_RAD
     def apply(draft: Draft, reports: DataFrame) -> None:
         spots = reports.groupBy("alert_date", *LOCATION).agg(F.count("*").alias("message_count"))
         points = spots.select("alert_date", "message_count", point_in_space().alias("point"))
-        tree = PointTree(points, radius_km, groups=["alert_date"], measures={"message_count": F.sum})
-        alerts = look_up(watched, tree.totals(positions(watched), LOCATION), LOCATION, "inner")
+        nearby = totals_within(positions(watched), points, radius_km, {"message_count": F.sum}, ["alert_date"])
+        alerts = look_up(watched, nearby, LOCATION, "inner")
         draft.fold(ALERTS, alerts.select(*key, "message_count", "nearest_km"), key, combine)
 
     hazards = on_globe(categorised(feed, HAZARDS)).withColumn("alert_date", utc_day(_message_time()))

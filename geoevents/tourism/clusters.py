@@ -15,8 +15,8 @@ from geoevents.functions.sphere import bounding_box, chord_of, chord_range, poin
 from geoevents.operators.components import connected_components, with_component
 from geoevents.operators.joins import look_up
 from geoevents.operators.ordering import top_per_group
-from geoevents.operators.point_tree import PointTree
 from geoevents.operators.proximity import pairs_within, voxel_number
+from geoevents.operators.radius_totals import totals_within
 from geoevents.operators.scratch import materialize, materialize_with
 from geoevents.plans.records import LOCATION
 
@@ -98,7 +98,7 @@ def _links_between_crowds(crowded: DataFrame, radius_km: float) -> DataFrame | N
     targets = look_up(
         crowded.selectExpr("block as target", "point"), doubtful.select("target").distinct(), ["target"], "left_semi"
     )
-    reached = PointTree(targets, radius_km, groups=["target"]).totals(doubtful, [*LOCATION, "source", "target"])
+    reached = totals_within(doubtful, targets, radius_km, measures={}, groups=["target"])
     return materialize(reached.select("source", "target").distinct())
 
 

@@ -14,7 +14,7 @@ from geoevents.functions.grid import CELL, cell_of
 from geoevents.functions.risk import HIGH_RISK
 from geoevents.functions.sphere import arc_km, chord, location_between, point_in_space, whole_metres
 from geoevents.operators.joins import look_up
-from geoevents.operators.point_tree import PointTree
+from geoevents.operators.nearest import nearest_points
 from geoevents.operators.scratch import materialize
 from geoevents.plans.records import LOCATION, categorised, on_globe, positions
 from geoevents.plans.tallies import cell_scores
@@ -43,7 +43,7 @@ def round_trips(sites: DataFrame, records: DataFrame, reach_km: float = REACH_KM
         .drop(*CELL)
     )
     starts = positions(sites)
-    nearest = PointTree(attractions, reach_km, groups=["category"]).nearest(starts, LOCATION, 1)
+    nearest = nearest_points(starts, attractions, 1, reach_km, groups=["category"])
     legs = materialize(_legs_of_each_order(starts, nearest))
     best = _best_order(legs.join(_risky_km(legs, risky), [*_PLAN, "stop_no"], "left").fillna(0.0, "risky_km"))
     return look_up(sites, best, LOCATION, "inner").select(
