@@ -25,23 +25,25 @@ def region_archetypes(cell_tallies: DataFrame, archetypes: int = ARCHETYPES, sta
     """
     total = F.sum("event_count")
     shares = F.array(*(count_of(category) / total for category in KNOWN_CATEGORIES))
-    regions, region_count = materialize_with(
+    regions, is_varied = materialize_with(
         cell_tallies.groupBy(*CELL).agg(total.alias("total_count"), shares.alias("profile")).where(is_rated()),
-        F.count("*"),
+        F.min("profile") < F.max("profile"),
     )
-    regions = regions.withColumn("features", array_to_vector(F.col("profile")))
-    if region_count:
-        typed = _best_fit(regions, archetypes, starts).transform(regions)
+    if is_varied:
+        regions = regions.withColumn("features", array_to_vector(F.col("profile")))
+        typed = _with_distance(_best_fit(regions, archetypes, starts).transform(regions))
     else:
-        typed = regions.withColumn("archetype", F.lit(0))
+        typed = regions.withColumns({"archetype": F.lit(0), "distance": F.lit(0.0)})
+    return typed.select(cell_label().alias("region"), "total_count", "archetype", "distance")
 
+
+def _with_distance(typed: DataFrame) -> DataFrame:
+    """Measured from the mean of the final members, which the model's centres only approach."""
     mean = F.array(*(F.avg(F.get("profile", place)) for place in range(len(KNOWN_CATEGORIES))))
     means = typed.groupBy("archetype").agg(mean.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda own, typical: (own - typical) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return typed.join(F.broadcast(means), "archetype").select(
-        cell_label().alias("region"), "total_count", "archetype", distance.alias("distance")
-    )
+    return typed.join(F.broadcast(means), "archetype").withColumn("distance", distance)
 
 
 def _best_fit(regions: DataFrame, archetypes: int, starts: int) -> KMeansModel:

@@ -26,11 +26,16 @@ def has_sql(query: Callable) -> bool:
 
 def sql_for(query: Callable) -> str:
     """One statement with the query's result. Surrogate keys and load times are left out, as their values are open."""
+    return with_views(_sql_file(query).read_text())
+
+
+def with_views(statement: str) -> str:
+    """The statement, preceded by the typed views and by ``cells``, ``heatmap`` and ``trends`` over the records."""
     shared = files("geoevents.plans") / "sql"
     typed = (shared / "typed_rows.sql").read_text()
     views = [f"{name} as (with source as ({rows}),\n{typed})" for name, rows in _TYPED_VIEWS.items()]
     views += [f"{name} as ({(shared / f'{name}.sql').read_text()})" for name in ("cells", "heatmap", "trends")]
-    return "with " + ",\n".join(views) + f"\nselect * from ({_sql_file(query).read_text()})"
+    return "with " + ",\n".join(views) + f"\nselect * from ({statement})"
 
 
 def _sql_file(query: Callable) -> Traversable:

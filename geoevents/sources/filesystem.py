@@ -25,7 +25,7 @@ class Folder:
     def names(self) -> list[str]:
         """The names of the entries, ascending."""
         if not self._fs.exists(self._location):
-            raise FileNotFoundError(self.path)
+            raise FileNotFoundError(f"no such file or folder: {self.path}")
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._location))
 
     def has(self, name: str) -> bool:

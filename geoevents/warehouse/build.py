@@ -22,13 +22,15 @@ def log_layer(layer: str) -> None:
     log.info("written: %s", layer)
 
 
-def run_warehouse(spark: SparkSession, input_folder: str, output: str, after_layer: Progress = log_layer) -> Snapshot:
+def run_warehouse(
+    spark: SparkSession, input_folder: str, output: str, allow_empty: bool = False, after_layer: Progress = log_layer
+) -> Snapshot:
     """The whole run: load the newest sound release, then build every layer from it.
 
     The raw table is published with the rest, so readers get the earlier run until this one is complete.
     """
     with Store(spark, output).transaction() as draft:
-        write_newest_release(draft, input_folder)
+        write_newest_release(draft, input_folder, allow_empty)
         after_layer("raw")
         _write_layers(draft, with_staging(draft)[STAGING], after_layer)
     return draft

@@ -38,6 +38,10 @@ class UnsoundRelease(ValueError):
         self.report = report
 
 
+class NoSoundRelease(ValueError):
+    """The input has no release whose files are all sound."""
+
+
 def write_release(draft: Draft, release_no: int, path: str) -> LoadReport:
     """Make one release the draft's raw table, or raise :class:`UnsoundRelease`.
 
@@ -59,21 +63,27 @@ def write_release(draft: Draft, release_no: int, path: str) -> LoadReport:
     return report
 
 
-def write_newest_release(draft: Draft, folder: str) -> LoadReport:
-    """Make the highest release whose files are all sound the draft's raw table; without one, the table is empty."""
+def write_newest_release(draft: Draft, folder: str, allow_empty: bool = False) -> LoadReport:
+    """Make the highest release whose files are all sound the draft's raw table.
+
+    Without one this raises :class:`NoSoundRelease`, so that a broken delivery cannot wipe a
+    warehouse. With ``allow_empty`` the table is emptied instead.
+    """
     for release_no, path in reversed(release_folders(draft.spark, folder).items()):
         try:
             return write_release(draft, release_no, path)
         except UnsoundRelease as refusal:
             log.warning("skipped %s", refusal)
+    if not allow_empty:
+        raise NoSoundRelease(f"no sound release in {folder}")
     _write_empty(draft)
     return LoadReport()
 
 
-def load_newest_release(store: Store, folder: str) -> LoadReport:
+def load_newest_release(store: Store, folder: str, allow_empty: bool = False) -> LoadReport:
     """Replace the raw table by the newest sound release, in one commit."""
     with store.transaction() as draft:
-        return write_newest_release(draft, folder)
+        return write_newest_release(draft, folder, allow_empty)
 
 
 def load_each_release(store: Store, folder: str) -> DataFrame:

@@ -20,14 +20,15 @@ class _Killed(BaseException):
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest sound JSON release, build every layer, and count what each table holds."""
-    warehouse = build.run_warehouse(spark, land_source_files(spark, data_dir), Store.temporary(spark).root)
+    landing, output = land_source_files(spark, data_dir), Store.temporary(spark).root
+    warehouse = build.run_warehouse(spark, landing, output, allow_empty=True)
     return summaries.table_sizes(with_staging(warehouse))
 
 
 def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest sound JSON release into the raw table, and show its rows with their coordinate values."""
     store = Store.temporary(spark)
-    loading.load_newest_release(store, land_source_files(spark, data_dir))
+    loading.load_newest_release(store, land_source_files(spark, data_dir), allow_empty=True)
     return with_coordinate_values(store.table(RAW))
 
 

@@ -34,10 +34,10 @@ def typed_records(records: DataFrame) -> DataFrame:
 
 def rejected_values(records: DataFrame) -> DataFrame:
     """The raw text of records with a value that is there but can't be used, and the ``reason``."""
-    reasons = (
-        F.expr(f"if({kind}_status not in ('ok', 'missing'), '{kind} ' || {kind}_status, null)")
-        for kind in ("coordinate", "date")
-    )
+    reasons = [
+        F.when(F.isnull(f"{name}_value") & ~is_missing_coordinate(F.col(name)), f"{name} unusable") for name in LOCATION
+    ]
+    reasons.append(F.expr("if(date_status in ('ok', 'missing'), null, 'date ' || date_status)"))
     return _judged(records).select(*FIELDS, F.concat_ws(", ", *reasons).alias("reason")).where("reason != ''")
 
 

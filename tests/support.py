@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import duckdb
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from geoevents.plain_sql import with_views
 from geoevents.sources.tables import FIELDS, SCHEMAS, table_path
 
 
@@ -53,6 +55,16 @@ def run_duckdb(folder: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def select(folder: str, rest: str) -> list[tuple]:
+    """The sorted rows of ``select <rest>`` over the typed views of the tables in a folder."""
+    return rows_of(run_duckdb(folder, with_views(f"select {rest}")))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -83,6 +95,24 @@ def distance_km(a: Sequence[float], b: Sequence[float]) -> float:
     return 2 * 6371 * math.asin(min(1.0, math.sqrt(math.sin((north_b - north_a) / 2) ** 2 + across)))
 
 
+def coordinate_value(text: str | None) -> float | None:
+    """The value of usable coordinate text."""
+    bare = (text or "").strip(" \t\r\n")
+    is_number = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", bare)
+    return float(bare) + 0.0 if is_number and abs(float(bare)) < 1e6 else None
+
+
+def linked_sets(edges: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of a graph."""
+    members = {}
+    for a, b in edges:
+        small, large = sorted((members.setdefault(a, {a}), members.setdefault(b, {b})), key=len)
+        if small is not large:
+            large |= small
+            members.update(dict.fromkeys(small, large))
+    return set(map(frozenset, members.values()))
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((0,) if value is None else (1, round(value, 8) if isinstance(value, float) else value) for value in row)
 
