@@ -1,15 +1,16 @@
 """Upserts and deletions that name their target by its identity and may arrive in any order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.functions.keys import event_key
-from geoevents.functions.parsing import decimal_number, usable_coordinate
 from geoevents.operators.concurrency import side_by_side
+from geoevents.operators.joins import with_keys, without_keys
 from geoevents.operators.ordering import along_sequences, top_per_group
 from geoevents.operators.scratch import materialize, scratch_scope
-from geoevents.operators.joins import without_keys
-from geoevents.plans.records import IDENTITY, LOCATION, with_coordinates
+from geoevents.plans.records import IDENTITY, LOCATION, with_coordinate_values, with_coordinates
 from geoevents.sources.store import Draft, Snapshot, Store
 from geoevents.sources.tables import FIELDS
 from geoevents.warehouse.staging import RAW
@@ -31,7 +32,7 @@ def quarantine_others(draft: Draft, corrections: DataFrame) -> None:
     draft.fold(QUARANTINE, others, ["correction_id"], lambda rows: rows.distinct())
 
 
-def latest(corrections: DataFrame, identity: list[Column | str]) -> DataFrame:
+def latest(corrections: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The winning correction of each identity."""
     return top_per_group(corrections, identity, [F.desc(name) for name in _SEQUENCE], 1).drop("position")
 
@@ -42,15 +43,16 @@ def merge_corrections(store: Store, corrections: DataFrame) -> Snapshot:
     All records of a corrected identity go, and an upsert puts one row in their place. Only the
     files that hold such records are rewritten.
     """
-    identity = [
-        usable_coordinate(decimal_number(F.col(name))).alias(name) if name in LOCATION else F.col(name)
-        for name in IDENTITY
-    ]
+    identity = [f"{name}_value" if name in LOCATION else name for name in IDENTITY]
 
     def merge_winners() -> None:
-        winners = materialize(latest(accepted(corrections), identity))
+        winners = materialize(latest(with_coordinate_values(accepted(corrections)), identity))
         upserts = winners.where("change_kind = 'upsert'").select(*FIELDS)
-        draft.merge(RAW, winners, identity, lambda rows: without_keys(rows, winners, identity).unionByName(upserts))
+        draft.rewrite(
+            RAW,
+            lambda rows: with_keys(with_coordinate_values(rows), winners, identity),
+            lambda rows: without_keys(with_coordinate_values(rows), winners, identity).select(*FIELDS).union(upserts),
+        )
 
     with store.transaction() as draft, scratch_scope(store.spark):
         side_by_side(store.spark, [merge_winners, lambda: quarantine_others(draft, corrections)])

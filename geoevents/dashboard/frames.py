@@ -36,15 +36,15 @@ def category_breakdown(counts: DataFrame) -> DataFrame:
     return with_position(counts, [F.desc("event_count"), name]).select(
         "position",
         name,
-        category_group(name).alias("category_group"),
-        source_authority(name).alias("source_authority"),
+        category_group("category_name").alias("category_group"),
+        source_authority("category_name").alias("source_authority"),
         "event_count",
     )
 
 
 def group_totals(counts: DataFrame) -> DataFrame:
     """Overview: records per group, largest first."""
-    totals = counts.groupBy(category_group(F.col("category_name")).alias("category_group")).agg(*sums("event_count"))
+    totals = counts.groupBy(category_group("category_name").alias("category_group")).agg(*sums("event_count"))
     return top_overall(totals, [F.desc("event_count"), "category_group"], _GROUP_COUNT)
 
 

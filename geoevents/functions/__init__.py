@@ -1 +1,5 @@
-"""Column expressions. All run in the JVM and none depends on ANSI mode or the session's time zone."""
+"""Column expressions. All run in the JVM and none depends on ANSI mode or the session's time zone.
+
+Building an expression takes several calls into the JVM per operator. Columns are immutable and
+belong to no session, so those that nearly every job needs take column names and are cached.
+"""

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,16 +44,18 @@ ATTRACTIONS = ("caves", "megalithic_sites", "thermal_springs")
 GEOLOGY = ("earthquakes", "volcanoes", "thermal_springs")
 
 
-def category_group(category: Column) -> Column:
+@cache
+def category_group(category: str = "category") -> Column:
     """The group of a category, matched exactly; ``other`` for any unknown value."""
     groups = {name: group for group, members in CATALOGUE.items() for name in members}
-    return _translate(category, groups, OTHER_GROUP)
+    return _translate(F.col(category), groups, OTHER_GROUP)
 
 
-def source_authority(category: Column) -> Column:
+@cache
+def source_authority(category: str = "category") -> Column:
     """The publisher of a category, matched exactly; ``Unknown`` for any unknown value."""
     authorities = {name: authority for members in CATALOGUE.values() for name, authority in members.items()}
-    return _translate(category, authorities, UNKNOWN_AUTHORITY)
+    return _translate(F.col(category), authorities, UNKNOWN_AUTHORITY)
 
 
 def _translate(category: Column, labels: Mapping[str, str], default: str) -> Column:

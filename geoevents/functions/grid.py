@@ -1,5 +1,7 @@
 """The 0.2-degree grid. Jobs group and join on a cell's two integers and only label their results."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ CELL = ("cell_row", "cell_column")
 TILE = ("tile_row", "tile_column")
 
 
+@cache
 def cell_of(latitude: str = "latitude", longitude: str = "longitude") -> dict[str, Column]:
     """Row and column of the cell that holds a location, for ``withColumns``."""
     return {index: grid_index(F.col(degrees)) for index, degrees in zip(CELL, (latitude, longitude))}
@@ -26,16 +29,17 @@ def tile_of(step: Column | int) -> dict[str, Column]:
     return {tile: F.floor(F.col(index) / step).cast("int") for tile, index in zip(TILE, CELL)}
 
 
+@cache
 def cell_label() -> Column:
     """The south-west corner of the row's cell as text, such as ``0.6000000000000001:47``."""
     south, west = (_shortest_text(F.col(index) * CELL_DEGREES) for index in CELL)
     return F.concat(south, F.lit(":"), west)
 
 
-def cell_centre() -> tuple[Column, Column]:
-    """Latitude and longitude of the middle of the row's cell; the row that starts at the pole stays on it."""
+def cell_centre() -> dict[str, Column]:
+    """The middle of the row's cell, for ``withColumns``. A cell that starts at the pole stays on it."""
     latitude, longitude = (F.col(index) * CELL_DEGREES + CELL_DEGREES / 2 for index in CELL)
-    return F.least(latitude, F.lit(90.0)), longitude
+    return {"latitude": F.least(latitude, F.lit(90.0)), "longitude": longitude}
 
 
 def is_on_globe(latitude: Column, longitude: Column) -> Column:

@@ -1,12 +1,15 @@
 """Surrogate keys. Each is a hash of the values it stands for, so any task can compute it without a lookup."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SEEDS = (1, 2)
 
 
-def surrogate_key(*parts: Column | str) -> Column:
+@cache
+def surrogate_key(*parts: str) -> Column:
     """128 bits as text: two xxHash64 values with different seeds, at a third of the cost of an MD5.
 
     Among 10**12 different values the chance of any collision is about 10**-15. Values are hashed

@@ -1,5 +1,7 @@
 """Turn raw coordinate and date text into values. Bad text gives null, never an error."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,49 +26,56 @@ _LOOSE_DATES = (
 )
 
 
-def decimal_number(text: Column) -> Column:
+@cache
+def decimal_number(column: str) -> Column:
     """The double that plain decimal text spells.
 
     A bare cast would also accept words such as ``nan``, suffixes as in ``1.5d``, hexadecimal, and
     control characters as padding. Text that can be none of these skips the slower pattern.
     """
+    text = F.col(column)
     is_plain = (text > "!") & F.substring(text, -1, 1).between("0", "9") & ~text.contains("x") & ~text.contains("X")
     return F.when(is_plain | text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def usable_coordinate(number: Column) -> Column:
-    """The number if it is small enough to be gridded. Adding zero turns -0 into 0."""
-    return F.when(F.abs(number) < COORDINATE_LIMIT, number + 0.0)
+@cache
+def usable_coordinate(column: str) -> Column:
+    """A :func:`decimal_number` if it is small enough to be gridded. Adding zero turns -0 into 0."""
+    return F.when(F.abs(column) < COORDINATE_LIMIT, F.col(column) + 0.0)
 
 
-def is_missing_coordinate(text: Column) -> Column:
+def is_missing_coordinate(column: str) -> Column:
     """Whether the source gave no coordinate at all, as opposed to an unusable one."""
-    return text.isNull() | text.isin(ABSENT_COORDINATE, NULL_COORDINATE)
+    return F.isnull(column) | F.col(column).isin(ABSENT_COORDINATE, NULL_COORDINATE)
 
 
-def has_text(text: Column) -> Column:
+def has_text(column: str) -> Column:
     """Whether the text is neither null nor empty."""
-    return text.isNotNull() & (text != "")
+    return F.isnotnull(column) & (F.col(column) != "")
 
 
-def valid_date(text: Column) -> Column:
+@cache
+def valid_date(column: str) -> Column:
     """The day that exact ``YYYY-MM-DD`` text names, if it exists and its year is in range."""
+    text = F.col(column)
     return F.when(_year_in_range(text) & text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
-def date_status(text: Column, parsed: Column) -> Column:
+def date_status(column: str, parsed: Column) -> Column:
     """``ok``, or why :func:`valid_date` gave null as ``parsed`` for this text."""
+    text = F.col(column)
     return (
         F.when(parsed.isNotNull(), "ok")
-        .when(~has_text(text), "missing")
+        .when(~has_text(column), "missing")
         .when(~text.rlike(_ISO_DAY), "bad_shape")
         .when(~_year_in_range(text), "out_of_range")
         .otherwise("impossible")
     )
 
 
-def loose_year(text: Column) -> Column:
+def loose_year(column: str) -> Column:
     """The year of a padded day, a timestamp, a bare year or month, or ``M/D/YYYY``, if that date exists."""
+    text = F.col(column)
     shapes = [(rf"\A{_PADDING}{shape}{_PADDING}\z", rewrite) for shape, rewrite in _LOOSE_DATES]
     day = F.coalesce(*(F.when(text.rlike(shape), F.regexp_replace(text, shape, rewrite)) for shape, rewrite in shapes))
     return F.when(_year_in_range(day), F.year(day.try_cast("date")))

@@ -1,6 +1,7 @@
 """Exactly rounded percentages and means, so that no result depends on row order or partitioning."""
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,12 +19,14 @@ def percentage_change(now: Column, before: Column) -> Column:
     return percentage(now - before, before)
 
 
-def exact_degrees(value: Column) -> Column:
+@cache
+def exact_degrees(column: str) -> Column:
     """A coordinate in whole units of its tenth decimal place, which can be summed without rounding error.
 
     Casting a double to a decimal goes through text. That is needed only where the product in
     doubles could be too coarse to round right: near a tie, or far off the globe.
     """
+    value = F.col(column)
     scaled = value * float(_UNITS_PER_DEGREE)
     is_clear = (F.abs(scaled - F.rint(scaled)) < 0.4) & (F.abs(value) < 1000)
     through_text = (value.cast("decimal(17,10)") * _UNITS_PER_DEGREE).cast("bigint")

@@ -1,5 +1,7 @@
 """Risk and tourism indices, and the levels that regions are rated in."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ LOW_RISK = "Low Risk (<20%)"
 UNRATED = "Unrated"
 
 
+@cache
 def indices() -> dict[str, Column]:
     """Hazards and landmarks as percentages of the row's ``total_count``, for ``withColumns``."""
     total = F.col("total_count")
@@ -29,6 +32,7 @@ def is_rated() -> Column:
     return F.col("total_count") >= MIN_SUPPORT
 
 
+@cache
 def risk_level() -> Column:
     """The level of the row's ``risk_index``. An index on a boundary takes the lower level."""
     index = F.col("risk_index")

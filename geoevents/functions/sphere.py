@@ -7,6 +7,7 @@ they need no trigonometry per pair, and the date line and the poles are places l
 
 import math
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
 
-def point_in_space(latitude: Column | str = "latitude", longitude: Column | str = "longitude") -> Column:
+@cache
+def point_in_space(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     """The struct of ``x``, ``y`` and ``z`` for a location on the globe."""
     north, east = F.radians(latitude), F.radians(longitude)
     ring = F.cos(north) * EARTH_RADIUS_KM
@@ -42,17 +44,20 @@ def whole_metres(distance_km: Column) -> Column:
     return F.floor(distance_km * 1000 + 0.5)
 
 
+@cache
 def chord(a: str, b: str) -> Column:
     """The straight distance between two point columns."""
     return _length(F.col(f"{a}.{axis}") - F.col(f"{b}.{axis}") for axis in AXES)
 
 
+@cache
 def bounding_box(point: str) -> Column:
     """Aggregate: the struct of the ``low`` and ``high`` corners around a point column."""
     low, high = (F.struct(*(extreme(f"{point}.{axis}").alias(axis) for axis in AXES)) for extreme in (F.min, F.max))
     return F.struct(low.alias("low"), high.alias("high"))
 
 
+@cache
 def chord_range(point: str, box: str) -> tuple[Column, Column]:
     """The least and the greatest chord from a point to anything in a bounding box."""
     below = [F.col(f"{box}.low.{axis}") - F.col(f"{point}.{axis}") for axis in AXES]

@@ -44,7 +44,8 @@ def hazard_density(records: DataFrame, width_km: float = BELL_WIDTH_KM) -> DataF
     centres = (
         weights.groupBy(*CELL)
         .agg(F.sum("weight").alias("hazard_count"))
-        .withColumn("origin", point_in_space(*cell_centre()))
+        .withColumns(cell_centre())
+        .withColumn("origin", point_in_space())
     )
     widths = F.col("distance_km") / width_km
     return (

@@ -26,7 +26,7 @@ def point_sample(records: DataFrame, picks: int = PICKS_PER_STRATUM, seed: int =
         located(categorised(records))
         .groupBy(*_SHOWN)
         .agg(F.count("*").alias("copies"))
-        .withColumns({**cell_of(), "category_group": category_group(F.col("category"))})
+        .withColumns({**cell_of(), "category_group": category_group("category")})
     )
     drawn = alike.withColumn("wait", F.explode(_earliest_waits(picks, seed))).where("wait is not null")
     sizes = alike.groupBy(*_STRATUM).agg(F.sum("copies").alias("size"))

@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoevents.operators.projection import with_columns_once
 from geoevents.operators.scratch import materialize_with
 
 
@@ -39,18 +38,16 @@ def join_in_lanes(left: DataFrame, right: DataFrame, on: Sequence[str], lane_row
     return copied.join(salted, [*on, "lane"]).drop("lane")
 
 
-def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[Column | str]) -> DataFrame:
-    """The rows whose key also occurs in ``others``. Both sides compute the key, and null equals null."""
+def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key also occurs in ``others``. Null equals null."""
     return _match(rows, others, key, "left_semi")
 
 
-def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that :func:`with_keys` leaves out."""
     return _match(rows, others, key, "left_anti")
 
 
-def _match(rows: DataFrame, others: DataFrame, key: Sequence[Column | str], how: str) -> DataFrame:
-    parts = {f"key_{place}": F.col(part) if isinstance(part, str) else part for place, part in enumerate(key)}
-    wanted = others.select(*(part.alias(f"wanted_{name}") for name, part in parts.items()))
-    same = F.expr(" and ".join(f"{name} <=> wanted_{name}" for name in parts))
-    return with_columns_once(rows, **parts).join(wanted, same, how).drop(*parts)
+def _match(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    wanted = others.selectExpr(*(f"{name} as wanted_{name}" for name in key))
+    return rows.join(wanted, F.expr(" and ".join(f"{name} <=> wanted_{name}" for name in key)), how)

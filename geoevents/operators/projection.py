@@ -11,15 +11,15 @@ from pyspark.sql.types import StructType
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, but each expression is evaluated once per row.
+    """Like ``withColumns``, but each expression is evaluated once per row, and the columns come last.
 
     Catalyst copies a projected expression into every filter that uses it, which repeats a regular
     expression or a JSON parse several times. It doesn't look through a generator, and a generator
     of one row stays inside generated code. Filters on the other columns still reach the scan.
     """
     packed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    generated = rows.select("*", F.explode(F.array(packed)).alias("evaluated"))
-    return generated.withColumns({name: F.col(f"evaluated.{name}") for name in columns}).drop("evaluated")
+    replaced = ", ".join(name for name in columns if name in rows.columns)
+    return rows.select(F.expr(f"* except ({replaced})" if replaced else "*"), F.inline(F.array(packed)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ it finds hold theirs in ``point``. Both come from :func:`geoevents.functions.sph
 
 import math
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from geoevents.operators.joins import join_in_lanes
 VOXEL = tuple(f"voxel_{axis}" for axis in AXES)
 
 
+@cache
 def voxel_of(point: str, side_km: float) -> dict[str, Column]:
     """The indices of the voxel that holds a point, for ``withColumns``."""
     return {index: F.floor(F.col(f"{point}.{axis}") / side_km) for index, axis in zip(VOXEL, AXES)}

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from geoevents.sources.filesystem import FreshFolder
+from geoevents.sources.filesystem import FreshFolder, write_parquet
 
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -50,7 +50,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

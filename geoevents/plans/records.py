@@ -19,8 +19,14 @@ IDENTITY = ("category", "latitude", "longitude", "name", "date")
 
 def with_coordinates(records: DataFrame) -> DataFrame:
     """Replace each coordinate's text by its value, null where it is unusable."""
-    numbers = with_columns_once(records, **{name: decimal_number(F.col(name)) for name in LOCATION})
-    return numbers.withColumns({name: usable_coordinate(F.col(name)) for name in LOCATION})
+    numbers = with_columns_once(records, **{name: decimal_number(name) for name in LOCATION})
+    return numbers.withColumns({name: usable_coordinate(name) for name in LOCATION})
+
+
+def with_coordinate_values(records: DataFrame) -> DataFrame:
+    """Add ``latitude_value`` and ``longitude_value``, and keep the text."""
+    numbers = {f"{name}_value": decimal_number(name) for name in LOCATION}
+    return with_columns_once(records, **numbers).withColumns({name: usable_coordinate(name) for name in numbers})
 
 
 def is_located() -> Column:
@@ -55,7 +61,7 @@ def positions(typed: DataFrame) -> DataFrame:
 
 def with_event_date(records: DataFrame) -> DataFrame:
     """Add ``event_date``, null unless the date text is valid."""
-    return with_columns_once(records, event_date=valid_date(F.col("date")))
+    return with_columns_once(records, event_date=valid_date("date"))
 
 
 def dated(records: DataFrame) -> DataFrame:
@@ -72,7 +78,7 @@ def categorised(records: DataFrame, among: Sequence[str] | None = None) -> DataF
     """The records with a category, or with one ``among`` those given, as ``category_name`` and ``category_group``."""
     category = F.col("category")
     chosen = records.where(category.isNotNull() if among is None else category.isin(*among))
-    return chosen.withColumns({"category_name": category, "category_group": category_group(category)})
+    return chosen.withColumns({"category_name": category, "category_group": category_group()})
 
 
 def distinct_messages(feed: DataFrame, *columns: str) -> DataFrame:

@@ -29,8 +29,8 @@ def dim_category(records: DataFrame) -> DataFrame:
         .select(
             category_key().alias("category_id"),
             category.alias("category_name"),
-            category_group(category).alias("category_group"),
-            source_authority(category).alias("source_authority"),
+            category_group().alias("category_group"),
+            source_authority().alias("source_authority"),
         )
     )
 

@@ -5,6 +5,8 @@ come from a single raw record or from an aggregate of the star schema, so one de
 each mart serves full builds, one-off runs and streams.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ _CATEGORY = ("category_name", "category_group")
 
 def by_cell(records: DataFrame) -> DataFrame:
     """A cell tally for each located record that has a category."""
-    positions = [exact_degrees(F.col(name)).alias(f"{name}_sum") for name in LOCATION]
+    positions = [exact_degrees(name).alias(f"{name}_sum") for name in LOCATION]
     return in_cells(categorised(records)).select(*CELL, *_CATEGORY, F.lit(1).alias("event_count"), *positions)
 
 
@@ -37,7 +39,7 @@ def by_month(records: DataFrame) -> DataFrame:
 def star_by_cell(star: Tables) -> DataFrame:
     """One tally per cell and category. Facts are counted before the join, so a hot location is a few rows in it."""
     placed = _facts_per(star, "location_id").join(star["dim_location"], "location_id").withColumns(cell_of())
-    positions = [F.sum(exact_degrees(F.col(name)) * F.col("event_count")).alias(f"{name}_sum") for name in LOCATION]
+    positions = [F.sum(exact_degrees(name) * F.col("event_count")).alias(f"{name}_sum") for name in LOCATION]
     return _named(placed.groupBy(*CELL, "category_id").agg(*sums("event_count"), *positions), star)
 
 
@@ -47,11 +49,13 @@ def star_by_month(star: Tables) -> DataFrame:
     return _named(_facts_per(star, "date_id").join(calendar, "date_id").drop("date_id"), star)
 
 
+@cache
 def count_of(category: str) -> Column:
     """Aggregate: the records of one category among tally rows."""
     return sum_where(F.col("category_name") == category, "event_count")
 
 
+@cache
 def group_counts() -> list[Column]:
     """Aggregates: the :data:`GROUP_COUNTS` of tally rows."""
     group = F.col("category_group")

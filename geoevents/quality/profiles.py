@@ -45,8 +45,8 @@ def category_coverage(records: DataFrame) -> DataFrame:
         "located_pct": is_located(),
         "on_globe_pct": is_on_globe(F.col("latitude"), F.col("longitude")),
         "dated_pct": F.isnotnull("event_date"),
-        "named_pct": has_text(F.col("name")),
-        "described_pct": has_text(F.col("description")),
+        "named_pct": has_text("name"),
+        "described_pct": has_text("description"),
     }
     return (
         with_event_date(with_coordinates(records))
@@ -93,7 +93,7 @@ def recoverable_years(records: DataFrame) -> DataFrame:
     Date texts repeat a great deal, so they are counted first and each spelling is parsed once per category.
     """
     spellings = records.where("category is not null and date is not null").groupBy("category", "date").count()
-    year = F.coalesce(F.year("event_date"), loose_year(F.col("date")))
+    year = F.coalesce(F.year("event_date"), loose_year("date"))
     is_valid = F.isnotnull("event_date")
     return (
         with_columns_once(with_event_date(spellings), year=year)

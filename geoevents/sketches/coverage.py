@@ -33,7 +33,7 @@ def distinct_coverage(records: DataFrame) -> DataFrame:
     sketches = (F.hll_sketch_agg(value, _REGISTER_BITS).alias(name) for name, value in values.items())
     category = F.col("category")
     scopes = F.create_map(
-        F.lit("category"), category, F.lit("group"), category_group(category), F.lit("all"), F.lit("all")
+        F.lit("category"), category, F.lit("group"), category_group(), F.lit("all"), F.lit("all")
     )
     return (
         with_event_date(with_coordinates(categorised(records)))

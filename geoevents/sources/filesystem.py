@@ -2,7 +2,12 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a new folder. It needs no success marker, since nobody learns of it before it is complete."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
 
 
 class Folder:

@@ -13,14 +13,16 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geoevents.operators.concurrency import side_by_side
-from geoevents.operators.scratch import scratch_path
 from geoevents.operators.joins import with_keys, without_keys
-from geoevents.sources.filesystem import Folder, FreshFolder
+from geoevents.operators.scratch import scratch_path
+from geoevents.sources.filesystem import Folder, FreshFolder, write_parquet
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class ConcurrentCommit(RuntimeError):
@@ -77,31 +79,38 @@ class Draft(Snapshot):
         """Append to several tables at the same time."""
         side_by_side(self.spark, [partial(self.append, name, rows) for name, rows in tables.items()])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[Column | str]) -> None:
-        """Put ``rows`` in place of the stored rows with the same key. Null equals null."""
-        self.merge(name, rows, key, lambda stored: without_keys(stored, rows, key).unionByName(rows))
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Put ``rows`` in place of the stored rows with the same key, creating the table if it is absent."""
+        if name in self:
+            self.rewrite(name, _keyed_like(rows, key), lambda old: without_keys(old, rows, key).unionByName(rows), key)
+        else:
+            self.replace(name, rows)
 
-    def fold(self, name: str, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Combine ``rows`` with the stored rows of the same key.
+    def fold(self, name: str, rows: DataFrame, key: Sequence[str], combine: Transform) -> None:
+        """Combine ``rows`` with the stored rows of the same key, creating the table if it is absent.
 
         ``combine`` also sees stored rows of other keys, and must leave its own earlier output as it is.
         """
-        self.merge(name, rows, key, lambda stored: combine(stored.unionByName(rows)))
-
-    def merge(
-        self, name: str, changes: DataFrame, key: Sequence[Column | str], rewrite: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the files that hold a key of ``changes`` by ``rewrite`` of their rows; keep all others."""
-        if name not in self:
-            self.replace(name, rewrite(changes.limit(0)))
-            return
+        if name in self:
+            self.rewrite(name, _keyed_like(rows, key), lambda old: combine(old.unionByName(rows)), key)
+        else:
+            self.replace(name, combine(rows))
+
+    def rewrite(self, name: str, affected: Transform, change: Transform, order: Sequence[str] = ()) -> None:
+        """Replace the files that hold an ``affected`` row by ``change`` of all their rows; keep the other files.
+
+        Once a table has outgrown one file, new files are cut along ``order``. If that begins with
+        a time, old rows settle in files of their own that later changes leave alone.
+        """
         stored = self[name]
-        files = touched = {_within_table(path) for path in stored.inputFiles()}
-        if len(files) > 1:
-            holders = with_keys(stored.withColumn("stored_in", F.col("_metadata.file_path")), changes, key)
-            touched = {_within_table(row.stored_in) for row in holders.select("stored_in").distinct().collect()}
-        affected = self._read(name, sorted(touched)) if touched else stored.limit(0)
-        self._write(name, rewrite(affected), kept=sorted(files - touched))
+        files = {_within_table(path) for path in stored.inputFiles()}
+        if len(files) <= 1:
+            self.replace(name, change(stored))
+            return
+        holders = affected(stored.withColumn("stored_in", F.col("_metadata.file_path"))).select("stored_in").distinct()
+        touched = {_within_table(path) for (path,) in holders.collect()}
+        changed = change(self._read(name, sorted(touched)) if touched else stored.limit(0))
+        self._write(name, changed.orderBy(*order) if order else changed, kept=sorted(files - touched))
 
     def _write(self, name: str, rows: DataFrame, kept: Sequence[str]) -> None:
         if kept:
@@ -110,7 +119,7 @@ class Draft(Snapshot):
                 raise ValueError(f"{name} holds {stored} and cannot take {rows.schema.simpleString()}")
         folder = FreshFolder(self.spark, f"{self._root}/{name}", f"v{self.version}")
         self._written.append(folder)
-        rows.write.parquet(folder.path)
+        write_parquet(rows, folder.path)
         self._tables[name] = {"schema": rows.schema.jsonValue(), "paths": [*kept, folder.name]}
 
     def _discard(self) -> None:
@@ -185,6 +194,13 @@ class Store:
         return present
 
 
+def _keyed_like(rows: DataFrame, key: Sequence[str]) -> Transform:
+    """Picks the stored rows with a key of ``rows``. The bound on its first part lets the scan skip older files."""
+    first = F.col(key[0])
+    in_range = first.isNull() | (first >= rows.select(F.min(first)).scalar())
+    return lambda stored: with_keys(stored.where(in_range), rows, key)
+
+
 def _version_file(version: int) -> str:
     return f"{version:010d}.json"
 

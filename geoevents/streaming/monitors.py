@@ -5,6 +5,8 @@ A watermark would drop the late ones, so these jobs set none and keep every mess
 That state belongs in RocksDB, which :func:`geoevents.session.build_session` selects.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ def hourly_intake(feed: DataFrame) -> StreamJob:
     hours = (
         with_coordinates(distinct_messages(feed, "reported_at", "received_at", "category", *LOCATION))
         .withColumn("hour_start", utc_hour(_message_time()))
-        .withColumn("category_group", F.when(category.isNotNull(), category_group(category)))
+        .withColumn("category_group", F.when(category.isNotNull(), category_group()))
         .groupBy(*key)
         .agg(
             F.count("*").alias("message_count"),
@@ -77,7 +79,7 @@ def site_alerts(feed: DataFrame, sites: DataFrame, radius_km: float = HAZARD_RAD
         points = spots.select("alert_date", "message_count", point_in_space().alias("point"))
         nearby = totals_within(positions(watched), points, radius_km, {"message_count": F.sum}, ["alert_date"])
         alerts = look_up(watched, nearby, LOCATION, "inner")
-        draft.fold(ALERTS, alerts.select(*key, "message_count", "nearest_km"), key, combine)
+        draft.fold(ALERTS, alerts.select(*key, "message_count", "nearest_km"), ["alert_date", "site_id"], combine)
 
     hazards = on_globe(categorised(feed, HAZARDS)).withColumn("alert_date", utc_day(_message_time()))
     return StreamJob(ALERTS, distinct_messages(hazards, "alert_date", *LOCATION), apply)
@@ -91,13 +93,11 @@ def report_runs(feed: DataFrame) -> StreamJob:
     """
 
     def apply(draft: Draft, messages: DataFrame) -> None:
-        hours = messages.groupBy(*CELL, utc_hour(F.col("reported_at")).alias("hour")).agg(
-            F.min("reported_at").alias("first_at"),
-            F.max("reported_at").alias("last_at"),
-            F.count("*").alias("message_count"),
-            *(F.count_if(F.col("category_group") == group).alias(f"{group}_count") for group in ("hazard", "anomaly")),
-        )
-        draft.fold(RUNS, hours.drop("hour"), CELL, _join_runs)
+        hours = _hourly_runs(messages)
+        if RUNS in draft:
+            draft.rewrite(RUNS, partial(_open_to, hours), lambda runs: _join_runs(runs.unionByName(hours)), ["last_at"])
+        else:
+            draft.replace(RUNS, _join_runs(hours))
 
     timed = in_cells(categorised(feed.where("reported_at is not null")))
     return StreamJob(RUNS, distinct_messages(timed, "reported_at", "category_group", *CELL), apply)
@@ -109,6 +109,26 @@ def bursts(runs: DataFrame, min_messages: int = MIN_BURST_MESSAGES) -> DataFrame
     return long_runs.select(cell_label().alias("region"), "first_at", "last_at", *_RUN_COUNTS)
 
 
+def _hourly_runs(messages: DataFrame) -> DataFrame:
+    group = F.col("category_group")
+    return (
+        messages.groupBy(*CELL, utc_hour(F.col("reported_at")).alias("hour"))
+        .agg(
+            F.min("reported_at").alias("first_at"),
+            F.max("reported_at").alias("last_at"),
+            F.count("*").alias("message_count"),
+            *(F.count_if(group == name).alias(f"{name}_count") for name in ("hazard", "anomaly")),
+        )
+        .drop("hour")
+    )
+
+
+def _open_to(new_runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored runs that ended late enough for a new run of their cell to continue them."""
+    earliest = new_runs.groupBy(*CELL).agg(F.min("first_at").alias("earliest"))
+    return look_up(stored, earliest, CELL, "inner").where(~_over_an_hour(F.col("last_at"), F.col("earliest")))
+
+
 def _join_runs(runs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*CELL).orderBy("first_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geoevents.operators.projection import literal_table
 from geoevents.operators.scratch import materialize, scratch_scope
+from geoevents.session import overriding
 from geoevents.sources.store import Draft, Snapshot, Store
 
 _NO_BATCH = -1
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,9 @@ class StreamJob:
 
     def catch_up(self, store: Store) -> Snapshot:
         """Process all input that has arrived, then stop. The job's tables exist afterwards, even without input."""
-        self.start(store, availableNow=True).awaitTermination()
+        # Spark lists a batch's files again before reading them, by default with one task per file.
+        with overriding(store.spark, {_LISTING_TASKS: str(store.spark.sparkContext.defaultParallelism)}):
+            self.start(store, availableNow=True).awaitTermination()
         if self._mark not in store.snapshot().marks:
             self._commit(store, literal_table(store.spark, [], self.changes.schema.toDDL()), _NO_BATCH)
         return store.snapshot()

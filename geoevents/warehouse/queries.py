@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.plans import marts, star, tallies
+from geoevents.plans.records import with_coordinate_values
 from geoevents.sources.replay import land_source_files
 from geoevents.sources.store import Store
 from geoevents.sources.tables import read_places, read_table
 from geoevents.warehouse import analyst_sql, build, loading, summaries
 from geoevents.warehouse.staging import RAW, STAGING, stage, with_staging
-from geoevents.warehouse.typed import TYPED, publish_typed_records, with_coordinate_values
+from geoevents.warehouse.typed import TYPED, publish_typed_records
 
 
 class _Killed(BaseException):

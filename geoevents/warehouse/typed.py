@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoevents.functions.parsing import date_status, decimal_number, is_missing_coordinate, usable_coordinate
+from geoevents.functions.parsing import date_status, is_missing_coordinate
 from geoevents.operators.projection import with_columns_once
-from geoevents.plans.records import LOCATION, with_event_date
+from geoevents.plans.records import LOCATION, with_coordinate_values, with_event_date
 from geoevents.sources.store import Snapshot, Store
 from geoevents.sources.tables import FIELDS
 
@@ -13,12 +13,6 @@ TYPED = "typed_records"
 QUARANTINE = "rejected_values"
 
 
-def with_coordinate_values(records: DataFrame) -> DataFrame:
-    """Add ``latitude_value`` and ``longitude_value``, and keep the text."""
-    numbers = {f"{name}_value": decimal_number(F.col(name)) for name in LOCATION}
-    return with_columns_once(records, **numbers).withColumns({name: usable_coordinate(F.col(name)) for name in numbers})
-
-
 def typed_records(records: DataFrame) -> DataFrame:
     """One row per record: category, name, typed values, and the status of its coordinates and of its date."""
     return _judged(records).selectExpr(
@@ -35,7 +29,7 @@ def typed_records(records: DataFrame) -> DataFrame:
 def rejected_values(records: DataFrame) -> DataFrame:
     """The raw text of records with a value that is there but can't be used, and the ``reason``."""
     reasons = [
-        F.when(F.isnull(f"{name}_value") & ~is_missing_coordinate(F.col(name)), f"{name} unusable") for name in LOCATION
+        F.when(F.isnull(f"{name}_value") & ~is_missing_coordinate(name), f"{name} unusable") for name in LOCATION
     ]
     reasons.append(F.expr("if(date_status in ('ok', 'missing'), null, 'date ' || date_status)"))
     return _judged(records).select(*FIELDS, F.concat_ws(", ", *reasons).alias("reason")).where("reason != ''")
@@ -51,11 +45,11 @@ def publish_typed_records(store: Store, records: DataFrame) -> Snapshot:
 def _judged(records: DataFrame) -> DataFrame:
     coordinate_status = (
         F.when(F.isnotnull("latitude_value") & F.isnotnull("longitude_value"), "ok")
-        .when(is_missing_coordinate(F.col("latitude")) | is_missing_coordinate(F.col("longitude")), "missing")
+        .when(is_missing_coordinate("latitude") | is_missing_coordinate("longitude"), "missing")
         .otherwise("unusable")
     )
     return with_columns_once(
         with_event_date(with_coordinate_values(records)),
         coordinate_status=coordinate_status,
-        date_status=date_status(F.col("date"), F.col("event_date")),
+        date_status=date_status("date", F.col("event_date")),
     )

@@ -15,9 +15,10 @@ from geoevents.functions.ratios import exact_degrees, mean_degrees, percentage
 from geoevents.functions.risk import HIGH_RISK, LOW_RISK, MEDIUM_RISK, UNRATED, risk_level
 from geoevents.functions.sphere import arc_km, chord, point_in_space
 from geoevents.operators.projection import literal_table
+from geoevents.plans.records import with_coordinates
 from geoevents.session import overriding
 from tests.awkward import ODD_COORDINATES
-from tests.support import coordinate_value, distance_km
+from tests.support import coordinate_value, distance_km, frame, record
 
 
 def evaluate(spark, schema: str, rows, column) -> list:
@@ -30,8 +31,7 @@ def test_only_plain_decimal_text_is_a_coordinate(spark, ansi):
     spellings = ["".join(letters) for size in range(1, 5) for letters in itertools.product("07.-ed \x0c", repeat=size)]
     texts = [*ODD_COORDINATES, "0X1P3", "-0x.8p1", "1e+5", " 1", *spellings]
     with overriding(spark, {"spark.sql.ansi.enabled": ansi}):
-        value = parsing.usable_coordinate(parsing.decimal_number(F.col("text")))
-        found = evaluate(spark, "text string", zip(texts), value)
+        found = [row.latitude for row in with_coordinates(frame(spark, [record(latitude=t) for t in texts])).collect()]
     assert list(map(repr, found)) == [repr(coordinate_value(text)) for text in texts]
 
 
@@ -49,8 +49,8 @@ def test_dates_are_strict_and_say_why_they_fail(spark):
         "2101-13-01": (None, "out_of_range"),
         "1900-02-29": (None, "impossible"),
     }
-    day = parsing.valid_date(F.col("text"))
-    found = evaluate(spark, "text string", zip(cases), F.struct(day, parsing.date_status(F.col("text"), day)))
+    day = parsing.valid_date("text")
+    found = evaluate(spark, "text string", zip(cases), F.struct(day, parsing.date_status("text", day)))
     assert list(map(tuple, found)) == list(cases.values())
 
 
@@ -92,13 +92,13 @@ def test_exact_degrees_round_the_decimal_spelling(spark):
     chance = random.Random(1)
     values = [0.00000000005, -1.00000000015, 999999.99999999, 179.99999999995]
     values += [round(chance.uniform(-1, 1) * 10 ** chance.randrange(7), chance.choice([4, 11, 15])) for _ in range(3000)]
-    found = evaluate(spark, "value double", zip(values), exact_degrees(F.col("value")))
+    found = evaluate(spark, "value double", zip(values), exact_degrees("value"))
     assert found == [Decimal(repr(value)).scaleb(10).to_integral_value(ROUND_HALF_UP) for value in values]
 
 
 @pytest.mark.parametrize(("values", "mean"), [([0.0001, 0.0002], 0.0002), ([-0.0001, -0.0002], -0.0002)])
 def test_a_mean_on_a_tie_rounds_away_from_zero(spark, values, mean):
-    total = F.sum(exact_degrees(F.col("value")))
+    total = F.sum(exact_degrees("value"))
     assert evaluate(spark, "value double", zip(values), mean_degrees(total, F.count("*"))) == [mean]
 
 
