@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,10 @@ from geoevents.dashboard.refresh import frame_sizes, refresh_dashboard
 from geoevents.operators.scratch import materialize
 from geoevents.quality.declared import run_tests
 from geoevents.session import build_session
+from geoevents.sources.json_files import read_json_lines
 from geoevents.sources.store import Snapshot, Store
 from geoevents.warehouse.analyst_sql import run_sql
-from geoevents.warehouse.build import run_warehouse
+from geoevents.warehouse.build import load_and_build, run_warehouse
 from geoevents.warehouse.loading import NoSoundRelease
 from geoevents.warehouse.staging import with_staging
 from geoevents.warehouse.summaries import table_sizes
@@ -33,8 +35,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    """Load the newest sound release of JSON files and build the whole warehouse from it."""
-    warehouse = run_warehouse(build_session(), options.input, options.warehouse)
+    """Load the input and build the whole warehouse from it."""
+    spark = build_session()
+    if options.input_format == "json":
+        warehouse = run_warehouse(spark, options.input, options.warehouse)
+    else:
+        read = partial(read_json_lines, spark) if options.input_format == "jsonl" else spark.read.parquet
+        warehouse = load_and_build(Store(spark, options.warehouse), read(options.input))
     return _deliver(table_sizes(with_staging(warehouse)), options)
 
 
@@ -87,22 +94,27 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="geoevents", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[[argparse.Namespace], int], **positionals: str) -> None:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="write the result to this new folder instead of showing it")
+    output.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
+    output.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    published = argparse.ArgumentParser(add_help=False, parents=[output])
+    published.add_argument("warehouse", help="the warehouse's folder")
+
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
         subparser.set_defaults(command=command)
-        for argument, meaning in positionals.items():
-            choices = all_queries() if argument == "query" else None
-            subparser.add_argument(argument, help=meaning, choices=choices, metavar=argument)
-        if positionals:
-            subparser.add_argument("--output", help="write the result to this new folder instead of showing it")
-            subparser.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
-            subparser.add_argument("--rows", type=int, default=20, help="how many rows to show")
-
-    warehouse = "the warehouse's folder"
-    add("run", _run, input="a JSON file, a folder of them, or a folder of release_no=<n> folders", warehouse=warehouse)
-    add("test", _test, warehouse=warehouse)
-    add("dashboard", _dashboard, warehouse=warehouse, frames="the folder for the frames")
-    add("sql", _sql, warehouse=warehouse, statement="the SQL text")
-    add("query", _query, query="one of the names that 'list' gives", tables="the folder of the input tables")
+        return subparser
+
+    run = add("run", _run, output)
+    run.add_argument("input", help="a file or a folder; of release_no=<n> folders, the newest sound one is loaded")
+    run.add_argument("warehouse", help="the warehouse's folder")
+    run.add_argument("--input-format", default="json", choices=["json", "jsonl", "parquet"])
+    add("test", _test, published)
+    add("dashboard", _dashboard, published).add_argument("frames", help="the folder for the frames")
+    add("sql", _sql, published).add_argument("statement", help="the SQL text")
+    query = add("query", _query, output)
+    query.add_argument("query", choices=all_queries(), metavar="query", help="one of the names that 'list' gives")
+    query.add_argument("tables", help="the folder of the input tables")
     add("list", _list)
     return parser

@@ -1,8 +1,7 @@
 """Array code inside tasks, on pieces of a partition whose size is bounded."""
 
 import sys
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,11 +10,11 @@ from pyspark.sql import DataFrame
 CHUNK_ROWS = 2_000_000
 
 
-def map_chunks(rows: DataFrame, work: partial, schema: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Apply ``work``, from Arrow table to Arrow table, to each partition in chunks of about ``chunk_rows`` rows.
+def map_chunks(rows: DataFrame, work: Callable[..., pa.Table], schema: str, **options) -> DataFrame:
+    """Call ``work(chunk, **options)`` on each partition, in Arrow tables of up to about :data:`CHUNK_ROWS` rows.
 
-    A task's memory is thus bounded however large its partition is. The code of ``work`` travels
-    with the job, so executors don't need this package installed.
+    A task's memory is thus bounded however large its partition is. The code that ``work`` uses from
+    its own module travels with the job, so executors don't need this package installed.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -23,11 +22,11 @@ def map_chunks(rows: DataFrame, work: partial, schema: str, chunk_rows: int = CH
         for batch in batches:
             chunk.append(batch)
             size += batch.num_rows
-            if size >= chunk_rows:
-                yield from work(pa.Table.from_batches(chunk)).to_batches()
+            if size >= CHUNK_ROWS:
+                yield from work(pa.Table.from_batches(chunk), **options).to_batches()
                 chunk, size = [], 0
         if size:
-            yield from work(pa.Table.from_batches(chunk)).to_batches()
+            yield from work(pa.Table.from_batches(chunk), **options).to_batches()
 
-    cloudpickle.register_pickle_by_value(sys.modules[work.func.__module__])
+    cloudpickle.register_pickle_by_value(sys.modules[work.__module__])
     return rows.mapInArrow(run, schema)

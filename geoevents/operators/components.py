@@ -8,29 +8,27 @@ contractions", 2018.)
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoevents.operators.chunks import CHUNK_ROWS, map_chunks
+from geoevents.operators.chunks import map_chunks
 from geoevents.operators.joins import look_up
 from geoevents.operators.ordering import with_serial
 from geoevents.operators.scratch import materialize, materialize_with
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_ROWS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each end of the undirected bigint edges ``source`` and ``target``.
 
     A component is named after one of its nodes. Passes are fewest when close nodes have close numbers.
     """
     passes = []
     while True:
-        contract = partial(_stars, seed=len(passes))
         ranged = edges.select("source", "target").repartitionByRange("source", "target")
-        stars = materialize(map_chunks(ranged, contract, "node bigint, root bigint", chunk_edges))
+        stars = materialize(map_chunks(ranged, _stars, "node bigint, root bigint", seed=len(passes)))
         labels = stars.groupBy("node").agg(F.min("root").alias("component"))
         passes.append(labels)
         links = look_up(stars, labels, ["node"], "inner").where("root != component")

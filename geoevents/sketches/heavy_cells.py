@@ -5,8 +5,6 @@ category in that chunk. What goes unnamed is at most that share of each chunk, a
 an estimate is never too high and never more than that share too low, however the rows are split.
 """
 
-from functools import partial
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -27,7 +25,7 @@ _SUMMARY_SCHEMA = "category_name string, cell_row int, cell_column int, records
 def heavy_cells(records: DataFrame, share: float = HEAVY_SHARE, error: float = ERROR_SHARE) -> DataFrame:
     """Every cell with at least ``share`` of a category's located records, and none below ``share - error``."""
     placed = in_cells(categorised(records)).select("category_name", *CELL)
-    summaries = materialize(map_chunks(placed, partial(_summarise, error=error), _SUMMARY_SCHEMA))
+    summaries = materialize(map_chunks(placed, _summarise, _SUMMARY_SCHEMA, error=error))
     is_total = F.isnull(CELL[0])
     totals = summaries.where(is_total).groupBy("category_name").agg(F.sum("records").alias("category_total"))
     named = summaries.where(~is_total).groupBy("category_name", *CELL).agg(F.sum("records").alias("estimated_count"))

@@ -1,8 +1,7 @@
 """Read delivered JSON files: each should be one array of flat objects.
 
 Releases lie in ``<folder>/release_no=<n>/``. A path without such subfolders, or a single file,
-is release 0. Files are parsed in the JVM, one per task at a time; a JSON array cannot be
-split, so a large release should come as many files.
+is release 0. All parsing happens in the JVM.
 """
 
 import re
@@ -19,8 +18,9 @@ from geoevents.operators.projection import with_columns_once
 from geoevents.sources.filesystem import Folder
 from geoevents.sources.tables import FIELDS
 
+WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
+
 _RELEASE_FOLDER = r"release_no=(-?[0-9]+)"
-_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 _ENVELOPE_SCHEMA = "parts array<array<map<string, string>>>, damage string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "damage"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -38,27 +38,34 @@ def release_folders(spark: SparkSession, folder: str) -> dict[int, str]:
     return dict(releases) if releases or not names else {0: str(folder)}
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``release_no``, ``file_id``, ``path`` and ``content`` of the files. Spark skips those of zero bytes."""
-    return _described(spark.read.options(**_WHOLE_FILES).format("text").load(folder))
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A scan of the files below a folder that opens none of them unless its ``content`` is selected."""
+    return spark.read.option("recursiveFileLookup", "true").format("binaryFile").load(folder)
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """:func:`read_files` as a stream that takes files up as they appear."""
-    return _described(
-        spark.readStream.options(**_WHOLE_FILES, maxFilesPerTrigger=files_per_batch).format("text").load(folder)
-    )
+    """``release_no``, ``file_id``, ``path`` and ``content`` of the files as they appear."""
+    texts = spark.readStream.options(**WHOLE_FILES, maxFilesPerTrigger=files_per_batch).format("text").load(folder)
+    return texts.select(*_origin(_normal_path(F.col("_metadata.file_path"))), F.col("value").alias("content"))
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that :func:`read_files` skips, with its columns: they are listed but never scanned."""
-    scan = spark.read.option("recursiveFileLookup", "true").format("binaryFile").load(folder)
+    """The files of zero bytes, with the columns of :func:`stream_files`. Spark lists them but never scans them."""
+    scan = list_files(spark, folder)
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     scanned = scan.select(_normal_path(F.col("_metadata.file_path")))
     unscanned = listed.select(_normal_path(F.col("uri"))).join(scanned, "path", "left_anti")
     return unscanned.select(*_origin(F.col("path")), F.lit("").alias("content"))
 
 
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The records of files with one object per line, by the same rules. Any other line fails the job."""
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    parsed = parse_files(lines.selectExpr("_metadata.file_path as path", "concat('[', value, ']') as content"))
+    checked = F.expr("if(array_size(objects) = 1, objects, raise_error('a line is not one JSON object in ' || path))")
+    return file_records(parsed.withColumn("objects", checked))
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Add ``objects``: the file's objects as maps of text, or null unless it is exactly one array of objects.
 
@@ -113,10 +120,6 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _described(texts: DataFrame) -> DataFrame:
-    return texts.select(*_origin(_normal_path(F.col("_metadata.file_path"))), F.col("value").alias("content"))
-
-
 def _normal_path(uri: Column) -> Column:
     """Listings spell a local file ``file:///a`` and scans ``file:/a``."""
     return F.replace(uri, F.lit(":///"), F.lit(":/")).alias("path")

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from geoevents.operators.concurrency import side_by_side
 from geoevents.operators.joins import with_keys, without_keys
+from geoevents.operators.projection import literal_table
 from geoevents.operators.scratch import scratch_path
 from geoevents.sources.filesystem import Folder, FreshFolder, write_parquet
 
@@ -51,8 +52,17 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def appended_since(self, earlier: "Snapshot", name: str) -> DataFrame:
+        """The rows that a table has gained since an earlier version, provided it was only appended to."""
+        before, now = set(earlier._tables[name]["paths"]), set(self._tables[name]["paths"])
+        if not before <= now:
+            raise ValueError(f"{name} was rewritten after version {earlier.version}")
+        return self._read(name, sorted(now - before))
+
     def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
+        if not paths:
+            return literal_table(self.spark, [], schema.toDDL())
         return self.spark.read.schema(schema).parquet(*(f"{self._root}/{name}/{path}" for path in paths))
 
 
@@ -109,7 +119,7 @@ class Draft(Snapshot):
             return
         holders = affected(stored.withColumn("stored_in", F.col("_metadata.file_path"))).select("stored_in").distinct()
         touched = {_within_table(path) for (path,) in holders.collect()}
-        changed = change(self._read(name, sorted(touched)) if touched else stored.limit(0))
+        changed = change(self._read(name, sorted(touched)))
         self._write(name, changed.orderBy(*order) if order else changed, kept=sorted(files - touched))
 
     def _write(self, name: str, rows: DataFrame, kept: Sequence[str]) -> None:

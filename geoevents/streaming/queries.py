@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from geoevents.plans.records import is_located, with_coordinates
 from geoevents.plans.star import through_dimensions
-from geoevents.sources.json_files import read_files, stream_files
+from geoevents.sources.json_files import list_files, stream_files
 from geoevents.sources.replay import files_per_batch, land_source_files, replay_table
 from geoevents.sources.store import Store
 from geoevents.sources.tables import read_places, read_table
@@ -15,7 +15,7 @@ from geoevents.streaming import ingest, monitors
 def stream_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load JSON files as they arrive, each once, set broken ones aside, and count the records per release."""
     store, folder = Store.temporary(spark), land_source_files(spark, data_dir)
-    files = stream_files(spark, folder, files_per_batch(read_files(spark, folder)))
+    files = stream_files(spark, folder, files_per_batch(list_files(spark, folder)))
     records = ingest.load_files(files).catch_up(store)[ingest.ARRIVED_RECORDS]
     ingest.quarantine_empty_files(store, folder)
     return (
@@ -34,18 +34,16 @@ def stream_feed_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark)
     first = ingest.start_dimensions(store, read_places(spark, data_dir))
     last = ingest.extend_star(replay_table(spark, data_dir, "place_feed")).catch_up(store)
-    return (
-        through_dimensions(last[ingest.FEED_FACTS], last)
-        .join(first["dim_location"].selectExpr("location_id", "true as in_release"), "location_id", "left")
-        .selectExpr(
-            "message_id",
-            "event_name",
-            "category_name",
-            "category_group",
-            "geo_hash",
-            "full_date",
-            "location_id is not null and in_release is null as new_location",
-        )
+    known = first["dim_location"].withColumn("is_new", F.lit(False))
+    added = last.appended_since(first, "dim_location").withColumn("is_new", F.lit(True))
+    return through_dimensions(last[ingest.FEED_FACTS], {**last, "dim_location": known.union(added)}).selectExpr(
+        "message_id",
+        "event_name",
+        "category_name",
+        "category_group",
+        "geo_hash",
+        "full_date",
+        "is_new is true as new_location",
     )
 
 

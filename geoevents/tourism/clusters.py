@@ -83,22 +83,18 @@ def _links(lookouts: DataFrame, cores: DataFrame, radius_km: float) -> DataFrame
 
 def _links_between_crowds(crowded: DataFrame, radius_km: float) -> DataFrame | None:
     """Settle exactly whether crowds that are close, but not connected so far, touch. None if there are no such."""
-    boxes = crowded.groupBy(F.col("block").alias("target"), F.col("component").alias("other")).agg(
-        bounding_box("point").alias("box")
-    )
-    gap, _ = chord_range("point", "box")
-    doubtful, doubts = materialize_with(
-        pairs_within(boxes.withColumn("origin", F.col("box.low")), crowded, 2 * radius_km)
-        .where((F.col("component") < F.col("other")) & (gap <= chord_of(radius_km)))
-        .selectExpr(*LOCATION, "block as source", "target", "point as origin"),
-        F.count("*"),
-    )
-    if not doubts:
+    boxes = crowded.groupBy("block", "component").agg(bounding_box("point").alias("box"))
+    sources = boxes.selectExpr("block as source", "component as own", "box.low as origin")
+    targets = boxes.selectExpr("block as target", "component as other", "box.low as point", "box")
+    # A box's corner is within the radius of all its points, so those of touching boxes are within three times that.
+    close = pairs_within(sources, targets, 3.001 * radius_km).where("own < other")
+    doubts, doubt_count = materialize_with(close.select("source", "target", "box"), F.count("*"))
+    if not doubt_count:
         return None
-    targets = look_up(
-        crowded.selectExpr("block as target", "point"), doubtful.select("target").distinct(), ["target"], "left_semi"
-    )
-    reached = totals_within(doubtful, targets, radius_km, measures={}, groups=["target"])
+    gap, _ = chord_range("origin", "box")
+    probes = crowded.selectExpr(*LOCATION, "block as source", "point as origin").join(doubts, "source")
+    points = crowded.selectExpr("block as target", "point").join(doubts, "target", "left_semi")
+    reached = totals_within(probes.where(gap <= chord_of(radius_km)).drop("box"), points, radius_km, {}, ["target"])
     return materialize(reached.select("source", "target").distinct())
 
 

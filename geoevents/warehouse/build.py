@@ -9,7 +9,7 @@ from geoevents.operators.concurrency import side_by_side
 from geoevents.operators.scratch import materialize, scratch_scope
 from geoevents.plans import marts, star, tallies
 from geoevents.sources.store import Draft, Snapshot, Store
-from geoevents.warehouse.loading import write_newest_release
+from geoevents.warehouse.loading import write_newest_release, write_raw
 from geoevents.warehouse.staging import STAGING, stage, with_staging
 
 log = logging.getLogger(__name__)
@@ -36,8 +36,17 @@ def run_warehouse(
     return draft
 
 
+def load_and_build(store: Store, records: DataFrame, after_layer: Progress = log_layer) -> Snapshot:
+    """Like :func:`run_warehouse`, for records from any other source."""
+    with store.transaction() as draft:
+        write_raw(draft, records)
+        after_layer("raw")
+        _write_layers(draft, with_staging(draft)[STAGING], after_layer)
+    return draft
+
+
 def build_warehouse(store: Store, raw: DataFrame, after_layer: Progress = log_layer) -> Snapshot:
-    """Rebuild the star schema and the marts from raw records. After a stop, just call it again."""
+    """Rebuild the star schema and the marts from a raw table kept elsewhere. After a stop, just call it again."""
     with store.transaction() as draft:
         _write_layers(draft, stage(raw), after_layer)
     return draft

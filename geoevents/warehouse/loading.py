@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from geoevents.operators.projection import literal_table
-from geoevents.sources.json_files import file_records, parse_files, read_files, release_folders
+from geoevents.sources.json_files import file_records, parse_files, release_folders
+from geoevents.sources.json_parts import read_parts
 from geoevents.sources.store import Draft, Store
-from geoevents.sources.tables import RECORD_SCHEMA
+from geoevents.sources.tables import FIELDS, RECORD_SCHEMA
 from geoevents.warehouse.staging import RAW
 
 log = logging.getLogger(__name__)
@@ -42,21 +43,30 @@ class NoSoundRelease(ValueError):
     """The input has no release whose files are all sound."""
 
 
+def write_raw(draft: Draft, records: DataFrame, release_no: int | None = None) -> None:
+    """Make the records' six fields, as text, the draft's raw table, and note the load time."""
+    draft.replace(RAW, records.selectExpr(*(f"string({field}) as {field}" for field in FIELDS)))
+    draft.marks.update(release_no=release_no, loaded_at=datetime.now(timezone.utc).isoformat())
+
+
 def write_release(draft: Draft, release_no: int, path: str) -> LoadReport:
     """Make one release the draft's raw table, or raise :class:`UnsoundRelease`.
 
     Nobody sees a draft, so the files are judged in the same pass that writes them and are parsed only once.
     """
-    files = read_files(draft.spark, path)
-    seen = Observation()
-    parsed = (
-        parse_files(files)
-        .select("objects")
-        .observe(seen, F.count("objects").alias("sound"), F.sum(F.array_size("objects")).alias("records"))
+    parts, seen = read_parts(draft.spark, path), Observation()
+    parsed = parse_files(parts).select("path", "start", "objects")
+    observed = parsed.observe(
+        seen,
+        F.expr("count_if(start = 0) as files_read"),
+        F.expr("array_size(collect_set(if(objects is null, path, null))) as broken_files"),
+        F.expr("zeroifnull(sum(array_size(objects))) as records"),
     )
-    _write_raw(draft, file_records(parsed), release_no)
-    file_count = len(files.inputFiles())
-    report = LoadReport(release_no, file_count, file_count - seen.get["sound"], seen.get["records"] or 0)
+    write_raw(draft, file_records(observed), release_no)
+    # Files of zero bytes are listed but never read, and are unsound too.
+    file_count = len(parts.inputFiles())
+    unsound_files = seen.get["broken_files"] + file_count - seen.get["files_read"]
+    report = LoadReport(release_no, file_count, unsound_files, seen.get["records"])
     if report.unsound_files:
         raise UnsoundRelease(report)
     log.info("release %d: loaded %d records from %d files", release_no, report.record_count, file_count)
@@ -106,9 +116,4 @@ def load_each_release(store: Store, folder: str) -> DataFrame:
 
 
 def _write_empty(draft: Draft) -> None:
-    _write_raw(draft, literal_table(draft.spark, [], RECORD_SCHEMA), None)
-
-
-def _write_raw(draft: Draft, records: DataFrame, release_no: int | None) -> None:
-    draft.replace(RAW, records)
-    draft.marks.update(release_no=release_no, loaded_at=datetime.now(timezone.utc).isoformat())
+    write_raw(draft, literal_table(draft.spark, [], RECORD_SCHEMA))

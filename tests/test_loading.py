@@ -5,10 +5,15 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from geoevents.operators.scratch import materialize
 from geoevents.plain_sql import with_views
 from geoevents.quality import file_audit
 from geoevents.quality.queries import source_file_audit
+from geoevents.sources.json_files import file_records, parse_files, read_json_lines
+from geoevents.sources.json_parts import read_parts
 from geoevents.sources.tables import FIELDS, table_path
 from geoevents.streaming.queries import stream_source_files
 from geoevents.warehouse import queries
@@ -124,6 +129,34 @@ def test_the_audit_quarantines_exactly_the_unsound_texts(spark, store):
     assert rows_of(audited[file_audit.QUARANTINE], "file_id", "content") == list(enumerate(UNSOUND_FILES))
 
 
+def test_cutting_files_into_parts_changes_neither_verdicts_nor_records(spark, tmp_path):
+    # Made-up text that looks like the end of a record, and runs of backslashes for the cuts to fall into.
+    tricky = [{"name": "\\" * size + '"},{"', "extra": [{}, {"a": [1, 2]}], "date": "ü,"} for size in range(13)]
+    whole = json.dumps(tricky, ensure_ascii=False)
+    gap = " " * 30
+    broken = [whole[:200], f"[{{}},{gap},{{}}]", f"[{{}}{gap},]", f"[{gap},{{}}]", f"[{{}}]{gap},[{{}}]", f"[{{}}{gap},1]"]
+    texts = [whole, f"[{gap}]", *broken]
+    for number, text in enumerate(texts):
+        (tmp_path / f"file {number}.json").write_text(text)
+
+    parts = parse_files(read_parts(spark, str(tmp_path), part_bytes=29)).withColumn("file", F.substring("path", -6, 1))
+    parts = materialize(parts)
+    assert parts.where("file = 0").count() == len(tricky)
+    verdicts = parts.groupBy("file").agg(F.expr("every(objects is not null)"))
+    assert [sound for _, sound in rows_of(verdicts)] == [objects_of(text) is not None for text in texts]
+    assert_same_rows(rows_of(file_records(parts.where("file = 0"))), (tuple(raw_row(row).values()) for row in tricky))
+
+
+def test_json_lines_give_the_same_records_and_fail_on_a_broken_line(spark, tmp_path):
+    objects = [{"category": "caves", "latitude": 1.5, "longitude": None}, {"date": 2000, "other": 1}]
+    source = tmp_path / "places.jsonl"
+    source.write_text("\n\n".join(map(json.dumps, objects)))
+    assert_same_rows(rows_of(read_json_lines(spark, str(source))), (tuple(raw_row(row).values()) for row in objects))
+    source.write_text("{}\n{}, {}\n")
+    with pytest.raises(SparkRuntimeException, match="not one JSON object"):
+        read_json_lines(spark, str(source)).collect()
+
+
 def test_loading_a_single_file_twice_does_not_double_it(store, tmp_path):
     source = tmp_path / "places.json"
     source.write_text('[{"category": "caves"}, {"category": "caves"}]')
