@@ -25,7 +25,7 @@ def hazard_outlook(
 
     A logistic regression learns how the cells as they stood one horizon earlier fared since, and is
     then applied to the cells as they stand now. Later records feed only ``observed``, the outcome
-    to judge the chance by. The records are read once; training runs on one stored row per cell.
+    to test the chance by. The records are read once; training runs on one stored row per cell.
     """
     cuts = {"then": first_year - horizon, "now": first_year}
     counted = (

@@ -21,7 +21,7 @@ def look_up(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "
 def join_in_lanes(left: DataFrame, right: DataFrame, on: Sequence[str], lane_rows: int) -> DataFrame:
     """Many-to-many inner join in which no left row meets much more than ``lane_rows`` right rows in one task.
 
-    Adaptive execution judges skew by input bytes and misses a key that is small going in and
+    Adaptive execution measures skew by input bytes and misses a key that is small going in and
     huge coming out. So the right rows of a crowded key are salted into lanes, and the left rows
     are copied to each lane. Both sides are read twice and should be cheap to read.
     """

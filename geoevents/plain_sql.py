@@ -31,11 +31,17 @@ def sql_for(query: Callable) -> str:
 
 def with_views(statement: str) -> str:
     """The statement, preceded by the typed views and by ``cells``, ``heatmap`` and ``trends`` over the records."""
-    shared = files("geoevents.plans") / "sql"
-    typed = (shared / "typed_rows.sql").read_text()
-    views = [f"{name} as (with source as ({rows}),\n{typed})" for name, rows in _TYPED_VIEWS.items()]
-    views += [f"{name} as ({(shared / f'{name}.sql').read_text()})" for name in ("cells", "heatmap", "trends")]
-    return "with " + ",\n".join(views) + f"\nselect * from ({statement})"
+    views = {
+        "catalogue": _shared("catalogue"),
+        **{name: f"with source as ({rows}),\n{_shared('typed_rows')}" for name, rows in _TYPED_VIEWS.items()},
+        **{name: _shared(name) for name in ("cells", "heatmap", "trends")},
+    }
+    definitions = ",\n".join(f"{name} as ({text})" for name, text in views.items())
+    return f"with {definitions}\nselect * from ({statement})"
+
+
+def _shared(name: str) -> str:
+    return (files("geoevents.plans") / "sql" / f"{name}.sql").read_text()
 
 
 def _sql_file(query: Callable) -> Traversable:

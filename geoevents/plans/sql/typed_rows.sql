@@ -30,24 +30,6 @@ gridded as (
         if(located, floor(lat / 0.2::double)::int, null) as cell_row,
         if(located, floor(lon / 0.2::double)::int, null) as cell_column
     from valued
-),
--- The known categories, with their group and the authority that publishes them.
-catalogue (category, known_group, known_authority) as (
-    values
-        ('tornadoes', 'hazard', 'NOAA'),
-        ('storm_events', 'hazard', 'NOAA'),
-        ('earthquakes', 'hazard', 'USGS'),
-        ('volcanoes', 'hazard', 'USGS'),
-        ('fireballs', 'hazard', 'NASA'),
-        ('caves', 'landmark', 'OpenStreetMap'),
-        ('ghost_towns', 'landmark', 'OpenStreetMap'),
-        ('megalithic_sites', 'landmark', 'Megalithic Portal'),
-        ('thermal_springs', 'landmark', 'NOAA'),
-        ('shipwrecks', 'landmark', 'NOAA'),
-        ('meteorite_landings', 'landmark', 'NASA'),
-        ('ufo_sightings', 'anomaly', 'NUFORC'),
-        ('bigfoot_sightings', 'anomaly', 'BFRO'),
-        ('haunted_places', 'anomaly', 'Shadowlands Index')
 )
 select
     gridded.*,

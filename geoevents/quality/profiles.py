@@ -74,7 +74,8 @@ def suspect_locations(records: DataFrame) -> DataFrame:
     crowded = cells.where(F.col("in_cell") >= pile_size)
 
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    misplaced = F.when(~is_on_globe(latitude, longitude), "off_globe").when((latitude == 0) & (longitude == 0), "origin")
+    is_origin = (latitude == 0) & (longitude == 0)
+    misplaced = F.when(~is_on_globe(latitude, longitude), "off_globe").when(is_origin, "origin")
     suspects = (
         placed.join(F.broadcast(crowded), list(CELL), "left")
         .where(F.isnotnull("in_cell") | misplaced.isNotNull())

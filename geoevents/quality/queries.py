@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geoevents.plans import star
-from geoevents.quality import consistency, declared, file_audit, profiles, repeats
+from geoevents.quality import consistency, declared, file_audit, profiles, repairs, repeats
 from geoevents.sources.store import Store
 from geoevents.sources.tables import read_places, read_table
 from geoevents.warehouse.build import build_star, build_warehouse
@@ -42,6 +42,16 @@ def dq_suspect_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.suspect_locations(read_places(spark, data_dir))
 
 
+def dq_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known category that each misspelt one probably means."""
+    return repairs.category_spellings(read_places(spark, data_dir))
+
+
+def dq_swapped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations whose latitude and longitude were probably swapped."""
+    return repairs.swapped_coordinates(read_places(spark, data_dir))
+
+
 def repeated_reports_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that probably tell of one event: same category, same day, within 1 km."""
     return repeats.repeated_reports(read_places(spark, data_dir))

@@ -1,8 +1,9 @@
-"""Regions whose mix of categories is alike."""
+"""What a region's mix of categories is like, and which other regions share it. Both read the profile mart."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoevents.functions.ratios import percentage
 from geoevents.functions.risk import is_rated
 from geoevents.operators.joins import look_up
 from geoevents.operators.ordering import top_overall, top_per_group
@@ -10,11 +11,27 @@ from geoevents.operators.projection import sum_where
 from geoevents.operators.scratch import materialize
 
 
+def character(profile: DataFrame) -> DataFrame:
+    """Each rated region's leading category, and its ``diversity``: the effective number of its categories."""
+    count, total = F.col("event_count"), F.sum("event_count")
+    return (
+        profile.groupBy("region")
+        .agg(
+            total.alias("total_count"),
+            F.count("*").alias("category_count"),
+            F.min(F.struct(-count, "category_name"))["category_name"].alias("leading_category"),
+            percentage(F.max(count), total).alias("leading_pct"),
+            (total**2 / F.sum(count**2)).alias("diversity"),
+        )
+        .where(is_rated())
+    )
+
+
 def most_similar(profile: DataFrame, busiest: int = 20, matches: int = 5) -> DataFrame:
     """For each of the ``busiest`` rated regions, the rated regions with the closest profile by cosine.
 
-    ``profile`` is the region profile mart. The busiest regions become columns of one weight row
-    per category, so all dot products come from a single aggregation and no pair is shuffled.
+    The busiest regions become columns of one weight row per category, so all dot products come
+    from a single aggregation and no pair is shuffled.
     """
     profile = materialize(profile.select("region", "category_name", "event_count"))
     count = F.col("event_count").cast("double")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geoevents.plans import marts, tallies
-from geoevents.regions import neighbourhoods, similarity, territories
+from geoevents.regions import mixes, neighbourhoods, territories
 from geoevents.sources.tables import read_places, read_table
 
 
@@ -27,6 +27,11 @@ def high_risk_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbourhoods.high_risk_zones(tallies.cell_scores(read_places(spark, data_dir)))
 
 
+def region_character(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well-supported region's leading category, and how diverse its mix of categories is."""
+    return mixes.character(marts.region_profile(tallies.by_cell(read_places(spark, data_dir))))
+
+
 def similar_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the 20 busiest regions, the five with the most similar mix of categories."""
-    return similarity.most_similar(marts.region_profile(tallies.by_cell(read_places(spark, data_dir))))
+    return mixes.most_similar(marts.region_profile(tallies.by_cell(read_places(spark, data_dir))))

@@ -33,9 +33,10 @@ def count_correlations(
         .groupBy(*_PAIR, "x", "y")
         .agg(F.count("*").alias("cells"))
     )
-    centred = {f"{axis}_value": _centred(axis) for axis in "xy"} | {f"{axis}_rank": _centred_rank(axis) for axis in "xy"}
+    values = {f"{axis}_value": _centred(axis) for axis in "xy"}
+    ranks = {f"{axis}_rank": _centred_rank(axis) for axis in "xy"}
     figures = (
-        histogram.withColumns(centred)
+        histogram.withColumns(values | ranks)
         .groupBy(*_PAIR)
         .agg(
             F.sum("cells").alias("cell_count"),

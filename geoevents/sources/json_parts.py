@@ -28,7 +28,7 @@ _RANGE_SCHEMA = (
 
 
 def read_parts(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
-    """``path``, ``start`` and ``content``: small or compressed files whole, others in arrays of about ``part_bytes``."""
+    """``path``, ``start`` and ``content``: small or compressed files whole, others in parts of about that size."""
     is_large = (F.col("_metadata.file_size") > part_bytes) & F.col("_metadata.file_name").endswith(".json")
     texts = spark.read.options(**WHOLE_FILES).format("text").load(folder)
     whole = texts.where(~is_large).selectExpr("_metadata.file_path as path", "0L as start", "value as content")

@@ -67,7 +67,7 @@ def extend_star(feed: DataFrame) -> StreamJob:
 
 
 def track_corrections(arriving: DataFrame) -> StreamJob:
-    """Keep each corrected event's winning correction. Deletions stay stored, so a late, older upsert revives nothing."""
+    """Keep each corrected event's winning correction. Deletions stay stored, so an older upsert revives nothing."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         states = with_coordinates(corrections.accepted(batch)).selectExpr(

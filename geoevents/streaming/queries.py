@@ -67,7 +67,8 @@ def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_site_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per site and day when arriving hazard reports lie within 20 km of the site."""
-    job = monitors.site_alerts(replay_table(spark, data_dir, "place_feed"), read_table(spark, data_dir, "assessed_sites"))
+    sites = read_table(spark, data_dir, "assessed_sites")
+    job = monitors.site_alerts(replay_table(spark, data_dir, "place_feed"), sites)
     return job.catch_up(Store.temporary(spark))[monitors.ALERTS]
 
 

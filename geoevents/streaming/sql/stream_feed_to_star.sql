@@ -5,5 +5,5 @@ select
     category_group,
     region as geo_hash,
     event_date as full_date,
-    located and not exists (from records where records.lat = messages.lat and records.lon = messages.lon) as new_location
+    located and not exists (from records where lat = messages.lat and lon = messages.lon) as new_location
 from messages

@@ -1,5 +1,7 @@
 with paced as (
-    select *, epoch_us(reported_at) - lag(epoch_us(reported_at)) over (partition by region order by reported_at) as pause
+    select
+        *,
+        epoch_us(reported_at) - lag(epoch_us(reported_at)) over (partition by region order by reported_at) as pause
     from messages
     where located and category is not null and reported_at is not null
 ),

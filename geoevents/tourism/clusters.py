@@ -76,9 +76,9 @@ def _with_neighbours(points: DataFrame, radius_km: float, min_points: int) -> Da
 
 def _links(lookouts: DataFrame, cores: DataFrame, radius_km: float) -> DataFrame:
     """The pairs of blocks in which one of ``lookouts`` has a core point in reach."""
-    pairs = pairs_within(lookouts.selectExpr("block as own", "point as origin"), cores.select("block", "point"), radius_km)
-    ends = pairs.where("own != block").selectExpr("least(own, block) as source", "greatest(own, block) as target")
-    return ends.distinct()
+    probes = lookouts.selectExpr("block as own", "point as origin")
+    pairs = pairs_within(probes, cores.select("block", "point"), radius_km).where("own != block")
+    return pairs.selectExpr("least(own, block) as source", "greatest(own, block) as target").distinct()
 
 
 def _links_between_crowds(crowded: DataFrame, radius_km: float) -> DataFrame | None:
@@ -110,5 +110,5 @@ def _with_cluster(members: DataFrame) -> DataFrame:
     lowest_core = F.min(F.when(F.col("role") == "core", F.struct(*LOCATION)))
     clusters = members.groupBy("component").agg(lowest_core.alias("lowest"), F.count("*").alias("cluster_size"))
     return look_up(members, clusters, ["component"], "inner").selectExpr(
-        *LOCATION, "role", "lowest.latitude as cluster_latitude", "lowest.longitude as cluster_longitude", "cluster_size"
+        *LOCATION, "role", *(f"lowest.{name} as cluster_{name}" for name in LOCATION), "cluster_size"
     )

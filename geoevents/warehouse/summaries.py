@@ -42,7 +42,8 @@ def mart_summary(marts: Tables) -> DataFrame:
 
     def counts(name: str, mart: DataFrame) -> DataFrame:
         group = F.col("category_group") if "category_group" in mart.columns else F.lit("all")
-        return mart.select(F.lit(name).alias("mart"), group.alias("category_group"), F.col(RECORD_COUNTS[name]).alias("n"))
+        records = F.col(RECORD_COUNTS[name])
+        return mart.select(F.lit(name).alias("mart"), group.alias("category_group"), records.alias("n"))
 
     return (
         union_all(counts(name, marts[name]) for name in RECORD_COUNTS)

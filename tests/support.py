@@ -114,7 +114,7 @@ def linked_sets(edges: Iterable[tuple]) -> set[frozenset]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((0,) if value is None else (1, round(value, 8) if isinstance(value, float) else value) for value in row)
+    return tuple((value is not None, round(value, 8) if isinstance(value, float) else value) for value in row)
 
 
 def _is_same(found, wanted) -> bool:

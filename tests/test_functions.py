@@ -91,7 +91,7 @@ def test_percentages_round_half_away_from_zero_exactly(spark):
 def test_exact_degrees_round_the_decimal_spelling(spark):
     chance = random.Random(1)
     values = [0.00000000005, -1.00000000015, 999999.99999999, 179.99999999995]
-    values += [round(chance.uniform(-1, 1) * 10 ** chance.randrange(7), chance.choice([4, 11, 15])) for _ in range(3000)]
+    values += [round(chance.uniform(-1, 1) * 10 ** chance.randrange(7), places) for places in [4, 11, 15] * 1000]
     found = evaluate(spark, "value double", zip(values), exact_degrees("value"))
     assert found == [Decimal(repr(value)).scaleb(10).to_integral_value(ROUND_HALF_UP) for value in values]
 

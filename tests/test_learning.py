@@ -21,8 +21,8 @@ def test_arriving_records_get_the_right_category(spark, sample_tables):
     messages = select(sample_tables, "message_id, category, name != '' and description != '' from messages")
     assert [row[:2] for row in predictions] == [row[:2] for row in messages]
     assert all(row[2] in KNOWN_CATEGORIES and 0 <= row[3] <= 1 for row in predictions)
-    judged = [row[1] == row[2] for row, message in zip(predictions, messages) if message[2] and row[1] in KNOWN_CATEGORIES]
-    assert np.mean(judged) >= 0.85
+    with_text = [row for row, message in zip(predictions, messages) if message[2]]
+    assert np.mean([row[1] == row[2] for row in with_text if row[1] in KNOWN_CATEGORIES]) >= 0.85
 
 
 def test_a_prediction_ignores_case_and_falls_back_on_the_commonest_category(spark):
@@ -63,9 +63,7 @@ def test_archetypes_are_close_to_the_best_of_many_tries(spark, scale):
 
 @pytest.mark.parametrize("different", [1, 5])
 def test_a_few_different_profiles_each_get_their_own_archetype(spark, different):
-    rows = [
-        record("caves" if number < cell % different else "fireballs", cell) for cell in range(12) for number in range(10)
-    ]
+    rows = [record("caves" if n < cell % different else "fireballs", cell) for cell in range(12) for n in range(10)]
     found = rows_of(region_archetypes(tallies.by_cell(frame(spark, rows))), "archetype", "distance")
     assert len({row[0] for row in found}) == different and max(row[1] for row in found) < 1e-9
 

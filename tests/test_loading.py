@@ -133,9 +133,8 @@ def test_cutting_files_into_parts_changes_neither_verdicts_nor_records(spark, tm
     # Made-up text that looks like the end of a record, and runs of backslashes for the cuts to fall into.
     tricky = [{"name": "\\" * size + '"},{"', "extra": [{}, {"a": [1, 2]}], "date": "ü,"} for size in range(13)]
     whole = json.dumps(tricky, ensure_ascii=False)
-    gap = " " * 30
-    broken = [whole[:200], f"[{{}},{gap},{{}}]", f"[{{}}{gap},]", f"[{gap},{{}}]", f"[{{}}]{gap},[{{}}]", f"[{{}}{gap},1]"]
-    texts = [whole, f"[{gap}]", *broken]
+    padded = ["[ ]", "[{}, ,{}]", "[{} ,]", "[ ,{}]", "[{}] ,[{}]", "[{} ,1]"]
+    texts = [whole, whole[:200], *(text.replace(" ", " " * 30) for text in padded)]
     for number, text in enumerate(texts):
         (tmp_path / f"file {number}.json").write_text(text)
 

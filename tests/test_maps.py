@@ -40,7 +40,7 @@ def test_the_sample_is_a_weighted_part_of_the_records_whatever_their_order(reque
     records = select(folder, "region, category_group, category, name, lat, lon from records where located")
     sizes = Counter(row[:2] for row in records if row[2] is not None)
     picks = rows_of(queries.map_point_sample(spark, folder))
-    expected = [(*key, number + 1, size / min(size, 5)) for key, size in sizes.items() for number in range(min(size, 5))]
+    expected = [(*key, n + 1, size / min(size, 5)) for key, size in sizes.items() for n in range(min(size, 5))]
     assert [pick[:4] for pick in picks] == sorted(expected)
     assert Counter(pick[:2] + pick[4:] for pick in picks) <= Counter(records)
     assert rows_of(point_sample(read_places(spark, folder).repartition(7))) == picks

@@ -38,7 +38,8 @@ def test_distinct_counts(records, folder):
         """scope, scope_name, count(*), count(distinct (lat, lon)) filter (located), count(distinct region),
             count(distinct event_date)
         from (
-            select *, unnest(['category', 'group', 'all']) as scope, unnest([category, category_group, 'all']) as scope_name
+            select *, unnest(['category', 'group', 'all']) as scope,
+                unnest([category, category_group, 'all']) as scope_name
             from records where category is not null
         )
         group by all""",
@@ -69,4 +70,5 @@ def test_heavy_cells(records, folder):
     assert {key for key, count in counts.items() if count >= HEAVY_SHARE * totals[key[0]]} <= {row[:2] for row in found}
     for category, cell, total, estimate in found:
         assert total == totals[category]
-        assert (HEAVY_SHARE - ERROR_SHARE) * total <= estimate <= counts[category, cell] <= estimate + ERROR_SHARE * total
+        assert (HEAVY_SHARE - ERROR_SHARE) * total <= estimate <= counts[category, cell]
+        assert counts[category, cell] <= estimate + ERROR_SHARE * total

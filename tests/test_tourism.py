@@ -65,8 +65,11 @@ def test_the_frontier_keeps_ties_and_nothing_that_is_beaten(spark):
     risks = [0.0, 0.01, 40.95, 40.96, 81.91, 81.92, 100.0, *(chance.randrange(10_001) / 100 for _ in range(20))]
     merits = [(risk, chance.randrange(10) * 10.0) for risk in chance.choices(risks, k=500)]
     merits = [(risk, tourism, int(risk - tourism + 100) // 8 + chance.randrange(3)) for risk, tourism in merits]
-    schema = "cell_row int, cell_column int, total_count int, risk_index double, tourism_index double, landmark_count int"
-    scores = literal_table(spark, [(row, 0, 10, *merit) for row, merit in enumerate(merits)], schema)
+    scores = literal_table(
+        spark,
+        [(row, 0, 10, *merit) for row, merit in enumerate(merits)],
+        "cell_row int, cell_column int, total_count int, risk_index double, tourism_index double, landmark_count int",
+    )
     unbeaten = [a for a in merits if not any(b != a and b[0] <= a[0] and b[1] >= a[1] and b[2] >= a[2] for b in merits)]
     assert_same_rows(rows_of(frontier(scores), "risk_index", "tourism_index", "landmark_count"), unbeaten)
 
