@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.risk import indices
 from geoevents.operators.projection import sums
-from geoevents.operators.scratch import materialize
+from geoevents.operators.scratch import materialize, scratch_scope
 from geoevents.plans import marts, tallies
 from geoevents.plans.records import LOCATION, distinct_messages
 from geoevents.sources.store import Draft, Snapshot, Store
@@ -48,10 +48,10 @@ def add_to_region_comparison(store: Store, feed: DataFrame, until: datetime) ->
 
     if _is_applied(store.snapshot(), COMPARISON, until):
         return
-    with store.transaction() as draft:
+    with store.transaction() as draft, scratch_scope(store.spark):
         messages = distinct_messages(_take_batch(draft, COMPARISON, feed, until), "category", *LOCATION)
         added = marts.region_comparison(tallies.by_cell(messages)).withColumn("added_count", F.col("total_count"))
-        draft.fold(COMPARISON, added, ["region"], summed)
+        draft.fold(COMPARISON, materialize(added), ["region"], summed)
 
 
 def start_time_trends(store: Store, records: DataFrame) -> None:

@@ -56,23 +56,20 @@ def extend_dim_location(store: Store, records: DataFrame) -> DataFrame:
     Stored rows are not rewritten, so their keys cannot change. A location is ``new``, ``kept``,
     or ``retired`` if the release no longer has it.
     """
-    on = list(LOCATION)
-    incoming = materialize(star.dim_location(records))
+    incoming = star.dim_location(records).selectExpr(*LOCATION, "location_id as new_id", "geo_hash as new_hash")
     with store.transaction() as draft:
-        before = draft["dim_location"]
-        draft.append("dim_location", incoming.join(before, on, "left_anti").select(before.columns))
-    return (
-        draft["dim_location"]
-        .join(before.selectExpr(*on, "location_id as old_location_id"), on, "left")
-        .join(incoming.selectExpr(*on, "true as in_release"), on, "left")
-        .selectExpr(
-            "location_id",
-            "old_location_id",
-            *on,
-            "geo_hash",
-            "case when old_location_id is null then 'new' when in_release then 'kept' else 'retired' end as status",
+        stored = draft["dim_location"]
+        merged = materialize(
+            stored.join(incoming, list(LOCATION), "full").selectExpr(
+                "coalesce(location_id, new_id) as location_id",
+                "location_id as old_location_id",
+                *LOCATION,
+                "coalesce(geo_hash, new_hash) as geo_hash",
+                "case when location_id is null then 'new' when new_id is null then 'retired' else 'kept' end as status",
+            )
         )
-    )
+        draft.append("dim_location", merged.where("status = 'new'").select(stored.columns))
+    return merged
 
 
 def _stacked(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from geoevents.functions.categories import KNOWN_CATEGORIES
 from geoevents.functions.grid import CELL, cell_label
 from geoevents.functions.risk import is_rated
 from geoevents.operators.concurrency import side_by_side
+from geoevents.operators.ordering import top_overall
 from geoevents.operators.scratch import materialize_with
 from geoevents.plans.tallies import count_of
 
@@ -31,25 +32,27 @@ def region_archetypes(cell_tallies: DataFrame, archetypes: int = ARCHETYPES, sta
     )
     if is_varied:
         regions = regions.withColumn("features", array_to_vector(F.col("profile")))
-        typed = _with_distance(_best_fit(regions, archetypes, starts).transform(regions))
+        typed = _described(_best_fit(regions, archetypes, starts).transform(regions), archetypes)
     else:
         typed = regions.withColumns({"archetype": F.lit(0), "distance": F.lit(0.0)})
     return typed.select(cell_label().alias("region"), "total_count", "archetype", "distance")
 
 
-def _with_distance(typed: DataFrame) -> DataFrame:
-    """Measured from the mean of the final members, which the model's centres only approach."""
+def _described(clustered: DataFrame, archetypes: int) -> DataFrame:
+    """Number the clusters by size, and measure from their members' means, which the model's centres only approach."""
     mean = F.array(*(F.avg(F.get("profile", place)) for place in range(len(KNOWN_CATEGORIES))))
-    means = typed.groupBy("archetype").agg(mean.alias("mean"))
+    means = clustered.groupBy("cluster").agg(mean.alias("mean"), F.count("*").alias("size"))
+    ranked = top_overall(means, [F.desc("size"), "mean"], archetypes)
     squares = F.zip_with("profile", "mean", lambda own, typical: (own - typical) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return typed.join(F.broadcast(means), "archetype").withColumn("distance", distance)
+    described = {"archetype": F.col("position") - 1, "distance": distance}
+    return clustered.join(F.broadcast(ranked), "cluster").withColumns(described)
 
 
 def _best_fit(regions: DataFrame, archetypes: int, starts: int) -> KMeansModel:
     """k-means finds only a local optimum, so several starts run side by side and the tightest result is kept."""
     trainers = (
-        KMeans(k=archetypes, predictionCol="archetype", seed=seed, initSteps=archetypes - 1, maxIter=100, tol=1e-3)
+        KMeans(k=archetypes, predictionCol="cluster", seed=seed, initSteps=archetypes - 1, maxIter=100, tol=1e-3)
         for seed in range(starts)
     )
     models = side_by_side(regions.sparkSession, [partial(trainer.fit, regions) for trainer in trainers])

@@ -11,7 +11,7 @@ from geoevents.functions.categories import ANOMALIES
 from geoevents.functions.grid import CELL, cell_label, cell_of
 from geoevents.functions.ratios import percentage
 from geoevents.learning.words import words
-from geoevents.operators.projection import literal_table
+from geoevents.operators.projection import literal_table, with_columns_once
 from geoevents.operators.scratch import materialize, materialize_with
 from geoevents.plans.records import categorised, with_coordinates, with_event_date
 
@@ -47,11 +47,10 @@ def report_themes(records: DataFrame, themes: int = THEMES, seed: int = 0) -> Da
         learningOffset=1.0,
     ).fit(documents)
 
-    mix = vector_to_array(F.col("topicDistribution"))
     scopes = F.expr("map('all', 'all', 'region', region, 'decade', decade)")
     counts = materialize(
-        model.transform(documents)
-        .select("region", "decade", (F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("theme"))
+        with_columns_once(model.transform(documents), mix=vector_to_array(F.col("topicDistribution")))
+        .selectExpr("region", "decade", "int(array_position(mix, array_max(mix))) - 1 as theme")
         .select(F.explode(scopes).alias("scope", "scope_name"), "theme")
         .where("scope_name is not null")
         .groupBy("scope", "scope_name", "theme")

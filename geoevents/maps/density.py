@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.categories import HAZARDS
 from geoevents.functions.grid import CELL, CELL_DEGREES, cell_centre, cell_label
-from geoevents.functions.sphere import AXES, EARTH_RADIUS_KM, point_in_space
+from geoevents.functions.sphere import AXES, EARTH_RADIUS_KM, chord, point_in_space
 from geoevents.operators.proximity import VOXEL, pairs_within, voxel_of
 from geoevents.operators.scratch import materialize_with
 from geoevents.plans.records import categorised, in_cells_on_globe
@@ -24,7 +24,7 @@ BELL_WIDTH_KM = 10.0
 MAX_TAIL = 0.02
 
 _VOXELS_PER_WIDTH = 40
-_WEIGHTS_PER_LANE = 5_000
+_WEIGHTS_PER_LANE = 1_000
 _CELL_HEIGHT_KM = math.radians(CELL_DEGREES) * EARTH_RADIUS_KM
 
 
@@ -47,7 +47,9 @@ def hazard_density(records: DataFrame, width_km: float = BELL_WIDTH_KM) -> DataF
         .withColumns(cell_centre())
         .withColumn("origin", point_in_space())
     )
-    widths = F.col("distance_km") / width_km
+    # Two terms of the arcsine's series are ample this close, and far cheaper than the function.
+    gap = chord("origin", "point")
+    widths = gap * (1 + gap * gap / (24 * EARTH_RADIUS_KM**2)) / width_km
     return (
         pairs_within(centres, weights.drop(*CELL), radius_km, lane_rows=_WEIGHTS_PER_LANE)
         .groupBy(*CELL, "hazard_count")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoevents.operators.projection import spread
 from geoevents.operators.scratch import materialize_with
 
 
@@ -32,9 +33,7 @@ def join_in_lanes(left: DataFrame, right: DataFrame, on: Sequence[str], lane_row
     lanes = F.coalesce("lanes", F.lit(1))
     salted = right.join(crowded, list(on), "left").withColumn("lane", F.pmod(F.xxhash64(*right.columns), lanes))
     copied = left.join(crowded, list(on), "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    # A fixed number of partitions, or they would be coalesced again for being small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copied, salted = (side.drop("lanes").repartition(partitions, *on, "lane") for side in (copied, salted))
+    copied, salted = (spread(side.drop("lanes"), *on, "lane") for side in (copied, salted))
     return copied.join(salted, [*on, "lane"]).drop("lane")
 
 

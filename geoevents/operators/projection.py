@@ -22,6 +22,11 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(F.expr(f"* except ({replaced})" if replaced else "*"), F.inline(F.array(packed)))
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows that are about to multiply. Without a fixed number, Spark would merge the small partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

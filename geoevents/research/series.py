@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.grid import CELL, cell_of
 from geoevents.functions.periods import FIRST_COVERED_YEAR, LAST_COVERED_YEAR
 from geoevents.functions.ratios import percentage_change
-from geoevents.operators.projection import sums
+from geoevents.operators.projection import spread, sums
 from geoevents.operators.scratch import materialize
 from geoevents.plans.records import dated, with_coordinates
 
@@ -32,7 +32,8 @@ def filled_months(
     start = F.when(F.row_number().over(in_order) == 1, first_year * 12).otherwise(month_no)
     end = F.lead(month_no, default=(last_year + 1) * 12).over(in_order) - 1
     filled = (
-        counted.withColumn("span", F.sequence(start, end))
+        spread(counted, "category_name")
+        .withColumn("span", F.sequence(start, end))
         .withColumn("emitted", F.explode("span"))
         .selectExpr("category_name", "emitted as month_no", "if(emitted = month_no, event_count, 0) as event_count")
     )

@@ -33,6 +33,10 @@ class Folder:
             raise FileNotFoundError(f"no such file or folder: {self.path}")
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._location))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._entry(name))

@@ -5,11 +5,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from geoevents.operators.scratch import scratch_path
+from geoevents.sources.filesystem import Folder
 from geoevents.sources.json_files import unpack_files
 from geoevents.sources.tables import SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
 
+_BYTES_PER_STATE_PARTITION = 2**20
+
 
 def land_source_files(spark: SparkSession, data_dir: str) -> str:
     """Restore the archived deliveries as JSON files in the shared scratch folder, and return where."""
@@ -37,6 +40,12 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
     return stream_table(spark, folder, name, files_per_batch(table, batches))
 
 
+def state_partitions(spark: SparkSession, data_dir: str, name: str) -> int:
+    """How many state partitions a replay of the table can keep busy, up to the session's shuffle partitions."""
+    needed = Folder(spark, table_path(data_dir, name)).size() // _BYTES_PER_STATE_PARTITION + 1
+    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def files_per_batch(stored: DataFrame, batches: int = REPLAY_BATCHES) -> int:
     """How many of a scan's files each batch has to take so that there are about ``batches`` of them."""
     return max(1, math.ceil(len(stored.inputFiles()) / batches))

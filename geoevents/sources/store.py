@@ -89,28 +89,34 @@ class Draft(Snapshot):
         """Append to several tables at the same time."""
         side_by_side(self.spark, [partial(self.append, name, rows) for name, rows in tables.items()])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put ``rows`` in place of the stored rows with the same key, creating the table if it is absent."""
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], time: str | None = None) -> None:
+        """Put ``rows`` in place of the stored rows with the same key, creating the table if it is absent.
+
+        If a part of the key is a ``time``, files that end before the new rows begin aren't even read.
+        """
+
+        def replace_rows(old: DataFrame) -> DataFrame:
+            return without_keys(old, rows, key).unionByName(rows)
+
         if name in self:
-            self.rewrite(name, _keyed_like(rows, key), lambda old: without_keys(old, rows, key).unionByName(rows), key)
+            self.rewrite(name, _keyed_like(rows, key, time), replace_rows, time)
         else:
             self.replace(name, rows)
 
-    def fold(self, name: str, rows: DataFrame, key: Sequence[str], combine: Transform) -> None:
-        """Combine ``rows`` with the stored rows of the same key, creating the table if it is absent.
+    def fold(self, name: str, rows: DataFrame, key: Sequence[str], combine: Transform, time: str | None = None) -> None:
+        """Like :meth:`upsert`, but ``combine`` the new and the stored rows of a key.
 
         ``combine`` also sees stored rows of other keys, and must leave its own earlier output as it is.
         """
         if name in self:
-            self.rewrite(name, _keyed_like(rows, key), lambda old: combine(old.unionByName(rows)), key)
+            self.rewrite(name, _keyed_like(rows, key, time), lambda old: combine(old.unionByName(rows)), time)
         else:
             self.replace(name, combine(rows))
 
-    def rewrite(self, name: str, affected: Transform, change: Transform, order: Sequence[str] = ()) -> None:
+    def rewrite(self, name: str, affected: Transform, change: Transform, time: str | None = None) -> None:
         """Replace the files that hold an ``affected`` row by ``change`` of all their rows; keep the other files.
 
-        Once a table has outgrown one file, new files are cut along ``order``. If that begins with
-        a time, old rows settle in files of their own that later changes leave alone.
+        New files are cut along the column ``time``, so old rows settle in files that later changes leave alone.
         """
         stored = self[name]
         files = {_within_table(path) for path in stored.inputFiles()}
@@ -120,7 +126,10 @@ class Draft(Snapshot):
         holders = affected(stored.withColumn("stored_in", F.col("_metadata.file_path"))).select("stored_in").distinct()
         touched = {_within_table(path) for (path,) in holders.collect()}
         changed = change(self._read(name, sorted(touched)))
-        self._write(name, changed.orderBy(*order) if order else changed, kept=sorted(files - touched))
+        if time:
+            # The hash splits a busy moment over several tasks.
+            changed = changed.repartitionByRange(time, F.xxhash64(*changed.columns))
+        self._write(name, changed, kept=sorted(files - touched))
 
     def _write(self, name: str, rows: DataFrame, kept: Sequence[str]) -> None:
         if kept:
@@ -204,10 +213,8 @@ class Store:
         return present
 
 
-def _keyed_like(rows: DataFrame, key: Sequence[str]) -> Transform:
-    """Picks the stored rows with a key of ``rows``. The bound on its first part lets the scan skip older files."""
-    first = F.col(key[0])
-    in_range = first.isNull() | (first >= rows.select(F.min(first)).scalar())
+def _keyed_like(rows: DataFrame, key: Sequence[str], time: str | None) -> Transform:
+    in_range = F.isnull(time) | (F.col(time) >= rows.select(F.min(time)).scalar()) if time else F.lit(True)
     return lambda stored: with_keys(stored.where(in_range), rows, key)
 
 

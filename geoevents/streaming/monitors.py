@@ -63,7 +63,7 @@ def hourly_intake(feed: DataFrame) -> StreamJob:
             F.count_if(~is_located()).alias("unlocated_count"),
         )
     )
-    return StreamJob(INTAKE, hours, lambda draft, rows: draft.upsert(INTAKE, rows, key))
+    return StreamJob(INTAKE, hours, lambda draft, rows: draft.upsert(INTAKE, rows, key, time="hour_start"))
 
 
 def site_alerts(feed: DataFrame, sites: DataFrame, radius_km: float = HAZARD_RADIUS_KM) -> StreamJob:
@@ -78,8 +78,8 @@ def site_alerts(feed: DataFrame, sites: DataFrame, radius_km: float = HAZARD_RAD
         spots = reports.groupBy("alert_date", *LOCATION).agg(F.count("*").alias("message_count"))
         points = spots.select("alert_date", "message_count", point_in_space().alias("point"))
         nearby = totals_within(positions(watched), points, radius_km, {"message_count": F.sum}, ["alert_date"])
-        alerts = look_up(watched, nearby, LOCATION, "inner")
-        draft.fold(ALERTS, alerts.select(*key, "message_count", "nearest_km"), ["alert_date", "site_id"], combine)
+        alerts = look_up(watched, nearby, LOCATION, "inner").select(*key, "message_count", "nearest_km")
+        draft.fold(ALERTS, materialize(alerts), key, combine, time="alert_date")
 
     hazards = on_globe(categorised(feed, HAZARDS)).withColumn("alert_date", utc_day(_message_time()))
     return StreamJob(ALERTS, distinct_messages(hazards, "alert_date", *LOCATION), apply)
@@ -95,7 +95,7 @@ def report_runs(feed: DataFrame) -> StreamJob:
     def apply(draft: Draft, messages: DataFrame) -> None:
         hours = _hourly_runs(messages)
         if RUNS in draft:
-            draft.rewrite(RUNS, partial(_open_to, hours), lambda runs: _join_runs(runs.unionByName(hours)), ["last_at"])
+            draft.rewrite(RUNS, partial(_open_to, hours), lambda runs: _join_runs(runs.unionByName(hours)), "last_at")
         else:
             draft.replace(RUNS, _join_runs(hours))
 

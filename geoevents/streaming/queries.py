@@ -1,15 +1,19 @@
 """Streaming jobs over a folder of input tables. Each replays a whole table in batches and returns the stored result."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.plans.records import is_located, with_coordinates
 from geoevents.plans.star import through_dimensions
 from geoevents.sources.json_files import list_files, stream_files
-from geoevents.sources.replay import files_per_batch, land_source_files, replay_table
-from geoevents.sources.store import Store
+from geoevents.sources.replay import files_per_batch, land_source_files, replay_table, state_partitions
+from geoevents.sources.store import Snapshot, Store
 from geoevents.sources.tables import read_places, read_table
 from geoevents.streaming import ingest, monitors
+from geoevents.streaming.sink import StreamJob
 
 
 def stream_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +37,7 @@ def stream_feed_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving records to the star schema, and show each through the dimensions that grew with them."""
     store = Store.temporary(spark)
     first = ingest.start_dimensions(store, read_places(spark, data_dir))
-    last = ingest.extend_star(replay_table(spark, data_dir, "place_feed")).catch_up(store)
+    last = _replay_feed(data_dir, ingest.extend_star, store)
     known = first["dim_location"].withColumn("is_new", F.lit(False))
     added = last.appended_since(first, "dim_location").withColumn("is_new", F.lit(True))
     return through_dimensions(last[ingest.FEED_FACTS], {**last, "dim_location": known.union(added)}).selectExpr(
@@ -55,24 +59,25 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_geo_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live heat map of the arriving records, per cell and group."""
-    job = monitors.live_heatmap(replay_table(spark, data_dir, "place_feed"))
-    return job.catch_up(Store.temporary(spark))[monitors.HEATMAP]
+    return _replay_feed(data_dir, monitors.live_heatmap, Store.temporary(spark))[monitors.HEATMAP]
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the feed per hour and group: volume, late arrivals and records that can't be mapped."""
-    job = monitors.hourly_intake(replay_table(spark, data_dir, "place_feed"))
-    return job.catch_up(Store.temporary(spark))[monitors.INTAKE]
+    return _replay_feed(data_dir, monitors.hourly_intake, Store.temporary(spark))[monitors.INTAKE]
 
 
 def stream_site_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per site and day when arriving hazard reports lie within 20 km of the site."""
-    sites = read_table(spark, data_dir, "assessed_sites")
-    job = monitors.site_alerts(replay_table(spark, data_dir, "place_feed"), sites)
-    return job.catch_up(Store.temporary(spark))[monitors.ALERTS]
+    alerts = partial(monitors.site_alerts, sites=read_table(spark, data_dir, "assessed_sites"))
+    return _replay_feed(data_dir, alerts, Store.temporary(spark))[monitors.ALERTS]
 
 
 def stream_report_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of reports from one cell: runs of at least three messages with no pause above an hour."""
-    job = monitors.report_runs(replay_table(spark, data_dir, "place_feed"))
-    return monitors.bursts(job.catch_up(Store.temporary(spark))[monitors.RUNS])
+    return monitors.bursts(_replay_feed(data_dir, monitors.report_runs, Store.temporary(spark))[monitors.RUNS])
+
+
+def _replay_feed(data_dir: str, job_for: Callable[[DataFrame], StreamJob], store: Store) -> Snapshot:
+    job = job_for(replay_table(store.spark, data_dir, "place_feed"))
+    return job.catch_up(store, state_partitions(store.spark, data_dir, "place_feed"))

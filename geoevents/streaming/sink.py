@@ -1,5 +1,6 @@
 """Commit each batch of a stream to a store exactly once."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +15,9 @@ from geoevents.sources.store import Draft, Snapshot, Store
 _NO_BATCH = -1
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# A stream copies the session's settings as it starts, so two must not start at once.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -28,20 +32,26 @@ class StreamJob:
     changes: DataFrame
     apply: Callable[[Draft, DataFrame], None]
 
-    def start(self, store: Store, **trigger) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` is passed on to Spark, such as ``processingTime="1 minute"``."""
+    def start(self, store: Store, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the job. ``trigger`` is passed on to Spark, such as ``processingTime="1 minute"``.
+
+        The first start fixes the number of ``state_partitions`` for good, and every batch pays for
+        each of them. It defaults to the session's shuffle partitions, which suit the largest batch job.
+        """
         writer = (
             self.changes.writeStream.outputMode("update")
             .option("checkpointLocation", f"{store.root}/_checkpoints/{self.name}")
             .foreachBatch(lambda batch, number: self._commit(store, batch, number))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with _STARTING, overriding(store.spark, settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, store: Store) -> Snapshot:
+    def catch_up(self, store: Store, state_partitions: int | None = None) -> Snapshot:
         """Process all input that has arrived, then stop. The job's tables exist afterwards, even without input."""
         # Spark lists a batch's files again before reading them, by default with one task per file.
         with overriding(store.spark, {_LISTING_TASKS: str(store.spark.sparkContext.defaultParallelism)}):
-            self.start(store, availableNow=True).awaitTermination()
+            self.start(store, state_partitions, availableNow=True).awaitTermination()
         if self._mark not in store.snapshot().marks:
             self._commit(store, literal_table(store.spark, [], self.changes.schema.toDDL()), _NO_BATCH)
         return store.snapshot()

@@ -41,7 +41,7 @@ UNSOUND_FILES = [
     *("", " ", "null", "7", '"[]"', "{}", '{"name": "a"}\n{"name": "b"}', '[{"name": "cut', '[{"name": "a"}'),
     *("[{},]", "[,{}]", '[{"a": 1,}]', "[{}, 1]", "[{}, null]", '[{}, ""]', "[[{}]]", "[{}] x", "[{}][{}]"),
     *("[{}]]", "[{'a': 1}]", "[{a: 1}]", '[{"a": 01}]', '[{"a": +1}]', '[{"a": nan}]', '[{"a": INF}]', '[{"a": .5}]'),
-    *('[{"a": +Infinity}]', '[{"a": "raw\nbreak"}]', '[{"a": "\\q"}]', "[{}] // note", "﻿[{}]", "[{} {}]"),
+    *('[{"a": +Infinity}]', '[{"a": "raw\nbreak"}]', '[{"a": "\\q"}]', "[{}] // note", "\ufeff[{}]", "[{} {}]"),
     "[{}],[{}]",
 ]
 

@@ -32,7 +32,8 @@ def test_extending_the_locations_keeps_every_key(spark, store):
         (3.0, "new", None),
     ]
     assert report.where("old_location_id != location_id").isEmpty()
-    assert rows_of(releases.extend_dim_location(store, release), "location_id") == rows_of(report, "location_id")
+    assert releases.extend_dim_location(store, release).where("status = 'new'").isEmpty()
+    assert rows_of(store.table("dim_location")) == rows_of(report, *stored.columns)
 
 
 def test_replayed_batches_do_not_count_twice(spark, store, awkward_tables):

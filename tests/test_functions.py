@@ -29,7 +29,7 @@ def evaluate(spark, schema: str, rows, column) -> list:
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_plain_decimal_text_is_a_coordinate(spark, ansi):
     spellings = ["".join(letters) for size in range(1, 5) for letters in itertools.product("07.-ed \x0c", repeat=size)]
-    texts = [*ODD_COORDINATES, "0X1P3", "-0x.8p1", "1e+5", " 1", *spellings]
+    texts = [*ODD_COORDINATES, "0X1P3", "-0x.8p1", "1e+5", "\xa01", *spellings]
     with overriding(spark, {"spark.sql.ansi.enabled": ansi}):
         found = [row.latitude for row in with_coordinates(frame(spark, [record(latitude=t) for t in texts])).collect()]
     assert list(map(repr, found)) == [repr(coordinate_value(text)) for text in texts]
