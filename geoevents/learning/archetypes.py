@@ -26,10 +26,9 @@ def region_archetypes(cell_tallies: DataFrame, archetypes: int = ARCHETYPES, sta
     """
     total = F.sum("event_count")
     shares = F.array(*(count_of(category) / total for category in KNOWN_CATEGORIES))
-    regions, is_varied = materialize_with(
-        cell_tallies.groupBy(*CELL).agg(total.alias("total_count"), shares.alias("profile")).where(is_rated()),
-        F.min("profile") < F.max("profile"),
-    )
+    profiles = cell_tallies.groupBy(*CELL).agg(total.alias("total_count"), shares.alias("profile")).where(is_rated())
+    # The starting centres are drawn in row order, so sorting makes a seed give the same result every time.
+    regions, is_varied = materialize_with(profiles.sortWithinPartitions(*CELL), F.min("profile") < F.max("profile"))
     if is_varied:
         regions = regions.withColumn("features", array_to_vector(F.col("profile")))
         typed = _described(_best_fit(regions, archetypes, starts).transform(regions), archetypes)

@@ -50,6 +50,31 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, store):
     assert len(before & set(store.table("table").inputFiles())) == 2
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_old_rows_settle_in_files_that_later_changes_leave_alone(spark, store):
+    def change_days(first: int, last: int) -> set[str]:
+        with store.transaction() as draft:
+            rows = spark.range(first, last + 1).selectExpr("id as day", f"{first} as changed").repartition(3)
+            draft.upsert("table", rows, ["day"], time="day")
+        return set(draft["table"].inputFiles())
+
+    change_days(0, 99)
+    settled = change_days(50, 99)
+    assert len(settled - change_days(95, 104)) == 1
+    assert rows_of(store.table("table").groupBy("changed").count()) == [(0, 50), (50, 45), (95, 10)]
+
+
+def test_appended_rows_can_be_read_alone_until_the_table_is_rewritten(spark, store):
+    store.publish("table", pairs(spark, ("a", 1)))
+    first = store.snapshot()
+    with store.transaction() as draft:
+        draft.append("table", pairs(spark, ("b", 2)))
+    assert rows_of(draft.appended_since(first, "table")) == [("b", 2)]
+    store.publish("table", draft["table"])
+    with pytest.raises(ValueError, match="rewritten"):
+        store.snapshot().appended_since(first, "table")
+
+
 def test_rows_of_another_shape_cannot_be_appended(spark, store):
     store.publish("table", pairs(spark, ("a", 1)))
     with pytest.raises(ValueError, match="cannot take"), store.transaction() as draft:
