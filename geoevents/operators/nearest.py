@@ -10,6 +10,7 @@ by count and not by area, the depth depends on the number of points alone.
 import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,38 +28,44 @@ _TIE_MARGIN_KM = 0.002
 _CURVE_BITS = 30
 
 
-def nearest_points(
-    probes: DataFrame,
-    points: DataFrame,
-    count: int,
-    radius_km: float = math.inf,
-    groups: Sequence[str] = (),
-    leaf_points: int = LEAF_POINTS,
-    max_branches: int = MAX_BRANCHES,
-) -> DataFrame:
-    """Each probe with its ``count`` nearest points: their ``position``, ``distance_km`` and the struct ``found``.
-
-    Probes are distinct and have an ``origin``. Points have ``latitude``, ``longitude`` and ``point``,
-    and rank by distance in whole metres, then latitude, then longitude. ``groups`` are non-null
-    columns of the points with a few values; a probe gets an answer for each group.
+class NearestIndex:
+    """Finds the ``count`` nearest of the given points. The index is stored once and can be searched many times.
+
+    Points have ``latitude``, ``longitude`` and ``point``, and rank by distance in whole metres, then
+    latitude, then longitude. ``groups`` are non-null columns with a few values; a probe gets an
+    answer for each group.
     """
-    answer = [*probes.columns, *groups]
-    ordered, point_count = numbered(points, [*groups, _z_order(), "latitude", "longitude"], "place")
-    lengths = _run_lengths(point_count, max(leaf_points, count), max_branches)
-    levels = [_runs(ordered, groups, outer, inner, count) for outer, inner in zip(lengths, lengths[1:])]
-
-    # A generated 0, unlike a literal one, leaves the first join an equi-join like the others.
-    frontier = probes.withColumns({"run": F.explode(F.lit([0])), "reach": F.lit(chord_of(radius_km))})
-    for runs in side_by_side(probes.sparkSession, [partial(materialize, level) for level in levels]):
-        frontier = _descend(frontier, runs, answer, groups)
-
-    leaves = ordered.select(
-        *groups, _run_of(lengths[-1]).alias("run"), F.struct(*points.drop(*groups).columns).alias("found")
-    )
-    gap = chord("origin", "found.point")
-    candidates = frontier.join(leaves, ["run", *groups]).where(gap <= F.col("reach"))
-    order = [whole_metres(F.col("distance_km")), "found.latitude", "found.longitude"]
-    return top_per_group(candidates.select(*answer, "found", arc_km(gap).alias("distance_km")), answer, order, count)
+
+    def __init__(
+        self,
+        points: DataFrame,
+        count: int,
+        groups: Sequence[str] = (),
+        leaf_points: int = LEAF_POINTS,
+        max_branches: int = MAX_BRANCHES,
+    ):
+        self._count = count
+        self._groups = groups
+        ordered, point_count = numbered(points, [*groups, _z_order(), "latitude", "longitude"], "place")
+        lengths = _run_lengths(point_count, max(leaf_points, count), max_branches)
+        levels = (_runs(ordered, groups, outer, inner, count) for outer, inner in pairwise(lengths))
+        self._levels = side_by_side(points.sparkSession, [partial(materialize, level) for level in levels])
+        found = F.struct(*points.drop(*groups).columns)
+        self._leaves = ordered.select(*groups, _run_of(lengths[-1]).alias("run"), found.alias("found"))
+
+    def search(self, probes: DataFrame, radius_km: float = math.inf) -> DataFrame:
+        """Each distinct probe with the ``position``, ``distance_km`` and struct ``found`` of its nearest points."""
+        answer = [*probes.columns, *self._groups]
+        # A generated 0, unlike a literal one, leaves the first join an equi-join like the others.
+        frontier = probes.withColumns({"run": F.explode(F.lit([0])), "reach": F.lit(chord_of(radius_km))})
+        for runs in self._levels:
+            frontier = _descend(frontier, runs, answer, self._groups)
+
+        gap = chord("origin", "found.point")
+        candidates = frontier.join(self._leaves, ["run", *self._groups]).where(gap <= F.col("reach"))
+        measured = candidates.select(*answer, "found", arc_km(gap).alias("distance_km"))
+        order = [whole_metres(F.col("distance_km")), "found.latitude", "found.longitude"]
+        return top_per_group(measured, answer, order, self._count)
 
 
 def _descend(frontier: DataFrame, runs: DataFrame, answer: Sequence[str], groups: Sequence[str]) -> DataFrame:

@@ -9,6 +9,8 @@ Published files are never changed or removed, so a reader keeps its version for
 """
 
 import json
+import math
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -202,6 +204,18 @@ class Store:
             raise ConcurrentCommit(f"version {draft.version} of {self.root} is already published") from error
         draft._discard_superseded()
 
+    def unused_folders(self, kept_versions: int = 2) -> list[str]:
+        """The table folders that the last versions don't need, for an operator to remove once no reader is that old."""
+        newest = self._newest_version()
+        kept = [self.snapshot(version)._tables for version in range(max(newest - kept_versions, 0) + 1, newest + 1)]
+        used = {(name, path.split("/")[0]) for tables in kept for name in tables for path in tables[name]["paths"]}
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name in sorted({name for name, _ in used})
+            for folder in Folder(self.spark, f"{self.root}/{name}").names()
+            if (name, folder) not in used and _version_of(folder) <= newest
+        ]
+
     def _newest_version(self) -> int:
         """Versions have no gaps, so bisection finds the last without listing a long history."""
         present, absent = 0, 1
@@ -222,5 +236,11 @@ def _version_file(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _version_of(folder: str) -> float:
+    """The version that a folder was written for; infinite for an entry that no draft made."""
+    match = re.fullmatch(r"v([0-9]+)-[0-9a-f]{32}", folder)
+    return int(match[1]) if match else math.inf
+
+
 def _within_table(file_path: str) -> str:
     return "/".join(file_path.split("/")[-2:])

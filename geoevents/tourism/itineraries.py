@@ -1,20 +1,24 @@
 """Short round trips from a site through a cave, a megalith and a thermal spring.
 
-A trip visits the nearest attraction of each kind that lies outside every high-risk cell. Any trip
-through these kinds has to go at least as far as the farthest of them, so the plan is never more
-than three times as long as the shortest one, and usually close to it. The stops come in the order
-that crosses the least high-risk ground, and of those in the shortest. Legs follow the great circle.
+Only attractions outside every high-risk cell are visited. The plan starts from the nearest of each
+kind, adds the nearest of each kind to those, and takes the shortest trip through one of each. That
+is never more than three times as long as the shortest possible trip, and on average within a few
+percent of it. The stops then come in the order that crosses the least high-risk ground, and of such
+orders in the shortest. Legs follow the great circle.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.categories import ATTRACTIONS
 from geoevents.functions.grid import CELL, cell_of
 from geoevents.functions.risk import HIGH_RISK
-from geoevents.functions.sphere import arc_km, chord, location_between, point_in_space, whole_metres
+from geoevents.functions.sphere import arc_km, chord, chord_of, location_between, point_in_space, whole_metres
 from geoevents.operators.joins import look_up
-from geoevents.operators.nearest import nearest_points
+from geoevents.operators.nearest import NearestIndex
+from geoevents.operators.ordering import top_per_group
 from geoevents.operators.scratch import materialize
 from geoevents.plans.records import LOCATION, categorised, on_globe, positions
 from geoevents.plans.tallies import cell_scores
@@ -43,8 +47,8 @@ def round_trips(sites: DataFrame, records: DataFrame, reach_km: float = REACH_KM
         .drop(*CELL)
     )
     starts = positions(sites)
-    nearest = nearest_points(starts, attractions, 1, reach_km, groups=["category"])
-    legs = materialize(_legs_of_each_order(starts, nearest))
+    choices = starts.join(_choices(starts, attractions, reach_km), list(LOCATION), "left")
+    legs = materialize(_legs(_routes(_shortest_selection(choices))))
     best = _best_order(legs.join(_risky_km(legs, risky), [*_PLAN, "stop_no"], "left").fillna(0.0, "risky_km"))
     return look_up(sites, best, LOCATION, "inner").select(
         "site_id",
@@ -57,18 +61,44 @@ def round_trips(sites: DataFrame, records: DataFrame, reach_km: float = REACH_KM
     )
 
 
-def _legs_of_each_order(starts: DataFrame, nearest: DataFrame) -> DataFrame:
-    """A trip and its reverse are the same, so rotating three stops gives every order."""
+def _choices(starts: DataFrame, attractions: DataFrame, reach_km: float) -> DataFrame:
+    """Per start, a column for each kind with its up to three possible stops."""
+    index = NearestIndex(attractions, 1, groups=["category"])
+    nearest = materialize(index.search(starts, reach_km))
+    onward = index.search(nearest.selectExpr(*LOCATION, "found.point as origin"), reach_km)
     stop = F.struct("category", "found.name", "found.latitude", "found.longitude", "found.point")
-    stops = nearest.groupBy(*LOCATION).agg(F.sort_array(F.collect_list(stop)).alias("stops"))
+    return (
+        nearest.union(onward.withColumn("origin", point_in_space()))
+        .where(chord("origin", "found.point") <= chord_of(reach_km))
+        .groupBy(*LOCATION)
+        .agg(*(F.collect_set(F.when(F.col("category") == kind, stop)).alias(kind) for kind in ATTRACTIONS))
+    )
+
+
+def _shortest_selection(choices: DataFrame) -> DataFrame:
+    """Per start, the ``stops``, one of each kind, that allow the shortest route."""
+    for kind in ATTRACTIONS:
+        choices = choices.withColumn(kind, F.explode_outer(kind))
+    selections = choices.select(*LOCATION, "origin", F.array_compact(F.array(*ATTRACTIONS)).alias("stops"))
+    corners = {f"corner_{n}": F.coalesce(F.get("route", n).point, "origin") for n in range(len(ATTRACTIONS) + 2)}
+    length = whole_metres(sum(arc_km(chord(a, b)) for a, b in pairwise(corners)))
+    measured = _routes(selections).withColumns(corners).select(*selections.columns, length.alias("length"))
+    return top_per_group(measured, LOCATION, ["length", "stops"], 1)
+
+
+def _routes(selections: DataFrame) -> DataFrame:
+    """Each ``route`` through the stops. A trip and its reverse are the same, so rotating three gives every order."""
     home = F.expr("array(struct(string(null) as category, string(null) as name, latitude, longitude, origin as point))")
-    rotated = F.slice(F.concat("stops", "stops"), F.col("first_stop"), F.col("attraction_count"))
+    count = F.array_size("stops")
+    rotated = F.slice(F.concat("stops", "stops"), F.col("first_stop"), count)
+    route = F.when(count > 0, F.concat(home, rotated, home)).otherwise(home)
+    rotations = selections.withColumn("first_stop", F.explode(F.sequence(F.lit(1), F.greatest(count, F.lit(1)))))
+    return rotations.withColumns({"route": route, "attraction_count": count})
+
+
+def _legs(routes: DataFrame) -> DataFrame:
     return (
-        starts.join(stops, list(LOCATION), "left")
-        .withColumn("attraction_count", F.zeroifnull(F.array_size("stops")))
-        .withColumn("first_stop", F.explode(F.expr("sequence(1, greatest(attraction_count, 1))")))
-        .withColumn("route", F.coalesce(F.concat(home, rotated, home), home))
-        .select("*", F.posexplode("route").alias("stop_no", "stop"))
+        routes.select("*", F.posexplode("route").alias("stop_no", "stop"))
         .withColumn("departure", F.expr("route[greatest(stop_no - 1, 0)].point"))
         .withColumn("leg_km", arc_km(chord("departure", "stop.point")))
         .select(*_PLAN, "attraction_count", "stop_no", "stop", "departure", "leg_km")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.categories import LANDMARKS
 from geoevents.functions.sphere import point_in_space
 from geoevents.operators.joins import look_up
-from geoevents.operators.nearest import nearest_points
+from geoevents.operators.nearest import NearestIndex
 from geoevents.plans.records import LOCATION, categorised, on_globe, positions
 
 NEAREST_LANDMARKS = 3
@@ -24,7 +24,7 @@ def landmark_locations(records: DataFrame) -> DataFrame:
 
 def nearest_landmarks(sites: DataFrame, locations: DataFrame, count: int = NEAREST_LANDMARKS) -> DataFrame:
     """The nearest landmark locations of each typed site, however far away. Sites at one position share a search."""
-    nearest = nearest_points(positions(sites), locations.withColumn("point", point_in_space()), count)
+    nearest = NearestIndex(locations.withColumn("point", point_in_space()), count).search(positions(sites))
     return look_up(sites, nearest, LOCATION, "inner").select(
         "site_id", "position", "found.latitude", "found.longitude", "distance_km", "found.landmark_count"
     )

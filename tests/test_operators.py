@@ -13,7 +13,7 @@ from geoevents.functions.sphere import point_in_space
 from geoevents.operators.components import connected_components, touching_groups
 from geoevents.operators.concurrency import side_by_side
 from geoevents.operators.joins import join_in_lanes, with_keys, without_keys
-from geoevents.operators.nearest import nearest_points
+from geoevents.operators.nearest import NearestIndex
 from geoevents.operators.ordering import along_sequences, with_position
 from geoevents.operators.projection import literal_table
 from geoevents.operators.proximity import pairs_within
@@ -127,9 +127,8 @@ def test_totals_within_a_radius_through_several_levels_of_crowds(spark):
 )
 def test_nearest_points_near_and_far(spark, point_count, groups, radius_km):
     probes, points = [*scattered(8, 60), (-47.6, 59.2), (90.0, 0.0), (40.0, 90.0)], scattered(9, point_count)
-    found = nearest_points(
-        probe_frame(spark, probes), point_frame(spark, points), 3, radius_km, groups, leaf_points=4, max_branches=7
-    )
+    index = NearestIndex(point_frame(spark, points), 3, groups, leaf_points=4, max_branches=7)
+    found = index.search(probe_frame(spark, probes), radius_km)
     candidates = defaultdict(list)
     for (asker, probe), (number, point) in itertools.product(enumerate(probes), enumerate(points)):
         if (km := distance_km(probe, point)) <= radius_km:

@@ -32,6 +32,14 @@ def test_readers_keep_their_version(spark, store):
     assert store.snapshot().version == 6
 
 
+def test_only_folders_of_old_versions_are_reported_as_unused(spark, store):
+    oldest, *_ = (store.publish("table", pairs(spark, ("a", value))) for value in range(3))
+    with store.transaction() as draft:
+        draft.replace("table", pairs(spark, ("unfinished", 1)))
+        (unused,) = store.unused_folders(kept_versions=2)
+    assert unused in oldest.inputFiles()[0]
+
+
 def test_the_later_of_two_racing_writers_fails(spark, store):
     with pytest.raises(ConcurrentCommit), store.transaction() as draft:
         draft.replace("table", pairs(spark, ("slow", 1)))

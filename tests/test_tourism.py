@@ -33,6 +33,16 @@ def brute_force_clusters(points: list[tuple]) -> list[tuple]:
     return rows + [(*point, "noise", None, None, None) for point in points if point not in cluster]
 
 
+def shortest_trip_km(home: tuple, attractions: set[tuple]) -> float:
+    lengths = []
+    for kinds in itertools.permutations({row[0] for row in attractions}):
+        way_to = {home: 0.0}
+        for places in [*([row[1:] for row in attractions if row[0] == kind] for kind in kinds), [home]]:
+            way_to = {b: min(km + distance_km(a, b) for a, km in way_to.items()) for b in places}
+        lengths.append(way_to[home])
+    return min(lengths)
+
+
 def clusters_of(spark, points, **options) -> list[tuple]:
     return rows_of(density_clusters(literal_table(spark, points, "latitude double, longitude double"), **options))
 
@@ -74,7 +84,7 @@ def test_the_frontier_keeps_ties_and_nothing_that_is_beaten(spark):
     assert_same_rows(rows_of(frontier(scores), "risk_index", "tourism_index", "landmark_count"), unbeaten)
 
 
-def test_each_trip_visits_the_nearest_safe_attractions_and_comes_back(spark, sample_tables):
+def test_trips_visit_a_safe_attraction_of_each_kind_in_reach_and_are_nearly_the_shortest(spark, sample_tables):
     sites = select(sample_tables, "site_id, lat, lon from sites where on_globe and purpose = 'tourism'")
     safe = select(
         sample_tables,
@@ -85,15 +95,19 @@ def test_each_trip_visits_the_nearest_safe_attractions_and_comes_back(spark, sam
         trips[stop.site_id].append(stop)
     assert len(trips) == len(sites)
 
+    detours = []
     for site_id, *home in sites:
         trip, home = trips[site_id], tuple(home)
+        in_reach = {row for row in safe if row[0] in ATTRACTIONS and distance_km(home, row[1:]) <= REACH_KM}
+        visited = [(stop.category, stop.latitude, stop.longitude) for stop in trip if stop.category]
+        assert set(visited) <= in_reach and sorted(row[0] for row in visited) == sorted({row[0] for row in in_reach})
         route = [(stop.latitude, stop.longitude) for stop in trip]
-        nearest = {kind: min(distance_km(home, row[1:]) for row in safe if row[0] == kind) for kind in ATTRACTIONS}
-        visited = {stop.category: distance_km(home, place) for stop, place in zip(trip, route) if stop.category}
-        assert visited == pytest.approx({kind: km for kind, km in nearest.items() if km <= REACH_KM}, abs=0.001)
         assert route[0] == route[-1] == home and trip[0].attraction_count == len(visited)
         legs = [0, *itertools.starmap(distance_km, itertools.pairwise(route))]
         assert [stop.leg_km for stop in trip] == pytest.approx(legs) and trip[0].trip_km == pytest.approx(sum(legs))
+        if sum(legs):
+            detours.append(sum(legs) / shortest_trip_km(home, in_reach))
+    assert min(detours) > 0.999999 and max(detours) < 3 and sum(detours) / len(detours) < 1.03
 
 
 def test_a_trip_takes_a_longer_order_to_stay_out_of_a_high_risk_cell(spark):
