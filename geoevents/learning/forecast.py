@@ -2,15 +2,22 @@
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.functions.categories import KNOWN_CATEGORIES
 from geoevents.functions.periods import FIRST_COVERED_YEAR, LAST_COVERED_YEAR
-from geoevents.operators.projection import literal_table, sum_where
+from geoevents.operators.chunks import send_with_job
+from geoevents.operators.projection import literal_table, sums
 
-# A year weighs half as much in the trend as the one this many years after it.
-HALF_LIFE_YEARS = 8
+# The memories to choose from: the years after which a year's weight has halved, for the trend and for the seasons.
+TREND_HALF_LIVES = (16, 8, 4, 2, 1)
+SEASON_HALF_LIVES = (64, 8, 1)
+TRIAL_YEARS = 20
+
+_SCHEMA = "category_name string, month int, forecast double, actual_count bigint, last_year_count bigint"
 
 
 def monthly_forecast(
@@ -18,46 +25,59 @@ def monthly_forecast(
 ) -> DataFrame:
     """Each known category's ``forecast`` for the months of ``year``, beside what happened then and a year before.
 
-    A weighted least-squares line through the earlier yearly totals gives the year's total, and each
-    month takes its long-run share of that. The line's next value is a weighted sum of the counts, so
-    the whole fit is one aggregation. The forecast is the median count, which has the least absolute
-    error and, unlike the mean, isn't pulled up by rare busy months.
+    The records are counted per month first, so each category's model is fitted on twelve numbers
+    per year, however many records there are.
     """
-    count, counted_year = F.col("event_count"), F.col("year")
-    influence = F.get(F.lit(trend_weights(year - first_year)), counted_year - first_year)
-    figures = (
-        month_tallies.where(F.col("category_name").isin(*KNOWN_CATEGORIES) & counted_year.between(first_year, year))
-        .groupBy("category_name", "month")
-        .agg(
-            F.sum(count * influence).alias("trend"),
-            sum_where(counted_year < year, count).alias("history"),
-            sum_where(counted_year == year, count).alias("actual_count"),
-            sum_where(counted_year == year - 1, count).alias("last_year_count"),
+
+    def forecast_category(months: pa.Table) -> pa.Table:
+        counts = np.zeros((year - first_year + 1, 12), np.int64)
+        counts[months["year"].to_numpy() - first_year, months["month"].to_numpy() - 1] = months["event_count"]
+        return pa.table(
+            {
+                "category_name": pa.repeat(months["category_name"][0], 12),
+                "month": np.arange(1, 13, dtype=np.int32),
+                "forecast": next_year(counts[:-1]),
+                "actual_count": counts[-1],
+                "last_year_count": counts[-2],
+            }
         )
+
+    is_known = F.col("category_name").isin(*KNOWN_CATEGORIES)
+    covered = month_tallies.where(is_known & F.col("year").between(first_year, year))
+    every_category = literal_table(
+        month_tallies.sparkSession,
+        [(name, year, 1, 0) for name in KNOWN_CATEGORIES],
+        "category_name string, year int, month int, event_count int",
     )
-    months = literal_table(
-        month_tallies.sparkSession, product(KNOWN_CATEGORIES, range(1, 13)), "category_name string, month int"
-    )
-    whole_year = Window.partitionBy("category_name")
-    seasonal = F.col("history") + 1
-    expected = F.sum("trend").over(whole_year) * seasonal / F.sum(seasonal).over(whole_year)
     return (
-        months.join(figures, months.columns, "left")
-        .fillna(0)
-        .select(*months.columns, _poisson_median(expected).alias("forecast"), "actual_count", "last_year_count")
+        every_category.union(covered.select(every_category.columns))
+        .groupBy("category_name", "year", "month")
+        .agg(*sums("event_count"))
+        .groupBy("category_name")
+        .applyInArrow(send_with_job(forecast_category), _SCHEMA)
     )
 
 
-def trend_weights(years: int, half_life: float = HALF_LIFE_YEARS) -> list[float]:
-    """How much each of the past yearly totals, oldest first, adds to the trend line's value in the next year."""
-    ages = range(years, 0, -1)
-    decay = [0.5 ** (age / half_life) for age in ages]
-    weights = [value / sum(decay) for value in decay]
-    mean_age = sum(weight * age for weight, age in zip(weights, ages))
-    variance = sum(weight * (age - mean_age) ** 2 for weight, age in zip(weights, ages))
-    slope_factor = mean_age / variance if variance else 0.0
-    return [weight * (1 + (mean_age - age) * slope_factor) for weight, age in zip(weights, ages)]
+def next_year(history: np.ndarray) -> np.ndarray:
+    """The twelve counts that follow a history with one row per year.
+
+    Rare events need a long memory to average out chance, and frequent ones a short memory to follow
+    change. So every choice is tried on the last years, and the one that would have done best is used.
+    The result is the median of a Poisson count, which has the least absolute error.
+    """
+    trials = range(max(len(history) - TRIAL_YEARS, 1), len(history))
+
+    def past_error(half_lives: tuple[int, int]) -> float:
+        return sum(np.square(_expected(history[:year], *half_lives) - history[year]).sum() for year in trials)
+
+    best = min(product(TREND_HALF_LIVES, SEASON_HALF_LIVES), key=past_error)
+    return np.floor(_expected(history, *best) + 1 / 3)
 
 
-def _poisson_median(mean: Column) -> Column:
-    return F.greatest(F.floor(mean + 1 / 3), F.lit(0)).cast("double")
+def _expected(history: np.ndarray, trend_half_life: int, season_half_life: int) -> np.ndarray:
+    """A weighted least-squares line continues the yearly totals, and each month takes its weighted share."""
+    ages = np.arange(len(history), 0, -1)
+    weights = 0.5 ** (ages / trend_half_life)
+    total = np.polyfit(ages, history.sum(axis=1), min(len(history) - 1, 1), w=np.sqrt(weights))[-1]
+    seasonal = 0.5 ** (ages / season_half_life) @ history + 1
+    return max(total, 0) * seasonal / seasonal.sum()

@@ -50,6 +50,7 @@ def report_themes(records: DataFrame, themes: int = THEMES, seed: int = 0) -> Da
     scopes = F.expr("map('all', 'all', 'region', region, 'decade', decade)")
     counts = materialize(
         with_columns_once(model.transform(documents), mix=vector_to_array(F.col("topicDistribution")))
+        .where("array_max(mix) > 0")
         .selectExpr("region", "decade", "int(array_position(mix, array_max(mix))) - 1 as theme")
         .select(F.explode(scopes).alias("scope", "scope_name"), "theme")
         .where("scope_name is not null")

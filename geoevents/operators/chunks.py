@@ -13,8 +13,7 @@ CHUNK_ROWS = 2_000_000
 def map_chunks(rows: DataFrame, work: Callable[..., pa.Table], schema: str, **options) -> DataFrame:
     """Call ``work(chunk, **options)`` on each partition, in Arrow tables of up to about :data:`CHUNK_ROWS` rows.
 
-    A task's memory is thus bounded however large its partition is. The code that ``work`` uses from
-    its own module travels with the job, so executors don't need this package installed.
+    A task's memory is thus bounded however large its partition is.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,5 +27,11 @@ def map_chunks(rows: DataFrame, work: Callable[..., pa.Table], schema: str, **op
         if size:
             yield from work(pa.Table.from_batches(chunk), **options).to_batches()
 
-    cloudpickle.register_pickle_by_value(sys.modules[work.__module__])
+    send_with_job(work)
     return rows.mapInArrow(run, schema)
+
+
+def send_with_job(function: Callable) -> Callable:
+    """Let a task's function, and what it uses from its own module, run on executors that lack this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

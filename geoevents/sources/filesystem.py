@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default a file stream ignores any file that is a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def write_parquet(rows: DataFrame, path: str) -> None:
     """Write a new folder. It needs no success marker, since nobody learns of it before it is complete."""

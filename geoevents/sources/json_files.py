@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.parsing import ABSENT_COORDINATE, NULL_COORDINATE
 from geoevents.operators.projection import with_columns_once
-from geoevents.sources.filesystem import Folder
+from geoevents.sources.filesystem import ANY_FILE_AGE, Folder
 from geoevents.sources.tables import FIELDS
 
 WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
@@ -45,7 +45,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """``release_no``, ``file_id``, ``path`` and ``content`` of the files as they appear."""
-    texts = spark.readStream.options(**WHOLE_FILES, maxFilesPerTrigger=files_per_batch).format("text").load(folder)
+    reader = spark.readStream.options(**WHOLE_FILES, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+    texts = reader.format("text").load(folder)
     return texts.select(*_origin(_normal_path(F.col("_metadata.file_path"))), F.col("value").alias("content"))
 
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from geoevents.operators.scratch import scratch_path
-from geoevents.sources.filesystem import Folder
+from geoevents.sources.filesystem import ANY_FILE_AGE, Folder
 from geoevents.sources.json_files import unpack_files
 from geoevents.sources.tables import SCHEMAS, read_table, table_path
 
@@ -23,7 +23,8 @@ def land_source_files(spark: SparkSession, data_dir: str) -> str:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files that appear in a folder, with the declared schema of the named table."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.options(**ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(SCHEMAS[name]).parquet(folder)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:

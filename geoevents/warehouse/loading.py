@@ -32,7 +32,7 @@ class LoadReport:
 
 
 class UnsoundRelease(ValueError):
-    """A release has a file that isn't one JSON array of objects."""
+    """A release has no files, or one that isn't exactly one JSON array of objects."""
 
     def __init__(self, report: LoadReport):
         super().__init__(f"release {report.release_no}: {report.unsound_files} of {report.file_count} files unsound")
@@ -67,7 +67,7 @@ def write_release(draft: Draft, release_no: int, path: str) -> LoadReport:
     file_count = len(parts.inputFiles())
     unsound_files = seen.get["broken_files"] + file_count - seen.get["files_read"]
     report = LoadReport(release_no, file_count, unsound_files, seen.get["records"])
-    if report.unsound_files:
+    if report.unsound_files or not file_count:
         raise UnsoundRelease(report)
     log.info("release %d: loaded %d records from %d files", release_no, report.record_count, file_count)
     return report

@@ -8,7 +8,7 @@ import pytest
 from geoevents.functions.categories import KNOWN_CATEGORIES
 from geoevents.learning import categories, queries
 from geoevents.learning.archetypes import region_archetypes
-from geoevents.learning.forecast import monthly_forecast, trend_weights
+from geoevents.learning.forecast import monthly_forecast, next_year
 from geoevents.learning.outlook import hazard_outlook
 from geoevents.learning.themes import report_themes
 from geoevents.plans import tallies
@@ -100,9 +100,12 @@ def test_the_forecast_beats_repeating_last_year_without_seeing_the_future(spark,
     assert [row[2] for row in rows_of(blind)] == list(forecast)
 
 
-def test_the_trend_continues_a_straight_line():
-    assert np.dot(trend_weights(75), 10 + 3 * np.arange(75)) == pytest.approx(10 + 3 * 75)
-    assert trend_weights(1) == [1.0]
+@pytest.mark.parametrize("first_count", [0.1, 10, 100_000])
+def test_the_forecast_beats_repeating_last_year_at_any_volume(first_count):
+    rates = first_count * np.outer(1.035 ** np.arange(76), 1 + np.sin(np.arange(12) / 2) / 2)
+    series = np.random.default_rng(1).poisson(rates, (14, *rates.shape))
+    forecasts = np.array([next_year(counts[:-1]) for counts in series])
+    assert np.abs(forecasts - series[:, -1]).sum() < 0.9 * np.abs(series[:, -2] - series[:, -1]).sum()
 
 
 def test_themes_recover_planted_vocabularies_and_where_they_occur(spark):
@@ -118,7 +121,8 @@ def test_themes_recover_planted_vocabularies_and_where_they_occur(spark):
         for (latitude, year), words in planted.items()
         for _ in range(100)
     ]
-    found = report_themes(frame(spark, rows), themes=6).collect()
+    without_words = record("ufo_sightings", description="12345")
+    found = report_themes(frame(spark, [*rows, without_words]), themes=6).collect()
     assert sum(row.report_count for row in found if row.scope == "all") == len(rows)
     for names, words in zip([("0:0", "1960s"), ("10:0", "1970s"), ("-5:0", "1980s")], planted.values()):
         for name in names:

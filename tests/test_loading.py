@@ -164,6 +164,13 @@ def test_loading_a_single_file_twice_does_not_double_it(store, tmp_path):
     assert rows_of(store.table("raw")) == [("caves", "", "", None, None, None)] * 2
 
 
+def test_a_release_whose_files_have_not_come_yet_is_passed_over(store, tmp_path):
+    for release_no in (9, 10):
+        (tmp_path / "inbox" / f"release_no={release_no}").mkdir(parents=True)
+    (tmp_path / "inbox" / "release_no=9" / "places.json").write_text("[{}]")
+    assert load_newest_release(store, str(tmp_path / "inbox")).release_no == 9
+
+
 def test_without_a_sound_release_the_table_is_emptied_only_on_request(store, tmp_path):
     source = tmp_path / "places.json"
     source.write_text("[{}]")

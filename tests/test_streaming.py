@@ -2,6 +2,8 @@
 
 import dataclasses
 import itertools
+import os
+import time
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -100,13 +102,15 @@ def test_a_late_message_joins_two_stored_bursts(spark, store, tmp_path):
     assert deliver("late", 80, 10) == [(START, 7)]
 
 
-def test_arriving_files_are_loaded_or_quarantined_once(spark, store, tmp_path):
+def test_arriving_files_are_loaded_or_quarantined_once_however_old(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     release = inbox / "release_no=4"
     release.mkdir(parents=True)
     for arrivals in ({1: "[{}]", 2: "[{", 3: ""}, {4: "[{}, {}]", 5: ""}, {}):
         for file_id, content in arrivals.items():
             (release / f"{file_id}.json").write_text(content)
+            months_ago = time.time() - file_id * 30 * 86400
+            os.utime(release / f"{file_id}.json", (months_ago, months_ago))
         ingest.load_files(stream_files(spark, str(inbox), files_per_batch=2)).catch_up(store)
         ingest.quarantine_empty_files(store, str(inbox))
     assert rows_of(store.table(ingest.ARRIVED_RECORDS), "release_no", "file_id") == [(4, 1), (4, 4), (4, 4)]
