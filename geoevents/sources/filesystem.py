@@ -13,6 +13,12 @@ def write_parquet(rows: DataFrame, path: str) -> None:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()``, fetched from the JVM in one call instead of two per file."""
+    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\n", scan._jdf.inputFiles()).splitlines()
+
+
 class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
 
@@ -30,11 +36,11 @@ class Folder:
         """Create the folder if it is absent."""
         self._fs.mkdirs(self._location)
 
-    def names(self) -> list[str]:
-        """The names of the entries, ascending."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a glob pattern, ascending."""
         if not self._fs.exists(self._location):
             raise FileNotFoundError(f"no such file or folder: {self.path}")
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._location))
+        return sorted(status.getPath().getName() for status in self._fs.globStatus(self._entry(pattern)))
 
     def size(self) -> int:
         """The bytes of all files in and below the folder."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.parsing import ABSENT_COORDINATE, NULL_COORDINATE
 from geoevents.operators.projection import with_columns_once
-from geoevents.sources.filesystem import ANY_FILE_AGE, Folder
+from geoevents.sources.filesystem import ANY_FILE_AGE, Folder, input_files
 from geoevents.sources.tables import FIELDS
 
 WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
@@ -32,10 +32,10 @@ _NON_STANDARD = ("INF", "+Infinity")
 
 def release_folders(spark: SparkSession, folder: str) -> dict[int, str]:
     """The path of each release, by ascending number."""
-    names = Folder(spark, folder).names()
+    names = Folder(spark, folder).names("release_no=*")
     matches = filter(None, (re.fullmatch(_RELEASE_FOLDER, name) for name in names))
     releases = sorted((int(match[1]), f"{folder}/{match[0]}") for match in matches)
-    return dict(releases) if releases or not names else {0: str(folder)}
+    return dict(releases) or {0: str(folder)}
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of zero bytes, with the columns of :func:`stream_files`. Spark lists them but never scans them."""
     scan = list_files(spark, folder)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
     scanned = scan.select(_normal_path(F.col("_metadata.file_path")))
     unscanned = listed.select(_normal_path(F.col("uri"))).join(scanned, "path", "left_anti")
     return unscanned.select(*_origin(F.col("path")), F.lit("").alias("content"))

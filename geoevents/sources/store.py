@@ -23,7 +23,7 @@ from geoevents.operators.concurrency import side_by_side
 from geoevents.operators.joins import with_keys, without_keys
 from geoevents.operators.projection import literal_table
 from geoevents.operators.scratch import scratch_path
-from geoevents.sources.filesystem import Folder, FreshFolder, write_parquet
+from geoevents.sources.filesystem import Folder, FreshFolder, input_files, write_parquet
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -121,7 +121,7 @@ class Draft(Snapshot):
         New files are cut along the column ``time``, so old rows settle in files that later changes leave alone.
         """
         stored = self[name]
-        files = {_within_table(path) for path in stored.inputFiles()}
+        files = {_within_table(path) for path in input_files(stored)}
         if len(files) <= 1:
             self.replace(name, change(stored))
             return

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from geoevents.operators.projection import literal_table
+from geoevents.sources.filesystem import input_files
 from geoevents.sources.json_files import file_records, parse_files, release_folders
 from geoevents.sources.json_parts import read_parts
 from geoevents.sources.store import Draft, Store
@@ -64,7 +65,7 @@ def write_release(draft: Draft, release_no: int, path: str) -> LoadReport:
     )
     write_raw(draft, file_records(observed), release_no)
     # Files of zero bytes are listed but never read, and are unsound too.
-    file_count = len(parts.inputFiles())
+    file_count = len(input_files(parts))
     unsound_files = seen.get["broken_files"] + file_count - seen.get["files_read"]
     report = LoadReport(release_no, file_count, unsound_files, seen.get["records"])
     if report.unsound_files or not file_count:
@@ -112,7 +113,7 @@ def load_each_release(store: Store, folder: str) -> DataFrame:
         live = store.snapshot()
         figures = (report.file_count, report.unsound_files)
         attempts.append((release_no, *figures, outcome, live[RAW].count(), live.marks.get("release_no")))
-    return literal_table(store.spark, attempts, _ATTEMPT_SCHEMA)
+    return literal_table(store.spark, attempts, _ATTEMPT_SCHEMA).where("file_count > 0")
 
 
 def _write_empty(draft: Draft) -> None:

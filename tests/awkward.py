@@ -53,6 +53,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
     places += [record("tornadoes", text, "47", date="2001-05-01") for text in ODD_COORDINATES]
     places += [record("ufo_sightings", "0.6", text) for text in ODD_COORDINATES]
     places += [record("earthquakes", date=text) for text in ODD_DATES]
+    places += [record("caves", longitude, latitude) for latitude, longitude in TOWNS]
     places += [{**row, "description": chance.choice([None, "", "retold"])} for row in chance.sample(places, 80)]
     return {
         "raw_places": places,

@@ -13,11 +13,11 @@ from geoevents.plain_sql import with_views
 from geoevents.quality import file_audit
 from geoevents.quality.queries import source_file_audit
 from geoevents.sources.json_files import file_records, parse_files, read_json_lines
-from geoevents.sources.json_parts import read_parts
+from geoevents.sources.json_parts import PART_BYTES, read_parts
 from geoevents.sources.tables import FIELDS, table_path
 from geoevents.streaming.queries import stream_source_files
 from geoevents.warehouse import queries
-from geoevents.warehouse.loading import LoadReport, NoSoundRelease, load_newest_release
+from geoevents.warehouse.loading import LoadReport, NoSoundRelease, load_each_release, load_newest_release
 from tests.awkward import SOUND_FILES, UNSOUND_FILES
 from tests.support import assert_matches_sql, assert_same_rows, coordinate_value, frame, rows_of, write_tables
 
@@ -164,6 +164,22 @@ def test_loading_a_single_file_twice_does_not_double_it(store, tmp_path):
     assert rows_of(store.table("raw")) == [("caves", "", "", None, None, None)] * 2
 
 
+def test_a_release_with_a_large_file_is_loaded_whole_or_not_at_all(store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "small.json").write_text("[{}]")
+    large = json.dumps([{"name": str(number), "description": "x" * (PART_BYTES // 400)} for number in range(1000)])
+    (inbox / "large.json").write_text(large)
+    assert load_newest_release(store, str(inbox)) == LoadReport(release_no=0, file_count=2, record_count=1001)
+    (inbox / "large.json").write_text(large.replace('"100"', "oops").replace('"900"', "oops"))
+    assert rows_of(load_each_release(store, str(inbox))) == [(0, 2, 1, "rolled_back", 1001, 0)]
+    assert store.table("raw").distinct().count() == 1001
+
+
+def test_without_any_file_nothing_is_attempted(spark, empty_tables):
+    assert queries.reload_with_rollback(spark, empty_tables).isEmpty()
+
+
 def test_a_release_whose_files_have_not_come_yet_is_passed_over(store, tmp_path):
     for release_no in (9, 10):
         (tmp_path / "inbox" / f"release_no={release_no}").mkdir(parents=True)
