@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from geoevents.catalog import all_queries
@@ -29,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("geoevents").setLevel(logging.INFO)
     try:
         return options.command(options)
-    except (FileNotFoundError, NoSoundRelease) as error:
+    except (AnalysisException, FileNotFoundError, NoSoundRelease) as error:
         logging.error("%s", error)
         return 2
 

@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from geoevents.operators.projection import spread
 from geoevents.operators.scratch import materialize_with
+from geoevents.session import shuffle_partitions
+
+HOT_SHARE = 0.02
+
+# Keeps the copies of hot keys few enough that a small table can still be broadcast.
+_MAX_LANES = 4096
 
 
 def look_up(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -19,6 +25,21 @@ def look_up(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "
     return rows.join(summary.hint("rebalance"), list(on), how)
 
 
+def look_up_salted(rows: DataFrame, table: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Left join of stored ``rows`` to a table with one row per key, spreading the rows of a hot or null key.
+
+    One pass over the key column, without a shuffle, names at most ``1 / hot_share`` keys, among them
+    all that have that share of the rows. Only their table rows are copied. The salt is a row's
+    place in its Parquet file, which tells exact copies apart and is the same when a task is retried.
+    """
+    (hot_keys,) = rows.dropna(subset=key).freqItems([key], hot_share).first()
+    is_hot = F.isnull(key) | F.col(key).isin(hot_keys)
+    lanes = min(8 * shuffle_partitions(rows.sparkSession), _MAX_LANES)
+    salted = rows.withColumn("lane", F.when(is_hot, F.pmod(F.hash("_metadata.row_index"), lanes)).otherwise(0))
+    copied = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
+    return salted.join(copied, [key, "lane"], "left").drop("lane")
+
+
 def join_in_lanes(left: DataFrame, right: DataFrame, on: Sequence[str], lane_rows: int) -> DataFrame:
     """Many-to-many inner join in which no left row meets much more than ``lane_rows`` right rows in one task.
 

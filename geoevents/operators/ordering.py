@@ -22,8 +22,11 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows, led by their ``position`` from 1. Only those rows meet in one task."""
-    position = F.row_number().over(Window.orderBy(*order))
+    """The first ``count`` rows, led by their ``position`` from 1.
+
+    Each task keeps its own first rows. The overall first end up sorted in one partition, where they are numbered.
+    """
+    position = (F.monotonically_increasing_id() + 1).cast("int")
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from geoevents.session import shuffle_partitions
+
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but each expression is evaluated once per row, and the columns come last.
@@ -24,7 +26,7 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows that are about to multiply. Without a fixed number, Spark would merge the small partitions."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

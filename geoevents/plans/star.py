@@ -13,6 +13,7 @@ from geoevents.functions.categories import category_group, source_authority
 from geoevents.functions.grid import cell_label, cell_of
 from geoevents.functions.keys import category_key, date_key, event_key, location_key
 from geoevents.functions.periods import season
+from geoevents.operators.joins import look_up_salted
 from geoevents.plans.records import LOCATION, dated, is_located, located, with_coordinates, with_event_date
 
 Tables = Mapping[str, DataFrame]
@@ -76,13 +77,13 @@ def fct_events(records: DataFrame, *kept: str) -> DataFrame:
 
 
 def through_dimensions(facts: DataFrame, star: Tables) -> DataFrame:
-    """The facts with the columns of all three dimensions, null where a key is null.
+    """Stored facts with the columns of all three dimensions, null where a key is null.
 
     The calendar has at most 402,132 days and is broadcast. The other two grow with the data, so
-    Spark chooses by their stored size and splits hot keys if it has to shuffle.
+    Spark chooses by their stored size. Locations are salted, since a geocoder's fallback point is hot.
     """
     return (
-        facts.join(star["dim_location"], "location_id", "left")
+        look_up_salted(facts, star["dim_location"], "location_id")
         .join(star["dim_category"], "category_id", "left")
         .join(F.broadcast(star["dim_date"]), "date_id", "left")
     )

@@ -77,15 +77,16 @@ def parse_files(files: DataFrame) -> DataFrame:
     content = F.col("content")
     seal = F.xxhash64(content).cast("string")
     envelope = F.concat(F.lit('{"parts":['), content, F.lit(',[{"seal":"'), seal, F.lit('"}]]}'))
-    parsed = with_columns_once(files, envelope=F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
-    objects = F.get("envelope.parts", 0)
-    sound = (
-        F.col("envelope.damage").isNull()
-        & (F.get(F.get("envelope.parts", 1), 0)["seal"] == seal)
-        & (F.array_size(F.array_compact(objects)) == F.array_size(objects))
-        & ~_has_non_standard_number(content)
-    )
-    return with_columns_once(parsed, objects=F.when(sound, objects)).drop("envelope")
+
+    def objects_if_sound(parsed: Column) -> Column:
+        objects = F.get(parsed.parts, 0)
+        is_sealed = F.get(F.get(parsed.parts, 1), 0)["seal"] == seal
+        is_sound = parsed.damage.isNull() & is_sealed & F.forall(objects, lambda item: item.isNotNull())
+        return F.when(is_sound & ~_has_non_standard_number(content), objects)
+
+    # Bound to a lambda's argument, the parse runs once and its large result isn't copied from row to row.
+    checked = F.transform(F.array(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)), objects_if_sound)
+    return files.withColumn("objects", F.explode_outer(checked))
 
 
 def file_records(parsed: DataFrame, *kept: str) -> DataFrame:

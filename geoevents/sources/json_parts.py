@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from geoevents.operators.chunks import map_chunks
 from geoevents.sources.json_files import WHOLE_FILES, list_files
 
-PART_BYTES = 8 * 2**20
+PART_BYTES = 4 * 2**20
 
 # No record is this long. A file with such a stretch between cuts is taken as broken, and the stretch isn't read.
 MAX_RECORD_BYTES = 2**28

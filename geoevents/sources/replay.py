@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from geoevents.operators.scratch import scratch_path
+from geoevents.session import shuffle_partitions
 from geoevents.sources.filesystem import ANY_FILE_AGE, Folder, input_files
 from geoevents.sources.json_files import unpack_files
 from geoevents.sources.tables import SCHEMAS, read_table, table_path
@@ -44,7 +45,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
 def state_partitions(spark: SparkSession, data_dir: str, name: str) -> int:
     """How many state partitions a replay of the table can keep busy, up to the session's shuffle partitions."""
     needed = Folder(spark, table_path(data_dir, name)).size() // _BYTES_PER_STATE_PARTITION + 1
-    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(needed, shuffle_partitions(spark))
 
 
 def files_per_batch(stored: DataFrame, batches: int = REPLAY_BATCHES) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.insurance.sites import region_scores
+from geoevents.operators.joins import look_up_salted
 from geoevents.plans import star, tallies
 from geoevents.session import overriding
 from geoevents.warehouse.build import build_star
@@ -50,7 +51,16 @@ def largest_share(result: DataFrame) -> float:
     return max(sizes) / ROWS
 
 
-def test_facts_find_their_locations_in_even_tasks(store, piled):
+@pytest.mark.parametrize("name", ["string(site_id)", "'exact copy'"])
+def test_salting_alone_spreads_the_facts_of_one_location(spark, store, piled, name):
+    tables = build_star(store, piled.withColumn("name", F.expr(name)))
+    with overriding(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        placed = look_up_salted(tables["fct_events"], tables["dim_location"], "location_id")
+        assert largest_share(placed) < 0.15
+        assert placed.where("latitude = 39.8").count() == ROWS // 3
+
+
+def test_facts_of_one_category_find_their_dimensions_in_even_tasks(store, piled):
     tables = build_star(store, piled)
     assert largest_share(star.through_dimensions(tables["fct_events"], tables)) < 0.2
 
