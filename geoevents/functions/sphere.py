@@ -75,5 +75,6 @@ def location_between(a: str, b: str, share: Column) -> Column:
 
 
 def _length(offsets: Iterable[Column]) -> Column:
+    # x * x would compute each offset twice: Spark shares no subexpressions within a join condition.
     x, y, z = offsets
-    return F.sqrt(x * x + y * y + z * z)
+    return F.sqrt(x**2 + y**2 + z**2)

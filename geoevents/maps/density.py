@@ -49,10 +49,10 @@ def hazard_density(records: DataFrame, width_km: float = BELL_WIDTH_KM) -> DataF
     )
     # Two terms of the arcsine's series are ample this close, and far cheaper than the function.
     gap = chord("origin", "point")
-    widths = gap * (1 + gap * gap / (24 * EARTH_RADIUS_KM**2)) / width_km
+    widths = gap * (1 + (gap / EARTH_RADIUS_KM) ** 2 / 24) / width_km
     return (
         pairs_within(centres, weights.drop(*CELL), radius_km, lane_rows=_WEIGHTS_PER_LANE)
         .groupBy(*CELL, "hazard_count")
-        .agg(F.sum(F.col("weight") * F.exp(-widths * widths / 2)).alias("density"))
+        .agg(F.sum(F.col("weight") * F.exp(widths**2 / -2)).alias("density"))
         .select(cell_label().alias("geo_hash"), "hazard_count", "density")
     )

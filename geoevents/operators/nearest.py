@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.sphere import arc_km, bounding_box, chord, chord_of, chord_range, whole_metres
 from geoevents.operators.concurrency import side_by_side
 from geoevents.operators.ordering import numbered, top_per_group
+from geoevents.operators.projection import spread
 from geoevents.operators.scratch import materialize
 
 LEAF_POINTS = 64
@@ -46,7 +47,8 @@ class NearestIndex:
     ):
         self._count = count
         self._groups = groups
-        ordered, point_count = numbered(points, [*groups, _z_order(), "latitude", "longitude"], "place")
+        on_curve = points.withColumn("curve", _z_order())
+        ordered, point_count = numbered(on_curve, [*groups, "curve", "latitude", "longitude"], "place")
         lengths = _run_lengths(point_count, max(leaf_points, count), max_branches)
         levels = (_runs(ordered, groups, outer, inner, count) for outer, inner in pairwise(lengths))
         self._levels = side_by_side(points.sparkSession, [partial(materialize, level) for level in levels])
@@ -55,6 +57,8 @@ class NearestIndex:
 
     def search(self, probes: DataFrame, radius_km: float = math.inf) -> DataFrame:
         """Each distinct probe with the ``position``, ``distance_km`` and struct ``found`` of its nearest points."""
+        # Spark reuses a partitioning by a whole number, not one by doubles, for the steps below.
+        probes = spread(probes.withColumn("lane", F.hash(*probes.columns)), "lane")
         answer = [*probes.columns, *self._groups]
         # A generated 0, unlike a literal one, leaves the first join an equi-join like the others.
         frontier = probes.withColumns({"run": F.explode(F.lit([0])), "reach": F.lit(chord_of(radius_km))})
@@ -65,7 +69,7 @@ class NearestIndex:
         candidates = frontier.join(self._leaves, ["run", *self._groups]).where(gap <= F.col("reach"))
         measured = candidates.select(*answer, "found", arc_km(gap).alias("distance_km"))
         order = [whole_metres(F.col("distance_km")), "found.latitude", "found.longitude"]
-        return top_per_group(measured, answer, order, self._count)
+        return top_per_group(measured, answer, order, self._count).drop("lane")
 
 
 def _descend(frontier: DataFrame, runs: DataFrame, answer: Sequence[str], groups: Sequence[str]) -> DataFrame:
