@@ -21,13 +21,11 @@ from geoevents.sources.tables import FIELDS
 WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
 _RELEASE_FOLDER = r"release_no=(-?[0-9]+)"
-_ENVELOPE_SCHEMA = "parts array<array<map<string, string>>>, damage string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "damage"}
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-# The bare words that pass as numbers, and further spellings that only Spark's parser would let through.
-_NON_FINITE = ("NaN", "Infinity", "-Infinity")
-_NON_STANDARD = ("INF", "+Infinity")
+# Everything up to the next bare NaN or Infinity, passing over whole strings, and then that word unless it is a key.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_BARE_WORD = rf'\G((?:[^"NI-]++|{_JSON_STRING}|-(?!I))*+)(NaN|-?Infinity)(?!\s*+:)'
 
 
 def release_folders(spark: SparkSession, folder: str) -> dict[int, str]:
@@ -71,22 +69,21 @@ def parse_files(files: DataFrame) -> DataFrame:
     """Add ``objects``: the file's objects as maps of text, or null unless it is exactly one array of objects.
 
     ``from_json`` stops after the first value and would miss whatever follows it. So the content
-    goes into an envelope, followed by a seal that it cannot forge: its own hash. The file is
-    sound only if the parser finds that seal right after the first array.
+    goes into an envelope, followed by a seal. Both have a random name that no content can forge,
+    and the file is sound only if the parser finds the seal right after the first array.
     """
-    content = F.col("content")
-    seal = F.xxhash64(content).cast("string")
-    envelope = F.concat(F.lit('{"parts":['), content, F.lit(',[{"seal":"'), seal, F.lit('"}]]}'))
+    name = f"seal_{uuid.uuid4().hex}"
+    opening, closing = f'{{"{name}": [', f', [{{"{name}": ""}}]]}}'
+    envelope = F.concat(F.lit(opening), _with_bare_words_quoted(F.col("content")), F.lit(closing))
+    parsed = F.from_json(envelope, f"{name} array<array<map<string, string>>>, damage string", _STRICT_JSON)
 
-    def objects_if_sound(parsed: Column) -> Column:
-        objects = F.get(parsed.parts, 0)
-        is_sealed = F.get(F.get(parsed.parts, 1), 0)["seal"] == seal
-        is_sound = parsed.damage.isNull() & is_sealed & F.forall(objects, lambda item: item.isNotNull())
-        return F.when(is_sound & ~_has_non_standard_number(content), objects)
+    def objects_if_sound(found: Column) -> Column:
+        objects, seal = F.get(found[name], 0), F.get(found[name], 1)
+        is_whole = found.damage.isNull() & F.map_contains_key(F.get(seal, 0), name)
+        return F.when(is_whole & F.forall(objects, lambda item: item.isNotNull()), objects)
 
     # Bound to a lambda's argument, the parse runs once and its large result isn't copied from row to row.
-    checked = F.transform(F.array(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)), objects_if_sound)
-    return files.withColumn("objects", F.explode_outer(checked))
+    return files.withColumn("objects", F.explode_outer(F.transform(F.array(parsed), objects_if_sound)))
 
 
 def file_records(parsed: DataFrame, *kept: str) -> DataFrame:
@@ -138,16 +135,15 @@ def _origin(path: Column) -> list[Column]:
     ]
 
 
-def _has_non_standard_number(content: Column) -> Column:
-    words = "|".join(map(re.escape, _NON_STANDARD))
-    return content.rlike(words) & F.regexp_replace(content, _JSON_STRING, "").rlike(words)
+def _with_bare_words_quoted(content: Column) -> Column:
+    """NaN and Infinity pass as numbers. Spark's own option for them would also let other spellings through."""
+    may_have_any = content.contains("NaN") | content.contains("Infinity")
+    return F.when(may_have_any, F.regexp_replace(content, _NEXT_BARE_WORD, '$1"$2"')).otherwise(content)
 
 
 def _field(name: str) -> Column:
     place = F.array_position("keys", name).cast("int")
     text = F.get("texts", place - 1)
-    # The parser hands a bare NaN or Infinity back in quotation marks.
-    text = F.when(text.isin([f'"{word}"' for word in _NON_FINITE]), F.btrim(text, F.lit('"'))).otherwise(text)
     if name in ("latitude", "longitude"):
         return F.coalesce(text, F.when(place == 0, ABSENT_COORDINATE).otherwise(NULL_COORDINATE))
     return text

@@ -32,6 +32,7 @@ SOUND_FILES = [
     '[{"category": "caves", "latitude": 47.50, "longitude": -1e2, "name": "a", "description": "b", "date": null}]',
     '[{"latitude": null, "longitude": " 7 ", "Name": "miscased", "extra": {"name": "nested", "deep": [1]}}]',
     '[{"latitude": NaN, "longitude": -Infinity, "name": Infinity, "date": 20000101}]',
+    '[{"name": "\\"NaN\\"", "description": "NaN, -Infinity", "latitude": NaN}]',
     '[{"name": "first", "name": "last", "category": "x", "category": null}]',
     '[{"category": true, "name": ["a",1], "description": {"k":null}, "latitude": false, "longitude": [1]}]',
     '[{"n\\u0061me": "h\\u00f6hle \\ud83c\\udf0b \\"quoted\\" ]} INF +Infinity", "description": "two\\nlines"}]',
@@ -42,7 +43,7 @@ UNSOUND_FILES = [
     *("[{},]", "[,{}]", '[{"a": 1,}]', "[{}, 1]", "[{}, null]", '[{}, ""]', "[[{}]]", "[{}] x", "[{}][{}]"),
     *("[{}]]", "[{'a': 1}]", "[{a: 1}]", '[{"a": 01}]', '[{"a": +1}]', '[{"a": nan}]', '[{"a": INF}]', '[{"a": .5}]'),
     *('[{"a": +Infinity}]', '[{"a": "raw\nbreak"}]', '[{"a": "\\q"}]', "[{}] // note", "\ufeff[{}]", "[{} {}]"),
-    "[{}],[{}]",
+    *("[{}],[{}]", "[{NaN : 1}]", "[NaN]", '[{"a": -NaN}]', '[{"a": NaNNaN}]', '[{}]], "parts": [[{}]'),
 ]
 
 

@@ -1,6 +1,7 @@
 """Loading and auditing JSON files, against Python's own parser."""
 
 import json
+import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -123,6 +124,22 @@ def test_a_stream_loads_every_sound_file_once(spark, folder):
     assert_same_rows(rows_of(stream_source_files(spark, folder)), expected)
 
 
+def test_randomly_damaged_files_get_the_same_verdict_as_from_python(spark):
+    chance = random.Random(1)
+    scraps = [*'[]{},:"\\ \n\t\x0c\x00-+.0e/', "", "", "NaN", "Infinity", "null", "{}", "\\u00", "é"]
+
+    def damaged(text: str) -> str:
+        place = chance.randrange(len(text) + 1)
+        return text[:place] + chance.choice(scraps) + text[place + chance.choice([0, 0, 1, 1, 4]) :]
+
+    # Made-up damage: one or two small edits to each text.
+    texts = [damaged(text) for text in chance.choices(SOUND_FILES * 4 + UNSOUND_FILES, k=10_000)]
+    texts = {*texts, *map(damaged, texts)}
+    parsed = parse_files(frame(spark, [{"content": text} for text in texts], "source_files"))
+    verdicts = rows_of(parsed.selectExpr("content", "objects is not null as sound"))
+    assert [text for text, sound in verdicts if sound != (objects_of(text) is not None)] == []
+
+
 def test_the_audit_quarantines_exactly_the_unsound_texts(spark, store):
     files = [{"file_id": number, "content": text} for number, text in enumerate(UNSOUND_FILES + SOUND_FILES)]
     audited = file_audit.audit_files(store, frame(spark, files, "source_files"))
