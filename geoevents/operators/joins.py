@@ -55,7 +55,8 @@ def join_in_lanes(left: DataFrame, right: DataFrame, on: Sequence[str], lane_row
     salted = right.join(crowded, list(on), "left").withColumn("lane", F.pmod(F.xxhash64(*right.columns), lanes))
     copied = left.join(crowded, list(on), "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     copied, salted = (spread(side.drop("lanes"), *on, "lane") for side in (copied, salted))
-    return copied.join(salted, [*on, "lane"]).drop("lane")
+    # Spark's size estimate doesn't know of the copies, so it must not decide on a broadcast.
+    return copied.hint("merge").join(salted, [*on, "lane"]).drop("lane")
 
 
 def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

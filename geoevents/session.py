@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     # Streams remember every message id. RocksDB keeps them off the heap, and uploads only each batch's changes.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The default encoding of timestamps has no statistics, so a scan could skip no file by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Releases come as many small files; the default would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "1m",
 }

@@ -62,8 +62,9 @@ def frontier(scores: DataFrame) -> DataFrame:
         .agg(F.max("merit").alias("merit"))
         .select(*band_key, F.max("merit").over(more_touristic).alias("best_merit"))
     )
-    beaten = look_up(askers, best, band_key, "inner").where("best_merit > merit")
-    return rated.join(beaten, "region", "left_anti")
+    # Spark's size estimate doesn't know of the copies per band, so it must not decide on a broadcast.
+    beaten = look_up(askers.hint("merge"), best, band_key, "inner").where("best_merit > merit")
+    return rated.join(beaten.select("region").distinct(), "region", "left_anti")
 
 
 def _band_of(risk: Column) -> Column:
