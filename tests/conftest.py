@@ -16,6 +16,9 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # Each test's code runs too briefly to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # An offset of 5:45 shows up any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
