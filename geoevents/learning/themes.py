@@ -21,9 +21,11 @@ VOCABULARY_SIZE = 4096
 # A cell has too few reports to show a mix of themes, so a region here is 25 by 25 cells, or 5 degrees square.
 REGION_CELLS = 25
 
+# Training takes this many steps, which together draw as many reports as there are. Few reports are used repeatedly.
+_STEPS = 20
+_MIN_REPORTS_PER_STEP = 1_000
+
 _TERMS_SHOWN = 8
-_STEPS = 30
-_REPORTS_PER_STEP = 2_000
 _SCHEMA = "scope string, scope_name string, theme int, terms string, report_count bigint, theme_pct double, lift double"
 
 
@@ -39,13 +41,8 @@ def report_themes(records: DataFrame, themes: int = THEMES, seed: int = 0) -> Da
         return literal_table(records.sparkSession, [], _SCHEMA)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
     documents = counter.transform(reports)
-    model = LDA(
-        k=themes,
-        seed=seed,
-        maxIter=_STEPS,
-        subsamplingRate=min(1.0, _REPORTS_PER_STEP / report_count),
-        learningOffset=1.0,
-    ).fit(documents)
+    step_share = max(1 / _STEPS, min(1.0, _MIN_REPORTS_PER_STEP / report_count))
+    model = LDA(k=themes, seed=seed, maxIter=_STEPS, subsamplingRate=step_share, learningOffset=1.0).fit(documents)
 
     scopes = F.expr("map('all', 'all', 'region', region, 'decade', decade)")
     counts = materialize(

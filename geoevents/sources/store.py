@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from geoevents.sources.filesystem import Folder, FreshFolder, input_files, write
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Rewriting a table of this size takes less time than finding the files that a change touches.
+SMALL_TABLE_BYTES = 16 * 2**20
+
 
 class ConcurrentCommit(RuntimeError):
     """Another writer published first; the transaction has to be run again on top of its version."""
@@ -121,10 +125,10 @@ class Draft(Snapshot):
         New files are cut along the column ``time``, so old rows settle in files that later changes leave alone.
         """
         stored = self[name]
-        files = {_within_table(path) for path in input_files(stored)}
-        if len(files) <= 1:
+        if self._is_small(name):
             self.replace(name, change(stored))
             return
+        files = {_within_table(path) for path in input_files(stored)}
         holders = affected(stored.withColumn("stored_in", F.col("_metadata.file_path"))).select("stored_in").distinct()
         touched = {_within_table(path) for (path,) in holders.collect()}
         changed = change(self._read(name, sorted(touched)))
@@ -133,6 +137,10 @@ class Draft(Snapshot):
             changed = changed.repartitionByRange(time, F.xxhash64(*changed.columns))
         self._write(name, changed, kept=sorted(files - touched))
 
+    def _is_small(self, name: str) -> bool:
+        sizes = (Folder(self.spark, f"{self._root}/{name}/{path}").size() for path in self._tables[name]["paths"])
+        return all(total <= SMALL_TABLE_BYTES for total in accumulate(sizes))
+
     def _write(self, name: str, rows: DataFrame, kept: Sequence[str]) -> None:
         if kept:
             stored = StructType.fromJson(self._tables[name]["schema"]).simpleString()

@@ -34,8 +34,9 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def spread_out(spark) -> Iterator[None]:
-    """Plan as for large data: several partitions per shuffle, and no automatic broadcasts."""
+def spread_out(spark, monkeypatch) -> Iterator[None]:
+    """Plan as for large data: several partitions per shuffle, no automatic broadcasts, and merges file by file."""
+    monkeypatch.setattr("geoevents.sources.store.SMALL_TABLE_BYTES", 0)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with overriding(spark, settings):
         yield

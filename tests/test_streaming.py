@@ -23,6 +23,8 @@ from geoevents.streaming.sink import StreamJob
 from tests.awkward import START
 from tests.support import arrow_table, assert_matches_sql, record, rows_of
 
+pytestmark = pytest.mark.usefixtures("spread_out")
+
 
 class StoreThatDiesAfterCommitting(Store):
     """Fails between publishing a batch and Spark's noting that the batch is done."""
@@ -62,13 +64,22 @@ def test_the_heat_map_survives_failures(feed, store, awkward_tables):
     assert_matches_sql(stored[monitors.HEATMAP], awkward_tables, sql_for(queries.stream_geo_heatmap))
 
 
+def test_bursts_survive_failures(feed, store, awkward_tables):
+    stored = catch_up_despite_failures(monitors.report_runs(feed), store)
+    assert_matches_sql(monitors.bursts(stored[monitors.RUNS]), awkward_tables, sql_for(queries.stream_report_bursts))
+
+
+def test_the_intake_survives_failures(feed, store, awkward_tables):
+    stored = catch_up_despite_failures(monitors.hourly_intake(feed), store)
+    assert_matches_sql(stored[monitors.INTAKE], awkward_tables, sql_for(queries.stream_hourly_intake))
+
+
 def test_alerts_survive_failures(spark, feed, store, awkward_tables):
     job = monitors.site_alerts(feed, read_table(spark, awkward_tables, "assessed_sites"))
     stored = catch_up_despite_failures(job, store)
     assert_matches_sql(stored[monitors.ALERTS], awkward_tables, sql_for(queries.stream_site_alerts))
 
 
-@pytest.mark.usefixtures("spread_out")
 def test_event_states_survive_failures(spark, store, awkward_tables):
     job = ingest.track_corrections(replay_table(spark, awkward_tables, "place_corrections"))
     stored = catch_up_despite_failures(job, store)
