@@ -3,7 +3,7 @@
 Points are sorted into voxels. A crowded voxel is cut into smaller ones, again and again, and each
 of those is summarised by its bounding box and totals. A search is one join per level: boxes out
 of reach are dropped, boxes wholly in reach are counted from their totals, and only the rest is
-opened. Where nothing is crowded this is a single grid join.
+opened. A crowd of probes is spread over tasks. Where nothing is crowded this is a single grid join.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.sphere import arc_km, bounding_box, chord, chord_of, chord_range
+from geoevents.operators.joins import join_in_lanes
 from geoevents.operators.projection import union_all
 from geoevents.operators.proximity import VOXEL, in_voxels_around, search_side, voxel_of
 from geoevents.operators.scratch import materialize, materialize_with
 
 LEAF_POINTS = 1024
+PROBES_PER_LANE = 256
 
 # A crowded voxel is cut into 2**3 parts per axis, but not below a centimetre.
 _CUT_BITS = 3
@@ -54,10 +56,12 @@ def totals_within(
     parts = []
     for level in _levels(points, search_side(radius_km), groups, aggregates, leaf_points):
         on = [*VOXEL, *(name for name in groups if name in frontier.columns)]
-        parts.append(frontier.join(level.points, on).withColumn("near", chord("origin", "point")).where(in_reach))
+        pairs = join_in_lanes(level.points, frontier, on, PROBES_PER_LANE)
+        parts.append(pairs.withColumn("near", chord("origin", "point")).where(in_reach))
         if level.boxes is not None:
             near, far = chord_range("origin", "box")
-            met = frontier.join(level.boxes, on).withColumns({"near": near, "far": far}).where(in_reach)
+            met = join_in_lanes(level.boxes, frontier, on, PROBES_PER_LANE)
+            met = met.withColumns({"near": near, "far": far}).where(in_reach)
             # A box wholly in reach is still opened if it may hold the nearest point.
             nearest_at_most = F.min("far").over(Window.partitionBy(*answer))
             settled = (F.col("far") <= chord_of(radius_km)) & (F.col("near") > nearest_at_most)

@@ -70,6 +70,7 @@ def site_alerts(feed: DataFrame, sites: DataFrame, radius_km: float = HAZARD_RAD
     """Keep one alert per site and day on which hazards were reported within the radius."""
     key = ["site_id", "alert_date"]
     watched = materialize(on_globe(sites).select("site_id", *LOCATION))
+    probes = materialize(positions(watched))
 
     def combine(alerts: DataFrame) -> DataFrame:
         return alerts.groupBy(*key).agg(*sums("message_count"), F.min("nearest_km").alias("nearest_km"))
@@ -77,7 +78,7 @@ def site_alerts(feed: DataFrame, sites: DataFrame, radius_km: float = HAZARD_RAD
     def apply(draft: Draft, reports: DataFrame) -> None:
         spots = reports.groupBy("alert_date", *LOCATION).agg(F.count("*").alias("message_count"))
         points = spots.select("alert_date", "message_count", point_in_space().alias("point"))
-        nearby = totals_within(positions(watched), points, radius_km, {"message_count": F.sum}, ["alert_date"])
+        nearby = totals_within(probes, points, radius_km, {"message_count": F.sum}, ["alert_date"])
         alerts = look_up(watched, nearby, LOCATION, "inner").select(*key, "message_count", "nearest_km")
         draft.fold(ALERTS, materialize(alerts), key, combine, time="alert_date")
 

@@ -109,7 +109,8 @@ def test_pairs_within_a_radius(spark, options):
     assert_same_rows(rows_of(found, "id", "number", "distance_km"), [row for row in measured if row[2] <= 5])
 
 
-def test_totals_within_a_radius_through_several_levels_of_crowds(spark):
+def test_totals_within_a_radius_through_several_levels_of_crowds(spark, monkeypatch):
+    monkeypatch.setattr("geoevents.operators.radius_totals.PROBES_PER_LANE", 4)
     probes, points = scattered(6, 60), scattered(7, 1500)
     found = totals_within(
         probe_frame(spark, probes), point_frame(spark, points), 20, {"number": F.sum}, ["kind"], leaf_points=30
