@@ -1,24 +1,35 @@
-"""The ready-made queries: every public function in a package's ``queries`` module."""
+"""The ready-made queries on records: every public function in a package's ``queries`` module."""
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import geoevents
+PACKAGES = (
+    "changes",
+    "dashboard",
+    "insurance",
+    "learning",
+    "maps",
+    "quality",
+    "regions",
+    "research",
+    "sketches",
+    "streaming",
+    "tourism",
+    "warehouse",
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """Each query by name. A query takes a session and the folder of the input tables."""
-    modules = (module.name for module in pkgutil.walk_packages(geoevents.__path__, "geoevents."))
+    modules = (f"geoevents.{package}.queries" for package in PACKAGES)
     return {
         name: function
         for module in modules
-        if module.endswith(".queries")
         for name, function in vars(import_module(module)).items()
         if inspect.isfunction(function) and function.__module__ == module and not name.startswith("_")
     }
