@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.functions.keys import event_key
+from geoevents.functions.parsing import coordinate_value_sql
 from geoevents.operators.concurrency import side_by_side
-from geoevents.operators.joins import with_keys, without_keys
 from geoevents.operators.ordering import along_sequences, top_per_group
 from geoevents.operators.scratch import materialize, scratch_scope
-from geoevents.plans.records import IDENTITY, LOCATION, with_coordinate_values, with_coordinates
+from geoevents.plans.records import IDENTITY, LOCATION, with_coordinates
 from geoevents.sources.store import Draft, Snapshot, Store
 from geoevents.sources.tables import FIELDS
 from geoevents.warehouse.staging import RAW
@@ -32,7 +32,7 @@ def quarantine_others(draft: Draft, corrections: DataFrame) -> None:
     draft.fold(QUARANTINE, others, ["correction_id"], lambda rows: rows.distinct())
 
 
-def latest(corrections: DataFrame, identity: Sequence[str]) -> DataFrame:
+def latest(corrections: DataFrame, identity: Sequence[Column | str]) -> DataFrame:
     """The winning correction of each identity."""
     return top_per_group(corrections, identity, [F.desc(name) for name in _SEQUENCE], 1).drop("position")
 
@@ -41,18 +41,13 @@ def merge_corrections(store: Store, corrections: DataFrame) -> Snapshot:
     """Apply each identity's winning correction to the raw table, in one commit.
 
     All records of a corrected identity go, and an upsert puts one row in their place. Only the
-    files that hold such records are rewritten.
+    winners are written; the table's own files stay as they are.
     """
-    identity = [f"{name}_value" if name in LOCATION else name for name in IDENTITY]
+    identity = [coordinate_value_sql(name) if name in LOCATION else name for name in IDENTITY]
 
     def merge_winners() -> None:
-        winners = materialize(latest(with_coordinate_values(accepted(corrections)), identity))
-        upserts = winners.where("change_kind = 'upsert'").select(*FIELDS)
-        draft.rewrite(
-            RAW,
-            lambda rows: with_keys(with_coordinate_values(rows), winners, identity),
-            lambda rows: without_keys(with_coordinate_values(rows), winners, identity).select(*FIELDS).union(upserts),
-        )
+        winners = materialize(latest(accepted(corrections), [F.expr(part) for part in identity]))
+        draft.merge(RAW, winners.where("change_kind = 'upsert'").select(*FIELDS), winners.select(*IDENTITY), identity)
 
     with store.transaction() as draft, scratch_scope(store.spark):
         side_by_side(store.spark, [merge_winners, lambda: quarantine_others(draft, corrections)])

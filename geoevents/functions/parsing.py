@@ -44,6 +44,12 @@ def usable_coordinate(column: str) -> Column:
     return F.when(F.abs(column) < COORDINATE_LIMIT, F.col(column) + 0.0)
 
 
+def coordinate_value_sql(column: str) -> str:
+    """The :func:`usable_coordinate` of raw text as SQL, for keys that are stored with a table."""
+    number = f"try_cast({column} as double)"
+    return f"if({column} rlike r'{_NUMBER}' and abs({number}) < {COORDINATE_LIMIT}D, {number} + 0D, null)"
+
+
 def is_missing_coordinate(column: str) -> Column:
     """Whether the source gave no coordinate at all, as opposed to an unusable one."""
     return F.isnull(column) | F.col(column).isin(ABSENT_COORDINATE, NULL_COORDINATE)

@@ -19,6 +19,11 @@ def input_files(scan: DataFrame) -> list[str]:
     return strings.join("\n", scan._jdf.inputFiles()).splitlines()
 
 
+def file_count(scan: DataFrame) -> int:
+    """How many files a scan has listed, empty ones included. Their names stay in the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
 class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoevents.operators.scratch import scratch_path
 from geoevents.session import shuffle_partitions
-from geoevents.sources.filesystem import ANY_FILE_AGE, Folder, input_files
+from geoevents.sources.filesystem import ANY_FILE_AGE, Folder, file_count
 from geoevents.sources.json_files import unpack_files
 from geoevents.sources.tables import SCHEMAS, read_table, table_path
 
@@ -35,7 +35,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
     few is first copied into smaller files, in its stored order.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(input_files(table)) < max(batches, 2):
+    if file_count(table) < max(batches, 2):
         folder = scratch_path(spark, name)
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
         table = spark.read.schema(table.schema).parquet(folder)
@@ -50,4 +50,4 @@ def state_partitions(spark: SparkSession, data_dir: str, name: str) -> int:
 
 def files_per_batch(stored: DataFrame, batches: int = REPLAY_BATCHES) -> int:
     """How many of a scan's files each batch has to take so that there are about ``batches`` of them."""
-    return max(1, math.ceil(len(input_files(stored)) / batches))
+    return max(1, math.ceil(file_count(stored) / batches))

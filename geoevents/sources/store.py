@@ -2,7 +2,7 @@
 
 Spark commits one folder at a time, and an overwrite destroys the old data before the new data
 is safe. So every write here goes to a new folder, and a small numbered JSON file then names the
-files that make up each table. Readers follow the highest number. They never see unfinished
+folders that make up each table. Readers follow the highest number. They never see unfinished
 work, and a run that dies needs no cleanup before the next one.
 
 Published files are never changed or removed, so a reader keeps its version for as long as it likes.
@@ -14,23 +14,19 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geoevents.operators.concurrency import side_by_side
-from geoevents.operators.joins import with_keys, without_keys
-from geoevents.operators.projection import literal_table
+from geoevents.operators.joins import with_keys
 from geoevents.operators.scratch import scratch_path
-from geoevents.sources.filesystem import Folder, FreshFolder, input_files, write_parquet
+from geoevents.sources.filesystem import Folder, FreshFolder, write_parquet
+from geoevents.sources.layers import TOMBSTONE, Layers, first_to_merge, with_tombstones
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Rewriting a table of this size takes less time than finding the files that a change touches.
-SMALL_TABLE_BYTES = 16 * 2**20
-
 
 class ConcurrentCommit(RuntimeError):
     """Another writer published first; the transaction has to be run again on top of its version."""
@@ -47,7 +43,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self._tables = tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, self._tables[name]["paths"])
+        return self._layers(name).rows()
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -58,18 +54,9 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
-    def appended_since(self, earlier: "Snapshot", name: str) -> DataFrame:
-        """The rows that a table has gained since an earlier version, provided it was only appended to."""
-        before, now = set(earlier._tables[name]["paths"]), set(self._tables[name]["paths"])
-        if not before <= now:
-            raise ValueError(f"{name} was rewritten after version {earlier.version}")
-        return self._read(name, sorted(now - before))
-
-    def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        if not paths:
-            return literal_table(self.spark, [], schema.toDDL())
-        return self.spark.read.schema(schema).parquet(*(f"{self._root}/{name}/{path}" for path in paths))
+    def _layers(self, name: str, first: int = 0) -> Layers:
+        table = self._tables[name]
+        return Layers(self.spark, f"{self._root}/{name}", table["schema"], table["key"], table["layers"][first:])
 
 
 class Draft(Snapshot):
@@ -81,82 +68,72 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(name, rows, kept=[])
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "key": [], "layers": self._write(name, rows)}
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables that don't depend on each other, at the same time."""
         side_by_side(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table, creating it if it is absent."""
-        self._write(name, rows, kept=self._tables[name]["paths"] if name in self else [])
+    def append(self, name: str, rows: DataFrame, condense: Transform | None = None) -> None:
+        """Add ``rows`` to the table, creating it if it is absent. Layers that get merged pass through ``condense``."""
+        self._add(name, rows, condense=condense)
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Append to several tables at the same time."""
         side_by_side(self.spark, [partial(self.append, name, rows) for name, rows in tables.items()])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], time: str | None = None) -> None:
-        """Put ``rows`` in place of the stored rows with the same key, creating the table if it is absent.
+    def merge(self, name: str, rows: DataFrame, superseded: DataFrame, key: Sequence[str]) -> None:
+        """Hide the stored rows that share their ``key`` with a ``superseded`` row, and add ``rows``.
 
-        If a part of the key is a ``time``, files that end before the new rows begin aren't even read.
+        The key's parts are SQL expressions, and the same in all merges of a table. No stored file is read or rewritten
+        until enough has been merged to be worth packing.
         """
+        self._add(name, with_tombstones(rows, superseded) if name in self else rows, key)
 
-        def replace_rows(old: DataFrame) -> DataFrame:
-            return without_keys(old, rows, key).unionByName(rows)
-
-        if name in self:
-            self.rewrite(name, _keyed_like(rows, key, time), replace_rows, time)
-        else:
-            self.replace(name, rows)
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Put ``rows`` in place of the stored rows with the same key columns, creating the table if it is absent."""
+        self.merge(name, rows, rows.select(*key), key)
 
-    def fold(self, name: str, rows: DataFrame, key: Sequence[str], combine: Transform, time: str | None = None) -> None:
+    def fold(self, name: str, rows: DataFrame, key: Sequence[str], combine: Transform) -> None:
         """Like :meth:`upsert`, but ``combine`` the new and the stored rows of a key.
 
-        ``combine`` also sees stored rows of other keys, and must leave its own earlier output as it is.
+        If the key starts with a time, the search for stored rows skips the files that end before the new rows begin.
         """
+        together = rows
         if name in self:
-            self.rewrite(name, _keyed_like(rows, key, time), lambda old: combine(old.unionByName(rows)), time)
-        else:
-            self.replace(name, combine(rows))
-
-    def rewrite(self, name: str, affected: Transform, change: Transform, time: str | None = None) -> None:
-        """Replace the files that hold an ``affected`` row by ``change`` of all their rows; keep the other files.
-
-        New files are cut along the column ``time``, so old rows settle in files that later changes leave alone.
-        """
-        stored = self[name]
-        if self._is_small(name):
-            self.replace(name, change(stored))
-            return
-        files = {_within_table(path) for path in input_files(stored)}
-        holders = affected(stored.withColumn("stored_in", F.col("_metadata.file_path"))).select("stored_in").distinct()
-        touched = {_within_table(path) for (path,) in holders.collect()}
-        changed = change(self._read(name, sorted(touched)))
-        if time:
-            # The hash splits a busy moment over several tasks.
-            changed = changed.repartitionByRange(time, F.xxhash64(*changed.columns))
-        self._write(name, changed, kept=sorted(files - touched))
-
-    def _is_small(self, name: str) -> bool:
-        sizes = (Folder(self.spark, f"{self._root}/{name}/{path}").size() for path in self._tables[name]["paths"])
-        return all(total <= SMALL_TABLE_BYTES for total in accumulate(sizes))
-
-    def _write(self, name: str, rows: DataFrame, kept: Sequence[str]) -> None:
-        if kept:
-            stored = StructType.fromJson(self._tables[name]["schema"]).simpleString()
-            if stored != rows.schema.simpleString():
-                raise ValueError(f"{name} holds {stored} and cannot take {rows.schema.simpleString()}")
-        folder = FreshFolder(self.spark, f"{self._root}/{name}", f"v{self.version}")
+            in_range = F.isnull(key[0]) | (F.col(key[0]) >= rows.select(F.min(key[0])).scalar())
+            together = with_keys(self[name].where(in_range), rows, key).unionByName(rows)
+        self.merge(name, combine(together), rows.select(*key).distinct(), key)
+
+    def _add(self, name: str, content: DataFrame, key: Sequence[str] = (), condense: Transform | None = None) -> None:
+        schema = StructType([field for field in content.schema if field.name != TOMBSTONE])
+        table = self._tables.get(name, {"schema": schema.jsonValue(), "key": [], "layers": []})
+        stored = StructType.fromJson(table["schema"]).simpleString()
+        if stored != schema.simpleString():
+            raise ValueError(f"{name} holds {stored} and cannot take {schema.simpleString()}")
+        if key and table["key"] not in ([], list(key)):
+            raise ValueError(f"{name} is merged by {table['key']}, not by {key}")
+        layers = [*table["layers"], *self._write(name, content)]
+        self._tables[name] = table = {**table, "key": list(key or table["key"]), "layers": layers}
+        if (first := first_to_merge(layers)) is not None:
+            merged = self._layers(name, first).merged(above_others=first > 0)
+            table["layers"] = [*layers[:first], *self._write(name, condense(merged) if condense else merged)]
+
+    def _write(self, name: str, content: DataFrame) -> list[dict]:
+        """A new layer, or none if there is no content."""
+        folder, counts = FreshFolder(self.spark, f"{self._root}/{name}", f"v{self.version}"), Observation()
         self._written.append(folder)
-        write_parquet(rows, folder.path)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "paths": [*kept, folder.name]}
+        tombstones = F.expr(f"count({TOMBSTONE if TOMBSTONE in content.columns else 'null'}) as tombstones")
+        write_parquet(content.observe(counts, F.expr("count(*) as rows"), tombstones), folder.path)
+        layer = {"name": folder.name, **counts.get}
+        return [layer] if layer["rows"] else []
 
     def _discard(self) -> None:
         for folder in self._written:
             folder.remove()
 
     def _discard_superseded(self) -> None:
-        in_use = {path.split("/")[0] for table in self._tables.values() for path in table["paths"]}
+        in_use = {layer["name"] for table in self._tables.values() for layer in table["layers"]}
         for folder in self._written:
             if folder.name not in in_use:
                 folder.remove()
@@ -216,10 +193,10 @@ class Store:
         """The table folders that the last versions don't need, for an operator to remove once no reader is that old."""
         newest = self._newest_version()
         kept = [self.snapshot(version)._tables for version in range(max(newest - kept_versions, 0) + 1, newest + 1)]
-        used = {(name, path.split("/")[0]) for tables in kept for name in tables for path in tables[name]["paths"]}
+        used = {(name, layer["name"]) for tables in kept for name in tables for layer in tables[name]["layers"]}
         return [
             f"{self.root}/{name}/{folder}"
-            for name in sorted({name for name, _ in used})
+            for name in sorted(set().union(*kept))
             for folder in Folder(self.spark, f"{self.root}/{name}").names()
             if (name, folder) not in used and _version_of(folder) <= newest
         ]
@@ -235,11 +212,6 @@ class Store:
         return present
 
 
-def _keyed_like(rows: DataFrame, key: Sequence[str], time: str | None) -> Transform:
-    in_range = F.isnull(time) | (F.col(time) >= rows.select(F.min(time)).scalar()) if time else F.lit(True)
-    return lambda stored: with_keys(stored.where(in_range), rows, key)
-
-
 def _version_file(version: int) -> str:
     return f"{version:010d}.json"
 
@@ -248,7 +220,3 @@ def _version_of(folder: str) -> float:
     """The version that a folder was written for; infinite for an entry that no draft made."""
     match = re.fullmatch(r"v([0-9]+)-[0-9a-f]{32}", folder)
     return int(match[1]) if match else math.inf
-
-
-def _within_table(file_path: str) -> str:
-    return "/".join(file_path.split("/")[-2:])

@@ -18,7 +18,7 @@ from geoevents.streaming.sink import StreamJob
 
 ARRIVED_RECORDS = "arrived_records"
 FEED_FACTS = "fct_feed_events"
-EVENT_STATES = "event_states"
+EVENT_CHANGES = "event_changes"
 
 _FILE = ("file_id", "release_no", "path")
 
@@ -67,7 +67,10 @@ def extend_star(feed: DataFrame) -> StreamJob:
 
 
 def track_corrections(arriving: DataFrame) -> StreamJob:
-    """Keep each corrected event's winning correction. Deletions stay stored, so an older upsert revives nothing."""
+    """Append each batch's winning corrections, for :func:`event_states` to resolve. A batch reads no earlier ones.
+
+    Deletions stay stored, so an older upsert revives nothing. Losers go whenever the table's layers are merged.
+    """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         states = with_coordinates(corrections.accepted(batch)).selectExpr(
@@ -78,7 +81,12 @@ def track_corrections(arriving: DataFrame) -> StreamJob:
             "if(change_kind = 'delete', null, description) as description",
         )
         keep_latest = partial(corrections.latest, identity=IDENTITY)
-        writes = [partial(draft.fold, EVENT_STATES, states, IDENTITY, keep_latest)]
+        writes = [partial(draft.append, EVENT_CHANGES, keep_latest(states), condense=keep_latest)]
         side_by_side(draft.spark, [*writes, partial(corrections.quarantine_others, draft, batch)])
 
     return StreamJob("corrections", arriving, apply)
+
+
+def event_states(tracked: Snapshot) -> DataFrame:
+    """Each corrected event's winning correction so far."""
+    return corrections.latest(tracked[EVENT_CHANGES], IDENTITY)

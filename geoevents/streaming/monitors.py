@@ -63,7 +63,7 @@ def hourly_intake(feed: DataFrame) -> StreamJob:
             F.count_if(~is_located()).alias("unlocated_count"),
         )
     )
-    return StreamJob(INTAKE, hours, lambda draft, rows: draft.upsert(INTAKE, rows, key, time="hour_start"))
+    return StreamJob(INTAKE, hours, lambda draft, rows: draft.upsert(INTAKE, rows, key))
 
 
 def site_alerts(feed: DataFrame, sites: DataFrame, radius_km: float = HAZARD_RADIUS_KM) -> StreamJob:
@@ -80,7 +80,7 @@ def site_alerts(feed: DataFrame, sites: DataFrame, radius_km: float = HAZARD_RAD
         points = spots.select("alert_date", "message_count", point_in_space().alias("point"))
         nearby = totals_within(probes, points, radius_km, {"message_count": F.sum}, ["alert_date"])
         alerts = look_up(watched, nearby, LOCATION, "inner").select(*key, "message_count", "nearest_km")
-        draft.fold(ALERTS, materialize(alerts), key, combine, time="alert_date")
+        draft.fold(ALERTS, materialize(alerts), ["alert_date", "site_id"], combine)
 
     hazards = on_globe(categorised(feed, HAZARDS)).withColumn("alert_date", utc_day(_message_time()))
     return StreamJob(ALERTS, distinct_messages(hazards, "alert_date", *LOCATION), apply)
@@ -96,7 +96,8 @@ def report_runs(feed: DataFrame) -> StreamJob:
     def apply(draft: Draft, messages: DataFrame) -> None:
         hours = _hourly_runs(messages)
         if RUNS in draft:
-            draft.rewrite(RUNS, partial(_open_to, hours), lambda runs: _join_runs(runs.unionByName(hours)), "last_at")
+            continued = materialize(_open_to(hours, draft[RUNS]))
+            draft.merge(RUNS, _join_runs(continued.unionByName(hours)), continued, ["last_at", *CELL])
         else:
             draft.replace(RUNS, _join_runs(hours))
 
@@ -127,7 +128,9 @@ def _hourly_runs(messages: DataFrame) -> DataFrame:
 def _open_to(new_runs: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored runs that ended late enough for a new run of their cell to continue them."""
     earliest = new_runs.groupBy(*CELL).agg(F.min("first_at").alias("earliest"))
-    return look_up(stored, earliest, CELL, "inner").where(~_over_an_hour(F.col("last_at"), F.col("earliest")))
+    recent = stored.where(F.col("last_at") >= new_runs.select(F.min("first_at") - F.expr("interval 1 hour")).scalar())
+    continued = look_up(recent, earliest, CELL, "inner").where(~_over_an_hour(F.col("last_at"), F.col("earliest")))
+    return continued.drop("earliest")
 
 
 def _join_runs(runs: DataFrame) -> DataFrame:

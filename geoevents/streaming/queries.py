@@ -38,23 +38,23 @@ def stream_feed_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark)
     first = ingest.start_dimensions(store, read_places(spark, data_dir))
     last = _replay_feed(data_dir, ingest.extend_star, store)
-    known = first["dim_location"].withColumn("is_new", F.lit(False))
-    added = last.appended_since(first, "dim_location").withColumn("is_new", F.lit(True))
-    return through_dimensions(last[ingest.FEED_FACTS], {**last, "dim_location": known.union(added)}).selectExpr(
+    known = first["dim_location"].selectExpr("location_id", "true as was_known")
+    locations = last["dim_location"].join(known, "location_id", "left")
+    return through_dimensions(last[ingest.FEED_FACTS], {**last, "dim_location": locations}).selectExpr(
         "message_id",
         "event_name",
         "category_name",
         "category_group",
         "geo_hash",
         "full_date",
-        "is_new is true as new_location",
+        "location_id is not null and was_known is null as new_location",
     )
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest state of each corrected event, from upserts and deletions that arrive out of order."""
     job = ingest.track_corrections(replay_table(spark, data_dir, "place_corrections"))
-    return job.catch_up(Store.temporary(spark))[ingest.EVENT_STATES]
+    return ingest.event_states(job.catch_up(Store.temporary(spark)))
 
 
 def stream_geo_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

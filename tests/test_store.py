@@ -1,11 +1,14 @@
 """Tables change together or not at all, and readers keep the version they have."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 
 from geoevents.operators.projection import literal_table
+from geoevents.sources.layers import first_to_merge
 from geoevents.sources.store import ConcurrentCommit, Store
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def pairs(spark, *rows):
@@ -48,40 +51,49 @@ def test_the_later_of_two_racing_writers_fails(spark, store):
 
 
 @pytest.mark.usefixtures("spread_out")
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, store):
-    with store.transaction() as draft:
-        for row in [("a", 1), (None, 2), ("c", 3)]:
-            draft.append("table", pairs(spark, row))
-    before = set(store.table("table").inputFiles())
+def test_a_small_scattered_batch_leaves_every_file_of_a_large_table_alone(spark, store):
+    large = spark.range(10_000, numPartitions=10).selectExpr("nullif(string(id), '0') as key", "0 as value")
+    before = set(store.publish("table", large).inputFiles())
+    batch = [(None, 1), ("new", 1), *((str(number), 1) for number in range(500, 10_000, 1000))]
     with store.transaction() as draft:
-        draft.upsert("table", pairs(spark, (None, 20), ("d", 4)), ["key"])
-    assert rows_of(store.table("table")) == [(None, 20), ("a", 1), ("c", 3), ("d", 4)]
-    assert len(before & set(store.table("table").inputFiles())) == 2
-
-
-@pytest.mark.usefixtures("spread_out")
-def test_old_rows_settle_in_files_that_later_changes_leave_alone(spark, store):
-    def change_days(first: int, last: int) -> set[str]:
+        draft.upsert("table", pairs(spark, *batch), ["key"])
+    after = set(store.table("table").inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() == 2 * len(batch)
+    assert_same_rows(rows_of(store.table("table").where("value = 1")), batch)
+    assert store.table("table").count() == 10_001
+
+
+def test_many_batches_leave_few_folders_and_the_right_rows(spark, store):
+    expected = {str(number): 0 for number in range(40)}
+    store.publish("table", pairs(spark, *expected.items()))
+    for batch in range(1, 21):
+        changed, deleted = str(batch * 7 % 9), str(batch * 5 % 11)
         with store.transaction() as draft:
-            rows = spark.range(first, last + 1).selectExpr("id as day", f"{first} as changed").repartition(3)
-            draft.upsert("table", rows, ["day"], time="day")
-        return set(draft["table"].inputFiles())
-
-    change_days(0, 99)
-    settled = change_days(50, 99)
-    assert len(settled - change_days(95, 104)) == 1
-    assert rows_of(store.table("table").groupBy("changed").count()) == [(0, 50), (50, 45), (95, 10)]
-
-
-def test_appended_rows_can_be_read_alone_until_the_table_is_rewritten(spark, store):
-    store.publish("table", pairs(spark, ("a", 1)))
-    first = store.snapshot()
-    with store.transaction() as draft:
-        draft.append("table", pairs(spark, ("b", 2)))
-    assert rows_of(draft.appended_since(first, "table")) == [("b", 2)]
-    store.publish("table", draft["table"])
-    with pytest.raises(ValueError, match="rewritten"):
-        store.snapshot().appended_since(first, "table")
+            draft.merge("table", pairs(spark, (changed, batch)), pairs(spark, (changed,), (deleted,)), ["key"])
+            draft.append("log", pairs(spark, *[("entry", batch)] * (batch % 4 > 0)))
+        expected.pop(deleted, None)
+        expected[changed] = batch
+        assert rows_of(draft["table"]) == sorted(expected.items())
+        assert all(len({os.path.dirname(path) for path in table.inputFiles()}) <= 5 for table in draft.values())
+    assert rows_of(store.table("log")) == [("entry", batch) for batch in range(21) if batch % 4]
+
+
+def test_layers_and_rewrites_grow_only_with_the_logarithm_of_the_batches():
+    layers, rewritten, most = [], 0, 0
+    for _ in range(2**14):
+        layers.append({"rows": 1})
+        if (first := first_to_merge(layers)) is not None:
+            layers[first:] = [{"rows": sum(layer["rows"] for layer in layers[first:])}]
+            rewritten += layers[-1]["rows"]
+        most = max(most, len(layers))
+    assert most <= 14 + 3 and rewritten <= 14 * 2**14
+
+
+def test_merged_layers_of_appends_are_condensed(spark, store):
+    for value in range(4):
+        with store.transaction() as draft:
+            draft.append("table", pairs(spark, ("a", value % 2)), condense=lambda rows: rows.distinct())
+    assert rows_of(store.table("table")) == [("a", 0), ("a", 1)]
 
 
 def test_rows_of_another_shape_cannot_be_appended(spark, store):

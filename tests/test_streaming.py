@@ -83,7 +83,7 @@ def test_alerts_survive_failures(spark, feed, store, awkward_tables):
 def test_event_states_survive_failures(spark, store, awkward_tables):
     job = ingest.track_corrections(replay_table(spark, awkward_tables, "place_corrections"))
     stored = catch_up_despite_failures(job, store)
-    assert_matches_sql(stored[ingest.EVENT_STATES], awkward_tables, sql_for(queries.stream_apply_corrections))
+    assert_matches_sql(ingest.event_states(stored), awkward_tables, sql_for(queries.stream_apply_corrections))
 
 
 def test_no_version_has_a_fact_without_its_dimension_rows(spark, feed, store, awkward_tables):
