@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.parsing import ABSENT_COORDINATE, NULL_COORDINATE
 from geoevents.operators.projection import with_columns_once
-from geoevents.sources.filesystem import ANY_FILE_AGE, Folder, input_files
+from geoevents.sources.filesystem import ANY_FILE_AGE, Folder, file_count, input_files
 from geoevents.sources.tables import FIELDS
 
 WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
@@ -23,9 +23,12 @@ WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 _RELEASE_FOLDER = r"release_no=(-?[0-9]+)"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-# Everything up to the next bare NaN or Infinity, passing over whole strings, and then that word unless it is a key.
+# Everything up to the next number, passing over whole strings, and then that number unless it stands as a key.
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NEXT_BARE_WORD = rf'\G((?:[^"NI-]++|{_JSON_STRING}|-(?!I))*+)(NaN|-?Infinity)(?!\s*+:)'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|NaN|-?Infinity"
+_NEXT_NUMBER = rf'\G((?:[^"NI0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?!\s*+:)'
+# Starts a string that stands for a number. It is random, so no content can forge it.
+_NUMBER_MARK = uuid.uuid4().hex[-12:]
 
 
 def release_folders(spark: SparkSession, folder: str) -> dict[int, str]:
@@ -51,7 +54,9 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of zero bytes, with the columns of :func:`stream_files`. Spark lists them but never scans them."""
     scan = list_files(spark, folder)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
+    # The names are fetched only if the counts show that a file is missing from the scan.
+    names = input_files(scan) if file_count(scan) > scan.count() else []
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(names, pa.string())}))
     scanned = scan.select(_normal_path(F.col("_metadata.file_path")))
     unscanned = listed.select(_normal_path(F.col("uri"))).join(scanned, "path", "left_anti")
     return unscanned.select(*_origin(F.col("path")), F.lit("").alias("content"))
@@ -74,7 +79,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     name = f"seal_{uuid.uuid4().hex}"
     opening, closing = f'{{"{name}": [', f', [{{"{name}": ""}}]]}}'
-    envelope = F.concat(F.lit(opening), _with_bare_words_quoted(F.col("content")), F.lit(closing))
+    envelope = F.concat(F.lit(opening), _with_numbers_quoted(F.col("content")), F.lit(closing))
     parsed = F.from_json(envelope, f"{name} array<array<map<string, string>>>, damage string", _STRICT_JSON)
 
     def objects_if_sound(found: Column) -> Column:
@@ -135,15 +140,22 @@ def _origin(path: Column) -> list[Column]:
     ]
 
 
-def _with_bare_words_quoted(content: Column) -> Column:
-    """NaN and Infinity pass as numbers. Spark's own option for them would also let other spellings through."""
-    may_have_any = content.contains("NaN") | content.contains("Infinity")
-    return F.when(may_have_any, F.regexp_replace(content, _NEXT_BARE_WORD, '$1"$2"')).otherwise(content)
+def _with_numbers_quoted(content: Column) -> Column:
+    """Numbers, NaN and Infinity as marked strings. The parser would spell a number anew, and by way of a double."""
+    return F.regexp_replace(content, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _with_numbers_restored(text: Column) -> Column:
+    return (
+        F.when(text.startswith(_NUMBER_MARK), F.substr(text, F.lit(len(_NUMBER_MARK) + 1)))
+        .when(text.contains(_NUMBER_MARK), F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*+)"', "$1"))
+        .otherwise(text)
+    )
 
 
 def _field(name: str) -> Column:
     place = F.array_position("keys", name).cast("int")
-    text = F.get("texts", place - 1)
+    text = _with_numbers_restored(F.get("texts", place - 1))
     if name in ("latitude", "longitude"):
         return F.coalesce(text, F.when(place == 0, ABSENT_COORDINATE).otherwise(NULL_COORDINATE))
     return text

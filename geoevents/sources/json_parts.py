@@ -1,83 +1,127 @@
 """Cut large JSON arrays into smaller ones, so that no task has to read a whole file.
 
 Spark gives a JSON array to a single task, because a reader that starts in the middle cannot know
-whether it is inside a string. So each byte range is first scanned under both assumptions. A window
-over these few figures then settles which one holds, and with it the commas between top-level
-elements at which the file can be cut. The file is sound exactly if all of its parts are.
+whether it is inside a string. So the file is read as splittable text, in ranges that end before a closing
+brace, and each range is scanned under both assumptions. A window over these few figures then settles which
+one holds, and with it the commas between top-level elements at which the file can be cut. The file is sound
+exactly if all of its parts are.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from geoevents.operators.chunks import map_chunks
+from geoevents.operators.chunks import send_with_job
+from geoevents.operators.scratch import materialize
 from geoevents.sources.json_files import WHOLE_FILES, list_files
 
 PART_BYTES = 4 * 2**20
 
-# No record is this long. A file with such a stretch between cuts is taken as broken, and the stretch isn't read.
-MAX_RECORD_BYTES = 2**28
-
-_READING = pa.struct({"depth_change": pa.int64(), "comma_depth": pa.int64(), "comma": pa.int64()})
+_RANGE = ["path", "split", "range_no"]
 _RANGE_SCHEMA = (
-    "path string, start bigint, stop bigint, length bigint, quotes bigint, "
+    "path string, split bigint, range_no bigint, file_size bigint, size bigint, text binary, quotes bigint, "
     "readings array<struct<depth_change: bigint, comma_depth: bigint, comma: bigint>>"
 )
 
 
 def read_parts(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
-    """``path``, ``start`` and ``content``: small or compressed files whole, others in parts of about that size."""
+    """``path``, ``start`` and ``content``: small or compressed files whole, others in parts of about that size.
+
+    All files go through Spark's text reader. A record is never cut, however long it is.
+    """
     is_large = (F.col("_metadata.file_size") > part_bytes) & F.col("_metadata.file_name").endswith(".json")
     texts = spark.read.options(**WHOLE_FILES).format("text").load(folder)
     whole = texts.where(~is_large).selectExpr("_metadata.file_path as path", "0L as start", "value as content")
-
-    listing = list_files(spark, folder).where(is_large)
-    if listing.select("length").isEmpty():
+    if list_files(spark, folder).where(is_large).select("length").isEmpty():
         return whole
-    ranges = listing.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(part_bytes))).alias("start"),
-        "length",
-    ).select("path", "start", F.least(F.col("start") + part_bytes, "length").alias("stop"), "length")
-    tasks = ranges.count()
-    scanned = map_chunks(ranges.repartition(tasks), _scan_ranges, _RANGE_SCHEMA)
-    return whole.union(map_chunks(_parts(scanned).repartition(tasks), _read_arrays, whole.schema.toDDL()))
+    stretches = spark.read.options(recursiveFileLookup="true", lineSep="}").format("text").load(folder).where(is_large)
+    origin = (f"_metadata.file_{name}" for name in ("path", "block_start", "size"))
+    placed = stretches.selectExpr(*origin, "binary(value)")
+    schema = to_arrow_schema(StructType.fromDDL(_RANGE_SCHEMA))
+    ranges = placed.mapInArrow(partial(send_with_job(_ranges), part_bytes=part_bytes, schema=schema), _RANGE_SCHEMA)
+    return whole.union(_parts(materialize(ranges)))
+
+
+def _parts(ranges: DataFrame) -> DataFrame:
+    """From each cut to the next, with brackets in place of the commas. Only the ends of parts change their range."""
+    cuts = materialize(_cuts(ranges.drop("text")))
+    divided = ranges.select(*_RANGE, "text").join(cuts, _RANGE)
+    head = F.expr("struct(position, string(substring(text, 1, nvl(cut, length(text)))) as head)")
+    ends = divided.groupBy("path", F.col("open_part").alias("start")).agg(
+        F.concat_ws("", F.sort_array(F.collect_list(head))["head"]).alias("ending")
+    )
+    parts = divided.where("cut is not null").join(ends, ["path", "start"], "left")
+    body = F.expr("string(substring(text, cut + if(start = 0, 1, 2))) || nvl(ending, '')")
+    content = F.concat(F.expr("if(start = 0, '', '[')"), body, F.expr("if(is_last, '', ']')"))
+    # A part without an object is a stray comma's, and must not pass as an empty array.
+    may_be_sound = F.col("read_whole") & (body.contains("{") | F.expr("start = 0 and is_last"))
+    return parts.select("path", "start", F.when(may_be_sound, content).otherwise("").alias("content"))
 
 
-def _parts(scanned: DataFrame) -> DataFrame:
-    """From the start of the file or a top-level comma to the next such comma or the end of the file."""
-    in_order = Window.partitionBy("path").orderBy("start")
+def _cuts(ranges: DataFrame) -> DataFrame:
+    """Each range's ``cut``, if it has one, that cut's ``start`` in the file, and the start of the ``open_part``."""
+    in_file = Window.partitionBy("path")
+    before = in_file.orderBy(*_RANGE).rowsBetween(Window.unboundedPreceding, -1)
 
     def sum_before(figure: str) -> Column:
-        return F.sum(figure).over(in_order) - F.col(figure)
+        return F.coalesce(F.sum(figure).over(before), F.lit(0))
 
-    cut = F.when(F.col("start") == 0, 0).when(F.expr("depth + reading.comma_depth = 1"), F.col("reading.comma"))
+    at_top_level = F.expr("reading.comma >= 0 and depth + reading.comma_depth = 1")
     return (
-        scanned.withColumn("reading", F.get("readings", (sum_before("quotes") % 2).cast("int")))
-        .withColumn("depth", sum_before("reading.depth_change"))
-        .withColumn("start", cut)
-        .where("start >= 0")
-        .select("path", "start", F.coalesce(F.lead("start").over(in_order), "length").alias("stop"), "length")
+        ranges.withColumn("reading", F.get("readings", (sum_before("quotes") % 2).cast("int")))
+        .withColumns({"depth": sum_before("reading.depth_change"), "position": sum_before("size")})
+        .withColumn("cut", F.when(F.col("position") == 0, 0).when(at_top_level, F.col("reading.comma")).cast("int"))
+        .withColumn("start", F.col("position") + F.col("cut"))
+        .select(
+            *_RANGE,
+            "position",
+            "cut",
+            "start",
+            F.max("start").over(before).alias("open_part"),
+            (F.col("start") == F.max("start").over(in_file)).alias("is_last"),
+            # The reader drops a final brace and a byte order mark. A sound file has neither.
+            (F.sum("size").over(in_file) == F.col("file_size")).alias("read_whole"),
+        )
     )
 
 
-def _scan_ranges(ranges: pa.Table) -> pa.Table:
-    """Add each range's number of ``quotes``, and its ``readings`` if it starts outside and inside a string."""
-    quotes, readings = [], []
-    for row in ranges.to_pylist():
-        with _open(row["path"]) as file:
-            start, stop = _past_escape(file, row["start"]), _past_escape(file, row["stop"])
-            unescaped = file.read_at(stop - start, start).replace(rb"\\", b"..").replace(rb"\"", b"..")
-        codes = np.frombuffer(unescaped, np.uint8)
-        places = np.flatnonzero(np.isin(codes, list(b'"{}[],')))
-        marks = codes[places]
-        is_quote = marks == ord('"')
-        flipped = np.cumsum(is_quote) % 2 == 1
-        quotes.append(is_quote.sum())
-        readings.append([_reading(marks[outside], places[outside] + start) for outside in (~flipped, flipped)])
-    return ranges.append_column("quotes", [quotes]).append_column("readings", pa.array(readings, pa.list_(_READING)))
+def _ranges(batches: Iterator[pa.RecordBatch], part_bytes: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Join the stretches between braces of each split of a file into scanned ranges."""
+    stretches = (row for batch in batches for row in zip(*(column.to_pandas() for column in batch.columns)))
+    for (path, split, file_size), rows in groupby(stretches, key=lambda row: row[:3]):
+        for range_no, text in enumerate(_joined((row[3] for row in rows), part_bytes)):
+            text = text if split or range_no else text[1:]
+            row = {"path": path, "split": split, "range_no": range_no, "file_size": file_size, **_scanned(text)}
+            yield pa.RecordBatch.from_pylist([row], schema)
+
+
+def _joined(stretches: Iterator[bytes], part_bytes: int) -> Iterator[bytes]:
+    text = bytearray()
+    for stretch in stretches:
+        text += b"}" + stretch
+        if len(text) >= part_bytes:
+            yield bytes(text)
+            text.clear()
+    if text:
+        yield bytes(text)
+
+
+def _scanned(text: bytes) -> dict:
+    """A range's number of ``quotes``, and its ``readings`` if it starts outside and inside a string."""
+    codes = np.frombuffer(text.replace(rb"\\", b"..").replace(rb"\"", b".."), np.uint8)
+    places = np.flatnonzero(np.isin(codes, list(b'"{}[],')))
+    marks = codes[places]
+    is_quote = marks == ord('"')
+    flipped = np.cumsum(is_quote) % 2 == 1
+    readings = [_reading(marks[outside], places[outside]) for outside in (~flipped, flipped)]
+    return {"size": len(text), "text": text, "quotes": is_quote.sum(), "readings": readings}
 
 
 def _reading(marks: np.ndarray, places: np.ndarray) -> dict[str, int]:
@@ -88,31 +132,3 @@ def _reading(marks: np.ndarray, places: np.ndarray) -> dict[str, int]:
         return {"depth_change": steps.sum(), "comma_depth": 0, "comma": -1}
     shallowest = commas[depths[commas].argmin()]
     return {"depth_change": steps.sum(), "comma_depth": depths[shallowest], "comma": places[shallowest]}
-
-
-def _read_arrays(parts: pa.Table) -> pa.Table:
-    contents = [_as_array(**part) for part in parts.to_pylist()]
-    return parts.select(["path", "start"]).append_column("content", pa.array(contents, pa.string()))
-
-
-def _as_array(path: str, start: int, stop: int, length: int) -> str:
-    """A part with brackets in place of its cuts. One without an object is a stray comma's, and must not pass as []."""
-    if stop - start > MAX_RECORD_BYTES:
-        return ""
-    with _open(path) as file:
-        text = file.read_at(stop - start, start).decode(errors="replace")
-    if "{" not in text and stop - start < length:
-        return ""
-    return ("[" + text[1:] if start else text) + ("]" if stop < length else "")
-
-
-def _past_escape(file: pa.NativeFile, place: int) -> int:
-    """The first place from here on that doesn't follow a backslash, so that no range starts within an escape."""
-    while 0 < place < file.size() and file.read_at(1, place - 1) == b"\\":
-        place += 1
-    return place
-
-
-def _open(uri: str) -> pa.NativeFile:
-    filesystem, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return filesystem.open_input_file(path)

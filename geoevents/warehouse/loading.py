@@ -4,12 +4,15 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.operators.projection import literal_table
-from geoevents.sources.filesystem import input_files
-from geoevents.sources.json_files import file_records, parse_files, release_folders
+from geoevents.operators.scratch import scratch_scope
+from geoevents.sources.filesystem import file_count
+from geoevents.sources.json_files import file_records, list_files, parse_files, release_folders
 from geoevents.sources.json_parts import read_parts
 from geoevents.sources.store import Draft, Store
 from geoevents.sources.tables import FIELDS, RECORD_SCHEMA
@@ -17,6 +20,7 @@ from geoevents.warehouse.staging import RAW
 
 log = logging.getLogger(__name__)
 
+_BROKEN_FILE = "a file is not one JSON array of objects"
 _ATTEMPT_SCHEMA = (
     "release_no int, file_count bigint, unsound_files bigint, outcome string, rows_after bigint, live_release int"
 )
@@ -28,17 +32,12 @@ class LoadReport:
 
     release_no: int | None = None
     file_count: int = 0
-    unsound_files: int = 0
     record_count: int = 0
 
 
 class UnsoundRelease(ValueError):
     """A release has no files, or one that isn't exactly one JSON array of objects."""
 
-    def __init__(self, report: LoadReport):
-        super().__init__(f"release {report.release_no}: {report.unsound_files} of {report.file_count} files unsound")
-        self.report = report
-
 
 class NoSoundRelease(ValueError):
     """The input has no release whose files are all sound."""
@@ -53,25 +52,23 @@ def write_raw(draft: Draft, records: DataFrame, release_no: int | None = None) -
 def write_release(draft: Draft, release_no: int, path: str) -> LoadReport:
     """Make one release the draft's raw table, or raise :class:`UnsoundRelease`.
 
-    Nobody sees a draft, so the files are judged in the same pass that writes them and are parsed only once.
+    Nobody sees a draft, so the files are judged in the pass that writes them. The first broken one ends it.
     """
-    parts, seen = read_parts(draft.spark, path), Observation()
-    parsed = parse_files(parts).select("path", "start", "objects")
-    observed = parsed.observe(
-        seen,
-        F.expr("count_if(start = 0) as files_read"),
-        F.expr("array_size(collect_set(if(objects is null, path, null))) as broken_files"),
-        F.expr("zeroifnull(sum(array_size(objects))) as records"),
-    )
-    write_raw(draft, file_records(observed), release_no)
+    with scratch_scope(draft.spark):
+        parsed, seen = parse_files(read_parts(draft.spark, path)), Observation()
+        checked = parsed.select("start", F.coalesce("objects", F.raise_error(F.lit(_BROKEN_FILE))).alias("objects"))
+        figures = F.expr("count_if(start = 0) as files"), F.expr("zeroifnull(sum(array_size(objects))) as records")
+        try:
+            write_raw(draft, file_records(checked.observe(seen, *figures)), release_no)
+        except (PySparkException, Py4JJavaError) as error:
+            if _BROKEN_FILE not in str(error):
+                raise
+            raise UnsoundRelease(f"release {release_no}: {_BROKEN_FILE}") from None
     # Files of zero bytes are listed but never read, and are unsound too.
-    file_count = len(input_files(parts))
-    unsound_files = seen.get["broken_files"] + file_count - seen.get["files_read"]
-    report = LoadReport(release_no, file_count, unsound_files, seen.get["records"])
-    if report.unsound_files or not file_count:
-        raise UnsoundRelease(report)
-    log.info("release %d: loaded %d records from %d files", release_no, report.record_count, file_count)
-    return report
+    if not 0 < seen.get["files"] == file_count(list_files(draft.spark, path)):
+        raise UnsoundRelease(f"release {release_no}: it has no files, or an empty one")
+    log.info("release %d: loaded %d records from %d files", release_no, seen.get["records"], seen.get["files"])
+    return LoadReport(release_no, seen.get["files"], seen.get["records"])
 
 
 def write_newest_release(draft: Draft, folder: str, allow_empty: bool = False) -> LoadReport:
@@ -106,15 +103,22 @@ def load_each_release(store: Store, folder: str) -> DataFrame:
     for release_no, path in release_folders(store.spark, folder).items():
         try:
             with store.transaction() as draft:
-                report, outcome = write_release(draft, release_no, path), "committed"
+                figures, outcome = (write_release(draft, release_no, path).file_count, 0), "committed"
         except UnsoundRelease as refusal:
             log.warning("rolled back %s", refusal)
-            report, outcome = refusal.report, "rolled_back"
+            figures, outcome = _count_files(store.spark, path), "rolled_back"
         live = store.snapshot()
-        figures = (report.file_count, report.unsound_files)
         attempts.append((release_no, *figures, outcome, live[RAW].count(), live.marks.get("release_no")))
     return literal_table(store.spark, attempts, _ATTEMPT_SCHEMA).where("file_count > 0")
 
 
+def _count_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files a release has, and how many of them are unsound."""
+    with scratch_scope(spark):
+        verdicts = parse_files(read_parts(spark, path)).groupBy("path").agg(F.expr("every(objects is not null) sound"))
+        listed = file_count(list_files(spark, path))
+        return listed, listed - verdicts.where("sound").count()
+
+
 def _write_empty(draft: Draft) -> None:
     write_raw(draft, literal_table(draft.spark, [], RECORD_SCHEMA))

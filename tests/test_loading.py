@@ -13,6 +13,7 @@ from geoevents.operators.scratch import materialize
 from geoevents.plain_sql import with_views
 from geoevents.quality import file_audit
 from geoevents.quality.queries import source_file_audit
+from geoevents.session import overriding
 from geoevents.sources.json_files import file_records, parse_files, read_json_lines
 from geoevents.sources.json_parts import PART_BYTES, read_parts
 from geoevents.sources.tables import FIELDS, table_path
@@ -150,13 +151,14 @@ def test_cutting_files_into_parts_changes_neither_verdicts_nor_records(spark, tm
     # Made-up text that looks like the end of a record, and runs of backslashes for the cuts to fall into.
     tricky = [{"name": "\\" * size + '"},{"', "extra": [{}, {"a": [1, 2]}], "date": "ü,"} for size in range(13)]
     whole = json.dumps(tricky, ensure_ascii=False)
-    padded = ["[ ]", "[{}, ,{}]", "[{} ,]", "[ ,{}]", "[{}] ,[{}]", "[{} ,1]"]
+    padded = ["[ ]", "[{}, ,{}]", "[{} ,]", "[ ,{}]", "[{}] ,[{}]", "[{} ,1]", "[{} ]}", "\ufeff[{} ]"]
     texts = [whole, whole[:200], *(text.replace(" ", " " * 30) for text in padded)]
     for number, text in enumerate(texts):
         (tmp_path / f"file {number}.json").write_text(text)
 
-    parts = parse_files(read_parts(spark, str(tmp_path), part_bytes=29)).withColumn("file", F.substring("path", -6, 1))
-    parts = materialize(parts)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        parts = parse_files(read_parts(spark, str(tmp_path), part_bytes=29))
+    parts = materialize(parts.withColumn("file", F.substring("path", -6, 1)))
     assert parts.where("file = 0").count() == len(tricky)
     verdicts = parts.groupBy("file").agg(F.expr("every(objects is not null)"))
     assert [sound for _, sound in rows_of(verdicts)] == [objects_of(text) is not None for text in texts]
@@ -193,6 +195,29 @@ def test_a_release_with_a_large_file_is_loaded_whole_or_not_at_all(store, tmp_pa
     assert store.table("raw").distinct().count() == 1001
 
 
+def test_numbers_keep_their_own_text(store, tmp_path):
+    source = tmp_path / "places.json"
+    source.write_text(
+        '[{"category": 20240101.0, "latitude": 1e400, "longitude": -0, "name": {"a":NaN,"b":[1.50,"1.50"]},'
+        ' "description": 12345678901234567890.5, "date": 2001.10}]'
+    )
+    load_newest_release(store, str(source))
+    assert rows_of(store.table("raw")) == [
+        ("20240101.0", "1e400", "-0", '{"a":NaN,"b":[1.50,"1.50"]}', "12345678901234567890.5", "2001.10")
+    ]
+
+
+def test_a_record_longer_than_any_part_loads_from_a_file_system_that_only_spark_knows(spark, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "small.json").write_text(json.dumps([{"name": "x"}]))
+    long_name = ("x" * 1023 + "}") * (3 * PART_BYTES // 1024)
+    (inbox / "large.json").write_text(json.dumps([{"name": long_name}, {"name": ""}]))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.deliveries.link./in", tmp_path.as_uri())
+    assert load_newest_release(store, "viewfs://deliveries/in/inbox").file_count == 2
+    assert rows_of(store.table("raw").select(F.length("name"))) == [(0,), (1,), (3 * PART_BYTES,)]
+
+
 def test_without_any_file_nothing_is_attempted(spark, empty_tables):
     assert queries.reload_with_rollback(spark, empty_tables).isEmpty()
 
