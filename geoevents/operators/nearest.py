@@ -1,7 +1,7 @@
 """Exact nearest neighbours, however far away they are and however the points crowd.
 
 The points are sorted along a space-filling curve and cut into runs of equal length, runs of runs,
-and so on. Each run has a bounding box. A probe goes down this hierarchy with two equi-joins per
+and so on. Each run has a bounding box. A probe goes down this hierarchy with two joins per
 level: the first finds out how far its answer can be at most, the second keeps the runs within that
 distance. Both stay in generated code and shuffle only the few runs that are kept. As runs are cut
 by count and not by area, the depth depends on the number of points alone.
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.sphere import arc_km, bounding_box, chord, chord_of, chord_range, whole_metres
 from geoevents.operators.concurrency import side_by_side
+from geoevents.operators.joins import join_in_lanes
 from geoevents.operators.ordering import numbered, top_per_group
 from geoevents.operators.projection import spread
 from geoevents.operators.scratch import materialize
 
 LEAF_POINTS = 64
 MAX_BRANCHES = 1024
+PROBES_PER_LANE = 1024
 
 # Distances rank in whole metres, so a point slightly farther away can still tie.
 _TIE_MARGIN_KM = 0.002
@@ -58,33 +60,43 @@ class NearestIndex:
     def search(self, probes: DataFrame, radius_km: float = math.inf) -> DataFrame:
         """Each distinct probe with the ``position``, ``distance_km`` and struct ``found`` of its nearest points."""
         # Spark reuses a partitioning by a whole number, not one by doubles, for the steps below.
-        probes = spread(probes.withColumn("lane", F.hash(*probes.columns)), "lane")
+        probes = spread(probes.withColumn("share", F.hash(*probes.columns)), "share")
         answer = [*probes.columns, *self._groups]
-        # A generated 0, unlike a literal one, leaves the first join an equi-join like the others.
-        frontier = probes.withColumns({"run": F.explode(F.lit([0])), "reach": F.lit(chord_of(radius_km))})
-        for runs in self._levels:
-            frontier = _descend(frontier, runs, answer, self._groups)
+        root, *lower = self._levels
+        # The root has at most ``max_branches`` boxes and one more per group, and every probe has to see them all.
+        frontier = probes.withColumns({"run": F.lit(0), "reach": F.lit(chord_of(radius_km))})
+        boxes = F.broadcast(root.drop("run"))
+        bounded = _narrowed(frontier.crossJoin(boxes), answer)
+        frontier = _in_reach(bounded.join(boxes, list(self._groups) or None), answer)
+        for runs in lower:
+            frontier = _in_reach(self._open(_narrowed(self._open(frontier, runs), answer), runs), answer)
 
         gap = chord("origin", "found.point")
-        candidates = frontier.join(self._leaves, ["run", *self._groups]).where(gap <= F.col("reach"))
+        candidates = self._open(frontier, self._leaves).where(gap <= F.col("reach"))
         measured = candidates.select(*answer, "found", arc_km(gap).alias("distance_km"))
         order = [whole_metres(F.col("distance_km")), "found.latitude", "found.longitude"]
-        return top_per_group(measured, answer, order, self._count).drop("lane")
+        return top_per_group(measured, answer, order, self._count).drop("share")
 
+    def _open(self, frontier: DataFrame, contents: DataFrame) -> DataFrame:
+        """Each probe with the contents of its runs. The crowd of probes round a town is spread over tasks."""
+        return join_in_lanes(contents, materialize(frontier), ["run", *self._groups], PROBES_PER_LANE)
 
-def _descend(frontier: DataFrame, runs: DataFrame, answer: Sequence[str], groups: Sequence[str]) -> DataFrame:
-    """Replace each run of the frontier by those of its inner runs that may hold a part of the answer."""
-    near, _ = chord_range("origin", "box")
+
+def _narrowed(met: DataFrame, answer: Sequence[str]) -> DataFrame:
+    """Each probe's runs, with the ``reach`` within which the boxes that it has met promise a full answer."""
     _, far = chord_range("origin", "witnesses")
     # A box that lacks witnesses has no far end, and LEAST skips that null.
-    narrowed = (
-        frontier.join(runs, [name for name in ("run", *groups) if name in frontier.columns])
-        .groupBy(*answer, "run")
+    return (
+        met.groupBy(*answer, "run")
         .agg(F.min(F.least("reach", far + _TIE_MARGIN_KM)).alias("reach"))
         .withColumn("reach", F.min("reach").over(Window.partitionBy(*answer)))
     )
-    kept = narrowed.join(runs, ["run", *groups]).where(near <= F.col("reach"))
-    return kept.select(*answer, "reach", F.col("inner_run").alias("run"))
+
+
+def _in_reach(met: DataFrame, answer: Sequence[str]) -> DataFrame:
+    """The next frontier: the inner runs that may hold a part of the answer."""
+    near, _ = chord_range("origin", "box")
+    return met.where(near <= F.col("reach")).select(*answer, "reach", F.col("inner_run").alias("run"))
 
 
 def _runs(ordered: DataFrame, groups: Sequence[str], outer: int, inner: int, count: int) -> DataFrame:

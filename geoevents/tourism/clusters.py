@@ -25,6 +25,8 @@ MIN_POINTS = 5
 
 # A block with more points than this is a crowd. The choice changes the work, never the result.
 CROWD_POINTS = 32
+# A voxel with more points than this is spread over several tasks.
+POINTS_PER_LANE = 1024
 
 
 def density_clusters(
@@ -66,7 +68,7 @@ def _with_neighbours(points: DataFrame, radius_km: float, min_points: int) -> Da
     is_dense = F.col("block_size") >= min_points
     sparse = points.where(~is_dense).withColumnRenamed("point", "origin")
     counted = (
-        pairs_within(sparse, points.select("point"), radius_km, side_km=4 * radius_km)
+        pairs_within(sparse, points.select("point"), radius_km, lane_rows=POINTS_PER_LANE, side_km=4 * radius_km)
         .groupBy(*sparse.drop("origin").columns)
         .agg(F.count("*").alias("neighbours"))
         .withColumn("point", point_in_space())
@@ -77,8 +79,9 @@ def _with_neighbours(points: DataFrame, radius_km: float, min_points: int) -> Da
 def _links(lookouts: DataFrame, cores: DataFrame, radius_km: float) -> DataFrame:
     """The pairs of blocks in which one of ``lookouts`` has a core point in reach."""
     probes = lookouts.selectExpr("block as own", "point as origin")
-    pairs = pairs_within(probes, cores.select("block", "point"), radius_km).where("own != block")
-    return pairs.selectExpr("least(own, block) as source", "greatest(own, block) as target").distinct()
+    pairs = pairs_within(probes, cores.select("block", "point"), radius_km, lane_rows=POINTS_PER_LANE)
+    ends = "least(own, block) as source", "greatest(own, block) as target"
+    return pairs.where("own != block").selectExpr(*ends).distinct()
 
 
 def _links_between_crowds(crowded: DataFrame, radius_km: float) -> DataFrame | None:
@@ -87,7 +90,7 @@ def _links_between_crowds(crowded: DataFrame, radius_km: float) -> DataFrame | N
     sources = boxes.selectExpr("block as source", "component as own", "box.low as origin")
     targets = boxes.selectExpr("block as target", "component as other", "box.low as point", "box")
     # A box's corner is within the radius of all its points, so those of touching boxes are within three times that.
-    close = pairs_within(sources, targets, 3.001 * radius_km).where("own < other")
+    close = pairs_within(sources, targets, 3.001 * radius_km, lane_rows=POINTS_PER_LANE).where("own < other")
     doubts, doubt_count = materialize_with(close.select("source", "target", "box"), F.count("*"))
     if not doubt_count:
         return None
@@ -101,7 +104,8 @@ def _links_between_crowds(crowded: DataFrame, radius_km: float) -> DataFrame | N
 def _borders(others: DataFrame, cores: DataFrame, radius_km: float) -> DataFrame:
     """The points that aren't core but have a core point in reach, with the block of the nearest."""
     targets = cores.selectExpr("latitude as core_latitude", "longitude as core_longitude", "block", "point")
-    pairs = pairs_within(others.selectExpr(*LOCATION, "point as origin"), targets, radius_km)
+    probes = others.selectExpr(*LOCATION, "point as origin")
+    pairs = pairs_within(probes, targets, radius_km, lane_rows=POINTS_PER_LANE)
     order = [whole_metres(F.col("distance_km")), "core_latitude", "core_longitude"]
     return top_per_group(pairs, LOCATION, order, 1).select(*LOCATION, "block", F.lit("border").alias("role"))
 

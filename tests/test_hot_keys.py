@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoevents.functions.sphere import point_in_space
 from geoevents.insurance.sites import region_scores
-from geoevents.operators.joins import look_up_salted
+from geoevents.operators.joins import join_in_lanes, look_up_salted
+from geoevents.operators.nearest import NearestIndex
 from geoevents.plans import star, tallies
 from geoevents.session import overriding
+from geoevents.tourism.clusters import density_clusters
 from geoevents.warehouse.build import build_star
 
 ROWS = 30_000
@@ -67,3 +70,40 @@ def test_facts_of_one_category_find_their_dimensions_in_even_tasks(store, piled)
 
 def test_sites_find_their_cells_in_even_tasks(piled):
     assert largest_share(region_scores(piled, tallies.cell_counts(piled))) < 0.2
+
+
+@pytest.fixture
+def crowd(spark) -> DataFrame:
+    """Distinct locations within thirty metres."""
+    return spark.range(ROWS).selectExpr("40 + id % 200 / 1e6 latitude", "9 + id div 200 / 1e6 longitude")
+
+
+@pytest.fixture
+def pair_shares(spark, monkeypatch) -> Iterator[list[float]]:
+    """For each large spatial join that runs, the largest part of its pairs that one task makes."""
+
+    def measured(*arguments) -> DataFrame:
+        pairs = join_in_lanes(*arguments)
+        sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+        if sum(sizes) >= ROWS:
+            shares.append(max(sizes) / sum(sizes))
+        return pairs
+
+    shares = []
+    for module in ("nearest", "proximity"):
+        monkeypatch.setattr(f"geoevents.operators.{module}.join_in_lanes", measured)
+    with overriding(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        yield shares
+
+
+def test_a_crowd_of_probes_opens_its_runs_in_even_tasks(spark, crowd, pair_shares):
+    points = spark.range(900).selectExpr("30 + id % 30 * 0.7D latitude", "id div 30 * 0.7D longitude")
+    index = NearestIndex(points.withColumn("point", point_in_space()), 1, leaf_points=8, max_branches=12)
+    assert largest_share(index.search(crowd.withColumn("origin", point_in_space()))) < 0.2
+    assert len(pair_shares) == 3 and max(pair_shares) < 0.25
+
+
+def test_a_dense_voxel_is_clustered_in_even_tasks(spark, crowd, pair_shares):
+    outskirts = spark.range(3).selectExpr("40.008 + id / 1e4 latitude", "9D longitude")
+    assert density_clusters(crowd.union(outskirts)).where(f"cluster_size = {ROWS + 3}").count() == ROWS + 3
+    assert len(pair_shares) >= 2 and max(pair_shares) < 0.25
