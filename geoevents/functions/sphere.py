@@ -67,9 +67,16 @@ def chord_range(point: str, box: str) -> tuple[Column, Column]:
     return least, greatest
 
 
-def location_between(a: str, b: str, share: Column) -> Column:
-    """The struct of ``latitude`` and ``longitude`` on the great circle from ``a`` (share 0) to ``b`` (share 1)."""
-    x, y, z = (F.col(f"{a}.{axis}") * (1 - share) + F.col(f"{b}.{axis}") * share for axis in AXES)
+def point_between(a: str, b: str, share: Column) -> Column:
+    """The point at a share of the way along the great circle from ``a`` (0) to ``b`` (1), or beyond them."""
+    angle = F.greatest(arc_km(chord(a, b)) / EARTH_RADIUS_KM, F.lit(1e-9))
+    from_a, from_b = (F.sin(part * angle) / F.sin(angle) for part in (1 - share, share))
+    return F.struct(*((F.col(f"{a}.{axis}") * from_a + F.col(f"{b}.{axis}") * from_b).alias(axis) for axis in AXES))
+
+
+def location_of(point: str) -> Column:
+    """The struct of ``latitude`` and ``longitude`` of a point column."""
+    x, y, z = (F.col(f"{point}.{axis}") for axis in AXES)
     north, east = F.atan2(z, F.hypot(x, y)), F.atan2(y, x)
     return F.struct(F.degrees(north).alias("latitude"), F.degrees(east).alias("longitude"))
 

@@ -1,133 +1,154 @@
-"""Short round trips from a site through a cave, a megalith and a thermal spring.
+"""Short round trips from a site through a cave, a megalith and a thermal spring, however far away they are.
 
-Only attractions outside every high-risk cell are visited. The plan starts from the nearest of each
-kind, adds the nearest of each kind to those, and takes the shortest trip through one of each. That
-is never more than three times as long as the shortest possible trip, and on average within a few
-percent of it. The stops then come in the order that crosses the least high-risk ground, and of such
-orders in the shortest. Legs follow the great circle.
+Only attractions outside every high-risk cell are visited. The possible stops of each kind are the few nearest to
+the site, those nearest to the other kinds' nearest, and the nearest in the opposite direction. Of all trips through
+one stop of each kind, the plan takes the one that crosses the least high-risk ground, and of those the shortest.
+Without such ground that is never more than three times as long as the shortest possible trip, and on average
+within a few percent of it. Legs follow the great circle.
 """
 
+from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.categories import ATTRACTIONS
-from geoevents.functions.grid import CELL, cell_of
+from geoevents.functions.grid import CELL, cell_centre, cell_of
 from geoevents.functions.risk import HIGH_RISK
-from geoevents.functions.sphere import arc_km, chord, chord_of, location_between, point_in_space, whole_metres
+from geoevents.functions.sphere import arc_km, chord, location_of, point_between, point_in_space, whole_metres
 from geoevents.operators.joins import look_up
 from geoevents.operators.nearest import NearestIndex
-from geoevents.operators.ordering import top_per_group
-from geoevents.operators.scratch import materialize
+from geoevents.operators.projection import spread, union_all, with_columns_once
+from geoevents.operators.proximity import VOXEL, in_voxels_around, voxel_of
+from geoevents.operators.scratch import materialize, materialize_with
 from geoevents.plans.records import LOCATION, categorised, on_globe, positions
 from geoevents.plans.tallies import cell_scores
 
-REACH_KM = 150.0
+NEAREST_STOPS = 3
 
-# How finely a leg is followed to measure its way through high-risk cells.
-_STRIDE_KM = 1.0
+# A leg is followed in strides about as long as a cell. Only a stride near a high-risk cell is measured in steps.
+_STRIDE_KM = 20.0
+_STEPS_PER_STRIDE = 20
+# Half a stride and half a cell's diagonal.
+_NEAR_KM = 26.0
 
-_PLAN = [*LOCATION, "first_stop"]
+_LEG = [*LOCATION, "from_no", "to_no"]
 
 
-def round_trips(sites: DataFrame, records: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
+def round_trips(sites: DataFrame, records: DataFrame) -> DataFrame:
     """One row per stop of each typed site's trip, with the ``leg_km`` to it and the ``risky_km`` among them.
 
-    Stop 0 and the last stop are the site itself and have no category. A kind without a safe place
-    within ``reach_km`` is left out, so that trips stay short; ``attraction_count`` tells how many remain.
+    Stop 0 and the last stop are the site itself and have no category. A kind is left out only if it has no safe
+    place anywhere; ``attraction_count`` tells how many kinds there are.
     """
     risky = materialize(cell_scores(records).where(F.col("risk_level") == HIGH_RISK).select(*CELL))
-    attractions = (
-        on_globe(categorised(records, ATTRACTIONS))
-        .groupBy("category", *LOCATION)
-        .agg(F.min(F.nullif("name", F.lit(""))).alias("name"))
-        .withColumns({**cell_of(), "point": point_in_space()})
-        .join(risky, list(CELL), "left_anti")
-        .drop(*CELL)
+    counts = (F.count_if(F.col("category") == kind) for kind in ATTRACTIONS)
+    attractions, *found = materialize_with(_safe_attractions(records, risky), *counts)
+    kinds = [kind for kind, count in zip(ATTRACTIONS, found) if count]
+
+    choices = materialize(_choices(positions(sites), attractions))
+    legs = F.sort_array(F.collect_list(F.struct("from_no", "to_no", "leg_km", "risky_km"))).alias("legs")
+    measured = choices.join(_legs(choices, risky).groupBy(*LOCATION).agg(legs), list(LOCATION))
+    stops = with_columns_once(measured, best=_best_route(kinds)).select(
+        *LOCATION, "stops", "legs", "best.route", F.posexplode("best.route").alias("stop_no", "number")
     )
-    starts = positions(sites)
-    choices = starts.join(_choices(starts, attractions, reach_km), list(LOCATION), "left")
-    legs = materialize(_legs(_routes(_shortest_selection(choices))))
-    best = _best_order(legs.join(_risky_km(legs, risky), [*_PLAN, "stop_no"], "left").fillna(0.0, "risky_km"))
-    return look_up(sites, best, LOCATION, "inner").select(
+    arrival = _leg(F.expr("route[greatest(stop_no - 1, 0)]"), F.col("number"))
+    trips = stops.select(*LOCATION, "stop_no", F.expr("stops[number] as stop"), arrival.alias("leg"))
+    trips = trips.withColumn("trip_km", F.sum("leg.leg_km").over(Window.partitionBy(*LOCATION)))
+    return look_up(sites, trips, LOCATION, "inner").select(
         "site_id",
         "stop_no",
         *(f"stop.{name}" for name in ("category", "name", *LOCATION)),
-        "leg_km",
-        "risky_km",
+        "leg.leg_km",
+        "leg.risky_km",
         "trip_km",
-        "attraction_count",
+        F.lit(len(kinds)).alias("attraction_count"),
     )
 
 
-def _choices(starts: DataFrame, attractions: DataFrame, reach_km: float) -> DataFrame:
-    """Per start, a column for each kind with its up to three possible stops."""
-    index = NearestIndex(attractions, 1, groups=["category"])
-    nearest = materialize(index.search(starts, reach_km))
-    onward = index.search(nearest.selectExpr(*LOCATION, "found.point as origin"), reach_km)
-    stop = F.struct("category", "found.name", "found.latitude", "found.longitude", "found.point")
+def _safe_attractions(records: DataFrame, risky: DataFrame) -> DataFrame:
     return (
-        nearest.union(onward.withColumn("origin", point_in_space()))
-        .where(chord("origin", "found.point") <= chord_of(reach_km))
-        .groupBy(*LOCATION)
-        .agg(*(F.collect_set(F.when(F.col("category") == kind, stop)).alias(kind) for kind in ATTRACTIONS))
+        on_globe(categorised(records, ATTRACTIONS))
+        .groupBy("category", *LOCATION)
+        .agg(F.min(F.nullif("name", F.lit(""))).alias("name"))
+        .withColumns({**cell_of(), "point": point_in_space()})
+        .join(risky, list(CELL), "left_anti")
+        .drop(*CELL)
     )
 
 
-def _shortest_selection(choices: DataFrame) -> DataFrame:
-    """Per start, the ``stops``, one of each kind, that allow the shortest route."""
-    for kind in ATTRACTIONS:
-        choices = choices.withColumn(kind, F.explode_outer(kind))
-    selections = choices.select(*LOCATION, "origin", F.array_compact(F.array(*ATTRACTIONS)).alias("stops"))
-    corners = {f"corner_{n}": F.coalesce(F.get("route", n).point, "origin") for n in range(len(ATTRACTIONS) + 2)}
-    length = whole_metres(sum(arc_km(chord(a, b)) for a, b in pairwise(corners)))
-    measured = _routes(selections).withColumns(corners).select(*selections.columns, length.alias("length"))
-    return top_per_group(measured, LOCATION, ["length", "stops"], 1)
-
-
-def _routes(selections: DataFrame) -> DataFrame:
-    """Each ``route`` through the stops. A trip and its reverse are the same, so rotating three gives every order."""
-    home = F.expr("array(struct(string(null) as category, string(null) as name, latitude, longitude, origin as point))")
-    count = F.array_size("stops")
-    rotated = F.slice(F.concat("stops", "stops"), F.col("first_stop"), count)
-    route = F.when(count > 0, F.concat(home, rotated, home)).otherwise(home)
-    rotations = selections.withColumn("first_stop", F.explode(F.sequence(F.lit(1), F.greatest(count, F.lit(1)))))
-    return rotations.withColumns({"route": route, "attraction_count": count})
-
-
-def _legs(routes: DataFrame) -> DataFrame:
-    return (
-        routes.select("*", F.posexplode("route").alias("stop_no", "stop"))
-        .withColumn("departure", F.expr("route[greatest(stop_no - 1, 0)].point"))
-        .withColumn("leg_km", arc_km(chord("departure", "stop.point")))
-        .select(*_PLAN, "attraction_count", "stop_no", "stop", "departure", "leg_km")
+def _choices(starts: DataFrame, attractions: DataFrame) -> DataFrame:
+    """Per start, its ``stops``: the start itself, and up to six of each kind."""
+    index = NearestIndex(attractions, NEAREST_STOPS, groups=["category"])
+    near = materialize(index.search(starts))
+    nearest = near.where("position = 1")
+    opposite = point_between("origin", "found.point", F.lit(-1.0))
+    lookouts = nearest.select(*LOCATION, F.col("found.point").alias("origin"), F.lit("").alias("sought")).union(
+        nearest.select(*LOCATION, opposite, "category")
+    )
+    onward = index.search(lookouts.distinct()).where("position = 1 and sought in ('', category)")
+    stop = F.struct("category", "found.name", "found.latitude", "found.longitude", "found.point").alias("stop")
+    home = F.expr("struct(string(null) as category, string(null) as name, latitude, longitude, origin as point) stop")
+    listed = union_all([starts.select(*LOCATION, home), near.select(*LOCATION, stop), onward.select(*LOCATION, stop)])
+    return listed.groupBy(*LOCATION).agg(F.sort_array(F.collect_set("stop")).alias("stops"))
+
+
+def _legs(choices: DataFrame, risky: DataFrame) -> DataFrame:
+    """The ``leg_km`` and ``risky_km`` from each of a start's stops to itself and to each earlier one."""
+    legs = (
+        spread(choices, *LOCATION)
+        .select("*", F.posexplode("stops").alias("from_no", "departure"))
+        .select("*", F.posexplode(F.slice("stops", 1, F.col("from_no") + 1)).alias("to_no", "arrival"))
+        .withColumn("leg_km", arc_km(chord("departure.point", "arrival.point")))
     )
+    travelled = legs.where("leg_km > 0 and not departure.category <=> arrival.category")
+    risks = _risky_km(travelled, risky).hint("merge")
+    return legs.select(*_LEG, "leg_km").join(risks, _LEG, "left").fillna(0.0, "risky_km")
 
 
 def _risky_km(legs: DataFrame, risky: DataFrame) -> DataFrame:
+    def passing(strides_gone: Column) -> Column:
+        return point_between("departure.point", "arrival.point", strides_gone / strides)
+
     strides = F.ceil(F.col("leg_km") / _STRIDE_KM)
+    centres = risky.withColumns(cell_centre()).select(point_in_space().alias("origin"))
+    risky_voxels = materialize(in_voxels_around(centres, _NEAR_KM, _NEAR_KM).select(*VOXEL).distinct())
+    striding = legs.withColumn("stride", F.explode(F.sequence(F.lit(0), strides - 1)))
+    stepping = (
+        with_columns_once(striding, middle=passing(F.col("stride") + 0.5))
+        .withColumns(voxel_of("middle", _NEAR_KM))
+        .join(risky_voxels, list(VOXEL), "left_semi")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_STEPS_PER_STRIDE - 1))))
+    )
     return (
-        legs.where("leg_km > 0")
-        .withColumn("stride", F.explode(F.sequence(F.lit(1), strides)))
-        .withColumn("passing", location_between("departure", "stop.point", (F.col("stride") - 0.5) / strides))
-        .withColumns(cell_of("passing.latitude", "passing.longitude"))
-        .groupBy(*_PLAN, "stop_no", *CELL)
-        .agg(F.sum(F.col("leg_km") / strides).alias("risky_km"))
+        with_columns_once(stepping, foot=passing(F.col("stride") + (F.col("step") + 0.5) / _STEPS_PER_STRIDE))
+        .withColumn("foot", location_of("foot"))
+        .withColumns(cell_of("foot.latitude", "foot.longitude"))
+        .groupBy(*_LEG, *CELL)
+        .agg(F.sum(F.col("leg_km") / strides / _STEPS_PER_STRIDE).alias("risky_km"))
         .join(risky, list(CELL), "left_semi")
-        .groupBy(*_PLAN, "stop_no")
+        .groupBy(*_LEG)
         .agg(F.sum("risky_km").alias("risky_km"))
     )
 
 
-def _best_order(legs: DataFrame) -> DataFrame:
-    trip = Window.partitionBy(*_PLAN)
-    preference = Window.partitionBy(*LOCATION).orderBy(
-        whole_metres(F.col("trip_risky_km")), whole_metres(F.col("trip_km")), "first_stop"
-    )
-    return (
-        legs.repartition(*LOCATION)
-        .withColumns({"trip_km": F.sum("leg_km").over(trip), "trip_risky_km": F.sum("risky_km").over(trip)})
-        .withColumn("choice", F.rank().over(preference))
-        .where("choice = 1")
-    )
+def _best_route(kinds: Sequence[str], chosen: Sequence[Column] = ()) -> Column:
+    """The ``route`` of stop numbers with the least risk, and then length, that adds one stop of each kind."""
+    if kinds:
+        numbers = F.array_compact(F.transform("stops", lambda stop, at: F.when(stop["category"] == kinds[0], at)))
+        return F.array_min(F.transform(numbers, lambda number: _best_route(kinds[1:], [*chosen, number])))
+
+    def rated(route: Sequence[Column]) -> Column:
+        legs = [_leg(a, b) for a, b in pairwise(route)]
+        risk, length = (whole_metres(sum((leg[name] for leg in legs), F.lit(0.0))) for name in ("risky_km", "leg_km"))
+        return F.struct(risk.alias("risk"), length.alias("length"), F.array(*route).alias("route"))
+
+    # A trip and its reverse are the same, so rotating three stops gives every order.
+    routes = [[F.lit(0), *chosen[first:], *chosen[:first], F.lit(0)] for first in range(len(chosen))]
+    return F.array_min(F.array(*map(rated, routes or [[F.lit(0)]])))
+
+
+def _leg(a: Column, b: Column) -> Column:
+    later = F.greatest(a, b)
+    return F.col("legs")[F.shiftright(later * (later + 1), 1) + F.least(a, b)]

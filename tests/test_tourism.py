@@ -11,7 +11,7 @@ from geoevents.functions.categories import ATTRACTIONS
 from geoevents.operators.projection import literal_table
 from geoevents.tourism import queries
 from geoevents.tourism.clusters import density_clusters
-from geoevents.tourism.itineraries import REACH_KM, round_trips
+from geoevents.tourism.itineraries import round_trips
 from geoevents.tourism.shortlists import frontier
 from tests.awkward import near_a_town
 from tests.support import assert_same_rows, distance_km, frame, linked_sets, record, rows_of, select
@@ -84,37 +84,62 @@ def test_the_frontier_keeps_ties_and_nothing_that_is_beaten(spark):
     assert_same_rows(rows_of(frontier(scores), "risk_index", "tourism_index", "landmark_count"), unbeaten)
 
 
-def test_trips_visit_a_safe_attraction_of_each_kind_in_reach_and_are_nearly_the_shortest(spark, sample_tables):
+def trips_by_site(stops) -> dict[int, list]:
+    trips = defaultdict(list)
+    for stop in stops.orderBy("stop_no").collect():
+        trips[stop.site_id].append(stop)
+    return trips
+
+
+def trip_from_origin(spark, records: list[dict]) -> list:
+    site = literal_table(spark, [(1, 0.1, 0.1)], "site_id bigint, latitude double, longitude double")
+    return trips_by_site(round_trips(site, frame(spark, records)))[1]
+
+
+def test_every_site_visits_a_safe_attraction_of_each_kind(spark, sample_tables):
     sites = select(sample_tables, "site_id, lat, lon from sites where on_globe and purpose = 'tourism'")
     safe = select(
         sample_tables,
         "category, lat, lon from records join cells using (region) where on_globe and risk_level not like 'High%'",
     )
-    trips = defaultdict(list)
-    for stop in queries.tour_itineraries(spark, sample_tables).orderBy("stop_no").collect():
-        trips[stop.site_id].append(stop)
+    trips = trips_by_site(queries.tour_itineraries(spark, sample_tables))
     assert len(trips) == len(sites)
-
-    detours = []
     for site_id, *home in sites:
-        trip, home = trips[site_id], tuple(home)
-        in_reach = {row for row in safe if row[0] in ATTRACTIONS and distance_km(home, row[1:]) <= REACH_KM}
+        trip = trips[site_id]
         visited = [(stop.category, stop.latitude, stop.longitude) for stop in trip if stop.category]
-        assert set(visited) <= in_reach and sorted(row[0] for row in visited) == sorted({row[0] for row in in_reach})
+        assert set(visited) <= set(safe) and sorted(row[0] for row in visited) == sorted(ATTRACTIONS)
         route = [(stop.latitude, stop.longitude) for stop in trip]
-        assert route[0] == route[-1] == home and trip[0].attraction_count == len(visited)
+        assert route[0] == route[-1] == tuple(home) and trip[0].attraction_count == len(visited)
         legs = [0, *itertools.starmap(distance_km, itertools.pairwise(route))]
         assert [stop.leg_km for stop in trip] == pytest.approx(legs) and trip[0].trip_km == pytest.approx(sum(legs))
-        if sum(legs):
-            detours.append(sum(legs) / shortest_trip_km(home, in_reach))
+
+
+def test_without_risky_ground_trips_are_nearly_the_shortest(spark):
+    chance = random.Random(1)
+    places = {(kind, chance.uniform(0, 9), chance.uniform(0, 9)) for kind in ATTRACTIONS for _ in range(12)}
+    sites = [(site_id, chance.uniform(-3, 12), chance.uniform(-3, 12)) for site_id in range(40)]
+    site_table = literal_table(spark, sites, "site_id bigint, latitude double, longitude double")
+    trips = trips_by_site(round_trips(site_table, frame(spark, itertools.starmap(record, places))))
+    detours = [trips[site_id][0].trip_km / shortest_trip_km(tuple(home), places) for site_id, *home in sites]
     assert min(detours) > 0.999999 and max(detours) < 3 and sum(detours) / len(detours) < 1.03
 
 
+def test_the_only_cave_is_visited_however_far_away_and_its_risky_ground_is_measured(spark):
+    trip = trip_from_origin(spark, [record("caves", 0.1, 0.1 + 2000 * KM), *[record("tornadoes", 0.1, 9.1)] * 10])
+    assert [stop.category for stop in trip] == [None, "caves", None]
+    assert trip[0].trip_km == pytest.approx(4000, abs=1) and trip[1].risky_km == pytest.approx(0.2 / KM, abs=1)
+
+
+def test_caves_behind_a_high_risk_cell_give_way_to_a_farther_one(spark):
+    behind = [record("caves", 0.1, 0.45 + number / 100) for number in range(5)]
+    trip = trip_from_origin(spark, [*behind, record("caves", 0.1, -0.7), *[record("tornadoes", 0.1, 0.3)] * 10])
+    assert [(stop.longitude, stop.risky_km) for stop in trip] == [(0.1, 0), (-0.7, 0), (0.1, 0)]
+
+
 def test_a_trip_takes_a_longer_order_to_stay_out_of_a_high_risk_cell(spark):
     def middle_stop_and_risk(records: list[dict]) -> tuple:
-        site = literal_table(spark, [(1, 0.1, 0.1)], "site_id bigint, latitude double, longitude double")
-        stops = rows_of(round_trips(site, frame(spark, records)), "stop_no", "category", "risky_km")
-        return stops[2][1], sum(stop[2] for stop in stops)
+        trip = trip_from_origin(spark, records)
+        return trip[2].category, sum(stop.risky_km for stop in trip)
 
     corners = [record("caves", 0.1, 0.9), record("megalithic_sites", 0.9, 0.9), record("thermal_springs", 0.9, 0.1)]
     on_the_southern_side = [record("tornadoes", 0.1, 0.5)] * 10 + [record("caves", 0.1, 0.5)]
