@@ -1,9 +1,11 @@
-"""Recurring themes in the descriptions of anomaly reports."""
+"""Recurring themes in the descriptions of anomaly reports.
 
-import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+Reports are clustered by k-means on their words, weighted by rarity so that filler words hardly count. Words are
+hashed, so there is no vocabulary to cap, and every iteration reads every report.
+"""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,97 +13,78 @@ from geoevents.functions.categories import ANOMALIES
 from geoevents.functions.grid import CELL, cell_label, cell_of
 from geoevents.functions.ratios import percentage
 from geoevents.learning.words import words
-from geoevents.operators.projection import literal_table, with_columns_once
+from geoevents.operators.joins import look_up
+from geoevents.operators.ordering import top_per_group
 from geoevents.operators.scratch import materialize, materialize_with
 from geoevents.plans.records import categorised, with_coordinates, with_event_date
 
 THEMES = 8
-VOCABULARY_SIZE = 4096
+HASHED_WORDS = 2**16
 
 # A cell has too few reports to show a mix of themes, so a region here is 25 by 25 cells, or 5 degrees square.
 REGION_CELLS = 25
 
-# Training takes this many steps, which together draw as many reports as there are. Few reports are used repeatedly.
-_STEPS = 20
-_MIN_REPORTS_PER_STEP = 1_000
-
+_ITERATIONS = 12
 _TERMS_SHOWN = 8
-_SCHEMA = "scope string, scope_name string, theme int, terms string, report_count bigint, theme_pct double, lift double"
+_ROW = ["scope", "scope_name", "theme"]
 
 
 def report_themes(records: DataFrame, themes: int = THEMES, seed: int = 0) -> DataFrame:
-    """Themes found by latent Dirichlet allocation, and their shares of ``all`` reports, per ``region`` and ``decade``.
+    """The themes' shares of ``all`` described reports, and of those of each ``region`` and ``decade``.
 
-    Each report with any word of the vocabulary counts for its strongest theme. ``terms`` are the
-    words that mark a theme, and ``lift`` is its share within the scope over its share of all reports.
+    Each report counts for one theme, which is null if it has nothing but numbers, signs and English stop words.
+    ``terms`` are the words that mark the theme within the row's scope, so a region's own words show even where they
+    are too rare for a theme of their own. ``lift`` is the theme's share of the scope over its share of all reports.
     """
-    reports, report_count = materialize_with(_reports(records), F.count("*"))
-    vocabulary = _vocabulary(reports, report_count)
-    if not vocabulary:
-        return literal_table(records.sparkSession, [], _SCHEMA)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
-    documents = counter.transform(reports)
-    step_share = max(1 / _STEPS, min(1.0, _MIN_REPORTS_PER_STEP / report_count))
-    model = LDA(k=themes, seed=seed, maxIter=_STEPS, subsamplingRate=step_share, learningOffset=1.0).fit(documents)
-
-    scopes = F.expr("map('all', 'all', 'region', region, 'decade', decade)")
-    counts = materialize(
-        with_columns_once(model.transform(documents), mix=vector_to_array(F.col("topicDistribution")))
-        .where("array_max(mix) > 0")
-        .selectExpr("region", "decade", "int(array_position(mix, array_max(mix))) - 1 as theme")
-        .select(F.explode(scopes).alias("scope", "scope_name"), "theme")
-        .where("scope_name is not null")
-        .groupBy("scope", "scope_name", "theme")
-        .agg(F.count("*").alias("report_count"))
-    )
-    return _with_shares(counts, _terms(model, vocabulary))
+    reports, worded = materialize_with(_reports(records), F.count_if(F.size("words") > 0))
+    themed = reports.where("size(words) = 0").withColumn("theme", F.lit(None).cast("int"))
+    if worded:
+        themed = materialize(themed.unionByName(_with_theme(reports.where("size(words) > 0"), themes, seed)))
+    scopes = F.explode(F.expr("map('all', 'all', 'region', region, 'decade', decade)")).alias("scope", "scope_name")
+    scoped = themed.select(scopes, "theme", "words").where("scope_name is not null")
+    shares = _with_shares(scoped.groupBy(*_ROW).agg(F.count("*").alias("report_count")))
+    return shares.join(_terms(scoped), _ROW, "left").select(*_ROW, "terms", "report_count", "theme_pct", "lift")
 
 
 def _reports(records: DataFrame) -> DataFrame:
     """The ``words`` of each described anomaly, with its ``region`` and ``decade`` where it has them."""
     described = with_event_date(with_coordinates(categorised(records, ANOMALIES).where("description != ''")))
     corner = {index: F.col(index) - F.pmod(index, F.lit(REGION_CELLS)) for index in CELL}
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
     return (
         described.withColumns(cell_of())
         .withColumns(corner)
         .select(
             cell_label().alias("region"),
             F.expr("year(event_date) div 10 || '0s' as decade"),
-            F.array_distinct(words(F.col("description"))).alias("words"),
+            F.filter(F.array_distinct(words(F.col("description"))), lambda word: ~word.isin(stop_words)).alias("words"),
         )
     )
 
 
-def _vocabulary(reports: DataFrame, report_count: int) -> list[str]:
-    """The most widely used words, except those too short, too rare or too common to mark a theme."""
-    word, count = F.col("word"), F.col("count")
-    telling = (
-        reports.select(F.explode("words").alias("word"))
-        .groupBy(word)
-        .count()
-        .where(count.between(max(2, report_count // 200), report_count // 2))
-        .where((F.length(word) >= 3) & ~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
-    )
-    return [row.word for row in telling.orderBy(count.desc(), word).take(VOCABULARY_SIZE)]
+def _with_theme(reports: DataFrame, themes: int, seed: int) -> DataFrame:
+    hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=HASHED_WORDS).transform(reports)
+    # A word of a single report links it with no other.
+    weighted = IDF(inputCol="hashed", outputCol="weighted", minDocFreq=2).fit(hashed).transform(hashed)
+    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
+    model = KMeans(k=themes, seed=seed, maxIter=_ITERATIONS, solver="row", predictionCol="theme").fit(vectors)
+    return model.transform(vectors).select(*reports.columns, "theme")
 
 
-def _terms(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    """Per theme, the words that are both frequent in it and peculiar to it."""
-    weights = model.topicsMatrix().toArray()
-    relevance = weights * weights / weights.sum(axis=1, keepdims=True)
-    return [" ".join(vocabulary[word] for word in np.argsort(-theme)[:_TERMS_SHOWN]) for theme in relevance.T]
+def _terms(scoped: DataFrame) -> DataFrame:
+    """Per scope and theme, the words that are both frequent there and peculiar to it."""
+    uses = materialize(scoped.select(*_ROW, F.explode("words").alias("word")).groupBy(*_ROW, "word").count())
+    totals = uses.where("scope = 'all'").groupBy("word").agg(F.sum("count").alias("everywhere"))
+    relevance = F.col("count") / F.col("everywhere") * (F.col("count") - 1)
+    leading = top_per_group(look_up(uses, totals, ["word"]), _ROW, [relevance.desc(), "word"], _TERMS_SHOWN)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))
+    return leading.groupBy(*_ROW).agg(F.concat_ws(" ", in_order["word"]).alias("terms"))
 
 
-def _with_shares(counts: DataFrame, terms: list[str]) -> DataFrame:
+def _with_shares(counts: DataFrame) -> DataFrame:
     count = F.col("report_count")
     in_scope = F.sum(count).over(Window.partitionBy("scope", "scope_name"))
-    overall = counts.where("scope = 'all'").select("theme", (count / in_scope).alias("overall_share"))
-    return counts.join(F.broadcast(overall), "theme").select(
-        "scope",
-        "scope_name",
-        "theme",
-        F.get(F.lit(terms), "theme").alias("terms"),
-        count,
-        percentage(count, in_scope).alias("theme_pct"),
-        (count / in_scope / F.col("overall_share")).alias("lift"),
+    overall = counts.where("scope = 'all'").select(F.col("theme").alias("same"), (count / in_scope).alias("overall"))
+    return counts.join(F.broadcast(overall), F.expr("theme <=> same")).withColumns(
+        {"theme_pct": percentage(count, in_scope), "lift": count / in_scope / F.col("overall")}
     )

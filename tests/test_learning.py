@@ -121,10 +121,22 @@ def test_themes_recover_planted_vocabularies_and_where_they_occur(spark):
         for (latitude, year), words in planted.items()
         for _ in range(100)
     ]
-    without_words = record("ufo_sightings", description="12345")
+    without_words = record("ufo_sightings", latitude=None, description="12345")
     found = report_themes(frame(spark, [*rows, without_words]), themes=6).collect()
-    assert sum(row.report_count for row in found if row.scope == "all") == len(rows)
+    overall = {row.theme: row.report_count for row in found if row.scope == "all"}
+    assert overall.pop(None) == 1 and sum(overall.values()) == len(rows)
     for names, words in zip([("0:0", "1960s"), ("10:0", "1970s"), ("-5:0", "1980s")], planted.values()):
         for name in names:
             leading = max((row for row in found if row.scope_name == name), key=lambda row: row.report_count)
-            assert leading.terms.split()[0] in words and leading.lift == pytest.approx(3)
+            assert leading.terms.split()[0] in words and leading.lift == pytest.approx(301 / 100)
+
+
+def test_every_report_counts_and_a_rare_regional_theme_keeps_its_words(spark, sample_tables):
+    # Made-up reports from one remote region, in a language of their own.
+    rare = "nordljus flämtade över fjället tyst".split()
+    planted = [record("ufo_sightings", -71, 11, description=" ".join(rare[:n] + rare[n + 1 :])) for n in range(5)]
+    described = len(select(sample_tables, "1 from records where category_group = 'anomaly' and description != ''"))
+    assert len(planted) < 0.005 * described
+    found = report_themes(read_places(spark, sample_tables).union(frame(spark, planted))).collect()
+    assert sum(row.report_count for row in found if row.scope == "all") == described + len(planted)
+    assert [set(row.terms.split()) for row in found if row.scope_name == "-75:10"] == [set(rare)]
