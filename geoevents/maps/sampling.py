@@ -1,14 +1,12 @@
 """Thin the records to a few weighted points per cell, the same ones in every run."""
 
-from itertools import accumulate
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoevents.functions.categories import category_group
-from geoevents.functions.grid import CELL, cell_label, cell_of
+from geoevents.functions.grid import CELL, cell_label
 from geoevents.operators.ordering import top_per_group
-from geoevents.plans.records import LOCATION, categorised, located
+from geoevents.plans.records import LOCATION, categorised, in_cells
 
 PICKS_PER_STRATUM = 5
 
@@ -19,19 +17,13 @@ _STRATUM = [*CELL, "category_group"]
 def point_sample(records: DataFrame, picks: int = PICKS_PER_STRATUM, seed: int = 0) -> DataFrame:
     """Up to ``picks`` records of each cell and group, all equally likely, with weights that sum to their number.
 
-    Every record draws a waiting time from a hash of its content, and the earliest are picked. The
-    sample thus depends on the seed, but not on row order, partitioning or retried tasks.
+    Every record draws a lot from its place in the input, so copies draw independently. Each task keeps only its
+    own lowest lots of a stratum, and the strata are counted without the records' texts.
     """
-    alike = (
-        located(categorised(records))
-        .groupBy(*_SHOWN)
-        .agg(F.count("*").alias("copies"))
-        .withColumns({**cell_of(), "category_group": category_group("category")})
-    )
-    drawn = alike.withColumn("wait", F.explode(_earliest_waits(picks, seed))).where("wait is not null")
-    sizes = alike.groupBy(*_STRATUM).agg(F.sum("copies").alias("size"))
+    drawn = records.withColumn("lot", F.xxhash64(F.lit(seed), *_place_in(records), *_SHOWN))
+    sizes = in_cells(categorised(records)).groupBy(*_STRATUM).agg(F.count("*").alias("size"))
     return (
-        top_per_group(drawn, _STRATUM, ["wait", *_SHOWN], picks)
+        top_per_group(in_cells(categorised(drawn)), _STRATUM, ["lot", *_SHOWN], picks)
         .join(sizes, _STRATUM)
         .select(
             cell_label().alias("geo_hash"),
@@ -43,16 +35,10 @@ def point_sample(records: DataFrame, picks: int = PICKS_PER_STRATUM, seed: int =
     )
 
 
-def _earliest_waits(picks: int, seed: int) -> Column:
-    """The first ``picks`` of the exponential waiting times of a row's ``copies``; null once they run out.
-
-    Copies must draw independently, or they would be picked all or none. While n copies are still
-    waiting, the next one comes after an exponential time divided by n, so the rest need never be drawn.
-    """
-    content = F.xxhash64(F.lit(seed), *_SHOWN)
-
-    def step(earlier: int) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(content, F.lit(earlier)), 11) + 1) / float(2**53)
-        return F.when(F.col("copies") > earlier, -F.log(uniform) / (F.col("copies") - earlier))
-
-    return F.array(*accumulate(map(step, range(picks))))
+def _place_in(records: DataFrame) -> list[Column]:
+    """For stored records the file and row, which no retry or partitioning changes; else the row's serial number."""
+    try:
+        records.select("_metadata.row_index")
+    except AnalysisException:
+        return [F.monotonically_increasing_id()]
+    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]

@@ -24,9 +24,9 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
 def top_overall(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows, led by their ``position`` from 1.
 
-    Each task keeps its own first rows. The overall first end up sorted in one partition, where they are numbered.
+    Each task keeps its own first rows, so the window that numbers them sees no more than ``count``.
     """
-    position = (F.monotonically_increasing_id() + 1).cast("int")
+    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 

@@ -1,46 +1,25 @@
-"""The cells that hold an outsized share of a category, without shuffling the count of every cell.
+"""The cells that hold an outsized share of a category.
 
-Each task counts its records in chunks and names only the cells above a small share of their
-category in that chunk. What goes unnamed is at most that share of each chunk, and so of the whole:
-an estimate is never too high and never more than that share too low, however the rows are split.
+The grid bounds the keys, so each task's partial aggregation is as small a summary as a sketch would be, and exact.
 """
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.functions.grid import CELL, cell_label
-from geoevents.operators.chunks import map_chunks
 from geoevents.operators.joins import look_up
-from geoevents.operators.scratch import materialize
 from geoevents.plans.records import categorised, in_cells
 
-HEAVY_SHARE = 0.005
-ERROR_SHARE = 0.002
+HEAVY_ONE_IN = 200
 
-_SUMMARY_SCHEMA = "category_name string, cell_row int, cell_column int, records bigint"
 
-
-def heavy_cells(records: DataFrame, share: float = HEAVY_SHARE, error: float = ERROR_SHARE) -> DataFrame:
-    """Every cell with at least ``share`` of a category's located records, and none below ``share - error``."""
-    placed = in_cells(categorised(records)).select("category_name", *CELL)
-    summaries = materialize(map_chunks(placed, _summarise, _SUMMARY_SCHEMA, error=error))
-    is_total = F.isnull(CELL[0])
-    totals = summaries.where(is_total).groupBy("category_name").agg(F.sum("records").alias("category_total"))
-    named = summaries.where(~is_total).groupBy("category_name", *CELL).agg(F.sum("records").alias("estimated_count"))
+def heavy_cells(records: DataFrame, one_in: int = HEAVY_ONE_IN) -> DataFrame:
+    """The cells with at least one in so many of a category's located records."""
+    placed = in_cells(categorised(records))
+    counts = placed.groupBy("category_name", *CELL).agg(F.count("*").alias("estimated_count"))
+    totals = counts.groupBy("category_name").agg(F.sum("estimated_count").alias("category_total"))
     return (
-        look_up(named, totals, ["category_name"], "inner")
-        .where(F.col("estimated_count") >= F.col("category_total") * (share - error))
+        look_up(counts, totals, ["category_name"], "inner")
+        .where(F.col("estimated_count") * one_in >= F.col("category_total"))
         .select("category_name", cell_label().alias("geo_hash"), "category_total", "estimated_count")
     )
-
-
-def _summarise(chunk: pa.Table, error: float) -> pa.Table:
-    """A row for each category's total, without a cell, and one for each cell that reaches ``error`` of it."""
-    counts = chunk.group_by(chunk.column_names, use_threads=False).aggregate([([], "count_all")])
-    totals = counts.group_by("category_name", use_threads=False).aggregate([("count_all", "sum")])
-    own_total = totals["count_all_sum"].take(pc.index_in(counts["category_name"], totals["category_name"]))
-    named = counts.filter(pc.greater_equal(counts["count_all"], pc.multiply(own_total, error)))
-    parts = [named.rename_columns({"count_all": "records"}), totals.rename_columns({"count_all_sum": "records"})]
-    return pa.concat_tables(parts, promote_options="default")

@@ -1,5 +1,6 @@
 """The density surface against the full sum, and the fairness of the sample."""
 
+import itertools
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from geoevents.maps import queries
 from geoevents.maps.sampling import point_sample
 from geoevents.sources.tables import read_places
-from tests.support import frame, record, rows_of, select, write_tables
+from tests.support import frame, plan_of, record, rows_of, select, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,13 @@ def test_the_sample_is_a_weighted_part_of_the_records_whatever_their_order(reque
     assert rows_of(point_sample(read_places(spark, folder).repartition(7))) == picks
 
 
+def test_names_are_shuffled_only_after_each_task_has_kept_its_own_picks(spark, sample_tables):
+    steps = plan_of(queries.map_point_sample(spark, sample_tables)).splitlines()
+    before_shuffles = [below for step, below in itertools.pairwise(steps) if "Exchange hashpartitioning" in step]
+    assert any("WindowGroupLimit" in step for step in before_shuffles)
+    assert all("WindowGroupLimit" in step or "name#" not in step for step in before_shuffles)
+
+
 def test_copies_of_a_record_are_drawn_one_by_one(spark):
     cells, names = 1500, ["copy"] * 10 + list("abcdefghij")
     rows = [record(latitude=cell, name=name) for cell in range(cells) for name in names]

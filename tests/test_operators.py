@@ -14,7 +14,7 @@ from geoevents.operators.components import connected_components, touching_groups
 from geoevents.operators.concurrency import side_by_side
 from geoevents.operators.joins import join_in_lanes, with_keys, without_keys
 from geoevents.operators.nearest import NearestIndex
-from geoevents.operators.ordering import along_sequences, with_position
+from geoevents.operators.ordering import along_sequences, top_overall, with_position
 from geoevents.operators.projection import literal_table
 from geoevents.operators.proximity import pairs_within
 from geoevents.operators.radius_totals import totals_within
@@ -142,6 +142,11 @@ def test_nearest_points_near_and_far(spark, point_count, groups, radius_km):
     assert_same_rows(rows_of(found.select("id", "position", "found.number")), expected)
 
 
+def test_the_overall_first_of_fewer_rows_than_the_limit_are_numbered_in_order(spark):
+    rows = literal_table(spark, [(number * 5 % 12,) for number in range(12)], "value int")
+    assert rows_of(top_overall(rows, [F.desc("value")], 20)) == [(12 - value, value) for value in reversed(range(12))]
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     def path_of(rows) -> str:
         return rows.inputFiles()[0].removeprefix("file://")

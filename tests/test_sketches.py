@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from geoevents.sketches.coverage import PERCENTS, date_quantiles, distinct_coverage
-from geoevents.sketches.heavy_cells import ERROR_SHARE, HEAVY_SHARE, heavy_cells
+from geoevents.sketches.heavy_cells import heavy_cells
 from geoevents.sources.tables import read_places
-from tests.support import record, rows_of, select, write_tables
+from tests.support import plan_of, record, rows_of, select, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -66,9 +66,7 @@ def test_date_quantiles(records, folder):
 def test_heavy_cells(records, folder):
     placed = select(folder, "category, region from records where located and category is not null")
     counts, totals = Counter(placed), Counter(category for category, _ in placed)
-    found = rows_of(heavy_cells(records))
-    assert {key for key, count in counts.items() if count >= HEAVY_SHARE * totals[key[0]]} <= {row[:2] for row in found}
-    for category, cell, total, estimate in found:
-        assert total == totals[category]
-        assert (HEAVY_SHARE - ERROR_SHARE) * total <= estimate <= counts[category, cell]
-        assert counts[category, cell] <= estimate + ERROR_SHARE * total
+    expected = [(*key, totals[key[0]], count) for key, count in counts.items() if 200 * count >= totals[key[0]]]
+    found = heavy_cells(records)
+    assert rows_of(found) == sorted(expected)
+    assert set(found.inputFiles()) == set(records.inputFiles()) and "Arrow" not in plan_of(found)
