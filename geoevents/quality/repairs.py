@@ -31,20 +31,27 @@ def category_spellings(records: DataFrame, max_edits: int = MAX_EDITS) -> DataFr
 
 
 def swapped_coordinates(records: DataFrame, ratio: int = MIRROR_RATIO) -> DataFrame:
-    """The locations that would land on the globe, in a far busier cell, if latitude and longitude were swapped.
+    """The locations that would land on the globe if latitude and longitude were swapped, and a ``reason`` to do so.
 
-    Swapping coordinates swaps a cell's row and column. So cells are compared first, and only the
-    records of suspect cells are grouped by location.
+    It is ``impossible_latitude`` beyond 90 degrees, and else ``busier_mirror`` if the swap leads to a far busier
+    cell. Swapping coordinates swaps a cell's row and column. So cells are compared first, and only the records of
+    suspect cells are grouped by location.
     """
-    placed = in_cells(records)
-    cells = materialize(placed.groupBy(*CELL).agg(F.count("*").alias("cell_count")))
-    mirrored = cells.withColumn("swapped_region", cell_label()).selectExpr(
-        "cell_column as cell_row", "cell_row as cell_column", "swapped_region", "cell_count as swapped_cell_count"
-    )
-    suspects = materialize(cells.join(mirrored, list(CELL)).where(f"swapped_cell_count >= cell_count * {ratio}"))
+    placed = in_cells(records).withColumn("impossible", F.abs("latitude") > 90)
+    counts = F.count("*").alias("cell_count"), F.max("impossible").alias("any_impossible")
+    cells = materialize(placed.groupBy(*CELL).agg(*counts))
+    mirror = dict(zip(CELL, map(F.col, reversed(CELL))))
+    mirrored = cells.withColumns(mirror).selectExpr(*CELL, "cell_count as swapped_cell_count")
+    is_busier = F.col("swapped_cell_count") >= F.col("cell_count") * ratio
+    compared = cells.join(mirrored, list(CELL), "left").fillna(0, "swapped_cell_count")
     return (
         placed.where(is_on_globe(F.col("longitude"), F.col("latitude")))
-        .join(suspects, list(CELL))
-        .groupBy(*LOCATION, "cell_count", "swapped_region", "swapped_cell_count")
-        .agg(F.count("*").alias("record_count"))
+        .join(materialize(compared.where(is_busier | F.col("any_impossible"))), list(CELL))
+        .where(is_busier | F.col("impossible"))
+        .withColumns(mirror)
+        .groupBy(*LOCATION, "cell_count", cell_label().alias("swapped_region"), "swapped_cell_count")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.when(F.max("impossible"), "impossible_latitude").otherwise("busier_mirror").alias("reason"),
+        )
     )
