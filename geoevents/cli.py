@@ -16,8 +16,8 @@ from geoevents.quality.declared import run_tests
 from geoevents.session import build_session
 from geoevents.sources.json_files import read_json_lines
 from geoevents.sources.store import Snapshot, Store
-from geoevents.warehouse.analyst_sql import run_sql
-from geoevents.warehouse.build import load_and_build, run_warehouse
+from geoevents.warehouse.analyst_sql import NotReadOnly, run_sql
+from geoevents.warehouse.build import build_warehouse, run_warehouse
 from geoevents.warehouse.loading import NoSoundRelease
 from geoevents.warehouse.staging import with_staging
 from geoevents.warehouse.summaries import table_sizes
@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("geoevents").setLevel(logging.INFO)
     try:
         return options.command(options)
-    except (AnalysisException, FileNotFoundError, NoSoundRelease) as error:
+    except (AnalysisException, FileNotFoundError, NoSoundRelease, NotReadOnly) as error:
         logging.error("%s", error)
         return 2
 
@@ -42,7 +42,7 @@ def _run(options: argparse.Namespace) -> int:
         warehouse = run_warehouse(spark, options.input, options.warehouse)
     else:
         read = partial(read_json_lines, spark) if options.input_format == "jsonl" else spark.read.parquet
-        warehouse = load_and_build(Store(spark, options.warehouse), read(options.input))
+        warehouse = build_warehouse(Store(spark, options.warehouse), read(options.input))
     return _deliver(table_sizes(with_staging(warehouse)), options)
 
 

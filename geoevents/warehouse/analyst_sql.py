@@ -1,15 +1,24 @@
 """SQL access for analysts."""
 
-from pyspark.sql import DataFrame
+import threading
+from collections.abc import Mapping
+from weakref import WeakKeyDictionary
+
+from pyspark.errors import ParseException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geoevents.sources.store import Snapshot
 from geoevents.warehouse.staging import with_staging
 
-# Facts are counted per key combination before the joins, which keeps a hot location out of them.
+# Facts are counted before the join with the locations, which keeps a hot location out of it.
 EVENTS_BY_AUTHORITY_AND_WEEKDAY = """
     with facts as (
-        select category_id, date_id, location_id, count(*) as events
+        select /*+ broadcast(dim_date) */
+            category_id, quarter, day_of_week, location_id,
+            count(*) as events, min(full_date) as first_date, max(full_date) as last_date
         from fct_events
+        join dim_date using (date_id)
         group by all
     )
     select
@@ -18,27 +27,67 @@ EVENTS_BY_AUTHORITY_AND_WEEKDAY = """
         day_of_week,
         sum(events) as event_count,
         count(distinct geo_hash) as region_count,
-        min(full_date) as first_date,
-        max(full_date) as last_date
+        min(first_date) as first_date,
+        max(last_date) as last_date
     from facts
     join dim_category using (category_id)
-    join dim_date using (date_id)
     left join dim_location using (location_id)
     group by all
 """
 
+DATES_LOST_IN_TYPING = """
+    with
+    staged as (select category, count(*) as staged_rows, count_if(date != '') as dates_given from stg group by all),
+    facts as (select category_id, count(*) as fact_rows, count(date_id) as dated from fct_events group by all),
+    named as (select category_name, fact_rows, dated from facts left join dim_category using (category_id))
+    select category_name, staged_rows, fact_rows, dates_given, dates_given - dated as dates_lost
+    from staged
+    join named on category <=> category_name
+"""
+
+# Views belong to the session, so one statement at a time puts its own in place and is resolved against them.
+_RESOLVING = threading.Lock()
+_exposed: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
+
 
-def expose(warehouse: Snapshot) -> None:
-    """Register each table of one published version, and staging, as a view under its own name."""
-    for name, table in with_staging(warehouse).items():
-        table.createOrReplaceTempView(name)
+class NotReadOnly(ValueError):
+    """A statement is neither a query nor one that shows, describes or explains."""
 
 
 def run_sql(warehouse: Snapshot, text: str, parameters: dict | None = None) -> DataFrame:
-    """Answer a query over the warehouse's tables. ``:name`` in the text takes its value from ``parameters``.
+    """Answer a read-only statement over the warehouse's tables and its staging view, with their column descriptions.
 
-    Only a query may stand in parentheses, so Spark's parser rejects any statement that would
-    change something. That guards against mistakes; it is no replacement for access control.
+    ``:name`` in the text takes its value from ``parameters``. A statement that would change something is refused
+    before it runs. That guards against mistakes; it is no replacement for access control.
     """
-    expose(warehouse)
-    return warehouse.spark.sql(f"(\n{text.strip().rstrip(';')}\n)", args=parameters)
+    comments = warehouse.marks.get("column_descriptions", {})
+    tables = {
+        name: table.select(*(F.col(c).alias(c, metadata={"comment": comments.get(c, "")}) for c in table.columns))
+        for name, table in with_staging(warehouse).items()
+    }
+    return run_on_views(warehouse.spark, tables, text, parameters)
+
+
+def run_on_views(
+    spark: SparkSession, tables: Mapping[str, DataFrame], text: str, parameters: dict | None = None
+) -> DataFrame:
+    """Expose the tables as views, in place of all that an earlier call exposed, and answer a read-only statement."""
+    _require_read_only(spark, text)
+    with _RESOLVING:
+        for stale in _exposed.get(spark, set()) - tables.keys():
+            spark.catalog.dropTempView(stale)
+        _exposed[spark] = set(tables)
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        return spark.sql(text, args=parameters)
+
+
+def _require_read_only(spark: SparkSession, text: str) -> None:
+    """Parse the statement without running it. Unless it only inspects, it must fit Spark's grammar for queries."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    if not parser.parsePlan(text).nodeName().startswith(("Show", "Describe", "Explain")):
+        try:
+            # That grammar has no final semicolon, and in a single statement any other lies in a string or comment.
+            parser.parseQuery(text.replace(";", " "))
+        except ParseException:
+            raise NotReadOnly(f"not a read-only statement: {text}") from None

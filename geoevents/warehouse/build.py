@@ -9,8 +9,9 @@ from geoevents.operators.concurrency import side_by_side
 from geoevents.operators.scratch import materialize, scratch_scope
 from geoevents.plans import marts, star, tallies
 from geoevents.sources.store import Draft, Snapshot, Store
+from geoevents.warehouse import descriptions
 from geoevents.warehouse.loading import write_newest_release, write_raw
-from geoevents.warehouse.staging import STAGING, stage, with_staging
+from geoevents.warehouse.staging import stage, staging_view
 
 log = logging.getLogger(__name__)
 
@@ -31,25 +32,21 @@ def run_warehouse(
     """
     with Store(spark, output).transaction() as draft:
         write_newest_release(draft, input_folder, allow_empty)
-        after_layer("raw")
-        _write_layers(draft, with_staging(draft)[STAGING], after_layer)
+        _write_layers(draft, after_layer)
     return draft
 
 
-def load_and_build(store: Store, records: DataFrame, after_layer: Progress = log_layer) -> Snapshot:
-    """Like :func:`run_warehouse`, for records from any other source."""
+def build_warehouse(store: Store, records: DataFrame, after_layer: Progress = log_layer) -> Snapshot:
+    """Like :func:`run_warehouse`, for records from any other source. After a stop, just call it again."""
     with store.transaction() as draft:
-        write_raw(draft, records)
-        after_layer("raw")
-        _write_layers(draft, with_staging(draft)[STAGING], after_layer)
+        write_warehouse(draft, records, after_layer)
     return draft
 
 
-def build_warehouse(store: Store, raw: DataFrame, after_layer: Progress = log_layer) -> Snapshot:
-    """Rebuild the star schema and the marts from a raw table kept elsewhere. After a stop, just call it again."""
-    with store.transaction() as draft:
-        _write_layers(draft, stage(raw), after_layer)
-    return draft
+def write_warehouse(draft: Draft, records: DataFrame, after_layer: Progress = log_layer) -> None:
+    """Make the records the draft's raw table, and write every layer from it."""
+    write_raw(draft, records)
+    _write_layers(draft, after_layer)
 
 
 def build_star(store: Store, raw: DataFrame) -> Snapshot:
@@ -63,20 +60,25 @@ def build_star(store: Store, raw: DataFrame) -> Snapshot:
 def build_marts(store: Store) -> Snapshot:
     """Rebuild only the four marts, from the published star schema."""
     with store.transaction() as draft:
-        _write_marts(draft)
+        write_marts(draft)
     return draft
 
 
-def _write_layers(draft: Draft, staged: DataFrame, after_layer: Progress) -> None:
+def _write_layers(draft: Draft, after_layer: Progress) -> None:
+    after_layer("raw")
+    staged = staging_view(draft)
+    draft.marks.update(table_descriptions=descriptions.TABLES, column_descriptions=descriptions.COLUMNS)
     draft.replace_all(star.dimensions(staged))
     after_layer("dimensions")
     draft.replace("fct_events", star.fct_events(staged))
     after_layer("fact")
-    _write_marts(draft)
+    write_marts(draft)
     after_layer("marts")
 
 
-def _write_marts(draft: Draft) -> None:
+def write_marts(draft: Draft) -> None:
+    """Write the four marts from the draft's star schema."""
+
     def write_cell_marts() -> None:
         # The join of facts and locations is the build's one large shuffle; all three marts share its result.
         cells = materialize(tallies.star_by_cell(draft))

@@ -1,10 +1,13 @@
 """Warehouse jobs over a folder of input tables. Each publishes to a temporary store and returns what it reads back."""
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoevents.operators.concurrency import side_by_side
+from geoevents.operators.projection import union_all
 from geoevents.plans import marts, star, tallies
 from geoevents.plans.records import with_coordinate_values
 from geoevents.sources.replay import land_source_files
@@ -40,8 +43,7 @@ def reload_with_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the raw records, with their load time, as the staging view."""
-    stage(read_places(spark, data_dir)).createOrReplaceTempView(STAGING)
-    return spark.table(STAGING)
+    return analyst_sql.run_on_views(spark, {STAGING: stage(read_places(spark, data_dir))}, f"table {STAGING}")
 
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +134,19 @@ def adhoc_sql_on_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask the built warehouse, in SQL, for its events per source authority, quarter and weekday."""
     warehouse = build.build_warehouse(Store.temporary(spark), read_places(spark, data_dir))
     return analyst_sql.run_sql(warehouse, analyst_sql.EVENTS_BY_AUTHORITY_AND_WEEKDAY)
+
+
+def staging_sql_per_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask the earlier, the current and again the earlier warehouse in SQL how many given dates typing has lost."""
+    inputs = {"prior": "prior_places", "current": "raw_places"}
+    locations = {name: Store.temporary(spark).root for name in inputs}
+
+    def build_one(name: str) -> None:
+        build.build_warehouse(Store(spark, locations[name]), read_table(spark, data_dir, inputs[name]))
+
+    def ask(ask_no: int, name: str) -> DataFrame:
+        answer = analyst_sql.run_sql(Store(spark, locations[name]).snapshot(), analyst_sql.DATES_LOST_IN_TYPING)
+        return answer.select(F.lit(ask_no).alias("ask_no"), F.lit(name).alias("warehouse"), "*")
+
+    side_by_side(spark, [partial(build_one, name) for name in inputs])
+    return union_all(ask(ask_no, name) for ask_no, name in enumerate(("prior", "current", "prior"), 1))

@@ -17,10 +17,12 @@ def stage(raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     return raw.select(*FIELDS, F.lit(loaded_at or datetime.now(timezone.utc)).alias("loaded_at"))
 
 
+def staging_view(warehouse: Snapshot) -> DataFrame:
+    """The warehouse's own raw table, staged with the time of its load."""
+    loaded_at = warehouse.marks.get("loaded_at")
+    return stage(warehouse[RAW], loaded_at and datetime.fromisoformat(loaded_at))
+
+
 def with_staging(warehouse: Snapshot) -> dict[str, DataFrame]:
     """The stored tables, and the staging view if they include the raw table."""
-    tables = dict(warehouse)
-    if RAW in tables:
-        loaded_at = warehouse.marks.get("loaded_at")
-        tables[STAGING] = stage(tables[RAW], loaded_at and datetime.fromisoformat(loaded_at))
-    return tables
+    return {**warehouse, STAGING: staging_view(warehouse)} if RAW in warehouse else dict(warehouse)
