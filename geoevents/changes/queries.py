@@ -4,11 +4,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoevents.changes import corrections, incremental, releases
+from geoevents.changes import corrections, incremental, regrouping, releases
 from geoevents.plans import star
 from geoevents.sources.replay import REPLAY_BATCHES
 from geoevents.sources.store import Store
 from geoevents.sources.tables import read_places, read_table
+from geoevents.warehouse.build import build_warehouse
 from geoevents.warehouse.staging import RAW
 
 
@@ -57,3 +58,11 @@ def restate_time_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.start_time_trends(store, read_places(spark, data_dir))
     until = max(incremental.batch_ends(feed, 1), default=datetime.now(timezone.utc))
     return incremental.restate_time_trends(store, feed, until)
+
+
+def reclassify_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count meteorite landings and sinkholes as hazards in a stored warehouse, and show the regions that change."""
+    store = Store.temporary(spark)
+    before = build_warehouse(store, read_places(spark, data_dir))
+    after = regrouping.regroup(store, {"meteorite_landings": "hazard", "sinkholes": "hazard"})
+    return regrouping.changed_regions(before, after)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoevents.insurance import hazards, sites
+from geoevents.insurance import hazards, history, sites
 from geoevents.plans.tallies import cell_counts
 from geoevents.sources.tables import read_places, read_table
 
@@ -23,6 +23,11 @@ def portfolio_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.portfolio_exposure(read_table(spark, data_dir, "assessed_sites"), cells)
 
 
+def portfolio_event_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's worst day in each year of the hazard history, and how often one that bad comes back."""
+    return history.worst_days(read_table(spark, data_dir, "assessed_sites"), read_places(spark, data_dir))
+
+
 def hazard_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each kind of hazard comes back to a cell, as yearly frequency and gaps between events."""
     return hazards.recurrence(read_places(spark, data_dir))

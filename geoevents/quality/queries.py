@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geoevents.plans import star
-from geoevents.quality import consistency, declared, file_audit, profiles, repairs, repeats
+from geoevents.quality import consistency, curation, declared, dictionary, file_audit, profiles, repairs, repeats
 from geoevents.sources.store import Store
 from geoevents.sources.tables import read_places, read_table
 from geoevents.warehouse.build import build_star, build_warehouse
@@ -78,3 +78,15 @@ def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered JSON file is sound, and where its keys drift from the schema."""
     files = read_table(spark, data_dir, "source_files")
     return file_audit.audit_files(Store.temporary(spark), files)[file_audit.AUDIT]
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, and list each column with its type, description, declared tests and nulls."""
+    store = Store.temporary(spark)
+    build_warehouse(store, read_places(spark, data_dir))
+    return dictionary.data_dictionary(store.snapshot())
+
+
+def build_curated_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the records that distort the maps, publish a tested warehouse of the rest, and compare per region."""
+    return curation.curation_summary(curation.build_curated(Store.temporary(spark), read_places(spark, data_dir)))

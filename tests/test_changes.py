@@ -2,10 +2,11 @@
 
 import pytest
 
-from geoevents.changes import corrections, incremental, queries, releases
+from geoevents.changes import corrections, incremental, queries, regrouping, releases
 from geoevents.plain_sql import sql_for
 from geoevents.plans import marts, star, tallies
 from geoevents.sources.tables import FIELDS, read_places, read_table
+from geoevents.warehouse.build import build_warehouse
 from tests.support import assert_matches_sql, frame, record, rows_of
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -55,3 +56,13 @@ def test_restated_trends_equal_a_full_rebuild(spark, store, awkward_tables):
     assert incremental.restate_time_trends(store, feed, until).isEmpty()
     everything = records.unionByName(feed.distinct().select(*FIELDS))
     assert rows_of(store.table(incremental.TRENDS)) == rows_of(marts.time_trends(tallies.by_month(everything)))
+
+
+def test_regrouping_rebuilds_only_what_depends_on_the_groups(spark, store):
+    before = build_warehouse(store, frame(spark, [record("sinkholes", date="2000-01-01")] * 6 + [record("caves")] * 4))
+    after = regrouping.regroup(store, {"sinkholes": "hazard", "absent": "anomaly"})
+    assert rows_of(regrouping.changed_regions(before, after)) == [
+        ("1:1", 10, 0.0, 60.0, 40.0, 40.0, "Low Risk (<20%)", "High Risk (>50%)")
+    ]
+    untouched = {name for name in before if before[name].inputFiles() == after[name].inputFiles()}
+    assert untouched == {"raw", "fct_events", "dim_location", "dim_date"}

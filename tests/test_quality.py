@@ -1,10 +1,14 @@
 """The checks have to notice a warehouse that is wrong, not only pass one that is right."""
 
+import pytest
+
 from geoevents.operators.projection import literal_table
 from geoevents.plans import star
 from geoevents.quality.consistency import layer_reconciliation, orphan_keys
+from geoevents.quality.curation import QUARANTINE, FailedDataTests, build_curated
 from geoevents.quality.declared import AcceptedValues, NotNull, Relationship, Unique, run_tests
 from geoevents.quality.profiles import suspect_locations
+from geoevents.quality.repairs import category_spellings, swapped_coordinates
 from geoevents.warehouse.build import build_warehouse
 from tests.support import frame, record, rows_of
 
@@ -46,3 +50,38 @@ def test_a_pile_needs_a_full_percent_of_the_located_records(spark):
     rows = [record(latitude=5)] * 11 + [record(latitude=6)] * 10 + [record(latitude=10 + n / 100) for n in range(1079)]
     assert rows_of(suspect_locations(frame(spark, rows)), "latitude", "reason") == [(5.0, "pile")]
     assert suspect_locations(frame(spark, [*rows, record(latitude=7)])).isEmpty()
+
+
+def test_a_swap_is_suggested_for_an_impossible_latitude_or_a_far_busier_mirror(spark):
+    mended = [record("caves", 120, 40)] * 2 + [record("caves", 90.1, 3), record("caves", 10, 50)]
+    others = [record("caves", 50, 10)] * 10 + [record("caves", 60, 20)] * 9
+    others += [record("caves", *place) for place in [(20, 60), (90, 3), (181, 5), (120, 91), (None, 5)]]
+    assert rows_of(swapped_coordinates(frame(spark, mended + others))) == [
+        (10.0, 50.0, 1, "50:10", 10, 1, "busier_mirror"),
+        (90.1, 3.0, 2, "3:90", 0, 1, "impossible_latitude"),
+        (120.0, 40.0, 2, "40:120", 0, 2, "impossible_latitude"),
+    ]
+
+
+def test_a_spelling_is_suggested_within_two_edits(spark):
+    categories = ["UFO Sightings ", "tornados", "tornados", "vulcanos", "sinkholes", "caves", "", None]
+    assert rows_of(category_spellings(frame(spark, map(record, categories)))) == [
+        ("UFO Sightings ", 1, "ufo_sightings", 0),
+        ("tornados", 2, "tornadoes", 1),
+        ("vulcanos", 1, "volcanoes", 2),
+    ]
+
+
+def test_a_curated_warehouse_is_published_only_if_its_tests_pass(spark, store):
+    rows = [record("caves", "1.0"), record("caves", 1), record("Caves", 95), record("caves", 95), record("caves", "")]
+    curated = build_curated(store, frame(spark, [*rows, record("caves", 1, description="")]))
+    assert rows_of(curated["raw"], "latitude", "description") == [("1", None), ("1", "")]
+    assert rows_of(curated[QUARANTINE], "latitude", "reason") == [
+        ("", "bad_location"),
+        ("1.0", "copy"),
+        ("95", "bad_category"),
+        ("95", "bad_location"),
+    ]
+    with pytest.raises(FailedDataTests, match="not_null on stg.name"):
+        build_curated(store, frame(spark, rows[:1]), [NotNull("stg", "name")])
+    assert store.snapshot().version == curated.version

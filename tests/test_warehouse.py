@@ -1,16 +1,17 @@
 """Keys, rebuilds, staging and SQL access."""
 
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 
 from geoevents.dashboard import frames
 from geoevents.dashboard.refresh import refresh_dashboard
 from geoevents.plans import marts, star, tallies
+from geoevents.quality.dictionary import data_dictionary
 from geoevents.sources.store import Snapshot, Store
 from geoevents.sources.tables import read_places
 from geoevents.warehouse import queries, typed
-from geoevents.warehouse.analyst_sql import run_sql
-from geoevents.warehouse.build import build_warehouse
+from geoevents.warehouse.analyst_sql import NotReadOnly, run_sql
+from geoevents.warehouse.build import build_star, build_warehouse
 from tests.support import frame, plan_of, record, rows_of
 
 RECORDS = [
@@ -106,13 +107,40 @@ def test_sql_takes_parameters_comments_and_a_final_semicolon(warehouse):
         "insert into dim_date table dim_date",
         "with copy as (table dim_date) insert overwrite dim_date table copy",
         "set spark.sql.ansi.enabled = false",
+        "from dim_date insert into dim_date select *",
+        "execute immediate 'drop view stg'",
+        "select 1; drop view stg",
     ],
 )
 def test_sql_that_would_change_something_is_refused(warehouse, text):
-    with pytest.raises(ParseException):
+    with pytest.raises((ParseException, NotReadOnly)):
         run_sql(warehouse, text)
 
 
+def test_sql_shows_describes_and_explains(warehouse):
+    assert {("stg",), ("fct_events",)} <= set(rows_of(run_sql(warehouse, "show tables"), "tableName"))
+    assert ("event_name", "string", "The record's name.") in rows_of(run_sql(warehouse, "describe fct_events"))
+    assert ("season",) in rows_of(run_sql(warehouse, "show columns in dim_date"))
+    assert "Physical Plan" in run_sql(warehouse, "explain select * from dim_date").first().plan
+    assert rows_of(run_sql(warehouse, "select count(*) from fct_events; -- all")) == [(14,)]
+
+
+def test_staging_belongs_to_the_warehouse_that_is_asked(spark, warehouse, store):
+    other = build_warehouse(store, frame(spark, RECORDS[:2]))
+    assert [run_sql(asked, "table stg").count() for asked in (warehouse, other, warehouse)] == [14, 2, 14]
+    with pytest.raises(AnalysisException, match="stg"):
+        run_sql(build_star(Store.temporary(spark), frame(spark, RECORDS)), "table stg")
+
+
+def test_the_dictionary_describes_every_column(warehouse):
+    entries = {(row.table_name, row.column_name): row for row in data_dictionary(warehouse).collect()}
+    assert len(entries) == len({(row.table_name, row.column_description) for row in entries.values()}) == 54
+    assert sum(len(row.tests) for row in entries.values()) == 16
+    shown = ("layer", "materialized", "data_type", "tests", "row_count", "null_count")
+    assert [entries["stg", "category"][name] for name in shown] == ["stg", "view", "string", ["not_null"], 14, 1]
+    assert [entries["time_trends", "yoy_change_pct"][name] for name in shown] == ["marts", "table", "double", [], 3, 2]
+
+
 def test_filters_choose_one_value_or_everything(warehouse):
     heatmap, trends = warehouse["geo_heatmap"], warehouse["time_trends"]
     assert rows_of(frames.map_points(heatmap, frames.ALL_GROUPS)) == rows_of(heatmap)
