@@ -39,9 +39,9 @@ def report_themes(records: DataFrame, themes: int = THEMES, seed: int = 0) -> Da
     reports, worded = materialize_with(_reports(records), F.count_if(F.size("words") > 0))
     themed = reports.where("size(words) = 0").withColumn("theme", F.lit(None).cast("int"))
     if worded:
-        themed = materialize(themed.unionByName(_with_theme(reports.where("size(words) > 0"), themes, seed)))
+        themed = themed.unionByName(_with_theme(reports.where("size(words) > 0"), themes, seed))
     scopes = F.explode(F.expr("map('all', 'all', 'region', region, 'decade', decade)")).alias("scope", "scope_name")
-    scoped = themed.select(scopes, "theme", "words").where("scope_name is not null")
+    scoped = materialize(themed).select(scopes, "theme", "words").where("scope_name is not null")
     shares = _with_shares(scoped.groupBy(*_ROW).agg(F.count("*").alias("report_count")))
     return shares.join(_terms(scoped), _ROW, "left").select(*_ROW, "terms", "report_count", "theme_pct", "lift")
 

@@ -17,5 +17,5 @@ def approx_date_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells that hold at least about half a percent of a category's events."""
+    """The cells that hold at least half a percent of a category's events."""
     return heavy_cells.heavy_cells(read_places(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from geoevents.operators.projection import literal_table, union_all
+from geoevents.operators.projection import union_all
 
 TOMBSTONE = "_tombstone"
 
@@ -40,13 +40,10 @@ class Layers:
 
     def rows(self) -> DataFrame:
         """The rows that no newer layer hides."""
-        if not self._layers:
-            return literal_table(self._spark, [], self._schema.toDDL())
-        hiding = [age for age, layer in enumerate(self._layers) if age and layer["tombstones"]]
-        if not hiding and not self._layers[0]["tombstones"]:
+        if not any(layer["tombstones"] for layer in self._layers):
             return self._spark.read.schema(self._schema).parquet(*map(self._path, self._layers))
         rows = self._scan(range(len(self._layers))).where(F.isnull(TOMBSTONE))
-        if hiding:
+        if hiding := [age for age, layer in enumerate(self._layers) if age and layer["tombstones"]]:
             key = F.struct(*map(F.expr, self._key))
             graves = self._scan(hiding).where(TOMBSTONE).select(key.alias("_key"), F.col("_layer").alias("_buried"))
             rows = rows.join(graves, (key == F.col("_key")) & (F.col("_layer") < F.col("_buried")), "left_anti")
