@@ -26,8 +26,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     # From seeds in any order, induction sorts the substrings between them. Their ranks form a shorter text,
     # whose suffix array gives the seeds' true order.
     rough = _induce(text, smaller, bucket_sizes, leftmost)
-    ranks = _substring_ranks(text, leftmost, (np.cumsum(is_leftmost) - 1)[rough[is_leftmost[rough]]])
-    return _induce(text, smaller, bucket_sizes, leftmost[suffix_array(ranks)])
+    ranks = _substring_ranks(text, leftmost, np.cumsum(is_leftmost).take(rough.compress(is_leftmost[rough])) - 1)
+    return _induce(text, smaller, bucket_sizes, leftmost[_reduced_order(ranks)])
 
 
 def permuted_lcp(text: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -38,10 +38,26 @@ def permuted_lcp(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     # Where the two suffixes follow equal symbols, the value is that of the previous position less one.
     irreducible = np.flatnonzero(np.roll(text, 1)[:-1] != text[before[:-1] - 1])
     match_ends = positions.copy()
-    match_ends[irreducible] += _match_lengths(text, irreducible, before[irreducible], len(text))
+    match_ends[irreducible] += _match_lengths(text, irreducible, before[irreducible], limit=None)
     return np.maximum.accumulate(match_ends) - positions
 
 
+def _reduced_order(ranks: np.ndarray) -> np.ndarray:
+    """The suffix array of the shorter text.
+
+    No comparison passes a rank that occurs only once, so of each run of such ranks only the first has to take part
+    in the recursion. The others are placed by their rank alone.
+    """
+    sizes = np.bincount(ranks)
+    is_unique = sizes.take(ranks) == 1
+    needed = np.flatnonzero(np.append(~(is_unique & np.roll(is_unique, 1))[:-1], True))
+    is_needed_rank = np.bincount(ranks[needed], minlength=len(sizes)) > 0
+    order = np.empty(len(ranks), np.int64)
+    order[np.cumsum(sizes).take(ranks) - 1] = np.arange(len(ranks))
+    order[np.repeat(is_needed_rank, sizes)] = needed[suffix_array(np.cumsum(is_needed_rank)[ranks[needed]] - 1)]
+    return order
+
+
 def _is_smaller_than_next(text: np.ndarray) -> np.ndarray:
     """Classify the suffixes. In a run of equal symbols, the symbol after the run decides for all."""
     run_ends = np.flatnonzero(text[:-1] != text[1:])
@@ -52,7 +68,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, bucket_sizes: np.ndarray, see
     """Put the seeds in their buckets, induce the larger suffixes from the left and the smaller from the right."""
     bucket_ends = np.cumsum(bucket_sizes)
     bucket_starts = bucket_ends - bucket_sizes
-    larger_sizes = np.bincount(text[~smaller], minlength=len(bucket_sizes))
+    larger_sizes = np.bincount(text.compress(~smaller), minlength=len(bucket_sizes))
     part_sizes = np.column_stack([larger_sizes, bucket_sizes - larger_sizes]).ravel()
     is_larger_slot = np.repeat(np.tile([True, False], len(bucket_sizes)), part_sizes)
     follows_smaller = np.concatenate([[False], smaller[:-1]])
@@ -81,7 +97,7 @@ def _scan(order: np.ndarray, induces: np.ndarray, buckets: np.ndarray, free_slot
         stretch = order[start : start + reach]
         if stretch[gap := stretch.argmin()] == _PENDING:
             stretch = stretch[:gap]
-        _distribute(stretch[induces[stretch]] - 1, buckets, order, free_slots)
+        _distribute(stretch.compress(induces.take(stretch)) - 1, buckets, order, free_slots)
         start += len(stretch)
         reach = min(2 * len(stretch) + 1024, 1 << _STRETCH_BITS)
 
@@ -89,10 +105,11 @@ def _scan(order: np.ndarray, induces: np.ndarray, buckets: np.ndarray, free_slot
 def _distribute(suffixes: np.ndarray, buckets: np.ndarray, order: np.ndarray, free_slots: np.ndarray) -> None:
     """Append a bounded number of suffixes to their buckets, keeping their order within each."""
     arrival = np.arange(len(suffixes))
-    keys = np.sort(buckets[suffixes].astype(np.int64) << _STRETCH_BITS | arrival)
+    keys = buckets.take(suffixes).astype(np.int64) << _STRETCH_BITS | arrival
+    keys.sort()
     bucket = keys >> _STRETCH_BITS
-    slots = np.maximum.accumulate(free_slots[bucket] - arrival) + arrival
-    order[slots] = suffixes[keys & ((1 << _STRETCH_BITS) - 1)]
+    slots = np.maximum.accumulate(free_slots.take(bucket) - arrival) + arrival
+    order[slots] = suffixes.take(keys & ((1 << _STRETCH_BITS) - 1))
     free_slots[bucket] = slots + 1
 
 
@@ -107,14 +124,15 @@ def _substring_ranks(text: np.ndarray, seeds: np.ndarray, ascending: np.ndarray)
     return ranks
 
 
-def _match_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
+def _match_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray, limit: np.ndarray | None) -> np.ndarray:
     """How far the text agrees from each pair of different positions, up to a limit."""
-    lengths, limit = np.zeros(len(left), np.int64), np.broadcast_to(limit, len(left))
+    lengths = np.zeros(len(left), np.int64)
     active, step = np.arange(len(left)), 0
     while active.size:
         rest = text[step:]
-        active = active[rest[left[active]] == rest[right[active]]]
+        active = active.compress(rest.take(left.take(active)) == rest.take(right.take(active)))
         step += 1
         lengths[active] = step
-        active = active[limit[active] > step]
+        if limit is not None:
+            active = active.compress(limit.take(active) > step)
     return lengths
