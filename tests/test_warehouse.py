@@ -73,7 +73,7 @@ def test_a_build_stops_at_its_first_failure(spark, store):
 
     with pytest.raises(OSError):
         build_warehouse(store, frame(spark, RECORDS), fail_after_the_fact)
-    assert finished == ["dimensions", "fact"] and not store.snapshot()
+    assert finished == ["raw", "dimensions", "fact"] and not store.snapshot()
 
 
 def test_staging_has_one_load_time_in_every_read(spark, awkward_tables):
