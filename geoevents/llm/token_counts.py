@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geoevents.llm.pieces import BATCH_BYTES, count_by_piece
 from geoevents.llm.text import utf8
-from geoevents.llm.tokenizer_files import TokenizerFile
+from geoevents.llm.tokenizer_files import open_tokenizer
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -17,15 +17,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, batch_bytes: int = BATCH_
     No tokens are added, and special strings inside a text count as their one token. Work proceeds in batches of
     about ``batch_bytes``; texts are split at safe boundaries, so a long one spans several. There is no shuffle.
     A null or empty text has 0 tokens, and each row is counted on its own.
+
+    A ``.model`` file is read by ``sentencepiece``, which gets whole texts and takes special strings as plain text.
     """
-    definition = TokenizerFile(docs.sparkSession, tokenizer_file)
+    definition = open_tokenizer(docs.sparkSession, tokenizer_file)
 
     @F.arrow_udf("long")
     def token_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = definition.load()
+        encode = definition.encoder()
 
         def lengths(texts: list[str]) -> pa.Array:
-            return pa.array(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)), pa.int64())
+            return pa.array(map(len, encode(texts)), pa.int64())
 
         return count_by_piece(batches, lengths, definition.cuttable, batch_bytes)
 

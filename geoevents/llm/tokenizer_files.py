@@ -1,9 +1,12 @@
-"""Tokenizer definitions in the JSON format of the ``tokenizers`` library, shared with the executors."""
+"""Tokenizer files of the ``tokenizers`` and ``sentencepiece`` libraries, shared with the executors."""
 
 import json
 import os
+from collections.abc import Callable, Iterable, Sized
+from functools import partial
 
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from geoevents.llm.pieces import survives_cuts
@@ -23,6 +26,8 @@ _WORD_SPLIT = {
     "invert": True,
 }
 
+BatchEncoder = Callable[[list[str]], Iterable[Sized]]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -46,6 +51,29 @@ class TokenizerFile:
         tokenizer.no_padding()
         return tokenizer
 
+    def encoder(self) -> BatchEncoder:
+        """A function from texts to their tokens, with none added."""
+        return partial(self.load().encode_batch_fast, add_special_tokens=False)
+
+
+class SentencePieceFile:
+    """A model that is read once and broadcast. Its pieces may span punctuation and white space, so texts stay whole."""
+
+    cuttable = False
+
+    def __init__(self, spark: SparkSession, path: str):
+        with open(path, "rb") as file:
+            self._model = spark.sparkContext.broadcast(file.read())
+
+    def encoder(self) -> BatchEncoder:
+        """A function from texts to their tokens, with none added."""
+        return partial(SentencePieceProcessor(model_proto=self._model.value).encode, num_threads=1)
+
+
+def open_tokenizer(spark: SparkSession, path: str) -> TokenizerFile | SentencePieceFile:
+    """A SentencePiece model if the name ends in ``.model``, and otherwise a JSON definition."""
+    return SentencePieceFile(spark, path) if os.fspath(path).endswith(".model") else TokenizerFile(spark, path)
+
 
 def has_plain_added_tokens(definition: dict) -> bool:
     """Whether each special string is matched as it stands, wherever it stands, and no safe cut divides it."""

@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from geoevents.llm.bpe import decode_ids, encode_and_decode, encode_texts
@@ -43,6 +44,14 @@ def test_counts_of_split_texts_equal_those_of_whole_texts(spark, rows, name):
     assert Counter(checked_rows(counted, "doc_id", "n_bytes", "n_tokens")) == Counter(expected)
 
 
+def test_counts_with_a_sentencepiece_model_equal_the_librarys(spark, rows):
+    path = tokenizer_path("piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    counted = count_tokens(documents(spark, rows), path, batch_bytes=3000)
+    expected = [(doc_id, len(model.encode(text or ""))) for doc_id, text in rows]
+    assert Counter(checked_rows(counted, "doc_id", "n_tokens")) == Counter(expected)
+
+
 def test_a_tokenizer_without_safe_cuts_gets_whole_texts_and_no_truncation(spark, tmp_path, byte_tokenizer):
     definition = json.loads(byte_tokenizer.to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True
