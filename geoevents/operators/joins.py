@@ -40,23 +40,35 @@ def look_up_salted(rows: DataFrame, table: DataFrame, key: str, hot_share: float
     return salted.join(copied, [key, "lane"], "left").drop("lane")
 
 
-def join_in_lanes(left: DataFrame, right: DataFrame, on: Sequence[str], lane_rows: int) -> DataFrame:
-    """Many-to-many inner join in which no left row meets much more than ``lane_rows`` right rows in one task.
+class Lanes:
+    """The right side of many-to-many joins, in which no left row meets much more than ``lane_rows`` rows in one task.
 
     Adaptive execution measures skew by input bytes and misses a key that is small going in and
     huge coming out. So the right rows of a crowded key are salted into lanes, and the left rows
-    are copied to each lane. Both sides are read twice and should be cheap to read.
+    are copied to each lane. The keys are counted once, however many joins follow.
     """
-    sizes = right.groupBy(*on).agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
-    crowded, crowded_keys = materialize_with(sizes.where("lanes > 1"), F.count("*"))
-    if not crowded_keys:
-        return left.join(right, list(on))
-    lanes = F.coalesce("lanes", F.lit(1))
-    salted = right.join(crowded, list(on), "left").withColumn("lane", F.pmod(F.xxhash64(*right.columns), lanes))
-    copied = left.join(crowded, list(on), "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    copied, salted = (spread(side.drop("lanes"), *on, "lane") for side in (copied, salted))
-    # Spark's size estimate doesn't know of the copies, so it must not decide on a broadcast.
-    return copied.hint("merge").join(salted, [*on, "lane"]).drop("lane")
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], lane_rows: int):
+        self.rows, self._on = rows, list(on)
+        sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
+        self._crowded, self._crowded_keys = materialize_with(sizes.where("lanes > 1"), F.count("*"))
+
+    def join(self, left: DataFrame) -> DataFrame:
+        """The inner join of ``left`` with these rows."""
+        if not self._crowded_keys:
+            return left.join(self.rows, self._on)
+        lanes = F.coalesce("lanes", F.lit(1))
+        own_lane, every_lane = F.pmod(F.xxhash64(*self.rows.columns), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
+        salted = self.rows.join(self._crowded, self._on, "left").withColumn("lane", own_lane)
+        copied = left.join(self._crowded, self._on, "left").withColumn("lane", every_lane)
+        copied, salted = (spread(side.drop("lanes"), *self._on, "lane") for side in (copied, salted))
+        # Spark's size estimate doesn't know of the copies, so it must not decide on a broadcast.
+        return copied.hint("merge").join(salted, [*self._on, "lane"]).drop("lane")
+
+
+def join_in_lanes(left: DataFrame, right: DataFrame, on: Sequence[str], lane_rows: int) -> DataFrame:
+    """A single join through :class:`Lanes`. The right side is read twice and should be cheap to read."""
+    return Lanes(right, on, lane_rows).join(left)
 
 
 def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

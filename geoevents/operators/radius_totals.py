@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.sphere import arc_km, bounding_box, chord, chord_of, chord_range
-from geoevents.operators.joins import join_in_lanes
+from geoevents.operators.joins import Lanes
 from geoevents.operators.projection import union_all
 from geoevents.operators.proximity import VOXEL, in_voxels_around, search_side, voxel_of
 from geoevents.operators.scratch import materialize, materialize_with
@@ -25,6 +25,8 @@ PROBES_PER_LANE = 256
 _CUT_BITS = 3
 _FINEST_SIDE_KM = 1e-5
 
+Measures = Mapping[str, Callable[[str], Column]]
+
 
 class _Level(NamedTuple):
     """The content of one level's voxels: points where there are few, else the next level's boxes."""
@@ -37,7 +39,7 @@ def totals_within(
     probes: DataFrame,
     points: DataFrame,
     radius_km: float,
-    measures: Mapping[str, Callable[[str], Column]],
+    measures: Measures,
     groups: Sequence[str] = (),
     leaf_points: int = LEAF_POINTS,
 ) -> DataFrame:
@@ -48,26 +50,45 @@ def totals_within(
     such as ``F.sum``. ``groups`` are non-null columns that keep points apart. A probe that has
     such a column searches that group only; otherwise it gets an answer for each group.
     """
+    frontier = _in_lanes(in_voxels_around(probes, radius_km, search_side(radius_km)), groups)
+    return _search(frontier, points, radius_km, measures, groups, leaf_points)
+
+
+class StandingProbes:
+    """Probes that ask again and again, as in a stream. Their voxels are stored, and their crowds counted, only once."""
+
+    def __init__(self, probes: DataFrame, radius_km: float, groups: Sequence[str] = ()):
+        self._radius_km, self._groups = radius_km, groups
+        self._frontier = _in_lanes(materialize(in_voxels_around(probes, radius_km, search_side(radius_km))), groups)
+
+    def totals(self, points: DataFrame, measures: Measures, leaf_points: int = LEAF_POINTS) -> DataFrame:
+        """What :func:`totals_within` gives for these points."""
+        return _search(self._frontier, points, self._radius_km, measures, self._groups, leaf_points)
+
+
+def _in_lanes(probes: DataFrame, groups: Sequence[str]) -> Lanes:
+    return Lanes(probes, [*VOXEL, *(name for name in groups if name in probes.columns)], PROBES_PER_LANE)
+
+
+def _search(
+    frontier: Lanes, points: DataFrame, radius_km: float, measures: Measures, groups: Sequence[str], leaf_points: int
+) -> DataFrame:
     aggregates = [aggregate(name).alias(name) for name, aggregate in measures.items()]
-    answer = [name for name in dict.fromkeys([*probes.columns, *groups]) if name != "origin"]
+    answer = [name for name in dict.fromkeys([*frontier.rows.columns, *groups]) if name not in ("origin", *VOXEL)]
     in_reach = F.col("near") <= chord_of(radius_km)
 
-    frontier = in_voxels_around(probes, radius_km, search_side(radius_km))
     parts = []
     for level in _levels(points, search_side(radius_km), groups, aggregates, leaf_points):
-        on = [*VOXEL, *(name for name in groups if name in frontier.columns)]
-        pairs = join_in_lanes(level.points, frontier, on, PROBES_PER_LANE)
-        parts.append(pairs.withColumn("near", chord("origin", "point")).where(in_reach))
+        parts.append(frontier.join(level.points).withColumn("near", chord("origin", "point")).where(in_reach))
         if level.boxes is not None:
             near, far = chord_range("origin", "box")
-            met = join_in_lanes(level.boxes, frontier, on, PROBES_PER_LANE)
-            met = met.withColumns({"near": near, "far": far}).where(in_reach)
+            met = frontier.join(level.boxes).withColumns({"near": near, "far": far}).where(in_reach)
             # A box wholly in reach is still opened if it may hold the nearest point.
             nearest_at_most = F.min("far").over(Window.partitionBy(*answer))
             settled = (F.col("far") <= chord_of(radius_km)) & (F.col("near") > nearest_at_most)
             met = materialize(met.select(*answer, "origin", "child.*", "near", settled.alias("settled"), *measures))
             parts.append(met.where("settled"))
-            frontier = met.where("not settled").select(*answer, "origin", *VOXEL)
+            frontier = _in_lanes(met.where("not settled").select(*answer, "origin", *VOXEL), groups)
     found = union_all(part.select(*answer, "near", *measures) for part in parts)
     return found.groupBy(*answer).agg(*aggregates, arc_km(F.min("near")).alias("nearest_km"))
 

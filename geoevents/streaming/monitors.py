@@ -17,7 +17,7 @@ from geoevents.functions.sphere import point_in_space
 from geoevents.insurance.sites import HAZARD_RADIUS_KM
 from geoevents.operators.joins import look_up
 from geoevents.operators.projection import sums
-from geoevents.operators.radius_totals import totals_within
+from geoevents.operators.radius_totals import StandingProbes
 from geoevents.operators.scratch import materialize
 from geoevents.plans import marts, tallies
 from geoevents.plans.records import (
@@ -70,7 +70,7 @@ def site_alerts(feed: DataFrame, sites: DataFrame, radius_km: float = HAZARD_RAD
     """Keep one alert per site and day on which hazards were reported within the radius."""
     key = ["site_id", "alert_date"]
     watched = materialize(on_globe(sites).select("site_id", *LOCATION))
-    probes = materialize(positions(watched))
+    probes = StandingProbes(positions(watched), radius_km, ["alert_date"])
 
     def combine(alerts: DataFrame) -> DataFrame:
         return alerts.groupBy(*key).agg(*sums("message_count"), F.min("nearest_km").alias("nearest_km"))
@@ -78,7 +78,7 @@ def site_alerts(feed: DataFrame, sites: DataFrame, radius_km: float = HAZARD_RAD
     def apply(draft: Draft, reports: DataFrame) -> None:
         spots = reports.groupBy("alert_date", *LOCATION).agg(F.count("*").alias("message_count"))
         points = spots.select("alert_date", "message_count", point_in_space().alias("point"))
-        nearby = totals_within(probes, points, radius_km, {"message_count": F.sum}, ["alert_date"])
+        nearby = probes.totals(points, {"message_count": F.sum})
         alerts = look_up(watched, nearby, LOCATION, "inner").select(*key, "message_count", "nearest_km")
         draft.fold(ALERTS, materialize(alerts), ["alert_date", "site_id"], combine)
 

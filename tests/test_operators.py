@@ -17,10 +17,10 @@ from geoevents.operators.nearest import NearestIndex
 from geoevents.operators.ordering import along_sequences, top_overall, with_position
 from geoevents.operators.projection import literal_table
 from geoevents.operators.proximity import pairs_within
-from geoevents.operators.radius_totals import totals_within
+from geoevents.operators.radius_totals import StandingProbes, totals_within
 from geoevents.operators.scratch import materialize, scratch_scope, shared_folder
 from tests.awkward import near_a_town
-from tests.support import assert_same_rows, distance_km, linked_sets, rows_of
+from tests.support import assert_same_rows, distance_km, linked_sets, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -123,6 +123,18 @@ def test_totals_within_a_radius_through_several_levels_of_crowds(spark, monkeypa
     assert_same_rows(rows_of(found, "id", "kind", "number", "nearest_km"), expected)
 
 
+def test_standing_probes_answer_each_batch_without_being_spread_again(spark, monkeypatch):
+    monkeypatch.setattr("geoevents.operators.radius_totals.PROBES_PER_LANE", 4)
+    probes, spreading = scattered(6, 60), "explode(sequence(FLOOR"
+    assert spreading in plan_of(totals_within(probe_frame(spark, probes), point_frame(spark, probes), 20, {}))
+    standing = StandingProbes(probe_frame(spark, probes), 20)
+    for points in (scattered(10, 200), scattered(11, 50), []):
+        found = standing.totals(point_frame(spark, points), {"number": F.sum})
+        reached = [[at for at, point in enumerate(points) if distance_km(probe, point) <= 20] for probe in probes]
+        assert rows_of(found, "id", "number") == [(asker, sum(hits)) for asker, hits in enumerate(reached) if hits]
+        assert spreading not in plan_of(found)
+
+
 @pytest.mark.parametrize(
     ("point_count", "groups", "radius_km"), [(900, [], math.inf), (900, ["kind"], 10), (2, [], math.inf)]
 )
