@@ -4,7 +4,8 @@ A quoted line starts with one ``>`` per level, and a *passage* is a run of lines
 lines of all passages are normalised and hashed. Each hash in a quote is joined to the first message of the
 conversation that wrote it as its own text, so a quote may be shortened, wrapped anew or changed in case.
 
-Everything here is built from Spark's own functions, and no conversation has to fit one task.
+Texts are parsed where they are read. Linking and ordering move only hashes and numbers, and a message's own text
+is joined back at the end. Everything here is built from Spark's own functions, and no conversation has to fit one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from geoevents.llm.documents import stored
 from geoevents.llm.reply_order import depth_first_order
 from geoevents.llm.text import indices, let, matches, or_empty
 from geoevents.operators.joins import look_up
-from geoevents.operators.ordering import along_sequences
+from geoevents.operators.ordering import numbered
+from geoevents.operators.projection import with_columns_once
 from geoevents.operators.scratch import materialize
 
 PART_MESSAGES = 256
@@ -40,7 +42,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     Rows with a null ``conv_id`` form one conversation. Null turns come last, and messages with equal turns are
     ordered by role and a hash of their text.
     """
-    return _linked(messages.select("conv_id", "turn", "role", or_empty("text").alias("text")).distinct())
+    return _linked(messages.select("conv_id", "turn", "role", or_empty("text").alias("text")))
 
 
 def format_conversations(messages: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
@@ -83,59 +85,66 @@ def passages(text: Column | str) -> Column:
 
 @stored
 def _linked(messages: DataFrame) -> DataFrame:
-    keyed = messages.select(
-        F.struct("conv_id").alias("thread"),
-        F.isnull("turn").alias("undated"),
-        "turn",
-        "role",
-        F.sha2("text", 256).alias("digest"),
-        passages("text").alias("passages"),
+    parsed = materialize(_parsed(messages))
+    counted, _ = numbered(parsed.select("message", "passages").distinct(), ["message"], "node")
+    nodes = counted.select("*", F.struct("message.conv_id").alias("thread"), "message.turn")
+
+    place = ["thread", "node"]
+    before = nodes.select("thread", F.struct("node", "turn").alias("previous"), (F.col("node") + 1).alias("node"))
+    sourced = nodes.join(before, place, "left").join(_quote_sources(nodes), place, "left")
+    answered, quotes = F.coalesce("quoted", "previous"), F.coalesce("quotes", F.array())
+    replies = materialize(sourced.select(*place, "message", answered.alias("answered"), quotes.alias("quotes")))
+
+    ordered = replies.join(depth_first_order(replies.selectExpr(*place, "answered.node as parent")), place)
+    own_texts = parsed.select("message", "text").dropDuplicates(["message"])
+    return own_texts.join(ordered, "message").selectExpr(
+        "message.conv_id",
+        "position",
+        "message.turn",
+        "message.role",
+        "text",
+        "answered.turn as parent_turn",
+        "depth",
+        "quotes",
     )
-    counted = along_sequences(materialize(keyed), "thread", ["undated", "turn", "role", "digest"], F.lit(1), F.lit(1))
-    numbered = materialize(counted.selectExpr("thread", "running_total - 1 as node", "turn", "role", "passages"))
 
-    sourced = numbered.join(_quote_sources(numbered), ["thread", "node"], "left")
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """The key that identifies and orders a ``message``, its own ``text``, and its hashed ``passages``."""
+
+    def hashed(passage: Column) -> Column:
+        return F.struct(passage["level"].alias("level"), _units(passage["lines"]).alias("units"))
+
+    key = F.struct("conv_id", F.isnull("turn").alias("undated"), "turn", "role", F.xxhash64("text").alias("hash"))
     own_lines = F.flatten(F.filter("passages", lambda passage: passage["level"] == 0)["lines"])
-    replies = materialize(
-        sourced.select(
-            "thread",
-            "node",
-            F.coalesce("quoted", F.when(F.col("node") > 0, F.col("node") - 1)).alias("parent"),
-            "turn",
-            "role",
-            F.btrim(F.concat_ws("\n", own_lines), F.lit("\n")).alias("text"),
-            F.coalesce("quotes", F.array()).alias("quotes"),
-        )
-    )
-    parents = replies.selectExpr("thread", "node as parent", "turn as parent_turn")
-    ordered = replies.join(depth_first_order(replies.select("thread", "node", "parent")), ["thread", "node"])
-    return ordered.join(parents, ["thread", "parent"], "left").select(
-        "thread.conv_id", "position", "turn", "role", "text", "parent_turn", "depth", "quotes"
+    return with_columns_once(messages, passages=passages("text")).select(
+        key.alias("message"),
+        F.btrim(F.concat_ws("\n", own_lines), F.lit("\n")).alias("text"),
+        F.transform("passages", hashed).alias("passages"),
     )
 
 
 def _quote_sources(messages: DataFrame) -> DataFrame:
-    """For each message with quotes: the list of ``quotes``, and the ``quoted`` node that it answers, if any."""
+    """For each message with quotes: the list of ``quotes``, and the node and turn of the ``quoted`` one, if any."""
     parts = messages.select("thread", "node", "turn", F.posexplode("passages").alias("part", "passage"))
-    hashed = materialize(parts.select("thread", "node", "turn", "part", "passage.level", _units().alias("units")))
-    units = hashed.select("thread", "node", "turn", "part", "level", F.inline_outer("units"))
+    units = parts.select("thread", "node", "turn", "part", "passage.level", F.inline_outer("passage.units"))
     first_written = F.min(F.struct("node", "turn")).alias("source")
     origins = units.where("level = 0").groupBy("thread", "hash").agg(first_written)
-    matched = look_up(units.where("level > 0"), origins, ["thread", "hash"])
+    # A message has no more matches than its text has sentences and lines, so one shuffle serves all three aggregates.
+    matched = look_up(units.where("level > 0"), origins, ["thread", "hash"]).repartition("thread", "node")
     earlier = F.when(F.col("source.node") < F.col("node"), F.col("source")).alias("source")
     votes = matched.groupBy("thread", "node", "part", "level", earlier).agg(F.sum("length").alias("length"))
     best = F.max(F.struct(F.isnotnull("source").alias("linked"), "length", "source"))["source"]
     sources = votes.groupBy("thread", "node", "part", "level").agg(best.alias("source"))
     quote = F.struct("part", F.struct("level", F.col("source.turn").alias("source_turn")).alias("quote"))
-    outermost = F.when(F.isnotnull("source"), F.struct((-F.col("level")).alias("height"), "source.node"))
+    outermost = F.when(F.isnotnull("source"), F.struct((-F.col("level")).alias("height"), "source"))
     return sources.groupBy("thread", "node").agg(
-        F.sort_array(F.collect_list(quote))["quote"].alias("quotes"), F.max(outermost)["node"].alias("quoted")
+        F.sort_array(F.collect_list(quote))["quote"].alias("quotes"), F.max(outermost)["source"].alias("quoted")
     )
 
 
-def _units() -> Column:
+def _units(lines: Column) -> Column:
     """The ``hash`` and ``length`` of each distinct sentence and line of a passage, reduced to letters and digits."""
-    lines = F.col("passage.lines")
     texts = F.concat(F.split(F.concat_ws(" ", lines), _SENTENCE_END), lines)
     bare = F.transform(texts, lambda text: F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", ""))
     distinct = F.array_remove(F.array_distinct(bare), "")

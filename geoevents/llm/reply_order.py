@@ -3,7 +3,7 @@
 A walk around a tree enters and leaves each node once. Each of these steps knows the step before it, which makes
 the walk a linked list, and pointer jumping ranks that list in a logarithmic number of joins. No two steps point
 to the same one, so the joins have no hot key. (After Tarjan and Vishkin, "An efficient parallel biconnectivity
-algorithm", 1985.)
+algorithm", 1985.) The walk around a small tree fits one array, and is laid out there without any join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,19 +14,46 @@ from geoevents.operators.ordering import along_sequences
 from geoevents.operators.projection import union_all
 from geoevents.operators.scratch import materialize, materialize_with
 
+ROW_NODES = 256
 
-def depth_first_order(nodes: DataFrame) -> DataFrame:
+
+def depth_first_order(nodes: DataFrame, row_nodes: int = ROW_NODES) -> DataFrame:
     """``thread``, ``node``, ``position`` and ``depth``, both from 0. Children follow in the order of their numbers.
 
-    The stored rows have a non-null ``thread``, a ``node`` number within it, and a ``parent``, null for its one root.
+    The stored rows have a non-null ``thread``, a ``node`` number within it, and a lower number as ``parent``, null for
+    its one root. No more than ``row_nodes`` nodes are ever gathered in a row; this bound does not affect the result.
     """
-    steps, longest = materialize_with(_walk(nodes), F.max("walk_length"))
-    finished, reach = [], 1
+    lengths = nodes.groupBy("thread").agg((2 * F.count("*")).alias("walk_length"))
+    large, longest = materialize_with(lengths.where(F.col("walk_length") > 2 * row_nodes), F.max("walk_length"))
+    orders = [_order_in_rows(nodes.join(large, "thread", "left_anti"))]
+    if longest:
+        orders.append(_order_by_jumps(materialize(nodes.join(large, "thread")), longest))
+    return union_all(orders)
+
+
+def _order_in_rows(nodes: DataFrame) -> DataFrame:
+    """Each node in turn is its parent's youngest child, so its two steps go just before the parent is left."""
+
+    def visit(walk: Column, member: Column) -> Column:
+        at = F.coalesce(F.array_position(walk, 2 * member["parent"] + 1), F.lit(1)).cast("int")
+        return F.array_insert(F.array_insert(walk, at, 2 * member["node"] + 1), at, 2 * member["node"])
+
+    trees = nodes.groupBy("thread").agg(F.sort_array(F.collect_list(F.struct("node", "parent"))).alias("members"))
+    walk = F.aggregate("members", F.array().cast("array<bigint>"), visit)
+    steps = F.transform(walk, lambda step, rank: F.struct(step.alias("step"), rank.alias("rank")))
+    entries = F.posexplode(F.filter(steps, lambda ranked: ranked["step"] % 2 == 0)).alias("earlier", "entry")
+    return trees.select("thread", entries).selectExpr(
+        "thread", "entry.step div 2 as node", "bigint(earlier) as position", "2L * earlier - entry.rank as depth"
+    )
+
+
+def _order_by_jumps(nodes: DataFrame, longest: int) -> DataFrame:
+    steps, finished, reach = materialize(_walk(nodes)), [], 1
     while reach < longest:
         steps = materialize(_jump(steps.where(F.col("walk_length") > reach)))
         reach *= 2
         finished.append(steps.where(F.col("walk_length") <= reach))
-    entries = union_all(finished or [steps]).where("step % 2 = 0")
+    entries = union_all(finished).where("step % 2 = 0")
     return entries.selectExpr(
         "thread", "step div 2 as node", "entered - 1 as position", "entered - exited - 1 as depth"
     )
@@ -42,12 +69,11 @@ def _walk(nodes: DataFrame) -> DataFrame:
     broods = nodes.select("*", F.struct("thread", "parent").alias("brood"), (-F.col("node")).alias("backwards"))
     with_elder = along_sequences(broods, "brood", ["backwards"], tally=F.lit(1), carried=F.col("node"))
     youngest = nodes.groupBy("thread", "parent").agg(F.max("node").alias("youngest"))
-    lengths = nodes.groupBy("thread").agg((2 * F.count("*")).alias("walk_length"))
     related = look_up(with_elder, youngest.withColumnRenamed("parent", "node"), ["thread", "node"])
     entry = 2 * F.col("node")
     entering = step(entry, F.coalesce(2 * F.col("following") + 1, 2 * F.col("parent")), entered=1)
     leaving = step(entry + 1, F.coalesce(2 * F.col("youngest") + 1, entry), entered=0)
-    return look_up(related, lengths, ["thread"]).select("thread", "walk_length", F.inline(F.array(entering, leaving)))
+    return related.select("thread", "walk_length", F.inline(F.array(entering, leaving)))
 
 
 def _jump(steps: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from geoevents.llm.quotations import format_conversations, link_quotations, passages
-from geoevents.llm.reply_order import depth_first_order
+from geoevents.llm.reply_order import ROW_NODES, depth_first_order
 from geoevents.llm.tables import SCHEMAS
 from geoevents.operators.projection import literal_table
 from tests.llm.corpus import prose
@@ -67,7 +68,18 @@ def test_odd_messages_are_formatted_in_bounded_parts(spark):
     assert list(map(tuple, found[-1].messages[0].quotes)) == [(5000, 0)]
 
 
-def test_order_of_deep_wide_and_random_trees_matches_a_plain_walk(spark, spread_out):
+def test_a_conversation_too_long_for_one_row_is_ordered_like_a_short_one(spark):
+    lengths, rows, expected = {1: 6, 2: ROW_NODES + 2}, [], []
+    for conv_id, length in lengths.items():
+        # Each message quotes the one two turns back, so the odd and the even turns form a chain each.
+        rows += [(conv_id, turn, "user", f"> Remark {max(turn - 2, 0)}.\nRemark {turn}.") for turn in range(length)]
+        turns = [0, *range(1, length, 2), *range(2, length, 2)]
+        expected += [(conv_id, position, turn, (turn + 1) // 2) for position, turn in enumerate(turns)]
+    assert rows_of(link_quotations(messages(spark, rows)), "conv_id", "position", "turn", "depth") == expected
+
+
+@pytest.mark.parametrize("row_nodes", [199, 200])
+def test_order_of_deep_wide_and_random_trees_matches_a_plain_walk(spark, spread_out, row_nodes):
     dice = random.Random(0)
     shapes = {"deep": lambda node: node - 1, "wide": lambda node: 0, "random": dice.randrange}
     rows = [(thread, node, pick(node) if node else None) for thread, pick in shapes.items() for node in range(200)]
@@ -83,7 +95,7 @@ def test_order_of_deep_wide_and_random_trees_matches_a_plain_walk(spark, spread_
             waiting += [(child, depth + 1) for child in reversed(children[thread, node])]
             position += 1
     nodes = literal_table(spark, rows, "thread string, node bigint, parent bigint")
-    assert rows_of(depth_first_order(nodes)) == sorted(expected)
+    assert rows_of(depth_first_order(nodes, row_nodes)) == sorted(expected)
 
 
 def test_no_messages_give_no_conversations(spark):
