@@ -4,6 +4,7 @@ import math
 import os
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -49,9 +50,8 @@ def run_duckdb(folder: str, statement: str) -> pa.Table:
     """The result of a statement over the input tables in a folder."""
     with duckdb.connect() as database:
         database.execute("set TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = table_path(folder, name)
-            database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
