@@ -5,6 +5,7 @@ from importlib.resources import files
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geoevents.operators.projection import literal_table
 
@@ -33,6 +34,30 @@ NAMES = {
     "Zlib": (),
 }
 
+# The canonical digests of long licences, from their texts as Debian ships them. Where a licence has two, the first
+# is that of the whole text, and the second stops after "END OF TERMS AND CONDITIONS", without the appendix.
+LONG_TEXT_DIGESTS = {
+    "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2": "Apache-2.0",
+    "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa": "Apache-2.0",
+    "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c": "Artistic-1.0-Perl",
+    "c61063825d06577bee1bbffaf864a7cb3636db3bb42b09c37fcbea6ed0da3572": "CC0-1.0",
+    "9b397e9113f0abd5366afd5425d3a2bd37395d0cb87763e970c899927e780552": "GFDL-1.2",
+    "db7da6d545ee8eb702ff43c7f37197f09bdd69ba2d8c51c5b89b169414fa91ff": "GFDL-1.3",
+    "16e91b3c19b3e9e825d57834c75d5ebcbf7cf0fa05dc2697ef1e904212c0c644": "GPL-1.0",
+    "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b": "GPL-1.0",
+    "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68": "GPL-2.0",
+    "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017": "GPL-2.0",
+    "4cbf3512a0b691bd4fb622d518113cf4fd518b613f2ed6d313325ce7b9bffba1": "GPL-3.0",
+    "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903": "GPL-3.0",
+    "5428ef1d5d85c5a8ef03377ec089a724ab103ab5d423ae73c67300ef6a93e6af": "LGPL-2.0",
+    "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674": "LGPL-2.0",
+    "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c": "LGPL-2.1",
+    "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9": "LGPL-2.1",
+    "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98": "LGPL-3.0",
+    "cd0828ca197df301a180b07166d24f5f1589f29b3cdcbb064547da36b3897141": "MPL-1.1",
+    "e9af5613d12178ca32b91b2ade7529235ddbb410b0f44d3d1f6d47044bf9c363": "MPL-2.0",
+}
+
 # The parts of a one-line notice that come before the licence's name.
 SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is")
 VERBS = ("licensed under", "released under", "distributed under", "available under")
@@ -40,8 +65,16 @@ ARTICLES = ("", "a", "the", "the terms of the")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text``: the full texts and standard headers in ``license_texts``, and one-line notices."""
-    return literal_table(spark, [*_full_texts(), *_notices()], "license string, text string")
+    """``license``, with the ``text`` of a short licence, header or notice, or a long one's ``canonical_sha256``."""
+    digests = ((identifier, None, digest) for digest, identifier in LONG_TEXT_DIGESTS.items())
+    entries = [*_full_texts(), *_notices(), *digests]
+    return literal_table(spark, entries, "license string, text string, canonical_sha256 string")
+
+
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder with one text per licence, named after it: ``MIT`` or ``MIT.txt``."""
+    name = F.regexp_replace(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))), r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))
 
 
 def _titles(identifier: str) -> list[str]:

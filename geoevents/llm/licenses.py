@@ -65,9 +65,10 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """Add the text's ``canonical_sha256``, the ``license`` that the entire text is, and all ``licenses`` in it.
 
     Besides the entire text, each entire paragraph and line is looked up, which finds notices in longer documents.
-    ``catalogue`` has ``license`` and ``text``, by default those of :func:`known_licenses`. If several licences
-    share a text, all are listed, and ``license`` is the first by name. Catalogue rows without a name or without
-    words are ignored, so a null or empty text matches nothing. Repeated rows get the same result.
+    ``catalogue`` has ``license`` and ``text``, by default those of :func:`known_licenses`; a row may give its
+    ``canonical_sha256`` in place of the text. If several licences share a text, all are listed, and ``license`` is
+    the first by name. Catalogue rows without a name or without words are ignored, so a null or empty text matches
+    nothing. Repeated rows get the same result.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
     return attach(docs, _findings(docs, catalogue), "inner")
@@ -80,7 +81,8 @@ def canonical_digest(text: Column | str) -> Column:
 
 @stored
 def _findings(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    named = catalogue.dropna(subset="license").select("license", canonical_digest("text").alias("digest"))
+    given = F.col("canonical_sha256") if "canonical_sha256" in catalogue.columns else F.lit(None)
+    named = catalogue.select("license", F.coalesce(given, canonical_digest("text")).alias("digest")).dropna()
     known, digests = materialize_with(named.where(F.col("digest") != F.sha2(F.lit(""), 256)).distinct(), F.count("*"))
     lined = with_columns_once(docs.select(doc_key().alias("doc_key"), "text"), lines=_canonical_lines("text"))
     paragraphs = F.transform(F.split(F.concat_ws("\n", "lines"), "\n\n"), lambda part: F.replace(part, F.lit("\n")))

@@ -4,15 +4,20 @@ import hashlib
 import textwrap
 from collections import Counter
 from importlib.resources import files
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from geoevents.llm.license_catalogue import LONG_TEXT_DIGESTS, read_licenses
 from geoevents.llm.licenses import scan_licenses
 from geoevents.llm.queries import license_findings
 from geoevents.operators.projection import literal_table
 from tests.llm.corpus import checked_rows, documents, odd_rows, prose, sample_rows
 from tests.support import rows_of
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def license_text(identifier: str) -> str:
     return (files("geoevents.llm") / "license_texts" / f"{identifier}.txt").read_text()
@@ -40,6 +45,28 @@ def test_reworded_layout_matches_and_changed_terms_do_not(spark):
     assert [row[1:] for row in found] == cases
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
+def test_long_licences_match_in_any_layout_with_or_without_their_appendix(spark):
+    cases = []
+    for identifier in dict.fromkeys(LONG_TEXT_DIGESTS.values()):
+        names = identifier, identifier.removesuffix(".0"), identifier.partition("-")[0]
+        text = next(filter(Path.exists, map(SYSTEM_LICENSES.joinpath, names))).read_text()
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        commented = textwrap.indent(text.upper().replace("LICENSE ", "LICENCE "), "# ")
+        cases += [(commented, identifier), (terms + end, identifier), (f"{text}\nNot on Sundays.", None)]
+    found = rows_of(scan_licenses(documents(spark, enumerate(text for text, _ in cases))), "doc_id", "license")
+    assert found == list(enumerate(identifier for _, identifier in cases))
+
+
+def test_a_folder_of_texts_or_a_table_of_digests_is_a_catalogue(spark, tmp_path):
+    (tmp_path / "House rules 1.0+.txt").write_text("Keep it dry.\nBring it back.\n")
+    docs = documents(spark, [(1, "KEEP IT DRY; bring it back!"), (2, "Keep it wet.")])
+    found = scan_licenses(docs, read_licenses(spark, str(tmp_path)))
+    digests = found.selectExpr("license", "string(null) as text", "canonical_sha256")
+    for result in (found, scan_licenses(docs, digests)):
+        assert rows_of(result, "doc_id", "license") == [(1, "House rules 1.0+"), (2, None)]
+
+
 def test_odd_rows_against_an_odd_catalogue_too_large_to_broadcast(spark, spread_out, monkeypatch):
     monkeypatch.setattr("geoevents.llm.licenses.MAX_BROADCAST_DIGESTS", 1)
     entries = [("B", "Two words!"), ("A", "two WORDS"), ("A", "two words"), ("Blank", "..."), ("C", None), (None, "x")]
