@@ -26,7 +26,8 @@ _LINE = r"(?msd)^```.*?^```[^\n]*|^[^\n]*"
 _QUOTE_MARKS = r"^ {0,3}>[> \t]*+"
 # A line such as "On Monday, Kim wrote:". It belongs to the quote that follows it.
 _ATTRIBUTION = r"(?i)^[^\n]{0,200}\b(?:wrote|writes|schrieb[^\n]{0,80}|a écrit|escribió) ?:\s*+$"
-_SENTENCE_END = r"(?<=[.!?])\s++|(?<=[。！？])"
+_SENTENCE_END = r"[.!?](?=\s)|[。！？]"
+_SIGNS = r"[^\p{L}\p{N}\n]+"
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def passages(text: Column | str) -> Column:
 
     def parsed(line: Column) -> Column:
         level = F.size(matches(F.regexp_extract(line, _QUOTE_MARKS, 0), ">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("content"))
+        marked = F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("content"))
+        return F.when(line.contains(">"), marked).otherwise(F.struct(F.lit(0).alias("level"), line.alias("content")))
 
     def without_attributions(lines: Column) -> Column:
         def introduces_quote(line: Column, at: Column) -> Column:
@@ -145,7 +147,13 @@ def _quote_sources(messages: DataFrame) -> DataFrame:
 
 def _units(lines: Column) -> Column:
     """The ``hash`` and ``length`` of each distinct sentence and line of a passage, reduced to letters and digits."""
-    texts = F.concat(F.split(F.concat_ws(" ", lines), _SENTENCE_END), lines)
-    bare = F.transform(texts, lambda text: F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", ""))
-    distinct = F.array_remove(F.array_distinct(bare), "")
+
+    def with_lines(sentences: Column) -> Column:
+        unwrapped = F.transform(sentences, lambda sentence: F.replace(sentence, F.lit("\n")))
+        return F.concat(unwrapped, F.split(F.concat_ws("", sentences), "\n"))
+
+    sentences = F.split(F.lower(F.concat_ws("\n", lines)), _SENTENCE_END)
+    # Spaces are most of what has to go, and a plain replacement is much cheaper than a pattern's.
+    bare = F.transform(sentences, lambda sentence: F.regexp_replace(F.replace(sentence, F.lit(" ")), _SIGNS, ""))
+    distinct = F.array_remove(F.array_distinct(let(bare, with_lines)), "")
     return F.transform(distinct, lambda text: F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("length")))

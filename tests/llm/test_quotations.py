@@ -55,6 +55,14 @@ def test_replies_follow_what_they_quote(spark):
     ]
 
 
+def test_a_quoted_sentence_or_line_is_linked_in_any_script_and_a_fragment_is_not(spark):
+    written = "Version 2.5 is out. Ο ΔΡΌΜΟΣ ΈΚΛΕΙΣΕ!\tIt rains\nin May. So what\n洞窟は深い。水は冷たい！"
+    quotes = ["version 2.5 is out", "ο δρόμος έκλεισε", "It rains in May", "in may, so what?", "水は冷たい", "5 is out"]
+    rows = [(1, turn, "user", text) for turn, text in enumerate([written, *(f"> {quote}" for quote in quotes)])]
+    found = link_quotations(messages(spark, rows)).selectExpr("turn", "quotes.source_turn").orderBy("turn").collect()
+    assert [row.source_turn for row in found] == [[], [0], [0], [0], [0], [0], [None]]
+
+
 def test_odd_messages_are_formatted_in_bounded_parts(spark):
     long_text = prose(1, 20_000)
     rows = [(None, None, None, None), (None, 0, "user", ""), (1, 0, "user", long_text), (1, 0, "user", long_text)]
