@@ -20,8 +20,8 @@ _TYPED_VIEWS = {
 
 
 def has_sql(query: Callable) -> bool:
-    """Whether SQL can state the query's result."""
-    return _sql_file(query).is_file()
+    """Whether SQL can state the query's result. A query outside any package has no ``sql`` folder."""
+    return "." in query.__module__ and _sql_file(query).is_file()
 
 
 def sql_for(query: Callable) -> str:
