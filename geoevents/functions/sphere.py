@@ -47,7 +47,12 @@ def whole_metres(distance_km: Column) -> Column:
 @cache
 def chord(a: str, b: str) -> Column:
     """The straight distance between two point columns."""
-    return _length(F.col(f"{a}.{axis}") - F.col(f"{b}.{axis}") for axis in AXES)
+    return chord_between(F.col(a), F.col(b))
+
+
+def chord_between(a: Column, b: Column) -> Column:
+    """:func:`chord` for points that have no column name, such as the elements of an array."""
+    return _length(a[axis] - b[axis] for axis in AXES)
 
 
 @cache
@@ -67,9 +72,13 @@ def chord_range(point: str, box: str) -> tuple[Column, Column]:
     return least, greatest
 
 
-def point_between(a: str, b: str, share: Column) -> Column:
-    """The point at a share of the way along the great circle from ``a`` (0) to ``b`` (1), or beyond them."""
-    angle = F.greatest(arc_km(chord(a, b)) / EARTH_RADIUS_KM, F.lit(1e-9))
+def point_between(a: str, b: str, share: Column, distance_km: Column | None = None) -> Column:
+    """The point at a share of the way along the great circle from ``a`` (0) to ``b`` (1), or beyond them.
+
+    A caller that asks for many points of one way can pass the ``distance_km`` between its ends.
+    """
+    distance_km = arc_km(chord(a, b)) if distance_km is None else distance_km
+    angle = F.greatest(distance_km / EARTH_RADIUS_KM, F.lit(1e-9))
     from_a, from_b = (F.sin(part * angle) / F.sin(angle) for part in (1 - share, share))
     return F.struct(*((F.col(f"{a}.{axis}") * from_a + F.col(f"{b}.{axis}") * from_b).alias(axis) for axis in AXES))
 

@@ -1,10 +1,11 @@
 """Exact nearest neighbours, however far away they are and however the points crowd.
 
 The points are sorted along a space-filling curve and cut into runs of equal length, runs of runs,
-and so on. Each run has a bounding box. A probe goes down this hierarchy with two joins per
-level: the first finds out how far its answer can be at most, the second keeps the runs within that
-distance. Both stay in generated code and shuffle only the few runs that are kept. As runs are cut
-by count and not by area, the depth depends on the number of points alone.
+and so on. Each run has a bounding box. The boxes at the root are bounded in number and go to every
+task, where a probe finds its few runs in logarithmic time. Each level below takes two joins: the
+first finds out how far the answer can be at most, the second keeps the runs within that distance.
+A last join brings the points of those runs. As runs are cut by count and not by area, the depth
+depends on the number of points alone.
 """
 
 import math
@@ -14,8 +15,11 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geoevents.functions.sphere import arc_km, bounding_box, chord, chord_of, chord_range, whole_metres
+from geoevents.operators.box_tree import CORNERS, TIE_MARGIN_KM, find_runs, trees_by_group
+from geoevents.operators.chunks import send_with_job
 from geoevents.operators.concurrency import side_by_side
 from geoevents.operators.joins import join_in_lanes
 from geoevents.operators.ordering import numbered, top_per_group
@@ -23,11 +27,12 @@ from geoevents.operators.projection import spread
 from geoevents.operators.scratch import materialize
 
 LEAF_POINTS = 64
-MAX_BRANCHES = 1024
+# A full root is a broadcast of about 20 MB.
+MAX_BRANCHES = 2**17
 PROBES_PER_LANE = 1024
 
-# Distances rank in whole metres, so a point slightly farther away can still tie.
-_TIE_MARGIN_KM = 0.002
+# Below the root a probe meets every branch of a run that it opens, so these runs have few.
+_JOINED_BRANCHES = 32
 _CURVE_BITS = 30
 
 
@@ -52,30 +57,46 @@ class NearestIndex:
         on_curve = points.withColumn("curve", _z_order())
         ordered, point_count = numbered(on_curve, [*groups, "curve", "latitude", "longitude"], "place")
         lengths = _run_lengths(point_count, max(leaf_points, count), max_branches)
-        levels = (_runs(ordered, groups, outer, inner, count) for outer, inner in pairwise(lengths))
-        self._levels = side_by_side(points.sparkSession, [partial(materialize, level) for level in levels])
+        root, *lower = (_runs(ordered, groups, outer, inner, count) for outer, inner in pairwise(lengths))
+        root = root.select(*groups, F.col("inner_run").alias("run"), *(F.col(name).alias(name) for name in CORNERS))
+        spark = points.sparkSession
+        boxes, *self._levels = side_by_side(spark, [root.toArrow, *(partial(materialize, level) for level in lower)])
+        self._root = spark.sparkContext.broadcast(trees_by_group(boxes, groups))
         found = F.struct(*points.drop(*groups).columns)
         self._leaves = ordered.select(*groups, _run_of(lengths[-1]).alias("run"), found.alias("found"))
 
     def search(self, probes: DataFrame, radius_km: float = math.inf) -> DataFrame:
         """Each distinct probe with the ``position``, ``distance_km`` and struct ``found`` of its nearest points."""
-        # Spark reuses a partitioning by a whole number, not one by doubles, for the steps below.
-        probes = spread(probes.withColumn("share", F.hash(*probes.columns)), "share")
-        answer = [*probes.columns, *self._groups]
-        root, *lower = self._levels
-        # The root has at most ``max_branches`` boxes and one more per group, and every probe has to see them all.
-        frontier = probes.withColumns({"run": F.lit(0), "reach": F.lit(chord_of(radius_km))})
-        boxes = F.broadcast(root.drop("run"))
-        bounded = _narrowed(frontier.crossJoin(boxes), answer)
-        frontier = _in_reach(bounded.join(boxes, list(self._groups) or None), answer)
-        for runs in lower:
+        return self._search(probes.withColumn("reach", F.lit(chord_of(radius_km))), self._count)
+
+    def improve(self, probes: DataFrame) -> DataFrame:
+        """Like :meth:`search`, but only the nearest point, and only of the group that the probe's own columns name.
+
+        Each probe brings a point of that group as ``known``, which spares it the search beyond. Probes that differ
+        in nothing else are one probe.
+        """
+        reach = (F.min(chord("origin", "known")) + TIE_MARGIN_KM).alias("reach")
+        return self._search(probes.groupBy(*probes.drop("known").columns).agg(reach), 1)
+
+    def _search(self, probes: DataFrame, count: int) -> DataFrame:
+        asked = probes.drop("reach").columns
+        answer = [*asked, *(name for name in self._groups if name not in asked)]
+        frontier = self._through_root(spread(probes, *asked))
+        for runs in self._levels:
             frontier = _in_reach(self._open(_narrowed(self._open(frontier, runs), answer), runs), answer)
 
         gap = chord("origin", "found.point")
         candidates = self._open(frontier, self._leaves).where(gap <= F.col("reach"))
         measured = candidates.select(*answer, "found", arc_km(gap).alias("distance_km"))
         order = [whole_metres(F.col("distance_km")), "found.latitude", "found.longitude"]
-        return top_per_group(measured, answer, order, self._count).drop("share")
+        return top_per_group(measured, answer, order, count)
+
+    def _through_root(self, probes: DataFrame) -> DataFrame:
+        """The first frontier: each probe with the root's runs that may hold a part of its answer."""
+        named = [name for name in self._groups if name in probes.columns]
+        added = [*self._leaves.drop("found", *named).schema, probes.schema["reach"]]
+        find = partial(send_with_job(find_runs), trees=self._root, named=named)
+        return probes.mapInArrow(find, StructType([*probes.drop("reach").schema, *added]))
 
     def _open(self, frontier: DataFrame, contents: DataFrame) -> DataFrame:
         """Each probe with the contents of its runs. The crowd of probes round a town is spread over tasks."""
@@ -88,7 +109,7 @@ def _narrowed(met: DataFrame, answer: Sequence[str]) -> DataFrame:
     # A box that lacks witnesses has no far end, and LEAST skips that null.
     return (
         met.groupBy(*answer, "run")
-        .agg(F.min(F.least("reach", far + _TIE_MARGIN_KM)).alias("reach"))
+        .agg(F.min(F.least("reach", far + TIE_MARGIN_KM)).alias("reach"))
         .withColumn("reach", F.min("reach").over(Window.partitionBy(*answer)))
     )
 
@@ -117,11 +138,12 @@ def _run_of(length: int) -> Column:
 
 
 def _run_lengths(point_count: int, leaf_points: int, max_branches: int) -> list[int]:
-    """From one run that holds all points down to the leaves, in as few and as even steps as possible."""
-    leaves = point_count // leaf_points + 2
-    depth = math.ceil(math.log(leaves, max_branches))
-    branches = math.ceil(leaves ** (1 / depth))
-    return [leaf_points * branches**level for level in range(depth, -1, -1)]
+    """From one run that holds all points down to the leaves. The root takes as many branches as it may."""
+    leaves_per_branch = math.ceil((point_count // leaf_points + 2) / max_branches)
+    depth = math.ceil(math.log(leaves_per_branch, min(max_branches, _JOINED_BRANCHES)))
+    branches = math.ceil(leaves_per_branch ** (1 / max(depth, 1)))
+    lower = [leaf_points * branches**level for level in range(depth, -1, -1)]
+    return [lower[0] * max_branches, *lower]
 
 
 def _z_order() -> Column:

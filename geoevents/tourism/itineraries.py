@@ -14,26 +14,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.categories import ATTRACTIONS
-from geoevents.functions.grid import CELL, cell_centre, cell_of
+from geoevents.functions.grid import CELL, CELL_DEGREES, cell_of, grid_index
 from geoevents.functions.risk import HIGH_RISK
-from geoevents.functions.sphere import arc_km, chord, location_of, point_between, point_in_space, whole_metres
+from geoevents.functions.sphere import (
+    EARTH_RADIUS_KM,
+    arc_km,
+    chord,
+    chord_between,
+    location_of,
+    point_between,
+    point_in_space,
+    whole_metres,
+)
 from geoevents.operators.joins import look_up
 from geoevents.operators.nearest import NearestIndex
 from geoevents.operators.projection import spread, union_all, with_columns_once
-from geoevents.operators.proximity import VOXEL, in_voxels_around, voxel_of
 from geoevents.operators.scratch import materialize, materialize_with
 from geoevents.plans.records import LOCATION, categorised, on_globe, positions
 from geoevents.plans.tallies import cell_scores
 
 NEAREST_STOPS = 3
 
-# A leg is followed in strides about as long as a cell. Only a stride near a high-risk cell is measured in steps.
+# A leg is followed in strides, which are shorter than a cell is high and so touch at most two rows of cells.
+# Only a stride that may cross the border of a high-risk cell is measured in steps.
 _STRIDE_KM = 20.0
 _STEPS_PER_STRIDE = 20
-# Half a stride and half a cell's diagonal.
-_NEAR_KM = 26.0
+_ROUNDING_DEGREES = 1e-6
 
-_LEG = [*LOCATION, "from_no", "to_no"]
+_LAST_ROW = round(90 / CELL_DEGREES)
+_LAST_COLUMN = round(180 / CELL_DEGREES)
 
 
 def round_trips(sites: DataFrame, records: DataFrame) -> DataFrame:
@@ -47,9 +56,8 @@ def round_trips(sites: DataFrame, records: DataFrame) -> DataFrame:
     attractions, *found = materialize_with(_safe_attractions(records, risky), *counts)
     kinds = [kind for kind, count in zip(ATTRACTIONS, found) if count]
 
-    choices = materialize(_choices(positions(sites), attractions))
-    legs = F.sort_array(F.collect_list(F.struct("from_no", "to_no", "leg_km", "risky_km"))).alias("legs")
-    measured = choices.join(_legs(choices, risky).groupBy(*LOCATION).agg(legs), list(LOCATION))
+    choices = spread(materialize(_choices(positions(sites), attractions)), *LOCATION)
+    measured = choices.join(_risks(choices, risky), list(LOCATION), "left").withColumn("legs", _legs())
     stops = with_columns_once(measured, best=_best_route(kinds)).select(
         *LOCATION, "stops", "legs", "best.route", F.posexplode("best.route").alias("stop_no", "number")
     )
@@ -84,55 +92,108 @@ def _choices(starts: DataFrame, attractions: DataFrame) -> DataFrame:
     near = materialize(index.search(starts))
     nearest = near.where("position = 1")
     opposite = point_between("origin", "found.point", F.lit(-1.0))
-    lookouts = nearest.select(*LOCATION, F.col("found.point").alias("origin"), F.lit("").alias("sought")).union(
-        nearest.select(*LOCATION, opposite, "category")
-    )
-    onward = index.search(lookouts.distinct()).where("position = 1 and sought in ('', category)")
+    known = [*LOCATION, "category", F.col("found.point").alias("known")]
+    from_nearest = near.select(*known).join(nearest.selectExpr(*LOCATION, "found.point as origin"), list(LOCATION))
+    onward = index.improve(from_nearest.union(nearest.select(*known, opposite)))
     stop = F.struct("category", "found.name", "found.latitude", "found.longitude", "found.point").alias("stop")
     home = F.expr("struct(string(null) as category, string(null) as name, latitude, longitude, origin as point) stop")
     listed = union_all([starts.select(*LOCATION, home), near.select(*LOCATION, stop), onward.select(*LOCATION, stop)])
     return listed.groupBy(*LOCATION).agg(F.sort_array(F.collect_set("stop")).alias("stops"))
 
 
-def _legs(choices: DataFrame, risky: DataFrame) -> DataFrame:
-    """The ``leg_km`` and ``risky_km`` from each of a start's stops to itself and to each earlier one."""
+def _legs() -> Column:
+    """The ``leg_km`` and ``risky_km`` from each of a start's stops to each earlier one and to itself."""
+
+    def legs_from(departure: Column, from_no: Column) -> Column:
+        def leg_to(arrival: Column, to_no: Column) -> Column:
+            risky_km = F.coalesce(F.try_element_at("risks", _leg_no(from_no, to_no)), F.lit(0.0))
+            leg_km = arc_km(chord_between(departure["point"], arrival["point"]))
+            return F.struct(leg_km.alias("leg_km"), risky_km.alias("risky_km"))
+
+        return F.transform(F.slice("stops", 1, from_no + 1), leg_to)
+
+    return F.flatten(F.transform("stops", legs_from))
+
+
+def _risks(choices: DataFrame, risky: DataFrame) -> DataFrame:
+    """Per start, the map ``risks`` from the number of each leg that crosses high-risk ground to its length there."""
+    bands = F.broadcast(materialize(_risky_bands(risky)))
     legs = (
-        spread(choices, *LOCATION)
-        .select("*", F.posexplode("stops").alias("from_no", "departure"))
-        .select("*", F.posexplode(F.slice("stops", 1, F.col("from_no") + 1)).alias("to_no", "arrival"))
-        .withColumn("leg_km", arc_km(chord("departure.point", "arrival.point")))
+        choices.select("*", F.posexplode("stops").alias("from_no", "departure"))
+        .select("*", F.posexplode(F.slice("stops", 1, F.col("from_no"))).alias("to_no", "arrival"))
+        .where("not departure.category <=> arrival.category")
+        .select(
+            *LOCATION,
+            _leg_no(F.col("from_no"), F.col("to_no")).alias("leg_no"),
+            arc_km(chord("departure.point", "arrival.point")).alias("leg_km"),
+            *(F.col(f"{end}.point").alias(end) for end in ("departure", "arrival")),
+        )
+        .where("leg_km > 0")
+        .withColumn("strides", F.ceil(F.col("leg_km") / _STRIDE_KM))
     )
-    travelled = legs.where("leg_km > 0 and not departure.category <=> arrival.category")
-    risks = _risky_km(travelled, risky).hint("merge")
-    return legs.select(*_LEG, "leg_km").join(risks, _LEG, "left").fillna(0.0, "risky_km")
-
-
-def _risky_km(legs: DataFrame, risky: DataFrame) -> DataFrame:
-    def passing(strides_gone: Column) -> Column:
-        return point_between("departure.point", "arrival.point", strides_gone / strides)
-
-    strides = F.ceil(F.col("leg_km") / _STRIDE_KM)
-    centres = risky.withColumns(cell_centre()).select(point_in_space().alias("origin"))
-    risky_voxels = materialize(in_voxels_around(centres, _NEAR_KM, _NEAR_KM).select(*VOXEL).distinct())
-    striding = legs.withColumn("stride", F.explode(F.sequence(F.lit(0), strides - 1)))
-    stepping = (
-        with_columns_once(striding, middle=passing(F.col("stride") + 0.5))
-        .withColumns(voxel_of("middle", _NEAR_KM))
-        .join(risky_voxels, list(VOXEL), "left_semi")
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_STEPS_PER_STRIDE - 1))))
+    stepping = _strides_at_risk(legs, bands).withColumn(
+        "step", F.explode(F.sequence(F.lit(0), F.lit(_STEPS_PER_STRIDE - 1), "steps"))
     )
+    feet = _passing(stepping, F.col("stride") + (F.col("step") + 0.5) / _STEPS_PER_STRIDE)
+    row, column = cell_of("passed.latitude", "passed.longitude").values()
+    step_km = F.col("leg_km") / F.col("strides") / _STEPS_PER_STRIDE
     return (
-        with_columns_once(stepping, foot=passing(F.col("stride") + (F.col("step") + 0.5) / _STEPS_PER_STRIDE))
-        .withColumn("foot", location_of("foot"))
-        .withColumns(cell_of("foot.latitude", "foot.longitude"))
-        .groupBy(*_LEG, *CELL)
-        .agg(F.sum(F.col("leg_km") / strides / _STEPS_PER_STRIDE).alias("risky_km"))
-        .join(risky, list(CELL), "left_semi")
-        .groupBy(*_LEG)
-        .agg(F.sum("risky_km").alias("risky_km"))
+        _touching(feet, bands, (row, row), (column, column))
+        .groupBy(*LOCATION, "leg_no")
+        .agg((F.sum("steps") * F.min(step_km)).alias("risky_km"))
+        .groupBy(*LOCATION)
+        .agg(F.map_from_entries(F.collect_list(F.struct("leg_no", "risky_km"))).alias("risks"))
     )
 
 
+def _strides_at_risk(legs: DataFrame, bands: DataFrame) -> DataFrame:
+    """The strides that may touch a high-risk cell. Within a single cell, one step stands for all ``steps``."""
+    striding = legs.withColumn("stride", F.explode(F.sequence(F.lit(0), F.col("strides") - 1)))
+    north, east = (F.col(f"passed.{name}") for name in LOCATION)
+    height, width = F.col("half_height"), F.col("half_width")
+    half_stride = F.degrees(F.col("leg_km") / F.col("strides") / (2 * EARTH_RADIUS_KM))
+    middles = (
+        _passing(striding, F.col("stride") + 0.5)
+        .withColumn("half_height", half_stride + _ROUNDING_DEGREES)
+        .withColumn("half_width", height / F.cos(F.radians(F.least(F.abs(north) + height, F.lit(90.0)))))
+    )
+    # A stride at the date line or at a pole may touch any column.
+    wraps = F.abs(east) + width >= 180
+    rows = [grid_index(north + side * height) for side in (-1, 1)]
+    columns = [F.when(wraps, side * _LAST_COLUMN).otherwise(grid_index(east + side * width)) for side in (-1, 1)]
+    steps = F.when(F.expr("band % 2 = 0 and cells = 1"), _STEPS_PER_STRIDE).otherwise(1)
+    return _touching(middles, bands, rows, columns).select(*striding.columns, steps.alias("steps"))
+
+
+def _passing(legs: DataFrame, strides_gone: Column) -> DataFrame:
+    """Add the location that is ``passed`` after so many strides."""
+    point = point_between("departure", "arrival", strides_gone / F.col("strides"), F.col("leg_km"))
+    return legs.withColumn("passed", point).withColumn("passed", location_of("passed"))
+
+
+def _risky_bands(risky: DataFrame) -> DataFrame:
+    """The globe's high-risk cells as a ``mask`` of one byte per column, about 3 MB at most in all.
+
+    A ``band`` is one row of cells or two neighbouring rows. Its number is the sum of its first and its last row.
+    """
+    row, column = map(F.col, CELL)
+    mask = F.bitmap_construct_agg((column + _LAST_COLUMN) * 8)
+    return (
+        risky.where((F.abs(row) <= _LAST_ROW) & (F.abs(column) <= _LAST_COLUMN))
+        .withColumn("band", F.explode(F.sequence(2 * row - 1, 2 * row + 1)))
+        .groupBy("band")
+        .agg(F.substring(mask, 1, 2 * _LAST_COLUMN + 1).alias("mask"))
+    )
+
+
+def _touching(ways: DataFrame, bands: DataFrame, rows: Sequence[Column], columns: Sequence[Column]) -> DataFrame:
+    """The ways with a high-risk cell from their first to their last row and column, with ``band`` and its ``cells``."""
+    (south, north), (west, east) = rows, columns
+    placed = with_columns_once(ways, band=south + north, west=west, cells=east - west + 1)
+    ground = F.substring("mask", F.col("west") + (_LAST_COLUMN + 1), F.col("cells"))
+    return placed.join(bands, "band").where(F.bitmap_count(ground) > 0)
+
+
 def _best_route(kinds: Sequence[str], chosen: Sequence[Column] = ()) -> Column:
     """The ``route`` of stop numbers with the least risk, and then length, that adds one stop of each kind."""
     if kinds:
@@ -150,5 +211,8 @@ def _best_route(kinds: Sequence[str], chosen: Sequence[Column] = ()) -> Column:
 
 
 def _leg(a: Column, b: Column) -> Column:
-    later = F.greatest(a, b)
-    return F.col("legs")[F.shiftright(later * (later + 1), 1) + F.least(a, b)]
+    return F.col("legs")[_leg_no(F.greatest(a, b), F.least(a, b))]
+
+
+def _leg_no(later: Column, earlier: Column) -> Column:
+    return F.shiftright(later * (later + 1), 1) + earlier

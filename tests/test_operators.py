@@ -154,6 +154,37 @@ def test_nearest_points_near_and_far(spark, point_count, groups, radius_km):
     assert_same_rows(rows_of(found.select("id", "position", "found.number")), expected)
 
 
+@pytest.mark.parametrize("max_branches", [7, 1000])
+def test_a_known_point_is_improved_to_the_nearest_of_its_group(spark, max_branches):
+    probes, points = [*scattered(8, 60), (-47.6, 59.2), (90.0, 0.0)], scattered(9, 900)
+    placed = point_frame(spark, points)
+    index = NearestIndex(placed, 3, ["kind"], leaf_points=4, max_branches=max_branches)
+    known = placed.where("number < 6").selectExpr("kind", "point as known")
+    found = index.improve(probe_frame(spark, probes).join(known, F.expr("id % 3 = kind")))
+    expected = []
+    for asker, probe in enumerate(probes):
+        ranks = [(math.floor(distance_km(probe, point) * 1000 + 0.5), *point, at) for at, point in enumerate(points)]
+        expected.append((asker, min(ranks[asker % 3 :: 3])[-1]))
+    assert rows_of(found.select("id", "found.number")) == expected
+
+
+def test_a_probe_meets_about_as_many_rows_among_ten_times_the_points(spark, monkeypatch):
+    def pairs_among(point_count: int) -> int:
+        def counted(*arguments):
+            pairs = join_in_lanes(*arguments)
+            counts.append(pairs.count())
+            return pairs
+
+        counts = []
+        monkeypatch.setattr("geoevents.operators.nearest.join_in_lanes", counted)
+        points = spark.range(point_count, numPartitions=4).selectExpr("rand(1) * 50 latitude", "rand(9) * 50 longitude")
+        probes = probe_frame(spark, list(itertools.product([5.0 + 2 * step for step in range(20)], repeat=2)))
+        assert NearestIndex(points.withColumn("point", point_in_space()), 3).search(probes).count() == 3 * 400
+        return sum(counts)
+
+    assert pairs_among(200_000) < 1.5 * pairs_among(20_000)
+
+
 def test_the_overall_first_of_fewer_rows_than_the_limit_are_numbered_in_order(spark):
     rows = literal_table(spark, [(number * 5 % 12,) for number in range(12)], "value int")
     assert rows_of(top_overall(rows, [F.desc("value")], 20)) == [(12 - value, value) for value in reversed(range(12))]

@@ -43,6 +43,20 @@ def shortest_trip_km(home: tuple, attractions: set[tuple]) -> float:
     return min(lengths)
 
 
+def walked_risky_km(a: tuple, b: tuple, risky: set[tuple]) -> float:
+    def in_space(north: float, east: float) -> tuple:
+        return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+
+    km = distance_km(a, b)
+    steps, ends = 20 * math.ceil(km / 20), [in_space(*map(math.radians, end)) for end in (a, b)]
+    total = 0.0
+    for share in ((step + 0.5) / steps for step in range(steps)):
+        x, y, z = (p * math.sin((1 - share) * km / 6371) + q * math.sin(share * km / 6371) for p, q in zip(*ends))
+        foot = math.atan2(z, math.hypot(x, y)), math.atan2(y, x)
+        total += km / steps * (tuple(math.floor(math.degrees(angle) / 0.2) for angle in foot) in risky)
+    return total
+
+
 def clusters_of(spark, points, **options) -> list[tuple]:
     return rows_of(density_clusters(literal_table(spark, points, "latitude double, longitude double"), **options))
 
@@ -130,6 +144,26 @@ def test_the_only_cave_is_visited_however_far_away_and_its_risky_ground_is_measu
     assert trip[0].trip_km == pytest.approx(4000, abs=1) and trip[1].risky_km == pytest.approx(0.2 / KM, abs=1)
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_risky_ground_equals_a_walk_of_every_step_also_at_the_poles_and_on_the_date_line(spark):
+    def around(north: float, east: float, width: float) -> tuple:
+        return north + chance.uniform(-0.4, 0.4), (east + chance.uniform(-width, width) + 180) % 360 - 180
+
+    chance = random.Random(3)
+    areas = [(0, 0, 0.5), (-35, 180, 0.5), (70, 20, 2), (89.59, 0, 180), (-89.59, 0, 180)]
+    hazards = [around(*area) for area in areas for _ in range(int(6 + 3 * area[2]))]
+    risky = {tuple(math.floor(degrees / 0.2) for degrees in place) for place in hazards}
+    records = [record("tornadoes", *place) for place in hazards] * 10
+    records += [record(kind, *around(*area)) for area in areas * 3 for kind in ATTRACTIONS]
+    sites = [(site_id, *around(*area)) for site_id, area in enumerate(areas * 30)]
+    site_table = literal_table(spark, sites, "site_id bigint, latitude double, longitude double")
+    trips = trips_by_site(round_trips(site_table, frame(spark, records)))
+    legs = [leg for trip in trips.values() for leg in itertools.pairwise(trip)]
+    walked = [walked_risky_km((a.latitude, a.longitude), (b.latitude, b.longitude), risky) for a, b in legs]
+    assert len(legs) == 4 * len(sites) and sum(km > 0 for km in walked) > 100
+    assert [arrival.risky_km for _, arrival in legs] == pytest.approx(walked)
+
+
 def test_caves_behind_a_high_risk_cell_give_way_to_a_farther_one(spark):
     behind = [record("caves", 0.1, 0.45 + number / 100) for number in range(5)]
     trip = trip_from_origin(spark, [*behind, record("caves", 0.1, -0.7), *[record("tornadoes", 0.1, 0.3)] * 10])
