@@ -44,9 +44,12 @@ class Layers:
             return self._spark.read.schema(self._schema).parquet(*map(self._path, self._layers))
         rows = self._scan(range(len(self._layers))).where(F.isnull(TOMBSTONE))
         if hiding := [age for age, layer in enumerate(self._layers) if age and layer["tombstones"]]:
-            key = F.struct(*map(F.expr, self._key))
-            graves = self._scan(hiding).where(TOMBSTONE).select(key.alias("_key"), F.col("_layer").alias("_buried"))
-            rows = rows.join(graves, (key == F.col("_key")) & (F.col("_layer") < F.col("_buried")), "left_anti")
+            rows, key = self._with_key(rows)
+            graves, _ = self._with_key(self._scan(hiding).where(TOMBSTONE))
+            same_key = [F.expr(f"stored.{part} <=> grave.{part}") for part in key]
+            # The hash comes first, so that sorting for the join compares numbers and hardly ever whole keys.
+            hidden = [F.expr("stored._hash = grave._hash"), *same_key, F.expr("stored._layer < grave._layer")]
+            rows = rows.alias("stored").join(graves.alias("grave"), hidden, "left_anti")
         return rows.select(self._schema.names)
 
     def merged(self, above_others: bool) -> DataFrame:
@@ -57,7 +60,17 @@ class Layers:
         if above_others:
             graves = self._scan(range(len(self._layers))).where(TOMBSTONE)
             rows = with_tombstones(rows, graves.drop("_layer").distinct())
-        return rows.orderBy(*map(F.expr, self._key), F.xxhash64(*rows.columns))
+        keyed, key = self._with_key(rows)
+        return keyed.orderBy(*key, F.xxhash64(*rows.columns)).select(rows.columns)
+
+    def _with_key(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with a column for each part of the key and with its ``_hash``, and the names of the parts.
+
+        Spark evaluates an expression that it sorts or joins by anew in every comparison of two rows.
+        """
+        names = [part if part in self._schema.names else f"_key_{at}" for at, part in enumerate(self._key)]
+        computed = [F.expr(part).alias(name) for name, part in zip(names, self._key) if name != part]
+        return rows.select("*", *computed).withColumn("_hash", F.hash(*names)), names
 
     def _scan(self, ages: Sequence[int]) -> DataFrame:
         reader = self._spark.read.schema(StructType(list(self._schema)).add(TOMBSTONE, "boolean"))

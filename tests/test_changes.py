@@ -1,5 +1,7 @@
 """Incremental jobs equal a full rebuild, and repeating them changes nothing."""
 
+import re
+
 import pytest
 
 from geoevents.changes import corrections, incremental, queries, regrouping, releases
@@ -7,7 +9,7 @@ from geoevents.plain_sql import sql_for
 from geoevents.plans import marts, star, tallies
 from geoevents.sources.tables import FIELDS, read_places, read_table
 from geoevents.warehouse.build import build_warehouse
-from tests.support import assert_matches_sql, frame, record, rows_of
+from tests.support import assert_matches_sql, frame, plan_of, record, rows_of
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -22,6 +24,16 @@ def test_corrections_can_be_merged_again_into_a_table_of_many_files(spark, store
         assert rows_of(merged[corrections.QUARANTINE]) == rows_of(others)
 
 
+def test_a_corrected_table_is_sorted_by_coordinates_that_are_already_parsed(spark, store):
+    store.publish("raw", frame(spark, [record(latitude=text) for text in ("1.50", " 15e-1", "-0.0", "nan", "2")]))
+    deletions = [record(latitude=text, correction_id=len(text), change_kind="delete") for text in ("1.5", "0", "")]
+    merged = corrections.merge_corrections(store, frame(spark, deletions, "place_corrections"))
+    for table in (merged["raw"], merged._layers("raw").merged(above_others=False)):
+        sorts = re.findall(r"Sort \[.*", plan_of(table))
+        assert sorts and not any("RLIKE" in sort for sort in sorts)
+        assert rows_of(table) == [("caves", "2", "1", None, None, None)]
+
+
 def test_extending_the_locations_keeps_every_key(spark, store):
     stored = store.publish("dim_location", star.dim_location(frame(spark, [record(latitude=1), record(latitude=2)])))
     old_keys = dict(rows_of(stored, "latitude", "location_id"))
