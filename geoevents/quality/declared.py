Let declared row tests skip clean Parquet row groups

Symptom: build_curated_warehouse read staging, the fact and the dimensions in full once more, only to count nulls that are not there.
Evidence: on 100,000 records the query read 1,897,415 rows, in 37 scans that returned rows; the row tests counted inside an aggregate, so no condition reached their scans.
Fix: run_tests filters each table to its broken rows before counting, as failing_rows does, so Parquet statistics skip the row groups without a violation.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 992 -> 880 s, shuffle 5.81 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 5.06 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3446 -> 3101 s, shuffle 34.30 -> 22.51 GB, spill 0.00 -> 0.00 GB, read 45.36 -> 30.06 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1002 -> 794 s, shuffle 5.80 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 5.05 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -115,22 +115,27 @@ WAREHOUSE_TESTS = (
 
 def run_tests(tables: Tables, tests: Sequence[DataTest] = WAREHOUSE_TESTS) -> DataFrame:
     """One row per test, with its ``violations`` and whether it ``passed``."""
-    reports, row_verdicts = [], defaultdict(list)
+    reports, row_tests = [], defaultdict(list)
     for test in tests:
         if isinstance(test, RowTest):
-            row_verdicts[test.table].append(test.verdict(F.count_if(test.is_broken())))
+            row_tests[test.table].append(test)
         else:
             reports.append(_report(test.offenders(tables), [test.verdict(F.zeroifnull(F.sum("violations")))]))
-    reports += [_report(tables[name], verdicts) for name, verdicts in row_verdicts.items()]
+    for name, of_table in row_tests.items():
+        verdicts = [test.verdict(F.count_if(test.is_broken())) for test in of_table]
+        reports.append(_report(_broken_rows(tables[name], of_table), verdicts))
     return union_all(reports).select(F.inline("verdicts")).withColumn("passed", F.col("violations") == 0)
 
 
 def failing_rows(rows: DataFrame, tests: Sequence[RowTest]) -> DataFrame:
     """The rows behind the counts: each once per test that it breaks, led by that test's ``column_name``."""
     faults = F.array_compact(F.array(*(F.when(test.is_broken(), test.column) for test in tests)))
-    # The filter changes nothing in the result, but it reaches the scan and skips clean row groups.
-    suspects = rows.where(reduce(or_, (test.is_broken() for test in tests)))
-    return suspects.select(F.explode(faults).alias("column_name"), *rows.columns)
+    return _broken_rows(rows, tests).select(F.explode(faults).alias("column_name"), *rows.columns)
+
+
+def _broken_rows(rows: DataFrame, tests: Sequence[RowTest]) -> DataFrame:
+    """The rows that break any of the tests. The filter reaches the scan, which then skips clean row groups."""
+    return rows.where(reduce(or_, (test.is_broken() for test in tests)))
 
 
 def _report(rows: DataFrame, verdicts: Sequence[Column]) -> DataFrame:

@@ -10,7 +10,7 @@ from geoevents.quality.declared import AcceptedValues, NotNull, Relationship, Un
 from geoevents.quality.profiles import suspect_locations
 from geoevents.quality.repairs import category_spellings, swapped_coordinates
 from geoevents.warehouse.build import build_warehouse
-from tests.support import frame, record, rows_of
+from tests.support import frame, plan_of, record, rows_of
 
 
 def test_each_kind_of_test_counts_its_own_violations(spark):
@@ -34,6 +34,16 @@ def test_each_kind_of_test_counts_its_own_violations(spark):
     ]
 
 
+def test_row_tests_ask_the_scan_only_for_broken_rows(spark, store):
+    rows = [record(), *[record(None)] * 2, record(None, None), record("", ""), record("Caves", None)]
+    tests = [NotNull("stg", "category"), NotNull("stg", "latitude"), AcceptedValues("stg", "category", ("caves",))]
+    for stored, violations in ((rows, [3, 2, 2]), (rows[:1], [0, 0, 0])):
+        report = run_tests({"stg": store.publish("stg", frame(spark, stored))}, tests)
+        assert [row.violations for row in report.collect()] == violations
+        assert "Or(IsNull(category),IsNull(latitude))" in plan_of(report)
+    assert rows_of(run_tests({"stg": frame(spark, [])}, tests), "violations", "passed") == [(0, True)] * 3
+
+
 def test_reconciliation_notices_a_mart_that_lost_rows(spark, store):
     raw = frame(spark, [record("caves"), record("volcanoes"), record(None)])
     tables = dict(build_warehouse(store, raw))
