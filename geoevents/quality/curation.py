Find copies by a numeric digest when curating records

Symptom: build_curated_warehouse stored, re-read and shuffled several times its input just to tell copies apart.
Evidence: on 1 million records (47 MB) the copy search wrote a 183 MB scratch table and shuffled 381 MB; each record carried a key of about 98 hex characters and a second copy of its coordinates.
Fix: identity and description become the two numbers of text_digest, and the record that stays is named by its serial alone. The same record of each set of copies stays.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 992 -> 880 s, shuffle 5.81 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 5.06 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3446 -> 3101 s, shuffle 34.30 -> 22.51 GB, spill 0.00 -> 0.00 GB, read 45.36 -> 30.06 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1002 -> 794 s, shuffle 5.80 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 5.05 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.categories import KNOWN_CATEGORIES
 from geoevents.functions.grid import CELL, cell_label, cell_of
-from geoevents.functions.keys import event_key
+from geoevents.functions.keys import event_key, text_digest
 from geoevents.operators.joins import look_up
 from geoevents.operators.projection import sums
 from geoevents.operators.scratch import materialize, scratch_scope
@@ -22,6 +22,8 @@ from geoevents.warehouse.staging import with_staging
 QUARANTINE = "rejected_records"
 REASONS = ("bad_category", "bad_location", "copy")
 
+_DIGEST = ("digest_a", "digest_b")
+
 
 class FailedDataTests(ValueError):
     """The new tables break a declared test, so they were not published."""
@@ -70,14 +72,16 @@ def _with_reason(records: DataFrame) -> DataFrame:
     suspects = materialize(suspect_locations(records).select(*LOCATION, F.lit(True).alias("suspect")))
     typed = with_coordinates(records.withColumn("raw", F.struct(*FIELDS))).join(suspects, list(LOCATION), "left")
     unknown = ~F.coalesce(F.col("category").isin(*KNOWN_CATEGORIES), F.lit(False))
+    # Every record is stored and shuffled with what is added here, so its content and place are just three numbers.
     flawed = materialize(
-        typed.select(
-            "raw",
+        typed.withColumn("content", F.concat_ws(":", event_key(), "description")).select(
+            "raw.*",
             F.when(unknown, REASONS[0]).when(~is_located() | F.col("suspect"), REASONS[1]).alias("flaw"),
-            F.concat_ws(":", event_key(), F.sha2("description", 256)).alias("content"),
-            F.struct("raw.latitude", "raw.longitude", F.monotonically_increasing_id().alias("serial")).alias("rank"),
+            *(part.alias(name) for part, name in zip(text_digest("content"), _DIGEST)),
+            F.monotonically_increasing_id().alias("serial"),
         )
     )
-    groups = flawed.where("flaw is null").groupBy("content").agg(F.min("rank").alias("first"), F.count("*").alias("n"))
-    copy = F.when(F.col("rank") != F.col("first"), REASONS[2])
-    return look_up(flawed, groups.where("n > 1"), ["content"]).select("raw.*", F.coalesce("flaw", copy).alias("reason"))
+    first = F.min(F.struct(*LOCATION, "serial"))["serial"]
+    groups = flawed.where("flaw is null").groupBy(*_DIGEST).agg(first.alias("first"), F.count("*").alias("n"))
+    copy = F.when(F.col("serial") != F.col("first"), REASONS[2])
+    return look_up(flawed, groups.where("n > 1"), _DIGEST).select(*FIELDS, F.coalesce("flaw", copy).alias("reason"))

@@ -3,12 +3,14 @@
 import pytest
 
 from geoevents.operators.projection import literal_table
+from geoevents.operators.scratch import materialize
 from geoevents.plans import star
 from geoevents.quality.consistency import layer_reconciliation, orphan_keys
 from geoevents.quality.curation import QUARANTINE, FailedDataTests, build_curated
 from geoevents.quality.declared import AcceptedValues, NotNull, Relationship, Unique, run_tests
 from geoevents.quality.profiles import suspect_locations
 from geoevents.quality.repairs import category_spellings, swapped_coordinates
+from geoevents.sources.tables import FIELDS
 from geoevents.warehouse.build import build_warehouse
 from tests.support import frame, plan_of, record, rows_of
 
@@ -95,3 +97,29 @@ def test_a_curated_warehouse_is_published_only_if_its_tests_pass(spark, store):
     with pytest.raises(FailedDataTests, match="not_null on stg.name"):
         build_curated(store, frame(spark, rows[:1]), [NotNull("stg", "name")])
     assert store.snapshot().version == curated.version
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_one_of_each_set_of_copies_stays_and_flawed_records_are_no_copies(spark, store):
+    # Made-up records that differ only in null against empty text, or in the field that holds a text.
+    texts = [(None, None), (None, ""), ("", None), ("a", None), (None, "a"), ("a", "b"), ("a", ":b"), ("a:", "b")]
+    kept = [record("caves", "-0.0", 2, name, description) for name, description in texts]
+    kept += [record(date=""), record(date=None)]
+    copies = [record("caves", "0", "2.0"), *[kept[-1]] * 3]
+    flawed = {"bad_category": record(None, None), "bad_location": record("caves", None)}
+    rejected = {"copy": copies} | {reason: [row] * 2 for reason, row in flawed.items()}
+    curated = build_curated(store, frame(spark, sum(rejected.values(), kept)).repartition(3))
+    assert rows_of(curated["raw"]) == rows_of(frame(spark, kept))
+    for reason, rows in rejected.items():
+        assert rows_of(curated[QUARANTINE].where(f"reason = '{reason}'"), *FIELDS) == rows_of(frame(spark, rows))
+
+
+def test_curation_stores_no_text_beside_the_records_and_their_verdicts(spark, store, monkeypatch):
+    def noted(rows):
+        texts.update(name for name, kind in rows.dtypes if "string" in kind)
+        return materialize(rows)
+
+    texts = set()
+    monkeypatch.setattr("geoevents.quality.curation.materialize", noted)
+    build_curated(store, frame(spark, [record()] * 2))
+    assert texts == {*FIELDS, "flaw", "reason"}
