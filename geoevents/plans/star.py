@@ -58,9 +58,16 @@ def dim_date(records: DataFrame) -> DataFrame:
     )
 
 
-def dimensions(records: DataFrame) -> dict[str, DataFrame]:
-    """The three dimensions by table name."""
-    return {"dim_category": dim_category(records), "dim_location": dim_location(records), "dim_date": dim_date(records)}
+def day_counts(records: DataFrame) -> DataFrame:
+    """The ``event_count`` per ``category`` and ``date``. Dates that aren't valid become null, so the rows stay few."""
+    date = F.when(F.isnotnull("event_date"), F.col("date")).alias("date")
+    return with_event_date(records).groupBy("category", date).agg(F.count("*").alias("event_count"))
+
+
+def dimensions(records: DataFrame, days: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The three dimensions by table name. Given the stored :func:`day_counts`, only the locations read the records."""
+    days = records if days is None else days
+    return {"dim_category": dim_category(days), "dim_location": dim_location(records), "dim_date": dim_date(days)}
 
 
 def fct_events(records: DataFrame, *kept: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.categories import GROUPS
 from geoevents.functions.grid import CELL, cell_of
+from geoevents.functions.keys import category_key, date_key
 from geoevents.functions.ratios import exact_degrees
 from geoevents.functions.risk import indices, risk_level
 from geoevents.operators.projection import sum_where, sums
@@ -43,10 +44,14 @@ def star_by_cell(star: Tables) -> DataFrame:
     return _named(placed.groupBy(*CELL, "category_id").agg(*sums("event_count"), *positions), star)
 
 
-def star_by_month(star: Tables) -> DataFrame:
-    """One tally per day and category. The calendar is bounded by its range of years, and broadcast."""
+def star_by_month(star: Tables, days: DataFrame | None = None) -> DataFrame:
+    """One tally per day and category. The calendar is bounded by its range of years, and broadcast.
+
+    Given the :func:`~geoevents.plans.star.day_counts` of the star's records, the facts aren't counted again.
+    """
     calendar = F.broadcast(star["dim_date"].select("date_id", "year", "month"))
-    return _named(_facts_per(star, "date_id").join(calendar, "date_id").drop("date_id"), star)
+    counts = _facts_per(star, "date_id") if days is None else _with_fact_keys(days)
+    return _named(counts.join(calendar, "date_id").drop("date_id"), star)
 
 
 @cache
@@ -78,5 +83,10 @@ def _facts_per(star: Tables, key: str) -> DataFrame:
     return facts.groupBy(key, "category_id").agg(F.count("*").alias("event_count"))
 
 
+def _with_fact_keys(days: DataFrame) -> DataFrame:
+    keys = date_key().alias("date_id"), category_key().alias("category_id")
+    return dated(categorised(days)).select(*keys, "event_count")
+
+
 def _named(counts: DataFrame, star: Tables) -> DataFrame:
     return counts.join(star["dim_category"].select("category_id", *_CATEGORY), "category_id").drop("category_id")

@@ -68,16 +68,19 @@ def _write_layers(draft: Draft, after_layer: Progress) -> None:
     after_layer("raw")
     staged = staging_view(draft)
     draft.marks.update(table_descriptions=descriptions.TABLES, column_descriptions=descriptions.COLUMNS)
-    draft.replace_all(star.dimensions(staged))
-    after_layer("dimensions")
-    draft.replace("fct_events", star.fct_events(staged))
-    after_layer("fact")
-    write_marts(draft)
+    with scratch_scope(draft.spark):
+        # One pass serves the category dimension, the date dimension and the trends.
+        days = materialize(star.day_counts(staged))
+        draft.replace_all(star.dimensions(staged, days))
+        after_layer("dimensions")
+        draft.replace("fct_events", star.fct_events(staged))
+        after_layer("fact")
+        write_marts(draft, days)
     after_layer("marts")
 
 
-def write_marts(draft: Draft) -> None:
-    """Write the four marts from the draft's star schema."""
+def write_marts(draft: Draft, days: DataFrame | None = None) -> None:
+    """Write the four marts from the draft's star schema, reusing its records' day counts if they are at hand."""
 
     def write_cell_marts() -> None:
         # The join of facts and locations is the build's one large shuffle; all three marts share its result.
@@ -91,7 +94,7 @@ def write_marts(draft: Draft) -> None:
         )
 
     def write_time_trends() -> None:
-        draft.replace("time_trends", marts.time_trends(tallies.star_by_month(draft)))
+        draft.replace("time_trends", marts.time_trends(tallies.star_by_month(draft, days)))
 
     with scratch_scope(draft.spark):
         side_by_side(draft.spark, [write_cell_marts, write_time_trends])

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from geoevents.dashboard import frames
 from geoevents.dashboard.refresh import refresh_dashboard
@@ -11,7 +12,7 @@ from geoevents.sources.store import Snapshot, Store
 from geoevents.sources.tables import read_places
 from geoevents.warehouse import queries, typed
 from geoevents.warehouse.analyst_sql import NotReadOnly, run_sql
-from geoevents.warehouse.build import build_star, build_warehouse
+from geoevents.warehouse.build import build_marts, build_star, build_warehouse
 from tests.support import frame, plan_of, record, rows_of
 
 RECORDS = [
@@ -21,12 +22,35 @@ RECORDS = [
     record(None, "None", 3, date="2000-13-45"),
 ]
 
+# Made up for the tests: missing and broken values, the ends of the calendar, and a day that its reform skipped.
+ODD_RECORDS = [
+    *(record(category, date="2000-02-29") for category in (None, "", "caves", "Caves")),
+    *(record(date=date) for date in (None, "", " 2000-02-29", "0999-12-31", "1000-01-01", "1582-10-10", "2100-12-31")),
+    record(None, date="1977-07-07"),
+    record("volcanoes", date="2001-02-29"),
+    record("fireballs", None, date="2001-02-28"),
+    record(None, None, None),
+]
+
 
 @pytest.fixture(scope="module")
 def warehouse(spark) -> Snapshot:
     return build_warehouse(Store.temporary(spark), frame(spark, RECORDS))
 
 
+@pytest.fixture
+def written(monkeypatch) -> dict[str, DataFrame]:
+    """Every table that the test writes, scratch tables included, by its path."""
+
+    def noted_write(writer: DataFrameWriter, path: str, write=DataFrameWriter.parquet) -> None:
+        tables[path] = writer._df
+        write(writer, path)
+
+    tables = {}
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    return tables
+
+
 def test_event_keys_are_equal_exactly_for_equal_identities(spark):
     identities = [
         [record(latitude=47, description="a"), record(latitude=" 4.7e1 ", description="b")],
@@ -57,6 +81,22 @@ def test_marts_from_the_star_schema_equal_marts_from_the_records(spark, store, a
     assert rows_of(built["time_trends"]) == rows_of(marts.time_trends(tallies.by_month(records)))
 
 
+def test_a_build_passes_over_categories_and_dates_once(spark, store, written):
+    built = build_warehouse(store, frame(spark, RECORDS))
+    read = [set(rows.inputFiles()) for rows in written.values()]
+    passes = {name: sum(files.issuperset(built[name].inputFiles()) for files in read) for name in ("raw", "fct_events")}
+    assert passes == {"raw": 3, "fct_events": 1}
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize("rows", [ODD_RECORDS * 2, [record()], []], ids=["odd", "undated", "empty"])
+def test_a_whole_build_equals_one_made_layer_by_layer(spark, store, rows):
+    whole = build_warehouse(Store.temporary(spark), frame(spark, rows))
+    build_star(store, frame(spark, rows))
+    for name, table in build_marts(store).items():
+        assert (whole[name].schema, rows_of(whole[name])) == (table.schema, rows_of(table)), name
+
+
 def test_a_rebuild_replaces_every_table_and_keeps_the_keys(spark, store, warehouse):
     build_warehouse(store, frame(spark, [record("volcanoes", date="1999-09-09")]))
     rebuilt = build_warehouse(store, frame(spark, RECORDS[::-1]).repartition(3))
