@@ -19,20 +19,21 @@ RECORD_COUNTS = {
 }
 
 
-def region_profile(cell_tallies: DataFrame) -> DataFrame:
-    """Records per cell and category. A row has one category, so it is all hazard or none: risk 100 or 0."""
+def region_profile(cell_tallies: DataFrame, summed: bool = False) -> DataFrame:
+    """Records per cell and category. A row has one category, so it is all hazard or none: risk 100 or 0.
+
+    Tallies that are already ``summed`` to one per cell and category need no shuffle.
+    """
+    if not summed:
+        cell_tallies = cell_tallies.groupBy(*CELL, "category_group", "category_name").agg(*sums("event_count"))
     is_hazard = F.col("category_group") == "hazard"
-    return (
-        cell_tallies.groupBy(*CELL, "category_group", "category_name")
-        .agg(*sums("event_count"))
-        .select(
-            cell_label().alias("region"),
-            "category_group",
-            "category_name",
-            "event_count",
-            F.when(is_hazard, F.col("event_count")).otherwise(0).alias("hazard_count"),
-            F.when(is_hazard, 100.0).otherwise(0.0).alias("risk_index"),
-        )
+    return cell_tallies.select(
+        cell_label().alias("region"),
+        "category_group",
+        "category_name",
+        "event_count",
+        F.when(is_hazard, F.col("event_count")).otherwise(0).alias("hazard_count"),
+        F.when(is_hazard, 100.0).otherwise(0.0).alias("risk_index"),
     )
 
 

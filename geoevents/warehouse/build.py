@@ -87,7 +87,7 @@ def write_marts(draft: Draft, days: DataFrame | None = None) -> None:
         cells = materialize(tallies.star_by_cell(draft))
         draft.replace_all(
             {
-                "region_profile": marts.region_profile(cells),
+                "region_profile": marts.region_profile(cells, summed=True),
                 "region_comparison": marts.region_comparison(cells),
                 "geo_heatmap": marts.geo_heatmap(cells),
             }

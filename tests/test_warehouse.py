@@ -88,6 +88,15 @@ def test_a_build_passes_over_categories_and_dates_once(spark, store, written):
     assert passes == {"raw": 3, "fct_events": 1}
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_a_build_writes_the_region_profile_without_summing_it_again(spark, store, written):
+    records = frame(spark, [*ODD_RECORDS, *ODD_RECORDS, record(latitude=1.1)])
+    built, summed = build_warehouse(store, records)["region_profile"], marts.region_profile(tallies.by_cell(records))
+    assert (built.dtypes, rows_of(built)) == (summed.dtypes, rows_of(summed))
+    (profile,) = (rows for path, rows in written.items() if "/region_profile/" in path)
+    assert "Exchange" not in plan_of(profile)
+
+
 @pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize("rows", [ODD_RECORDS * 2, [record()], []], ids=["odd", "undated", "empty"])
 def test_a_whole_build_equals_one_made_layer_by_layer(spark, store, rows):
